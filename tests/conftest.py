@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests import small_world
+from tests import messy_world, small_world
+from tests.support import write_tables
 from turnout.session import build_session
 from turnout.settings import BROADCAST_BYTES, MIN_HOT_ROWS
 
@@ -38,11 +39,21 @@ def sample_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def world_dir(tmp_path_factory) -> str:
+def world_dir(spark, tmp_path_factory) -> str:
     """A few hand-written rows per table, whose results can be worked out on paper."""
     return small_world.write(tmp_path_factory.mktemp("world"))
 
 
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_world.tables())
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the routes meant for large ones: no broadcasts, and hot keys from a few rows on."""

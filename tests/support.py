@@ -1,16 +1,20 @@
 """Writing small input tables, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from turnout.sinks.editions import Output
 from turnout.sources.tables import SCHEMAS
 
 
@@ -21,7 +25,8 @@ def add_file(data_dir: Path | str, name: str, rows: Iterable[tuple] | pa.Table)
     if not isinstance(rows, pa.Table):
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         rows = pa.Table.from_struct_array(pa.array(list(rows), pa.struct(schema)))
-    pq.write_table(rows, folder / f"delivery-{len(list(folder.iterdir())):03}.parquet")
+    pq.write_table(rows, folder / "_landing")
+    (folder / "_landing").rename(folder / f"delivery-{len(list(folder.iterdir())):03}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Iterable[tuple]) -> str:
@@ -34,6 +39,17 @@ def load(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def published_files(spark: SparkSession, path: Path) -> list[Path]:
+    """The data files of an output's current edition, by name."""
+    folders = [Path(folder.removeprefix("file:")) for folder in Output(spark, path).paths()]
+    return [file for folder in folders for file in sorted(folder.glob("[!._]*"))]
+
+
+def stored_rows(spark: SparkSession, path: Path) -> list[dict]:
+    """A published table's rows in the order in which they are stored."""
+    return [row for file in published_files(spark, path) for row in pq.read_table(file).to_pylist()]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -66,6 +82,31 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
+class Interrupted(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def interrupted(name: str, editions: int = 0, at_once: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to stop once it has published this many editions of the output ``name``.
+
+    It stops when the next edition is written but not yet published, or with ``at_once`` right away.
+    """
+    publish, published = Output.publish, []
+
+    def publish_or_stop(output: Output, *arguments) -> None:
+        watched = output.folder.path.endswith(f"/{name}")
+        if not watched or len(published) < editions:
+            publish(output, *arguments)
+            published.extend([name] * watched)
+            if not (watched and at_once and len(published) == editions):
+                return
+        raise Interrupted("interrupted on purpose")
+
+    with patch.object(Output, "publish", publish_or_stop), pytest.raises(Exception, match="interrupted on purpose"):
+        yield
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -2,12 +2,43 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from turnout.catalogue import jobs, statements
 
 JOBS, STATEMENTS = jobs(), statements()
 
+# The jobs that take another route when a key is hot or a lookup is too large to broadcast.
+WITH_LARGE_ROUTES = [
+    "attendance_by_county_event",
+    "attendance_incremental_refresh",
+    "event_audience_overlap",
+    "event_pages_by_zip",
+    "geocoded_households_by_county",
+    "household_directory",
+    "new_and_returning_households",
+    "participation_series",
+    "recover_city_without_zip",
+    "registration_history",
+    "stream_signup_visits",
+]
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_messy_tables(spark, messy_dir, name):
+    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", WITH_LARGE_ROUTES)
+def test_routes_for_large_tables(spark, messy_dir, as_if_huge, name):
+    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("other", [[(1, 0.5)], [(1, 0.5), (1, 0.5001)], [(1, 0.5), (1, None)], [(1, 0.5), ("1", 0.5)]])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([(1, 0.5), (1, 0.5)], other)

@@ -27,7 +27,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int | None = No
     """
     if min_rows is None:
         min_rows = MIN_HOT_ROWS.value(rows.sparkSession)
-    fraction = min(1.0, max(_MIN_FRACTION, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
+    size = estimated_bytes(rows)
+    if size <= min_rows:
+        return None
+    fraction = min(1.0, max(_MIN_FRACTION, _SAMPLE_BYTES / size))
     key = f"xxhash64({', '.join(keys)})"
     sizes = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{key} AS key").groupBy("key").count()
     busiest = dict(sizes.rollup("key").agg(F.sum("count").alias("n")).orderBy(F.desc("n")).head(_MAX_HOT_KEYS + 1))

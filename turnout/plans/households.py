@@ -10,7 +10,7 @@ from turnout.operators.places import in_covering_counties, with_county_names, wi
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Facts, Output
 from turnout.sinks.tables import publish_table
-from turnout.sinks.workbooks import safe_file_name, write_workbook, write_workbooks
+from turnout.sinks.workbooks import safe_file_name, write_workbooks
 from turnout.sources.tables import read_tables
 from turnout.workspace import materialize, output_path
 
@@ -39,7 +39,7 @@ def publish_counts(counts: DataFrame, output_dir: str | None, name: str, facts:
     """Publish counts as the table ``name`` and, from those stored rows, as ``<name>_workbook``."""
     spark, stored = counts.sparkSession, publish_table(counts, output_dir, name, facts)
     workbook = Output(spark, output_path(spark, output_dir, f"{name}_workbook"))
-    write_workbook(stored, workbook, name, largest_first(*stored.columns[:-1]), facts)
+    write_workbooks(stored, workbook, name, largest_first(*stored.columns[:-1]), facts)
     return stored
 
 

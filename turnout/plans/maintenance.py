@@ -15,7 +15,7 @@ from turnout.sinks.tables import KeyedTable, Table, publish_screened
 from turnout.sources.feed import RECORD_COLUMNS, screen_responses
 from turnout.sources.lookup_files import region_code_records, zip_lookup_records
 from turnout.sources.tables import SCHEMAS, read_table, read_tables
-from turnout.workspace import output_path
+from turnout.workspace import materialize, output_path
 
 CONTENT = (*EVENT, "participants", *ADDRESS)
 
@@ -93,7 +93,11 @@ def merge_history(table: KeyedTable, registrations: DataFrame) -> None:
     """Fit rows, however late, into the history. Only the registrations that they concern are rewritten."""
     if table.edition:
         stored = table.read().select(*registrations.columns)
-        unseen = registrations.join(stored, ["registration_id", "changed_at", "fetched_at"], "anti")
+        is_known = F.expr(
+            "new.registration_id = old.registration_id AND new.changed_at = old.changed_at "
+            "AND new.fetched_at <= old.fetched_at"
+        )
+        unseen = materialize(registrations.alias("new").join(stored.alias("old"), is_known, "anti"))
         registrations = stored.join(unseen, "registration_id", "semi").unionByName(unseen)
     table.upsert(number_versions(registrations))
 

@@ -27,10 +27,14 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.edition, self.parts, self.facts = 0, [], {}
-        if names := self.folder.names("_editions"):
-            record = json.loads(self.folder.read_text(f"_editions/{names[-1]}"))
-            self.edition, self.parts, self.facts = record["edition"], record["parts"], record["facts"]
+        names = self.folder.names("_editions")
+        self._adopt(json.loads(self.folder.read_text(f"_editions/{names[-1]}")) if names else {})
+
+    def _adopt(self, record: dict) -> None:
+        self.edition: int = record.get("edition", 0)
+        self.parts: list[str] = record.get("parts", [])
+        self.facts: Facts = record.get("facts", {})
+        self.layout: dict = record.get("layout", {})
 
     def new_part(self) -> str:
         return f"{self.edition + 1:08d}-{uuid4().hex[:12]}"
@@ -48,9 +52,10 @@ class Output:
 
     def publish(self, parts: Sequence[str], facts: Facts | None = None) -> None:
         """Make ``parts`` current. Raises ``FileExistsError`` if another writer published meanwhile."""
-        record = {"edition": self.edition + 1, "parts": list(parts), "facts": dict(facts or {})}
-        self.folder.create_text(f"_editions/{record['edition']:08d}.json", json.dumps(record, indent=1))
-        self.edition, self.parts, self.facts = record["edition"], record["parts"], record["facts"]
+        record = {"edition": self.edition + 1, "parts": list(parts), "facts": dict(facts or {}), "layout": self.layout}
+        text = json.dumps(record, indent=1)
+        self.folder.create_text(f"_editions/{record['edition']:08d}.json", text)
+        self._adopt(json.loads(text))
 
     def superseded(self) -> list[str]:
         """Subfolders that no current or future edition needs, for a retention policy to remove."""

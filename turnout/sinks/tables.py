@@ -18,9 +18,11 @@ MAX_PARTS = 12
 class Table(Output):
     """A table whose rows are those of all its parts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
+        self.layout = {"kind": type(self).__name__, "schema": self.schema.simpleString(), "keys": self.keys}
 
     def scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -76,10 +78,6 @@ class ScreenedTable(Table):
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows; the newest part wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
     def read(self) -> DataFrame:
         base, later = self.scan(self.parts[:1]), self.parts[1:]
         if not later:
@@ -99,16 +97,11 @@ class KeyedTable(Table):
 class TallyTable(Table):
     """Counts per key, to which each part adds signed amounts. A key whose counts reach 0 is gone."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.counts = [name for name in self.schema.names if name not in keys]
-
     def read(self) -> DataFrame:
-        rows = self.scan(self.parts)
+        rows, counts = self.scan(self.parts), [name for name in self.schema.names if name not in self.keys]
         if len(self.parts) > 1:
-            rows = rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.counts])
-        return rows.where(" OR ".join(f"{name} != 0" for name in self.counts))
+            rows = rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in counts])
+        return rows.where(" OR ".join(f"{name} != 0" for name in counts))
 
     def add(self, amounts: DataFrame, facts: Facts | None = None) -> None:
         """Add ``amounts``, which hold one row per key."""
@@ -131,8 +124,18 @@ def publish_screened(rows: DataFrame, output_dir: str | None, name: str) -> Scre
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that ``publish_table`` wrote."""
-    output = Output(spark, path)
-    if not output.edition:
-        raise FileNotFoundError(f"Nothing has been published at {path}.")
-    return spark.read.parquet(*output.paths())
+    """The current rows of any table that a job has published."""
+    return _reopen(spark, path).read()
+
+
+def open_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """What was set aside when the table at ``path`` was loaded, with the reason."""
+    return _reopen(spark, path).quarantine()
+
+
+def _reopen(spark: SparkSession, path: str) -> Table:
+    layout = Output(spark, path).layout
+    if not layout:
+        raise FileNotFoundError(f"No table has been published at {path}.")
+    kinds = {kind.__name__: kind for kind in (Table, ScreenedTable, KeyedTable, TallyTable)}
+    return kinds[layout["kind"]](spark, path, layout["schema"], layout["keys"])

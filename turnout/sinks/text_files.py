@@ -17,6 +17,7 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "nullValue": MISSING_TEXT,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

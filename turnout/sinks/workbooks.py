@@ -10,6 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.text import null_if_empty
 from turnout.operators.groups import OrderedGroups, over_groups
 from turnout.sinks.editions import Facts, Output
 from turnout.sinks.sheets import workbook_bytes
@@ -20,41 +21,30 @@ SHEET_ROWS = 1_048_575
 
 def safe_file_name(text: str) -> Column:
     """A name of letters, digits and dashes that differs between values, even where case is ignored."""
-    readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), F.lit(40))
-    return F.coalesce(F.concat(readable, F.lit("-"), F.left(F.sha2(text, 256), F.lit(16))), F.lit("unknown"))
-
-
-def write_workbook(
-    rows: DataFrame,
-    output: Output,
-    name: str,
-    order: Sequence[Column],
-    facts: Facts | None = None,
-    sheet_rows: int = SHEET_ROWS,
-) -> None:
-    """Replace ``output`` with ``<name>.xlsx``. Pass a stored table: the rows are read more than once."""
-    write_workbooks(rows, output, F.lit(name), order, facts, sheet_rows)
+    words = F.array_join(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0), "-")
+    name = F.concat_ws("-", null_if_empty(F.left(words, F.lit(40))), F.left(F.sha2(text, 256), F.lit(16)))
+    return F.when(F.isnull(text), "unknown").otherwise(name)
 
 
 def write_workbooks(
     rows: DataFrame,
     output: Output,
-    name: Column,
+    name: Column | str,
     order: Sequence[Column],
     facts: Facts | None = None,
     sheet_rows: int = SHEET_ROWS,
 ) -> str:
     """Replace ``output`` with one workbook per value of ``name``, and return the folder that holds them.
 
-    Rows beyond the size of a sheet go on in ``<name>.2.xlsx`` and so forth, which also bounds what any one
-    task holds.
+    A plain text as ``name`` gives a single ``<name>.xlsx``, even if there are no rows. Rows beyond the size
+    of a sheet go on in ``<name>.2.xlsx`` and so forth, which also bounds what any one task holds.
     """
     header, part = rows.columns, output.new_part()
     folder = output.path_of(part).removeprefix("file:")
 
     def number_rows(named: DataFrame, groups: OrderedGroups) -> DataFrame:
         numbered = groups.with_running_total(groups.arrange(named), "1", "_row")
-        return numbered.select("_name", "_row", *header)
+        return numbered.select("_name", "_row", F.expr(f"ceil(_row / {sheet_rows}) AS _page"), *header)
 
     def save(key: tuple, sheet: pa.Table) -> pa.Table:
         stem, page = (value.as_py() for value in key)
@@ -63,9 +53,11 @@ def write_workbooks(
         _save_whole(path, workbook_bytes(header, zip(*columns)))
         return pa.table({"path": [path]})
 
-    numbered = over_groups(rows.withColumn("_name", name), ["_name"], order, number_rows, min_rows=sheet_rows)
-    pages = numbered.withColumn("_page", F.ceil(F.col("_row") / sheet_rows))
-    pages.groupBy("_name", "_page").applyInArrow(save, "path string").write.save(format="noop", mode="append")
+    named = rows.withColumn("_name", F.lit(name))
+    pages = over_groups(named, ["_name"], order, number_rows, min_rows=sheet_rows).groupBy("_name", "_page")
+    pages.applyInArrow(save, "path string").write.save(format="noop", mode="append")
+    if isinstance(name, str) and not output.folder.has(part):
+        _save_whole(f"{folder}/{name}.xlsx", workbook_bytes(header, []))
     output.publish([part], facts)
     return folder
 
