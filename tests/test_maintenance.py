@@ -33,7 +33,7 @@ def test_upsert_in_several_merges_with_a_stop(spark, tables, tmp_path):
     for _ in range(2):
         assert_matches_sql(registrations_upsert(spark, data_dir, tmp_path), data_dir, REGISTRATIONS_UPSERT)
     table = current_registrations(spark, path)
-    assert table.scan(table.parts[-1:]).isEmpty()
+    assert table.rows_of(table.parts[-1:]).isEmpty()
     reasons = {row.reason for row in open_quarantine(spark, f"{tmp_path}/registration_updates").collect()}
     assert reasons == {"no_body", "bad_json", "no_value", "no_registration_id", "no_changed_at"}
 
@@ -45,7 +45,7 @@ def test_late_versions_are_fitted_into_the_history(spark, tables, tmp_path):
         assert_matches_sql(registration_history(spark, data_dir, tmp_path), data_dir, REGISTRATION_HISTORY)
     registration_history(spark, data_dir, tmp_path)
     table = history_table(spark, f"{tmp_path}/registration_history")
-    assert table.scan(table.parts[-1:]).isEmpty()
+    assert table.rows_of(table.parts[-1:]).isEmpty()
 
 
 def test_attendance_is_right_after_every_load(spark, tables, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, published_files, tuples
 from turnout.sinks.editions import Output
-from turnout.sinks.tables import MAX_PARTS, KeyedTable, Table, TallyTable
+from turnout.sinks.tables import MAX_PARTS, KeyedTable, Table, TallyTable, open_table
 from turnout.sinks.text_files import read_csv, write_csv
 from turnout.workspace import small_table
 
@@ -45,24 +45,27 @@ def test_replacing_removes_nothing_but_lists_what_is_superseded(spark, tmp_path)
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, PAIRS, ["key"]), {}
+def test_the_newest_upsert_wins_and_small_changes_leave_the_bulk_alone(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
+    expected = {f"key {number}": number for number in range(20_000)}
+    table.upsert(small_table(spark, list(expected.items()), PAIRS))
+    (bulk,) = table.parts
     for step in range(MAX_PARTS + 2):
-        changes = {None: step, f"key {step % 3}": step, f"once {step}": None}
+        changes = {None: step, f"key {step % 3}": -step, f"once {step}": None}
         table.upsert(small_table(spark, list(changes.items()), PAIRS))
         expected |= changes
-        if step in (1, 4, MAX_PARTS + 1):
-            assert_same_rows(table.read(), expected.items())
-    assert len(table.parts) < MAX_PARTS
+        if step in (0, 4, MAX_PARTS + 1):
+            assert dict(tuples(open_table(spark, tmp_path))) == expected
+    assert table.parts[0] == bulk and len(table.parts) < MAX_PARTS
+    assert table.read().count() == len(expected)
 
 
 def test_a_tally_forgets_keys_that_reach_zero(spark, tmp_path):
     table = TallyTable(spark, tmp_path, PAIRS, ["key"])
-    table.add(small_table(spark, [("a", 2), (None, 1), ("b", 1)], PAIRS))
-    table.add(small_table(spark, [("a", -2), (None, 3)], PAIRS))
-    assert_same_rows(table.read(), [(None, 4), ("b", 1)])
-    table.compact()
-    assert_same_rows(table.scan(table.parts), [(None, 4), ("b", 1)])
+    for step in range(MAX_PARTS + 2):
+        table.upsert(small_table(spark, [("comes and goes", (-1) ** step), (None, 1)], PAIRS), {"step": step})
+    assert_same_rows(table.read(), [(None, MAX_PARTS + 2)])
+    assert_same_rows(spark.read.parquet(table.paths()[0]), [(None, MAX_PARTS)])
 
 
 def test_any_text_survives_csv(spark, tmp_path):

@@ -61,6 +61,6 @@ def test_the_side_table_holds_exactly_the_late_changes(spark, tmp_path):
     live = LiveDailySignups(spark, f"{tmp_path}/live")
     counts = live.catch_up(stream_table(spark, str(tmp_path), "registrations", files_per_batch=1))
     assert_matches_sql(counts, tmp_path, statements()["stream_daily_signups"])
-    late = """SELECT registration_id, changed_at, event FROM registrations GROUP BY ALL
+    late = """SELECT registration_id, changed_at, event, min(fetched_at) FROM registrations GROUP BY ALL
         HAVING min(fetched_at) > changed_at + INTERVAL 72 HOURS"""
-    assert_same_rows(live.late_changes().drop("fetched_at"), run_sql(tmp_path, late))
+    assert_same_rows(live.late_changes(), run_sql(tmp_path, late))

@@ -20,6 +20,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def names(self, below: str = "") -> list[str]:
         """Names of the entries directly inside ``below``, sorted; none if it does not exist."""
         if not self.has(below):

@@ -13,9 +13,16 @@ WHITE_SPACE = (
 )
 
 
+def _has_visible_ends(text: Column) -> Column:
+    """Whether the first and last bytes are printable ASCII. Nearly all values pass, and are spared a
+    Unicode trim, which costs six times as much as this test."""
+    return text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+
+
 def trim_space(text: ColumnOrName) -> Column:
     """Strip all Unicode white space from both ends. Spark's ``trim`` strips only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    return F.when(_has_visible_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

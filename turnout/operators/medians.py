@@ -33,10 +33,11 @@ def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Values are first counted in bands 0.4% wide, of which even the whole range of 64 bits has only some
     twenty thousand. Only the band or two that hold the middle are then sorted value by value.
     """
-    band = F.expr(f"CAST(signum({value}) * floor(log1p(abs({value})) * 256) AS int)")
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.count("*").alias("n"))
-    counts = counts.withColumn("band", band)
-    bands = counts.groupBy(*keys, "band").agg(F.sum("n").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+    band = F.expr(f"int(signum({value}) * floor(log1p(abs({value})) * 256))")
+    known = rows.where(f"{value} IS NOT NULL")
+    bands = known.groupBy(*keys, band.alias("band")).agg(
+        F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
     group = Window.partitionBy(*keys)
     middle_bands = (
         with_middle_flag(bands, keys, "band")
@@ -44,10 +45,11 @@ def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .where("is_middle")
         .select(*keys, "band", "before", "total", "low", "high")
     )
-    within_band = F.sum("n").over(Window.partitionBy(*keys, "band").orderBy(value)) - F.col("n")
+    counts = known.groupBy(*keys, value).agg(F.count("*").alias("n")).withColumn("band", band)
+    before = F.min("before").over(group) + F.sum("n").over(group.orderBy(value)) - F.col("n")
     return (
         join_on(counts, middle_bands, [*keys, "band"], "inner")
-        .withColumn("before", F.col("before") + within_band)
+        .withColumn("before", before)
         .withColumn("is_middle", F.expr(_HOLDS_MIDDLE))
         .groupBy(*keys)
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.geometry import signed_ring_area
 from turnout.functions.projection import WGS84, transform_shape
+from turnout.workspace import cores
 
 
 class Grid(NamedTuple):
@@ -73,7 +74,7 @@ def polygon_cells(shapes: DataFrame, keys: Sequence[str], grid: Grid, with_sides
     return (
         edge_table(shapes, keys)
         .withColumn("band", F.expr(f"explode(sequence({grid.band('y0')}, {grid.band('y1')}))"))
-        .repartition("band")
+        .repartition(cores(shapes), "band")
         .groupBy("band", *keys, "polygon_no")
         .agg(
             F.expr("min(least(x0, x1)) AS west"),

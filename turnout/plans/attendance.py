@@ -20,6 +20,8 @@ from turnout.sinks.text_files import write_csv
 from turnout.sources.tables import read_table, read_tables
 from turnout.workspace import output_path
 
+TALLY_COLUMNS = "households bigint, known_guests bigint, unknown_guests bigint"
+
 # The order of a ZIP's nested events: by date, name and guests, each with nulls last.
 _EVENT_ORDER = ("event_date IS NULL", "event_date", "event IS NULL", "event", "participants IS NULL", "participants")
 
@@ -38,14 +40,22 @@ def with_participants(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("participants", F.when(F.expr("unknown_guests = 0"), to_int32("known_guests")))
 
 
-def attendance_report(rows: DataFrame, zip_county: DataFrame, region_codes: DataFrame) -> DataFrame:
-    """Works on a stream as on a table. A row counts in full in each county, so totals exceed the input."""
-    totals = with_participants(tally(in_listed_counties(rows, zip_county), *COUNTY, *EVENT))
-    return with_county_names(totals, region_codes, "state_abbr").select(
+def county_tallies(rows: DataFrame, zip_county: DataFrame) -> DataFrame:
+    """A row counts in full in each county of its ZIP, so the totals can exceed the input."""
+    return tally(in_listed_counties(rows, zip_county), *COUNTY, *EVENT)
+
+
+def name_tallies(tallies: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """Turn ``county_tallies`` into the report's columns."""
+    return with_county_names(with_participants(tallies), region_codes, "state_abbr").select(
         county_id().alias("id"), "county", "state", *EVENT, "households", "participants"
     )
 
 
+def attendance_report(rows: DataFrame, zip_county: DataFrame, region_codes: DataFrame) -> DataFrame:
+    return name_tallies(county_tallies(rows, zip_county), region_codes)
+
+
 def publish_attendance(report: DataFrame, output_dir: str | None, facts: Facts | None = None) -> DataFrame:
     """Publish the report as the table ``attendance`` and, from those stored rows, as ``attendance_csv``."""
     spark, stored = report.sparkSession, publish_table(report, output_dir, "attendance", facts)

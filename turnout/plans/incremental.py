@@ -15,16 +15,16 @@ from turnout.functions.text import county_id, zip5
 from turnout.operators.addresses import EVENT, clean, is_domestic
 from turnout.operators.groups import per_group
 from turnout.operators.places import in_listed_counties
-from turnout.plans.attendance import tally, with_participants
+from turnout.plans.attendance import TALLY_COLUMNS, tally, with_participants
 from turnout.settings import HOME_COUNTRY
-from turnout.sinks.tables import MAX_PARTS, TallyTable
+from turnout.sinks.tables import TallyTable
 from turnout.sources.tables import read_tables
 from turnout.workspace import output_path
 
 log = logging.getLogger(__name__)
 
 _KEYS = ("id", *EVENT)
-_TALLIES = "id string, event string, event_date date, households bigint, known_guests bigint, unknown_guests bigint"
+_TALLIES = f"id string, event string, event_date date, {TALLY_COLUMNS}"
 
 
 class AttendanceLedger:
@@ -62,8 +62,8 @@ class AttendanceLedger:
             loads[month], versions[part] = sizes[month], month
             changes = [name for name in [f"{part}/load={month}"] if table.folder.has(name)]
             table.publish(table.parts + changes, {"loads": loads, "versions": versions})
-            table.compact(1 if month == pending[-1] and len(pending) > 1 else MAX_PARTS)
             yield month
+        table.merge_newer_parts()
 
     def _takeovers(self, backlog: DataFrame, versions: dict[str, str]) -> DataFrame:
         """Each ``version`` that is newer than any of its registration in earlier loads, and what it ``replaced``."""

@@ -16,7 +16,7 @@ def load_responses(responses: DataFrame, path: str) -> ScreenedTable:
     """Add the responses that the table at ``path`` has neither loaded nor quarantined before."""
     table = ScreenedTable(responses.sparkSession, path, SCREENED_RECORDS)
     if table.parts:
-        responses = responses.join(table.scan(table.parts).select("response_id").distinct(), "response_id", "anti")
+        responses = responses.join(table.rows_of(table.parts).select("response_id").distinct(), "response_id", "anti")
     table.append(screen_responses(responses))
     return table
 
@@ -79,4 +79,4 @@ def scan_boundary_files(spark: SparkSession, data_dir: str, output_dir: str | No
     features = boundary_features(read_table(spark, data_dir, "lookup_files"))
     rejection = "IF(status = 'ok', NULL, struct(file_id, line_no, status AS reason, line))"
     table = publish_screened(features.withColumn("rejection", F.expr(rejection)).drop("line"), output_dir, "boundaries")
-    return table.scan(table.parts).drop("rejection")
+    return table.rows_of(table.parts).drop("rejection")

@@ -15,24 +15,25 @@ from turnout.workspace import output_path
 CLEAN_COLUMNS = ("registration_id", *EVENT, "participants", *ADDRESS)
 
 
-def _read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_table(spark, data_dir, "registrations")).select(*CLEAN_COLUMNS)
+def _read(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "registrations").select(*CLEAN_COLUMNS)
 
 
 def clean_registrations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every registration with its date parsed, at least one guest, and a trimmed address."""
     require_tables(spark, data_dir, "registrations")
-    return publish_table(_read_clean(spark, data_dir), output_dir, "clean_registrations")
+    cleaned = clean(spread(_read(spark, data_dir), megabytes_per_core=2))
+    return publish_table(cleaned, output_dir, "clean_registrations")
 
 
 def international_registrations(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:
     """List the cleaned registrations whose country is given and is not exactly the home country."""
-    return abroad(_read_clean(spark, data_dir), home_country)
+    return abroad(clean(_read(spark, data_dir)), home_country)
 
 
 def registrations_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the cleaned registrations as CSV, and return what a reader of those files gets."""
-    cleaned = _read_clean(spark, data_dir)
+    cleaned = clean(spread(_read(spark, data_dir), megabytes_per_core=2))
     output = Output(spark, output_path(spark, output_dir, "registrations_csv"))
     write_csv(cleaned, output)
     return read_csv(output, cleaned.schema)

@@ -32,7 +32,7 @@ class Setting(NamedTuple):
 
 
 # The largest lookup table, in stored bytes, that is sent to every executor.
-BROADCAST_BYTES = Setting("spark.turnout.broadcastBytes", 16 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.turnout.broadcastBytes", 10 * 1024 * 1024)
 
 # A group with fewer rows than this is never worth splitting across tasks.
 MIN_HOT_ROWS = Setting("spark.turnout.minHotRows", 5_000)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnout.operators.groups import latest_per_key
 from turnout.operators.joins import join_on
 from turnout.sinks.editions import Facts, Output
 from turnout.workspace import output_path, small_table
 
-# An updated table is rewritten as one part when it has more parts than this.
+# A table with this many parts has its newer ones merged before another is added.
 MAX_PARTS = 12
 
 
@@ -24,29 +25,37 @@ class Table(Output):
         self.keys = list(keys)
         self.layout = {"kind": type(self).__name__, "schema": self.schema.simpleString(), "keys": self.keys}
 
-    def scan(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.path_of, parts))
-
     def read(self) -> DataFrame:
-        return self.scan(self.parts)
+        return self.rows_of(self.parts)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        part = self.new_part()
-        rows.selectExpr(*self.schema.names).write.parquet(self.path_of(part))
-        return [part]
+    def rows_of(self, parts: Sequence[str]) -> DataFrame:
+        """The rows that consecutive parts amount to."""
+        return self._scan(parts)
 
     def replace(self, rows: DataFrame, facts: Facts | None = None) -> None:
-        self.publish(self._write(rows), facts)
+        self.publish([self._write(rows)], facts)
 
     def append(self, rows: DataFrame, facts: Facts | None = None) -> None:
-        self.publish(self.parts + self._write(rows), facts)
+        self.merge_newer_parts()
+        self.publish([*self.parts, self._write(rows)], facts)
+
+    def merge_newer_parts(self) -> None:
+        """Keep the parts few. An old part is only rewritten once the newer ones together are as large."""
+        if len(self.parts) >= MAX_PARTS:
+            sizes = [self.folder.size(part) for part in self.parts]
+            outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+            first = min([*outgrown, len(sizes) - 2])
+            self.publish([*self.parts[:first], self._write(self.rows_of(self.parts[first:]))], self.facts)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.path_of, parts))
 
-    def compact(self, max_parts: int = 1) -> None:
-        """Rewrite the table as one part if it has more than ``max_parts``."""
-        if len(self.parts) > max_parts:
-            self.replace(self.read(), self.facts)
+    def _write(self, rows: DataFrame) -> str:
+        part = self.new_part()
+        rows.selectExpr(*self.schema.names).write.parquet(self.path_of(part))
+        return part
 
 
 class ScreenedTable(Table):
@@ -55,59 +64,58 @@ class ScreenedTable(Table):
     Rows come with a struct column ``rejection`` that is null for accepted rows.
     """
 
-    _ACCEPTED, _QUARANTINED = "quarantined=false", "quarantined=true"
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        part = self.new_part()
-        marked = rows.selectExpr(*self.schema.names, "rejection IS NOT NULL AS quarantined")
-        marked.write.partitionBy("quarantined").parquet(self.path_of(part))
-        halves = [f"{part}/{self._ACCEPTED}", f"{part}/{self._QUARANTINED}"]
-        return [half for half in halves if self.folder.has(half)]
-
     def read(self) -> DataFrame:
-        return self.scan([part for part in self.parts if part.endswith(self._ACCEPTED)]).drop("rejection")
+        return self._halves(self.parts, "false").drop("rejection")
 
     def quarantine(self) -> DataFrame:
-        return self.scan([part for part in self.parts if part.endswith(self._QUARANTINED)]).select("rejection.*")
+        return self._halves(self.parts, "true").select("rejection.*")
 
-    def compact(self, max_parts: int = 2) -> None:
-        if len(self.parts) > max_parts:
-            self.replace(self.scan(self.parts), self.facts)
+    def rows_of(self, parts: Sequence[str]) -> DataFrame:
+        return self._halves(parts, "false", "true")
 
+    def _halves(self, parts: Sequence[str], *quarantined: str) -> DataFrame:
+        halves = [f"{part}/quarantined={value}" for part in parts for value in quarantined]
+        return self._scan([half for half in halves if self.folder.has(half)])
 
-class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows; the newest part wins."""
+    def _write(self, rows: DataFrame) -> str:
+        part = self.new_part()
+        marked = rows.selectExpr(*self.schema.names, "rejection IS NOT NULL AS quarantined")
+        marked.write.partitionBy("quarantined").parquet(self.path_of(part))
+        return part
 
-    def read(self) -> DataFrame:
-        base, later = self.scan(self.parts[:1]), self.parts[1:]
-        if not later:
-            return base
-        changes = self.scan(later)
-        if len(later) > 1:
-            aged = [self.scan([part]).withColumn("_age", F.lit(-place)) for place, part in enumerate(later)]
-            newest = F.min_by(F.struct(*self.schema.names), "_age").alias("newest")
-            changes = reduce(DataFrame.union, aged).groupBy(*self.keys).agg(newest).select("newest.*")
-        return join_on(base, self.scan(later).select(*self.keys), self.keys, "anti").unionByName(changes)
+
+class KeyedTable(Table):
+    """A table with one row per key, which is the row in the newest part that has the key."""
 
     def upsert(self, rows: DataFrame, facts: Facts | None = None) -> None:
+        """Insert or replace ``rows``, which hold one row per key. Other rows are not rewritten."""
         self.append(rows, facts)
-        self.compact(MAX_PARTS)
+
+    def rows_of(self, parts: Sequence[str]) -> DataFrame:
+        oldest, later = self._scan(parts[:1]), parts[1:]
+        if not later:
+            return oldest
+        changes = self._scan(later)
+        unchanged = join_on(oldest, changes.select(*self.keys), self.keys, "anti")
+        if len(later) > 1:
+            numbered = [self._scan([part]).withColumn("_part", F.lit(place)) for place, part in enumerate(later)]
+            changes = latest_per_key(reduce(DataFrame.union, numbered), self.keys, ["_part"]).drop("_part")
+        return unchanged.unionByName(changes)
 
 
 class TallyTable(Table):
-    """Counts per key, to which each part adds signed amounts. A key whose counts reach 0 is gone."""
+    """Counts per key, which are the sums over all parts. A key whose counts all reach 0 is gone."""
 
-    def read(self) -> DataFrame:
-        rows, counts = self.scan(self.parts), [name for name in self.schema.names if name not in self.keys]
-        if len(self.parts) > 1:
+    def upsert(self, amounts: DataFrame, facts: Facts | None = None) -> None:
+        """Insert new keys and add to the counts of known ones. ``amounts`` hold one signed row per key."""
+        self.append(amounts, facts)
+
+    def rows_of(self, parts: Sequence[str]) -> DataFrame:
+        rows, counts = self._scan(parts), [name for name in self.schema.names if name not in self.keys]
+        if len(parts) > 1:
             rows = rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in counts])
         return rows.where(" OR ".join(f"{name} != 0" for name in counts))
 
-    def add(self, amounts: DataFrame, facts: Facts | None = None) -> None:
-        """Add ``amounts``, which hold one row per key."""
-        self.append(amounts, facts)
-        self.compact(MAX_PARTS)
-
 
 def publish_table(rows: DataFrame, output_dir: str | None, name: str, facts: Facts | None = None) -> DataFrame:
     """Replace the table called ``name`` and return the stored rows, so that later steps reuse the work."""

@@ -9,10 +9,10 @@ from turnout.operators.addresses import COUNTY, EVENT, HOUSEHOLD, attendance_row
 from turnout.operators.joins import join_lookup
 from turnout.operators.places import with_county_names
 from turnout.operators.spatial import join_covering_shapes
-from turnout.plans.attendance import attendance_report
+from turnout.plans.attendance import TALLY_COLUMNS, county_tallies, name_tallies
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Facts
-from turnout.sinks.tables import KeyedTable, Table
+from turnout.sinks.tables import Table, TallyTable
 from turnout.sources.tables import read_tables, stream_table
 from turnout.streaming.live_table import LiveTable, only_batch, with_batch_time
 from turnout.workspace import materialize, output_path
@@ -69,21 +69,24 @@ def stream_households_by_county(
 
 
 class LiveAttendance(LiveTable):
-    """The attendance report. A batch writes only the groups that it changed."""
+    """The attendance report. Its figures add up, so a batch writes only its own groups and needs no state."""
 
     def __init__(self, path: str, zip_county: DataFrame, region_codes: DataFrame, home_country: str = HOME_COUNTRY):
         super().__init__(zip_county.sparkSession, path)
         self.zip_county, self.region_codes, self.home_country = zip_county, region_codes, home_country
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return attendance_report(attendance_rows(stream, self.home_country), self.zip_county, self.region_codes)
+        return attendance_rows(stream, self.home_country)
 
-    def table(self) -> KeyedTable:
-        schema = "id string, county string, state string, event string, event_date date, households bigint, participants int"
-        return KeyedTable(self.spark, f"{self.path}/attendance", schema, ["id", *EVENT])
+    def table(self) -> TallyTable:
+        schema = f"state_code string, county_code string, event string, event_date date, {TALLY_COLUMNS}"
+        return TallyTable(self.spark, f"{self.path}/attendance", schema, [*COUNTY, *EVENT])
 
     def apply(self, batch: DataFrame, facts: Facts) -> None:
-        self.table().upsert(batch, facts)
+        self.table().upsert(county_tallies(batch, self.zip_county), facts)
+
+    def read(self) -> DataFrame:
+        return name_tallies(self.table().read(), self.region_codes)
 
 
 def stream_attendance_by_county_event(

@@ -1,52 +1,75 @@
-"""Registration activity per event and day of entry."""
+"""Registration activity per event and day of entry.
+
+A redelivery must be recognised however late it comes, and there are nearly as many changes as rows. So the
+changes seen so far are kept in a table instead of the executors' state. It is filled roughly in order of
+time, and a batch reads only the stretch that its own rows fall into.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.operators.joins import join_on
 from turnout.sinks.editions import Facts
-from turnout.sinks.tables import KeyedTable, TallyTable
+from turnout.sinks.tables import KeyedTable, Table, TallyTable
 from turnout.sources.tables import stream_table
-from turnout.streaming.live_table import LiveTable, only_batch, with_batch_time
+from turnout.streaming.live_table import LiveTable
 from turnout.workspace import materialize, output_path
 
 CHANGE = ("registration_id", "changed_at", "event")
 ON_TIME = "fetched_at <= changed_at + INTERVAL 72 HOURS"
 
+_DELIVERY = "registration_id bigint, changed_at timestamp_ntz, event string, fetched_at timestamp_ntz"
 
-class LiveDailySignups(LiveTable):
-    """Each change counts once, as late only for as long as none of its deliveries has been on time."""
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        seen = with_batch_time(stream).groupBy(*CHANGE).agg(
-            F.min("fetched_at").alias("fetched_at"),
-            only_batch().alias("first_seen"),
-            only_batch(ON_TIME).alias("first_on_time"),
-        )
-        return with_batch_time(seen).selectExpr(
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each change with its earliest fetched_at, and a count of 1 under either on_time or late."""
+    earliest = rows.groupBy(*CHANGE).agg(F.min("fetched_at").alias("fetched_at"))
+    return earliest.selectExpr("*", f"int({ON_TIME}) AS on_time", f"int(NOT ({ON_TIME})) AS late")
+
+
+def news(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
+    """The deliveries that are the earliest of their change so far, with what each adds to the counts."""
+    span = [deliveries.select(end("changed_at")).scalar() for end in (F.min, F.max)]
+    earlier = first_deliveries(join_on(seen.where(F.col("changed_at").between(*span)), deliveries, CHANGE, "semi"))
+    return (
+        join_on(deliveries, earlier.toDF(*CHANGE, "seen_at", "was_on_time", "was_late"), CHANGE)
+        .where("seen_at IS NULL OR fetched_at < seen_at")
+        .selectExpr(
             *CHANGE,
             "fetched_at",
-            "int(first_on_time <=> batch_time) AS on_time",
-            "int(first_seen IS NOT NULL) - int(first_on_time <=> batch_time) AS late",
+            "on_time - coalesce(was_on_time, 0) AS on_time",
+            "late - coalesce(was_late, 0) AS late",
         )
+    )
+
+
+class LiveDailySignups(LiveTable):
+    """Each change counts once, as late only for as long as none of its deliveries has been on time."""
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*CHANGE, "fetched_at")
 
     def table(self) -> TallyTable:
         schema = "day date, event string, on_time bigint, late bigint"
         return TallyTable(self.spark, f"{self.path}/daily_counts", schema, ["day", "event"])
 
-    def _late_table(self) -> KeyedTable:
-        schema = "registration_id bigint, changed_at timestamp_ntz, event string, fetched_at timestamp_ntz"
-        return KeyedTable(self.spark, f"{self.path}/late_changes", schema, CHANGE)
-
     def late_changes(self) -> DataFrame:
-        """The changes that are counted as late, each with the delivery that first brought it."""
+        """The changes that are counted as late, each with its earliest delivery."""
         return self._late_table().read().where(f"NOT ({ON_TIME})")
 
     def apply(self, batch: DataFrame, facts: Facts) -> None:
-        batch, late = materialize(batch), self._late_table()
-        if not late.states(facts):
-            late.upsert(batch.where("late != 0"), facts)
-        days = batch.groupBy(F.expr("date(changed_at) AS day"), "event")
-        self.table().add(days.agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")), facts)
+        seen = Table(self.spark, f"{self.path}/changes", f"{_DELIVERY}, on_time int, late int")
+        if not seen.states(facts):
+            deliveries = first_deliveries(batch)
+            seen.append(news(materialize(deliveries), seen.read()) if seen.parts else deliveries, facts)
+        fresh = seen.rows_of(seen.parts[-1:])
+        if not (late := self._late_table()).states(facts):
+            late.upsert(fresh.where(f"late != 0 OR NOT ({ON_TIME})"), facts)
+        days = fresh.groupBy(F.expr("date(changed_at) AS day"), "event")
+        self.table().upsert(days.agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")), facts)
+
+    def _late_table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/late_changes", _DELIVERY, CHANGE)
 
 
 def stream_daily_signups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

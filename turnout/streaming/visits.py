@@ -70,8 +70,8 @@ class LiveVisits(LiveTable):
         if not signups.states(facts):
             signups.append(batch, facts)
         *earlier, latest = signups.parts
-        arrivals = signups.scan([latest])
-        changed = revise_visits(self.read(), signups.scan(earlier), arrivals) if earlier else find_visits(arrivals)
+        arrivals = signups.rows_of([latest])
+        changed = revise_visits(self.read(), signups.rows_of(earlier), arrivals) if earlier else find_visits(arrivals)
         self.table().upsert(changed, facts)
 
     def read(self) -> DataFrame:

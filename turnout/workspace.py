@@ -57,16 +57,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work per row.
+def cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
-    A few compressed files are read by a few tasks, however much decoding they need. An input that is
-    large enough to give every core a split of its own is left as it is.
+
+def spread(rows: DataFrame, megabytes_per_core: int = 64) -> DataFrame:
+    """Deal an input of up to this size out to all cores, ahead of costly work per row.
+
+    A few compressed files are read by a few tasks, however much decoding they need. A larger input gives
+    every core a split of its own and is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * 64 * 1024 * 1024:
+    if rows.isStreaming or estimated_bytes(rows) > cores(rows) * megabytes_per_core * 1024**2:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores(rows))
 
 
 def side_by_side(*steps: Callable[[], Any]) -> list:
