@@ -53,28 +53,35 @@ class SlicedGroups(OrderedGroups):
         # The first numbering lets a long run of equal rows be cut too. Both numberings are stored before
         # they are used, because a repeated task need not give the same numbers again.
         numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        order = [*self.keys, *self.order, "_serial"]
-        slices = numbered.repartitionByRange(2 * shuffle_partitions(rows), *order).sortWithinPartitions(*order)
-        return materialize(slices.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+        tasks, order = shuffle_partitions(rows), [*self.keys, *self.order, "_serial"]
+        slices = numbered.repartitionByRange(2 * tasks, *order).sortWithinPartitions(*order)
+        numbers = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        return materialize(slices.withColumns(numbers)).repartitionById(tasks, "_slice")
 
     def with_running_total(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        within = super().with_running_total(rows, value, name)
-        return self._stitch(within, name, f"{name} + _carried - _own", own=f"sum({value})", carried="sum(_own)")
+        rows = self._carry(super().with_running_total(rows, value, name), f"sum({value})", "sum(_own)")
+        return rows.withColumn(name, F.expr(f"{name} + _carried - _own")).drop("_own", "_carried")
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        within, last = super().with_previous(rows, value, name), f"max_by({value}, nvl2({value}, _serial, NULL))"
-        return self._stitch(within, name, f"coalesce({name}, _carried)", own=last, carried="lag(_own) IGNORE NULLS")
+        last = f"max_by({value}, nvl2({value}, _serial, NULL))"
+        rows = self._carry(super().with_previous(rows, value, name), last, "lag(_own) IGNORE NULLS")
+        return rows.withColumn(name, F.coalesce(name, "_carried")).drop("_own", "_carried")
 
     def with_next(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        within, first = super().with_next(rows, value, name), f"min_by({value}, nvl2({value}, _serial, NULL))"
-        return self._stitch(within, name, f"coalesce({name}, _carried)", own=first, carried="lead(_own) IGNORE NULLS")
+        first = f"min_by({value}, nvl2({value}, _serial, NULL))"
+        rows = self._carry(super().with_next(rows, value, name), first, "lead(_own) IGNORE NULLS")
+        return rows.withColumn(name, F.coalesce(name, "_carried")).drop("_own", "_carried")
 
-    def _stitch(self, rows: DataFrame, name: str, combined: str, own: str, carried: str) -> DataFrame:
-        """Sum up each slice as ``own``, pass that on from slice to slice as ``carried``, and combine."""
+    def _carry(self, rows: DataFrame, own: str, carried: str) -> DataFrame:
+        """Add the aggregate ``own`` of the row's slice, and the window ``carried`` over the group's slices."""
         slice_keys = [*self.keys, "_slice"]
-        summary = rows.groupBy(*slice_keys).agg(F.expr(f"{own} AS _own"))
-        summary = summary.withColumn("_carried", F.expr(carried).over(Window.partitionBy(*self.keys).orderBy("_slice")))
-        return materialize(join_on(rows, summary, slice_keys).withColumn(name, F.expr(combined)).drop("_own", "_carried"))
+        summary = (
+            rows.groupBy(*slice_keys)
+            .agg(F.expr(own).alias("_own"))
+            .withColumn("_carried", F.expr(carried).over(Window.partitionBy(*self.keys).orderBy("_slice")))
+        )
+        # The summary has at most one row per slice and one more per hot key.
+        return join_on(rows, F.broadcast(materialize(summary)), slice_keys)
 
 
 def split_groups(

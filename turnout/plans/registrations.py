@@ -10,7 +10,7 @@ from turnout.sinks.editions import Output
 from turnout.sinks.tables import publish_table
 from turnout.sinks.text_files import read_csv, write_csv
 from turnout.sources.tables import read_table, require_tables
-from turnout.workspace import output_path
+from turnout.workspace import output_path, spread
 
 CLEAN_COLUMNS = ("registration_id", *EVENT, "participants", *ADDRESS)
 
