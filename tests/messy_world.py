@@ -12,6 +12,7 @@ from tests.small_world import US, box
 from turnout.sources.feed import MEMBERS
 
 STATES = {"01": ("AA", "Aland"), "02": ("BB", "Beeland"), "03": ("AK", "Alaska")}
+ZIPS = [f"{number:05}" for number in range(501, 541)]
 TOWNS = ["NORTH-FORK", "North-Fork", "O'HOLE", "ÉTANG", "ETANG", "ST. ANA", "ST. ANNA", "AB", "", None]
 PADDING = ["", "", "", "", "", " ", "\t", "\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"]
 STREETS = [
@@ -19,21 +20,68 @@ STREETS = [
     *("2 Oak #4", "2 Oak 4", "2 Oak ##4", "24 Oak", '3 "Ash", c\\o\nrear', "4 Rue d'Été", "5 " + "long way " * 200),
     *("NA", "", " ", None),
 ]
-EVENT_NAMES = ["Pots", "pots", " Pots", 'Wells, "Then"\n& Now', "Étude", "\U0001f3fa Jars", "\N{FULLWIDTH TILDE}", "NA", "", None]
+EVENT_NAMES = [
+    *("Pots", "pots", " Pots", 'Wells, "Then"\n& Now', "Étude", "\N{AMPHORA} Jars", "\N{FULLWIDTH TILDE}"),
+    *("NA", "", None),
+]
 EVENT_DAYS = [date(2019, 12, 30) + timedelta(days) for days in (0, 69, 93, 94, 101, 160, 370, 540, 560, 610, 800)]
+BUSY_DAY = date(2020, 4, 2)
 AMOUNTS = ["0.50", "1.50", "2.50", "10.00", "22.51", "24.99", "25.00", "999.99", "1050.00", "3000.00", "0.00", "-25.00"]
 
 
-def county_shapes(draw: random.Random) -> list[tuple]:
+class Dice(random.Random):
+    def pick(self, *options):
+        return self.choice(options)
+
+    def hot(self, favourite, other):
+        return favourite if self.random() < 1 / 3 else other
+
+    def padded(self, text: str | None) -> str | None:
+        return text if text is None else self.choice(PADDING) + text + self.choice(PADDING)
+
+
+def tables(seed: int = 7, size: int = 900) -> dict[str, list[tuple]]:
+    dice = Dice(seed)
+    shapes = county_shapes(dice)
+    counties = [shape[:2] for shape in shapes]
+    addresses = [("2 Oak #4", "Étang", None, "00510-1", US)] + [address(dice) for _ in range(size // 4)]
+    lines = {", ".join("NA" if field is None else field for field in row[:4]).replace("#", "", 1) for row in addresses}
+    events = [(dice.choice(EVENT_NAMES), dice.choice(EVENT_DAYS)) for _ in range(30)]
+    loaded, unloaded = (registrations(dice, addresses, events, size) for _ in range(2))
+    return {
+        "registrations": loaded,
+        "feed_responses": feed_responses(dice, loaded + unloaded),
+        "address_points": [(line, *place(dice, shapes)) for line in sorted(lines) if dice.random() < 0.9],
+        "event_metrics": event_metrics(dice, events[5:]),
+        "donations": [donation(dice, number // 2) for number in range(60)],
+        "zip_lookup": [
+            (code, dice.choice(TOWNS), dice.pick("AA", "AA", "BB", None), *place(dice, shapes)[::-1])
+            for code in ZIPS[:-3]
+        ],
+        "zip_county": [
+            (code, *county, dice.pick("0", "0", "10", "250", "007", " 5", "many", None))
+            for code in ZIPS[3:]
+            for county in dice.sample([*counties, ("02", "777")], dice.pick(1, 1, 2, 3))
+        ],
+        "region_codes": [
+            (STATES[state][0], state, STATES[state][1], code, dice.pick("Ash", "Birch", "Cedar", "Date", "Elder", "NA"))
+            for state, code in [*counties[2:], ("02", "888")]
+        ],
+        "county_shapes": shapes,
+        "zcta_shapes": [(code, zip_area(dice)) for code in ZIPS[5:]],
+    }
+
+
+def county_shapes(dice: Dice) -> list[tuple]:
     """A jagged four-by-three grid with a lake and an enclave, and islands on both sides of the antimeridian."""
     corner = {
-        (i, j): (-110 + i / 2 + draw.randint(-2, 2) / 16, 35 + j / 2 + draw.randint(-2, 2) / 16)
+        (i, j): (-110 + i / 2 + dice.randint(-2, 2) / 16, 35 + j / 2 + dice.randint(-2, 2) / 16)
         for i in range(9)
         for j in range(7)
     }
     around = [(0, 0), (1, 0), (2, 0), (2, 1), (2, 2), (1, 2), (0, 2), (0, 1), (0, 0)]
     shapes = [
-        ("01" if i < 4 else "02", f"{i}{j}1", [[[corner[i + di, j + dj] for di, dj in around][:: draw.choice([1, -1])]]])
+        ("01" if i < 4 else "02", f"{i}{j}1", [[[corner[i + di, j + dj] for di, dj in around][:: dice.pick(1, -1)]]])
         for i in range(0, 8, 2)
         for j in range(0, 6, 2)
     ]
@@ -43,104 +91,78 @@ def county_shapes(draw: random.Random) -> list[tuple]:
     return [*shapes, ("01", "999", [[enclave]]), ("03", "001", [[box(179, 51, 180, 52)], [box(-180, 51, -179, 52)]])]
 
 
-def tables(seed: int = 7, registrations: int = 900) -> dict[str, list[tuple]]:
-    draw = random.Random(seed)
-    pick = draw.choice
+def zip_area(dice: Dice) -> list:
+    x, y = -110.5 + dice.randint(0, 32) / 8, 34.5 + dice.randint(0, 24) / 8
+    dart = [(x, y), (x + 0.5, y + 0.25), (x + 1, y), (x + 0.5, y + 1), (x, y)]
+    with_hole = [box(x, y, x + 0.75, y + 0.75), box(x + 0.25, y + 0.25, x + 0.5, y + 0.5)]
+    return dice.pick([[dart]], [[dart[::-1]], [box(x + 2, y, x + 2.25, y + 0.25)]], [with_hole])
+
+
+def place(dice: Dice, shapes: list[tuple]) -> tuple:
+    """Often on a corner or a border, in the lake, half missing, or by the antimeridian."""
+    (ax, ay), (bx, by) = dice.choice([ring for *_, shape in shapes for polygon in shape for ring in polygon])[1:3]
+    anywhere = (-111 + dice.randint(0, 96) / 16, 34 + dice.randint(0, 80) / 16)
+    on_border = ((ax + bx) / 2, (ay + by) / 2)
+    special = dice.pick((ax, ay), on_border, (-109.5, 36.5), (None, 36.0), (179.875, 51.5), (-179.875, 51.5))
+    return dice.hot(special, anywhere)
+
+
+def address(dice: Dice) -> tuple:
+    code = dice.choice(ZIPS)
+    junk = dice.pick(code[2:], f"{code[1:]}-12", "?", "", None)
+    return (
+        dice.choice(STREETS),
+        dice.padded(dice.pick(*TOWNS, "Nort Fork", "st ana", "A", "Nowhere")),
+        dice.pick("AA", "aa ", "BB", "", None),
+        dice.hot("00510", dice.pick(code, code, code, f"{code}-1234", dice.padded(code), junk)),
+        dice.pick(*[US] * 8, dice.padded(US), dice.pick("USA", "united states", "Canada", "NA", " ", None)),
+    )
+
+
+def registrations(dice: Dice, addresses: list[tuple], events: list[tuple], size: int) -> list[tuple]:
+    versions = {}
+    for number in range(size):
+        name, day = dice.hot(("Pots", BUSY_DAY), dice.choice(events))
+        junk = dice.pick("TBD", "2020", "2021-02-30", "2020-4-2", f" {day}", "", None)
+        start = dice.pick(*[f"{day}T00:00:00"] * 5, f"{day}T23:30:00-06:00", str(day), junk)
+        guests = dice.pick(*[1, 1, 2, 3, 0, -1] * 5, 2**31 - 1, None)
+        content = dice.hot(
+            ("Pots", str(BUSY_DAY), 1, "1 Elm Street", None, "AA", "00510", US),
+            (name, start, guests, *dice.hot(addresses[0], dice.choice(addresses))),
+        )
+        key = 2**40 + dice.hot(0, dice.randint(1, size // 2))
+        # Entry times straddle the night on which the test session's time zone skips an hour.
+        entered = datetime(2020, 3, 8) + timedelta(days=dice.pick(0, 0, 30, 70), minutes=10 * dice.randint(0, 300))
+        landed = entered + timedelta(hours=dice.pick(1, 1, 72, 73, 900), microseconds=dice.pick(0, number))
+        versions[key, entered, landed] = (key, *content, entered, landed)
+    rows = list(versions.values())
+    rows += dice.sample(rows, size // 10)
+    dice.shuffle(rows)
+    return rows
 
-    def hot(usual, other):
-        return usual if draw.random() < 1 / 3 else other
 
-    def padded(text):
-        return text if text is None else pick(PADDING) + text + pick(PADDING)
+def feed_responses(dice: Dice, rows: list[tuple]) -> list[tuple]:
+    flaws = [{}] * 6 + [{"RecordId": None}, {"RecordId": 5}, {"DateChanged": None}, {"RegistrantNumberofguests": "two"}]
 
-    shapes = county_shapes(draw)
-    rings = [ring for *_, shape in shapes for polygon in shape for ring in polygon]
+    def record() -> dict:
+        *values, entered, _ = dice.choice(rows)
+        members = dict(zip(MEMBERS, [*values, entered.isoformat()])) | dice.choice(flaws) | {"Extra": {"value": []}}
+        return {name: value for name, value in members.items() if dice.random() < 0.97}
 
-    def place() -> tuple:
-        (ax, ay), (bx, by) = pick(rings)[1:3]
-        anywhere = (-111 + draw.randint(0, 96) / 16, 34 + draw.randint(0, 80) / 16)
-        special = [(ax, ay), ((ax + bx) / 2, (ay + by) / 2), (-109.5, 36.5), (None, 36.0), (179.875, 51.5), (-179.875, 51.5)]
-        return pick([anywhere, anywhere, pick(special)])
+    good = [json.dumps({"value": [record() for _ in range(15)]}, indent=dice.pick(None, 1)) for _ in range(12)]
+    unusable = [good[1][:-1], good[2] + "x", None, "", "<html>", "[]", '{"value": 3}']
+    bodies = [*good, good[0], good[0], *unusable, '{"value": []}']
+    return [(number, dice.choice(rows)[-1], body) for number, body in enumerate(bodies)]
 
-    zips = [f"{number:05}" for number in range(501, 541)]
-    zip_lookup = [(code, pick(TOWNS), pick(["AA", "AA", "BB", None]), *place()[::-1]) for code in zips[:-3]]
-    counties = [shape[:2] for shape in shapes]
-    zip_county = [
-        (code, *county, pick(["0", "0", "10", "250", "007", " 5", "many", None]))
-        for code in zips[3:]
-        for county in draw.sample([*counties, ("02", "777")], pick([1, 1, 2, 3]))
-    ]
-    region_codes = [
-        (STATES[state][0], state, STATES[state][1], county, pick(["Ash", "Birch", "Cedar", "Date", "Elder", "NA"]))
-        for state, county in [*counties[2:], ("02", "888")]
-    ]
-    zcta_shapes = []
-    for code in zips[5:]:
-        x, y = -110.5 + draw.randint(0, 32) / 8, 34.5 + draw.randint(0, 24) / 8
-        dart = [(x, y), (x + 0.5, y + 0.25), (x + 1, y), (x + 0.5, y + 1), (x, y)]
-        with_hole = [box(x, y, x + 0.75, y + 0.75), box(x + 0.25, y + 0.25, x + 0.5, y + 0.5)]
-        zcta_shapes.append((code, pick([[[dart]], [[dart[::-1]], [box(x + 2, y, x + 2.25, y + 0.25)]], [with_hole]])))
-
-    def address() -> tuple:
-        code = pick(zips)
-        typed_zip = pick([code, code, code, f"{code}-1234", padded(code), pick([code[2:], f"{code[1:]}-12", "?", "", None])])
-        country = pick([US] * 8 + [padded(US), pick(["USA", "united states", "Canada", "NA", " ", None])])
-        town = padded(pick([*TOWNS, "Nort Fork", "st ana", "A", "Nowhere"]))
-        return pick(STREETS), town, pick(["AA", "aa ", "BB", "", None]), hot("00510", typed_zip), country
-
-    def start_text(day: date) -> str | None:
-        junk = pick(["TBD", "2020", "2021-02-30", "2020-4-2", f" {day}", "", None])
-        return pick([f"{day}T00:00:00"] * 5 + [f"{day}T23:30:00-06:00", str(day), junk])
-
-    addresses = [address() for _ in range(registrations // 4)]
-    events = [(pick(EVENT_NAMES), pick(EVENT_DAYS)) for _ in range(30)]
-
-    def registration(number: int) -> tuple:
-        name, day = hot(("Pots", EVENT_DAYS[3]), pick(events))
-        # Entry times straddle the night on which the test session's time zone skips an hour.
-        entered = datetime(2020, 3, 8) + timedelta(days=pick([0, 0, 30, 70]), minutes=10 * draw.randint(0, 300))
-        delay = timedelta(hours=pick([1, 1, 72, 73, 900]), microseconds=pick([0, number]))
-        return (
-            hot(2**40, 2**40 + draw.randint(1, registrations // 2)),
-            *hot(
-                ("Pots", "2020-04-02", 1, "1 Elm Street", None, "AA", "00510", US),
-                (name, start_text(day), pick([1, 1, 2, 3, 0, -1] * 5 + [2**31 - 1, None]), *hot(addresses[0], pick(addresses))),
-            ),
-            entered,
-            entered + delay,
-        )
 
-    addresses[0] = ("2 Oak #4", "Étang", None, "00510-1", US)
-    rows = list({(row[0], *row[-2:]): row for row in map(registration, range(registrations))}.values())
-    rows += draw.sample(rows, registrations // 10)
-    draw.shuffle(rows)
+def event_metrics(dice: Dice, events: list[tuple]) -> list[tuple]:
+    def figures() -> list[int | None]:
+        return [dice.pick(None, 0, dice.randint(1, 9), dice.randint(1, 500)) for _ in range(4)]
 
-    def record() -> dict:
-        *values, entered, _ = pick([pick(rows), registration(0)])
-        members = dict(zip(MEMBERS, [*values, entered.isoformat()]))
-        spoilt = pick([{}] * 6 + [{"RecordId": None}, {"RecordId": 5}, {"DateChanged": None}, {"RegistrantNumberofguests": "two"}])
-        return {name: value for name, value in (members | spoilt | {"Extra": {"value": []}}).items() if draw.random() < 0.97}
-
-    bodies = [json.dumps({"value": [record() for _ in range(15)]}, indent=pick([None, 1])) for _ in range(12)]
-    bodies += [bodies[0], bodies[0], bodies[1][:-1], bodies[2] + "x", None, "", "<html>", "[]", '{"value": 3}', '{"value": []}']
-    lines = {", ".join("NA" if field is None else field for field in row[:4]).replace("#", "", 1) for row in addresses}
+    rows = [(day, name, *figures()) for name, day in [*events, *events, ("Undated", None)]]
+    return [*rows, *[(BUSY_DAY, "Pots", 5, 1, 1, None)] * 25, (date(2020, 5, 5), "Quiet", 1, 0, None, 0)]
 
-    def figure() -> int | None:
-        return pick([None, 0, draw.randint(1, 9), draw.randint(1, 500)])
 
-    metrics = [(day, name, *(figure() for _ in range(4))) for name, day in events[5:] * 2 + [("Undated", None)]]
-    return {
-        "registrations": rows,
-        "feed_responses": [(number, pick(rows)[-1], body) for number, body in enumerate(bodies)],
-        "address_points": [(line, *place()) for line in sorted(lines) if draw.random() < 0.9],
-        "event_metrics": metrics + [(EVENT_DAYS[3], "Pots", 5, 1, 1, None)] * 25 + [(date(2020, 5, 5), "Quiet", 1, 0, None, 0)],
-        "donations": [
-            (number // 2, hot(EVENT_DAYS[3], pick([*EVENT_DAYS[:-2], date(2020, 4, 20), None])), pick([*map(Decimal, AMOUNTS), None]), None)
-            for number in range(60)
-        ],
-        "zip_lookup": zip_lookup,
-        "zip_county": zip_county,
-        "region_codes": region_codes,
-        "county_shapes": shapes,
-        "zcta_shapes": zcta_shapes,
-    }
+def donation(dice: Dice, number: int) -> tuple:
+    day = dice.hot(BUSY_DAY, dice.pick(*EVENT_DAYS[:-2], date(2020, 4, 20), None))
+    return number, day, dice.pick(*map(Decimal, AMOUNTS), None), None

@@ -36,7 +36,8 @@ def winds_around(ring, point) -> bool:
 def covers(shape, point) -> bool:
     if any(cross(a, b, point) == 0 and a <= point <= b for a, b in edges(shape)):
         return True
-    return any(winds_around(shell, point) and not any(winds_around(hole, point) for hole in holes) for shell, *holes in shape)
+    inside = [[winds_around(ring, point) for ring in polygon] for polygon in shape]
+    return any(in_shell and not any(in_holes) for in_shell, *in_holes in inside)
 
 
 def common_area(first, second) -> float:

@@ -61,7 +61,8 @@ def sheet_cells(content: bytes) -> dict[int, dict[str, str | Decimal]]:
 
     shared = [text(item) for item in re.findall("(?s)<si>(.*?)</si>", members.get("xl/sharedStrings.xml", ""))]
     rows = {}
-    for letter, number, details, xml in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', members[f"xl/{target}"]):
+    cells = re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', members[f"xl/{target}"])
+    for letter, number, details, xml in cells:
         stored = re.search("<v>(.*)</v>", xml)
         value = text(xml) if not stored else shared[int(stored[1])] if 't="s"' in details else Decimal(stored[1])
         rows.setdefault(int(number), {})[letter] = value

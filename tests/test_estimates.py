@@ -27,7 +27,7 @@ def test_households_by_state(spark, any_dir):
     for state, day, household in dated_households(any_dir):
         exact[state, day.replace(day=1)].add(household)
         exact[state, None].add(household)
-    found = {(state, month): count for state, month, count in estimates.approx_households_by_state(spark, any_dir).collect()}
+    found = {row[:2]: row.households for row in estimates.approx_households_by_state(spark, any_dir).collect()}
     assert found == pytest.approx({key: len(members) for key, members in exact.items()}, rel=0.05, abs=2)
 
 
@@ -59,7 +59,8 @@ def test_donation_quantiles(spark, any_dir):
         ordered = sorted(amounts[row.event_date])
         assert (row.gifts, row.min_amount, row.max_amount) == (len(ordered), ordered[0], ordered[-1])
         for name, share in estimates.QUANTILES.items():
-            first, last, slack = bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name]), row.gifts / 200 + 1
+            first, last = bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name])
+            slack = row.gifts / 200 + 1
             assert first <= last and first - slack <= share * row.gifts <= last + slack
 
 
@@ -68,7 +69,8 @@ def test_quantiles_of_a_date_too_large_to_keep_whole(spark):
         "DATE '2020-04-02' AS event_date", "CAST(id * 7919 % 1000000 AS decimal(18,2)) AS amount"
     )
     row = estimates.estimate_quantiles(gifts).first()
-    assert {name: float(row[name]) / 10**6 for name in estimates.QUANTILES} == pytest.approx(estimates.QUANTILES, abs=0.002)
+    shares = {name: float(row[name]) / 10**6 for name in estimates.QUANTILES}
+    assert shares == pytest.approx(estimates.QUANTILES, abs=0.002)
 
 
 def test_a_point_sample_weighs_up_to_its_cells(spark, any_dir):
@@ -86,6 +88,8 @@ def test_a_point_sample_weighs_up_to_its_cells(spark, any_dir):
 
 
 def test_every_point_of_a_cell_has_the_same_chance(spark):
-    points = spark.range(40_000).selectExpr("string(id) AS address", "double(id div 4 % 100) AS lon", "id div 400 - 50D AS lat")
+    points = spark.range(40_000).selectExpr(
+        "string(id) AS address", "double(id div 4 % 100) AS lon", "id div 400 - 50D AS lat"
+    )
     picks = Counter(int(row.address) % 4 for row in sample_per_cell(points, 1, seed=0).collect())
     assert list(picks.values()) == pytest.approx([2500] * 4, abs=200)

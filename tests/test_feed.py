@@ -5,7 +5,6 @@ from datetime import datetime
 from tests.support import add_file, assert_same_rows, tuples, write_tables
 from turnout.plans.ingest import feed_ingest, feed_response_audit
 from turnout.sinks.tables import open_quarantine
-from turnout.sources.feed import read_response_folder, screen_responses
 
 LANDED = datetime(2020, 4, 1)
 
@@ -41,7 +40,8 @@ def test_only_a_wholly_valid_body_is_usable(spark, tmp_path):
     data_dir = write_tables(tmp_path, feed_responses=responses(*STATUSES))
     audit = feed_response_audit(spark, data_dir).orderBy("response_id").collect()
     assert dict(zip(STATUSES, (row.status for row in audit))) == STATUSES
-    assert_same_rows(feed_ingest(spark, data_dir, tmp_path).select("response_id", "record_no"), [(0, 1), (1, 1), (1, 2)])
+    records = feed_ingest(spark, data_dir, tmp_path)
+    assert_same_rows(records.select("response_id", "record_no"), [(0, 1), (1, 1), (1, 2)])
     quarantined = dict(open_quarantine(spark, f"{tmp_path}/feed_records").select("body", "reason").collect())
     assert quarantined == {body: status for body, status in STATUSES.items() if status not in ("ok", "empty")}
 
@@ -74,7 +74,9 @@ def test_a_rerun_loads_only_new_responses(spark, tmp_path):
 
 
 def test_responses_from_a_folder(spark, tmp_path):
-    (tmp_path / "first.json").write_text('{\n "value": [\n  {"AddressPrimaryCity": "Étang"}\n ]\n}')
-    (tmp_path / "second.json").write_text('{"value": [')
-    screened = screen_responses(read_response_folder(spark, str(tmp_path)))
-    assert_same_rows(screened.select("city", "rejection.reason"), [("Étang", None), (None, "bad_json")])
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    (landed / "first.json").write_text('{\n "value": [\n  {"AddressPrimaryCity": "Étang"}\n ]\n}', "utf-8")
+    (landed / "second.json").write_text('{"value": [')
+    assert tuples(feed_ingest(spark, tmp_path, tmp_path, folder=str(landed)).select("city")) == [("Étang",)]
+    assert tuples(open_quarantine(spark, f"{tmp_path}/feed_records").select("reason")) == [("bad_json",)]

@@ -66,7 +66,8 @@ def test_function(spark, name):
 
 
 def test_sums_differ_in_how_they_treat_nulls(spark):
-    rows = small_table(spark, [("whole", 1), ("whole", 2), ("part", 1), ("part", None), ("none", None)], "key string, n int")
+    values = [("whole", 1), ("whole", 2), ("part", 1), ("part", None), ("none", None)]
+    rows = small_table(spark, values, "key string, n int")
     sums = rows.groupBy("key").agg(numbers.sum_if_complete("n"), numbers.sum_of_known("n"))
     assert_same_rows(sums, [("whole", 3, 3), ("part", None, 1), ("none", None, 0)])
 

@@ -95,14 +95,17 @@ def test_region_codes_refresh_on_sample_tables(spark, sample_dir):
     expected = {}
     for abbreviation, state, state_name, code, county in stored + corrections:
         former = names.get((state, code))
-        expected[state, code] = (state, code, abbreviation, state_name, county, None if former == county else former, not former)
+        renamed_from = None if former == county else former
+        expected[state, code] = (state, code, abbreviation, state_name, county, renamed_from, not former)
     assert_same_rows(region_codes_refresh(spark, sample_dir), expected.values())
 
 
 def test_an_older_file_that_lands_later_does_not_win(spark, tmp_path):
     stored = [("00501", "OLD", "CO", 1.0, 2.0)]
-    newer = write_tables(tmp_path / "a", zip_lookup=stored, lookup_files=[(1, "zip_lookup", JUNE, "Zipcode,City\n00501,A\n00501,B")])
-    older = write_tables(tmp_path / "b", zip_lookup=stored, lookup_files=[(2, "zip_lookup", MAY, "Zipcode,City\n00501,C\n7,D")])
+    from_june = (1, "zip_lookup", JUNE, "Zipcode,City\n00501,A\n00501,B")
+    from_may = (2, "zip_lookup", MAY, "Zipcode,City\n00501,C\n7,D")
+    newer = write_tables(tmp_path / "a", zip_lookup=stored, lookup_files=[from_june])
+    older = write_tables(tmp_path / "b", zip_lookup=stored, lookup_files=[from_may])
     zip_lookup_refresh(spark, newer, tmp_path)
     assert_same_rows(
         zip_lookup_refresh(spark, older, tmp_path),

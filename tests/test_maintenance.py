@@ -1,5 +1,7 @@
 """Stored tables end up the same however their input is split, ordered, repeated or interrupted."""
 
+from collections.abc import Iterator
+
 import pytest
 
 from tests import messy_world
@@ -48,27 +50,39 @@ def test_late_versions_are_fitted_into_the_history(spark, tables, tmp_path):
     assert table.rows_of(table.parts[-1:]).isEmpty()
 
 
+def load_months(spark, data_dir: str) -> Iterator[str]:
+    ledger = AttendanceLedger(spark, f"{data_dir}/current_attendance")
+    return ledger.load_months(*read_tables(spark, data_dir, "registrations", "zip_county"))
+
+
+def assert_refresh_is_right(spark, data_dir: str, output_dir) -> None:
+    report = attendance_incremental_refresh(spark, data_dir, output_dir)
+    assert_matches_sql(report, data_dir, ATTENDANCE_INCREMENTAL_REFRESH)
+
+
 def test_attendance_is_right_after_every_load(spark, tables, tmp_path):
     data_dir = write_tables(tmp_path, registrations=tables["registrations"], zip_county=tables["zip_county"])
-    path, months = f"{tmp_path}/ledger", []
-    for month in AttendanceLedger(spark, path).load_months(*read_tables(spark, data_dir, "registrations", "zip_county")):
+    months = []
+    for month in load_months(spark, data_dir):
         so_far = [row for row in tables["registrations"] if f"{row[-1]:%Y-%m}-01" <= month]
         loaded_dir = write_tables(tmp_path / month, registrations=so_far, zip_county=tables["zip_county"])
-        assert_matches_sql(AttendanceLedger(spark, path).report(), loaded_dir, ATTENDANCE_INCREMENTAL_REFRESH)
+        stored = AttendanceLedger(spark, f"{data_dir}/current_attendance").report()
+        assert_matches_sql(stored, loaded_dir, ATTENDANCE_INCREMENTAL_REFRESH)
         months.append(month)
     assert months == ["2020-03-01", "2020-04-01", "2020-05-01", "2020-06-01"]
 
 
-def test_attendance_resumes_and_takes_up_months_that_grew(spark, tables, tmp_path):
-    rows = tables["registrations"]
-    data_dir = write_tables(tmp_path, registrations=rows[100:], zip_county=tables["zip_county"])
-    path = f"{tmp_path}/current_attendance"
+def test_attendance_resumes_and_takes_up_grown_months_and_a_new_crosswalk(spark, tables, tmp_path):
+    rows, crosswalk = tables["registrations"], tables["zip_county"]
+    data_dir = write_tables(tmp_path, registrations=rows[100:], zip_county=crosswalk[::2])
     with interrupted("current_attendance", editions=2):
         attendance_incremental_refresh(spark, data_dir, tmp_path)
-    ledger = AttendanceLedger(spark, path)
-    assert list(ledger.load_months(*read_tables(spark, data_dir, "registrations", "zip_county"))) == ["2020-05-01", "2020-06-01"]
-    assert_matches_sql(attendance_incremental_refresh(spark, data_dir, tmp_path), data_dir, ATTENDANCE_INCREMENTAL_REFRESH)
-    assert Output(spark, path).edition == ledger.table.edition
+    assert list(load_months(spark, data_dir)) == ["2020-05-01", "2020-06-01"]
+    assert list(load_months(spark, data_dir)) == []
+    assert_refresh_is_right(spark, data_dir, tmp_path)
 
     add_file(data_dir, "registrations", rows[:100])
-    assert_matches_sql(attendance_incremental_refresh(spark, data_dir, tmp_path), data_dir, ATTENDANCE_INCREMENTAL_REFRESH)
+    assert_refresh_is_right(spark, data_dir, tmp_path)
+
+    add_file(data_dir, "zip_county", crosswalk[1::2])
+    assert_refresh_is_right(spark, data_dir, tmp_path)

@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, tuples
 from turnout.functions.geometry import EARTH_RADIUS_KM
@@ -39,15 +40,17 @@ def test_donation_fit_without_a_unique_answer_or_any_variation(spark):
     gifts = small_table(spark, [(1, day, Decimal(5), None) for day in days], SCHEMAS["donations"])
 
     def fit(facebook) -> list[tuple]:
-        metrics = [(day, "A", 1, day.day, day.day**2, facebook(day.day)) for day in days]
-        return tuples(models.fit_donations_to_views(small_table(spark, metrics, SCHEMAS["event_metrics"]), gifts).drop("term"))
+        rows = [(day, "A", 1, day.day, day.day**2, facebook(day.day)) for day in days]
+        metrics = small_table(spark, rows, SCHEMAS["event_metrics"])
+        return tuples(models.fit_donations_to_views(metrics, gifts).drop("term"))
 
     assert fit(lambda n: 3 * n + n**2 + 1) == [(None, 8, None)] * 4
     assert fit(lambda n: n**3) == [(5.0, 8, None)] + [(0.0, 8, None)] * 3
 
 
 def test_live_viewer_predictions_beat_the_past_rate_without_peeking(spark, sample_dir):
-    sql = f"WITH {METRICS} SELECT DISTINCT event_date, name, registered, zoom FROM metrics WHERE registered + zoom IS NOT NULL"
+    sql = f"""WITH {METRICS}
+        SELECT DISTINCT event_date, name, registered, zoom FROM metrics WHERE registered + zoom IS NOT NULL"""
     events = tuples(run_sql(sample_dir, sql))
     registered, viewers = np.sum([event[2:] for event in events if event[0] < CUTOFF], axis=0)
     result = models.live_viewers_model(spark, sample_dir)
@@ -57,8 +60,9 @@ def test_live_viewer_predictions_beat_the_past_rate_without_peeking(spark, sampl
     assert (rows.predicted - rows.zoom).abs().mean() < (rows.registered * viewers / registered - rows.zoom).abs().mean()
 
     metrics = since(read_table(spark, sample_dir, "event_metrics")).repartition(5)
-    altered = metrics.selectExpr("event_date", "name", "registered", f"IF(event_date < '{CUTOFF}', zoom, zoom + 99) AS zoom")
-    assert Counter(tuples(models.predict_live_viewers(altered, CUTOFF).drop("zoom"))) == Counter(tuples(result.drop("zoom")))
+    altered = metrics.withColumn("zoom", F.expr(f"IF(event_date < '{CUTOFF}', zoom, zoom + 99)"))
+    again = models.predict_live_viewers(altered, CUTOFF)
+    assert Counter(tuples(again.drop("zoom"))) == Counter(tuples(result.drop("zoom")))
 
 
 def test_live_viewers_without_any_past(spark, world_dir):
@@ -67,7 +71,8 @@ def test_live_viewers_without_any_past(spark, world_dir):
 
 
 def dated_events(data_dir: str) -> dict[tuple, list[tuple]]:
-    sql = f"WITH {TRACEABLE_ROWS} SELECT DISTINCT {HOUSEHOLD}, event_date, event FROM traceable_rows WHERE event_date IS NOT NULL"
+    sql = f"""WITH {TRACEABLE_ROWS}
+        SELECT DISTINCT {HOUSEHOLD}, event_date, event FROM traceable_rows WHERE event_date IS NOT NULL"""
     events = defaultdict(list)
     for row in tuples(run_sql(data_dir, sql)):
         events[row[:4]].append(row[4:])
@@ -80,7 +85,8 @@ def area_under_curve(scores, outcomes) -> float:
 
 
 def test_return_scores_rank_well_and_use_only_the_past(spark, sample_dir):
-    ages = {household: [(day - CUTOFF).days for day, _ in events] for household, events in dated_events(sample_dir).items()}
+    histories = dated_events(sample_dir)
+    ages = {household: [(day - CUTOFF).days for day, _ in events] for household, events in histories.items()}
     rows = tuples(models.household_return_model(spark, sample_dir))
     assert_same_rows(
         [row[:5] for row in rows],
@@ -91,8 +97,9 @@ def test_return_scores_rank_well_and_use_only_the_past(spark, sample_dir):
     assert area_under_curve(probability, returned) > area_under_curve(recency, returned) - 0.01
     assert np.mean(probability) == pytest.approx(np.mean(returned), abs=0.05)
 
-    past = traceable_rows(read_table(spark, sample_dir, "registrations")).where(f"event_date < '{CUTOFF}'").repartition(3)
-    assert set(tuples(models.score_returns(past, CUTOFF).drop("returned"))) == {(*row[:4], row[5]) for row in rows}
+    past = traceable_rows(read_table(spark, sample_dir, "registrations")).where(f"event_date < '{CUTOFF}'")
+    again = models.score_returns(past.repartition(3), CUTOFF)
+    assert set(tuples(again.drop("returned"))) == {(*row[:4], row[5]) for row in rows}
 
 
 @pytest.mark.parametrize("cutoff, highest", [(date(2020, 4, 5), 0.5), (CUTOFF, 0.01)])
@@ -102,7 +109,10 @@ def test_return_scores_with_no_past_or_no_returns(spark, world_dir, cutoff, high
 
 
 def test_recommendations_beat_popularity_on_held_out_events(spark, any_dir):
-    histories = {household: sorted(event for event in events if event[1] is not None) for household, events in dated_events(any_dir).items()}
+    histories = {
+        household: sorted((day, name) for day, name in events if name is not None)
+        for household, events in dated_events(any_dir).items()
+    }
     hidden = {household: events.pop() for household, events in histories.items() if len(events) >= 3}
     popular = [event for event, _ in Counter(event for events in histories.values() for event in events).most_common()]
     lists = defaultdict(dict)
@@ -142,7 +152,8 @@ def check_meeting_places(result, weighted: list[tuple]) -> None:
         places = np.array([row[1:] for row in weighted if row[0] == state])
         centre, least = (0, 0), mean_km(*places[:, :2].T, places).min()
         for span in 180 / 5.0 ** np.arange(8):
-            lons, lats = (axis.ravel() for axis in np.meshgrid(*(np.linspace(mid - span, mid + span, 31) for mid in centre)))
+            grid = np.meshgrid(*(np.linspace(middle - span, middle + span, 31) for middle in centre))
+            lons, lats = (axis.ravel() for axis in grid)
             means = mean_km(lons, lats, places)
             centre, least = (lons[means.argmin()], lats[means.argmin()]), min(least, means.min())
         assert households == places[:, 2].sum()
@@ -169,7 +180,9 @@ def test_meeting_places_of_awkward_audiences(spark):
         "antipodes": [(0, 0, 2), (180, 0, 1), (90, 10, 2)],
     }
     for number in range(10):
-        audiences[f"global {number}"] = [(*draw.uniform([-180, -80], [180, 80]), int(draw.integers(1, 9))) for _ in range(12)]
+        audiences[f"global {number}"] = [
+            (*draw.uniform([-180, -80], [180, 80]), int(draw.integers(1, 9))) for _ in range(12)
+        ]
     weighted = [(name, *place) for name, places in audiences.items() for place in places]
     rows = small_table(spark, weighted, "name string, lon double, lat double, weight bigint")
     check_meeting_places(geometric_medians(rows, "name"), weighted)

@@ -32,7 +32,8 @@ def test_missing_keys_match_and_clashing_names_get_suffixes(spark):
 
 def skewed_rows(spark):
     """A third of the rows have key 0 and a third have no key."""
-    return spark.range(0, 60_000, numPartitions=8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    return numbers.selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
 def test_only_oversized_groups_are_hot(spark):
@@ -51,7 +52,8 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
 
 def test_a_hot_group_of_equal_rows_is_cut_into_even_slices(spark):
     rows = skewed_rows(spark).selectExpr("0 AS key", "0 AS moment")
-    sizes = [row["count"] for row in SlicedGroups(["key"], ["moment"]).arrange(rows).groupBy("_slice").count().collect()]
+    sliced = SlicedGroups(["key"], ["moment"]).arrange(rows)
+    sizes = [row["count"] for row in sliced.groupBy("_slice").count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 8
 
 
@@ -72,8 +74,8 @@ def test_sliced_groups_give_what_whole_groups_give(spark):
 def test_exact_medians(spark):
     draw = random.Random(4)
     groups = {
-        key or None: [Decimal(draw.randint(-(10**digits), 10**digits) + shift) / 100 for _ in range(draw.randint(1, 40))]
-        for key, (digits, shift) in enumerate([(0, 0), (1, 0), (2, 10**6), (4, 0), (17, 0)] * 8)
+        key or None: [Decimal(draw.randint(-cents, cents) + shift) / 100 for _ in range(draw.randint(1, 40))]
+        for key, (cents, shift) in enumerate([(1, 0), (10, 0), (100, 10**6), (10**4, 0), (10**17, 0)] * 8)
     }
     rows = [(key, amount) for key, amounts in [*groups.items(), (99, [None])] for amount in [*amounts, None]]
     assert_same_rows(
@@ -96,7 +98,8 @@ def test_components_of_a_long_path_a_star_and_scattered_links(spark, task_links)
     path = draw.sample(range(400), 400)
     links = [*zip(path, path[1:]), *((1000, 1000 + leaf) for leaf in range(100)), (7000, 7000)]
     links += [(2000 + draw.randrange(300), 2000 + draw.randrange(300)) for _ in range(150)]
-    found = tuples(connected_components(small_table(spark, [(0, *link) for link in links], "block int, a int, b int"), task_links))
+    table = small_table(spark, [(0, *link) for link in links], "block int, a int, b int")
+    found = tuples(connected_components(table, task_links))
     assert len(found) == len(dict(found))
     assert components_of(found) == components_of(links)
     assert len({component for _, component in found}) == len(components_of(links))
@@ -121,7 +124,7 @@ def test_closest_spelling(spark, max_distance):
     typed, known = random_texts(1, "AÉ\U0001f3fa", 900), random_texts(2, "AÉ\U0001f3fa", 90)
     expected = []
     for block, text in typed:
-        distance, match = min((edit_distance(text, other), other) for other_block, other in known if other_block == block)
+        distance, match = min((edit_distance(text, other), other) for place, other in known if place == block)
         if distance <= max_distance:
             expected.append((block, text, match, distance))
     tables = [small_table(spark, rows, "block int, text string") for rows in (typed, known)]

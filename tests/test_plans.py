@@ -63,7 +63,8 @@ def test_the_attendance_report_shuffles_once_and_never_reads_streets(spark, samp
 
 
 def test_a_lookup_over_the_size_limit_is_not_broadcast(spark, sample_dir, as_if_huge):
-    assert "Broadcast" not in plan_of(in_listed_counties(*read_tables(spark, sample_dir, "registrations", "zip_county")))
+    joined = in_listed_counties(*read_tables(spark, sample_dir, "registrations", "zip_county"))
+    assert "Broadcast" not in plan_of(joined)
 
 
 def test_the_start_date_reaches_the_scan(spark, sample_dir):

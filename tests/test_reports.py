@@ -196,7 +196,8 @@ def test_exported_points_carry_no_address(spark, world_dir, tmp_path):
 def test_the_funnel_publishes_the_rows_that_it_loses(spark, world_dir, tmp_path):
     funnel = quality.address_loss_funnel(spark, world_dir, tmp_path).orderBy("stage")
     assert [row.registrations for row in funnel.collect()] == [1, 2, 2, 1, 1, 1, 1, 1, 6]
-    assert dict(open_table(spark, f"{tmp_path}/dropped_registrations").select("registration_id", "outcome").collect()) == {
+    dropped = open_table(spark, f"{tmp_path}/dropped_registrations")
+    assert dict(dropped.select("registration_id", "outcome").collect()) == {
         7: "no_place",
         8: "no_place",
         9: "zip_unknown",

@@ -67,7 +67,11 @@ def test_the_dashboard_run_after_a_stop(spark, sample_dir, tmp_path):
         SELECT event_date, name, sum({ALL_VIEWS}), donations, min_amount, median_amount::double, max_amount
         FROM metrics LEFT JOIN daily_gifts USING (event_date) GROUP BY ALL"""
     assert_same_rows(dashboard_tables_run(spark, sample_dir, tmp_path), run_sql(decoded_dir, summary))
-    charts = {"participation": "participation_series", "donation_totals": "donation_totals", "donation_spread": "donation_spread"}
+    charts = {
+        "participation": "participation_series",
+        "donation_totals": "donation_totals",
+        "donation_spread": "donation_spread",
+    }
     assert editions(spark, tmp_path, *charts, "dashboard_tables") == [1] * 4
     for table, job in charts.items():
         assert_matches_sql(open_table(spark, f"{tmp_path}/{table}"), decoded_dir, statements()[job])

@@ -46,7 +46,7 @@ def bounds(shape) -> tuple:
 
 def expected_overlay(data_dir: str, areas: list[tuple]) -> list[tuple]:
     listed = {row[:3] for row in tuples(load(data_dir, "zip_county"))}
-    counties = [(state, county, shape, bounds(shape)) for state, county, shape in tuples(load(data_dir, "county_shapes"))]
+    counties = [(*county, bounds(county[-1])) for county in tuples(load(data_dir, "county_shapes"))]
     rows = []
     for code, area in areas:
         west, south, east, north = bounds(area)
@@ -107,7 +107,10 @@ def test_outlines_that_touch_at_corners_and_nest(spark):
         for j in range(8)
         if draw.random() < 0.65
     ]
-    frames = [("nested", str(size), [[box(-size, -size, size, size), box(1 - size, 1 - size, size - 1, size - 1)]]) for size in (2, 4)]
+    frames = [
+        ("nested", "inner", [[box(-2, -2, 2, 2), box(-1, -1, 1, 1)]]),
+        ("nested", "outer", [[box(-4, -4, 4, 4), box(-3, -3, 3, 3)]]),
+    ]
     outlines = outline_states(small_table(spark, squares + frames, SCHEMAS["county_shapes"]))
     check_outlines(outlines, tuples(squares + frames))
     (nested,) = tuples(outlines.where("state_code = 'nested'").select("geometry"))

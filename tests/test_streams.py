@@ -50,12 +50,13 @@ def test_a_running_stream_quarantines_each_unusable_response_once(spark, tmp_pat
     finally:
         query.stop()
     assert_matches_sql(live.read(), data_dir, statements()["stream_feed_ingest"])
-    assert_same_rows(live.table().quarantine().groupBy("reason").count(), [("bad_json", 4), ("no_body", 1), ("no_value", 2)])
+    reasons = live.table().quarantine().groupBy("reason").count()
+    assert_same_rows(reasons, [("bad_json", 4), ("no_body", 1), ("no_value", 2)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_the_side_table_holds_exactly_the_late_changes(spark, tmp_path):
-    rows = messy_world.tables(registrations=3000)["registrations"]
+    rows = messy_world.tables(size=3000)["registrations"]
     for delivery in range(3):
         add_file(tmp_path, "registrations", rows[delivery::3])
     live = LiveDailySignups(spark, f"{tmp_path}/live")

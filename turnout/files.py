@@ -24,11 +24,10 @@ class Folder:
         """The bytes in a file, or in all files below a subfolder."""
         return self._system.getContentSummary(self._child(name)).getLength()
 
-    def names(self, below: str = "") -> list[str]:
-        """Names of the entries directly inside ``below``, sorted; none if it does not exist."""
-        if not self.has(below):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._child(below)))
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if it does not exist."""
+        entries = self._system.listStatus(self._child("")) if self.has("") else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -50,3 +49,16 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, target):
             self._system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A new folder with a random name below ``parent``, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/stage-{uuid4().hex}")
+        self._system.mkdirs(self._child(""))
+        self._system.deleteOnExit(self._child(""))
+
+    def discard(self) -> None:
+        self._system.cancelDeleteOnExit(self._child(""))
+        self._system.delete(self._child(""), True)

@@ -1,79 +1,10 @@
-"""Centres of many points: k-means on the plane, and the geometric median on the globe."""
+"""The place on the globe with the least mean distance to a set of weighted places."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from turnout.functions.geometry import EARTH_RADIUS_KM
-from turnout.workspace import small_table
-
-_RESTARTS = 4
-_MAX_STEPS = 100
-
-
-def k_means(places: DataFrame, k: int, seed: int, cell_size: float, tolerance: float) -> DataFrame:
-    """Columns cluster, x, y, points and squared_distance. Clusters are numbered from 1 by x, then y.
-
-    The search starts on a summary with one weighted point per grid cell, whose size depends on the area
-    and not on the number of points. Lloyd's steps then run in Spark over all points, until every centre is
-    within ``tolerance`` of its points' mean; after so good a start that takes a pass or two.
-    """
-    cells = _grid_summary(places, k, cell_size)
-    schema = "cluster int, x double, y double, points bigint, squared_distance double"
-    if not len(cells):
-        return small_table(places.sparkSession, [], schema)
-    random = np.random.default_rng(seed)
-    _, centres = min((_cluster_cells(cells, k, random) for _ in range(_RESTARTS)), key=lambda found: found[0])
-    means = [tuple(centre) for centre in centres.tolist()]
-    for _ in range(_MAX_STEPS):
-        centres = sorted(set(means))
-        choices = [f"struct(pow(x - {x}D, 2) + pow(y - {y}D, 2) AS squared, {n} AS n)" for n, (x, y) in enumerate(centres)]
-        clusters = (
-            places.withColumn("nearest", F.expr(f"least({', '.join(choices + choices[:1])})"))
-            .groupBy("nearest.n")
-            .agg(_mean("x"), _mean("y"), F.count("*").alias("points"), F.sum("nearest.squared").alias("squared"))
-            .collect()
-        )
-        means = [(cluster.x, cluster.y) for cluster in clusters]
-        if all(np.hypot(*np.subtract(centres[c.n], (c.x, c.y))) <= tolerance for c in clusters):
-            break
-    rows = [(number, *centres[c.n], c.points, c.squared) for number, c in enumerate(sorted(clusters), 1)]
-    return small_table(places.sparkSession, rows, schema)
-
-
-def _mean(axis: str):
-    """Rounded, so that the order in which tasks add up their points does not show."""
-    return F.round(F.avg(axis), 3).alias(axis)
-
-
-def _grid_summary(places: DataFrame, k: int, cell_size: float) -> np.ndarray:
-    """Rows of x, y and weight. Points that crowd into a handful of cells get a finer grid."""
-    while True:
-        is_mixed = F.expr("min(x) < max(x) OR min(y) < max(y)")
-        cells = places.groupBy(*[F.floor(F.col(axis) / cell_size) for axis in "xy"]).agg(_mean("x"), _mean("y"), F.count("*"), is_mixed)
-        summary = np.array(sorted(cells.collect()), dtype=float).reshape(-1, 6)
-        if len(summary) >= 20 * k or not summary[:, 5].any() or cell_size < 0.01:
-            return summary[:, 2:5]
-        cell_size /= 8
-
-
-def _cluster_cells(cells: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run of weighted k-means++."""
-    points, weights = cells[:, 0] + 1j * cells[:, 1], cells[:, 2]
-    centres, pull = np.empty(0, complex), weights
-    while len(centres) < k and pull.any():
-        centres = np.append(centres, random.choice(points, p=pull / pull.sum()))
-        pull = weights * np.abs(points[:, None] - centres).min(axis=1) ** 2
-    for _ in range(_MAX_STEPS):
-        nearest = np.abs(points[:, None] - centres).argmin(axis=1)
-        cost = weights * np.abs(points - centres[nearest]) ** 2
-        mass, x, y = (np.bincount(nearest, weights * value, len(centres)) for value in (1, points.real, points.imag))
-        moved = np.where(mass > 0, (x + 1j * y) / np.maximum(mass, 1), points[cost.argmax()])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return cost.sum(), np.column_stack([centres.real, centres.imag])
 
 
 def geometric_medians(places: DataFrame, key: str) -> DataFrame:

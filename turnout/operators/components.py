@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.workspace import materialize
+from turnout.workspace import cores, materialize
 
 # The most links of one block that a single task is given.
 TASK_LINKS = 2_000_000
@@ -22,10 +22,11 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS, depth:
     its paths are (Bögeholz, Brand and Todor, In-database connected component analysis, 2020).
     """
     links = materialize(links.select("block", "a", "b"))
-    largest, total = links.groupBy("block").count().agg(F.max("count"), F.sum("count")).first()
+    blocks, largest, total = links.groupBy("block").count().agg(F.count("*"), F.max("count"), F.sum("count")).first()
     if (largest or 0) <= task_links:
         schema = links.selectExpr("a AS node", "a AS component").schema
-        return links.repartition(1 + (total or 0) // task_links, "block").mapInArrow(_label_nodes, schema)
+        tasks = max(1, min(blocks, cores(links)), (total or 0) // task_links)
+        return links.repartition(tasks, "block").mapInArrow(_label_nodes, schema)
 
     ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     lot = F.struct(F.xxhash64("neighbour", F.lit(depth)), "neighbour")

@@ -6,7 +6,7 @@ shuffled once and handled whole, while hot groups are cut into consecutive slice
 together through a summary of one row per slice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,14 +116,14 @@ def per_group(rows: DataFrame, keys: Sequence[str], calculate: Callable[[DataFra
     return calculate(ordinary) if hot is None else calculate(ordinary).unionByName(calculate(hot))
 
 
-def distinct_values(rows: DataFrame, keys: Sequence[str], values: Mapping[str, ColumnOrName]) -> DataFrame:
-    """One row per group and distinct value of each named column, the other named columns being null.
+def distinct_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group and distinct value of each of ``columns``, the others being null in that row.
 
     Counting a column of the result gives its distinct count. Unlike several ``count_distinct`` calls in
     one aggregate, this keeps the partitioning of rows that are already grouped.
     """
-    cells = [value if name == row else F.lit(None) for row in values for name, value in values.items()]
-    return rows.select(*keys, F.stack(F.lit(len(values)), *cells).alias(*values)).distinct()
+    cells = ", ".join(column if column == filled else "NULL" for filled in columns for column in columns)
+    return rows.selectExpr(*keys, f"stack({len(columns)}, {cells}) AS ({', '.join(columns)})").distinct()
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

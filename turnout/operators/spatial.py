@@ -119,9 +119,9 @@ def common_areas(
             f"least(a.y1, b.y1, (band + 1) * {grid.height}D) AS high",
         )
         .where("low < high")
-        .selectExpr(*keys, "a.side * b.side * (high - low) AS weight", f"{gap_at('low')} AS g0", f"{gap_at('high')} AS g1")
+        .selectExpr("*", f"{gap_at('low')} AS g0", f"{gap_at('high')} AS g1")
         .groupBy(*keys)
-        .agg(F.expr(f"sum(weight * {mean_gap}) / -2 AS area"))
+        .agg(F.expr(f"sum(a.side * b.side * (high - low) * {mean_gap}) / -2 AS area"))
     )
 
 

@@ -78,5 +78,5 @@ def _with_a_shared_half(texts: DataFrame) -> DataFrame:
             xxhash64(block, size, 'last', right(text, CAST(size div 2 AS int)))
         )) AS half""",
     )
-    shared = halves.groupBy("half").count().where("count > 1")
-    return texts.join(halves.join(shared, "half", "semi"), "id", "semi")
+    shared = materialize(halves.groupBy("half").count().where("count > 1"))
+    return texts.join(join_lookup(halves, shared, ["half"], "semi"), "id", "semi")

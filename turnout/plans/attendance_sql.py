@@ -41,7 +41,8 @@ ATTENDANCE_ROLLUP = f"""
         UNION SELECT zip, 'state', state_code, NULL FROM zip_county
         UNION SELECT zip, 'nation', NULL, NULL FROM zip_county),
     periods AS (
-        SELECT *, unnest([{month_start("event_date")}, NULL]) AS month FROM attendance_rows WHERE event_date IS NOT NULL)
+        SELECT *, unnest([{month_start("event_date")}, NULL]) AS month
+        FROM attendance_rows WHERE event_date IS NOT NULL)
     SELECT level, {COUNTY}, month, count(*) AS households, coalesce(sum(participants), 0)::bigint AS participants,
         count(*) - count(periods.participants) AS unknown_guests
     FROM periods JOIN places USING (zip) GROUP BY ALL"""

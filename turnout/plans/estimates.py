@@ -62,9 +62,13 @@ def reach_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 def rolling_reach(sketches: DataFrame) -> DataFrame:
     """The windows run over one sketch per calendar day."""
     to_date = Window.orderBy(F.unix_date("day"))
-    frames = {f"reach_{REACH_DAYS}d": to_date.rangeBetween(1 - REACH_DAYS, 0), "reach_to_date": to_date}
+    trailing = to_date.rangeBetween(1 - REACH_DAYS, 0)
     merged = F.hll_union_agg("sketch")
-    return sketches.select("day", *[F.hll_sketch_estimate(merged.over(frame)).alias(name) for name, frame in frames.items()])
+    return sketches.select(
+        "day",
+        F.hll_sketch_estimate(merged.over(trailing)).alias(f"reach_{REACH_DAYS}d"),
+        F.hll_sketch_estimate(merged.over(to_date)).alias("reach_to_date"),
+    )
 
 
 def approx_rolling_reach(

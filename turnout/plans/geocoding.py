@@ -45,7 +45,8 @@ def count_points_by_county(points: DataFrame, county_shapes: DataFrame, region_c
         .groupBy(*COUNTY)
         .agg(F.count("*").alias("addresses"), F.count_if("is_shared").alias("on_border"))
     )
-    return with_county_names(counts, region_codes, "state_name").select(*COUNTY, "county", "state", "addresses", "on_border")
+    named = with_county_names(counts, region_codes, "state_name")
+    return named.select(*COUNTY, "county", "state", "addresses", "on_border")
 
 
 def geocoded_households_by_county(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:
@@ -78,7 +79,9 @@ def compare_with_zip_areas(points: DataFrame, zcta_shapes: DataFrame) -> DataFra
 
 def zip_area_check(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:
     """Check typed ZIPs against the ZIP areas that cover the geocoded addresses, and suggest a likelier one."""
-    registrations, address_points, zcta_shapes = read_tables(spark, data_dir, "registrations", "address_points", "zcta_shapes")
+    registrations, address_points, zcta_shapes = read_tables(
+        spark, data_dir, "registrations", "address_points", "zcta_shapes"
+    )
     return compare_with_zip_areas(domestic_points(registrations, address_points, home_country), zcta_shapes)
 
 

@@ -18,7 +18,8 @@ PARTICIPANT_POINTS = f"""
 GEOCODED_HOUSEHOLDS_BY_COUNTY = f"""
     WITH {_DOMESTIC_POINTS},
     covers AS (
-        SELECT *, count(*) OVER (PARTITION BY lon, lat) AS counties FROM ({covered("located", "county_shapes", COUNTY)}))
+        SELECT *, count(*) OVER (PARTITION BY lon, lat) AS counties
+        FROM ({covered("located", "county_shapes", COUNTY)}))
     SELECT {COUNTY}, county, state_name AS state, count(*) AS addresses, count(*) FILTER (counties > 1) AS on_border
     FROM domestic_points JOIN covers USING (lon, lat) LEFT JOIN region_codes USING ({COUNTY}) GROUP BY 1, 2, 3, 4"""
 

@@ -90,17 +90,18 @@ def describe_households(rows: DataFrame, zip_lookup: DataFrame) -> DataFrame:
     last_first = "struct(-unix_date(occasion.day), occasion.event IS NULL, occasion.event AS event)"
 
     def describe(group: DataFrame) -> DataFrame:
-        values = distinct_values(group, HOUSEHOLD, {"registration": "registration_id", "occasion": occasion})
+        values = distinct_values(group.withColumn("occasion", occasion), HOUSEHOLD, ["registration_id", "occasion"])
         return values.groupBy(*HOUSEHOLD).agg(
-            F.count("registration").alias("registrations"),
+            F.count("registration_id").alias("registrations"),
             F.count("occasion.event").alias("events"),
             F.min("occasion.day").alias("first_date"),
             F.max("occasion.day").alias("last_date"),
             F.expr(f"min(IF(occasion IS NULL, NULL, {last_first})).event AS last_event"),
         )
 
-    history = per_group(rows, HOUSEHOLD, describe)
-    return with_town(history, zip_lookup).select(*HOUSEHOLD, "zip_city", "zip_state", *history.columns[len(HOUSEHOLD) :])
+    return with_town(per_group(rows, HOUSEHOLD, describe), zip_lookup).select(
+        *HOUSEHOLD, "zip_city", "zip_state", "registrations", "events", "first_date", "last_date", "last_event"
+    )
 
 
 def household_directory(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:

@@ -1,18 +1,18 @@
 """The attendance table, kept current one monthly load at a time.
 
-A load adds the versions that take over a registration and withdraws the ones they replace. So its cost
-follows its own size, and the stored table never has to be recomputed.
+A load adds the versions that take over a registration and withdraws the ones they replace, so earlier
+months are never counted again.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import month_of
 from turnout.functions.text import county_id, zip5
-from turnout.operators.addresses import EVENT, clean, is_domestic
+from turnout.operators.addresses import COUNTY, EVENT, clean, is_domestic
 from turnout.operators.groups import per_group
 from turnout.operators.places import in_listed_counties
 from turnout.plans.attendance import TALLY_COLUMNS, tally, with_participants
@@ -23,20 +23,23 @@ from turnout.workspace import output_path
 
 log = logging.getLogger(__name__)
 
-_KEYS = ("id", *EVENT)
-_TALLIES = f"id string, event string, event_date date, {TALLY_COLUMNS}"
-
 
 class AttendanceLedger:
-    """The stored table. Its editions record the finished ``loads`` with their row counts, and under
-    ``versions`` where the versions behind the table are stored, with the last load that counts in each."""
+    """The stored table. Each of its editions records three facts:
+
+    - ``loads``: the finished months, with the number of rows that each had;
+    - ``versions``: where the registration versions behind the table are, and up to which load each counts;
+    - ``rules``: the home country and crosswalk. Rows must be withdrawn by the rules that added them, so a
+      change of rules starts the table afresh.
+    """
 
     def __init__(self, spark: SparkSession, path: str, home_country: str = HOME_COUNTRY):
-        self.table = TallyTable(spark, path, _TALLIES, _KEYS)
-        self.home_country = home_country
+        schema = f"id string, event string, event_date date, {TALLY_COLUMNS}"
+        self.table = TallyTable(spark, path, schema, ["id", *EVENT])
+        self.spark, self.home_country = spark, home_country
 
     def report(self) -> DataFrame:
-        return with_participants(self.table.read()).select(*_KEYS, "households", "participants")
+        return with_participants(self.table.read()).select("id", *EVENT, "households", "participants")
 
     def load_months(self, registrations: DataFrame, zip_county: DataFrame) -> Iterator[str]:
         """Apply each month of ``fetched_at`` that is new or has grown, and yield it once it is published.
@@ -44,7 +47,10 @@ class AttendanceLedger:
         The changes of a whole backlog are worked out in one pass over it, and then applied month by month.
         """
         table = self.table
-        loads, versions = dict(table.facts.get("loads", {})), dict(table.facts.get("versions", {}))
+        rules = [self.home_country, *zip_county.agg(F.bit_xor(F.xxhash64("zip", *COUNTY))).first()]
+        facts, parts = (table.facts, list(table.parts)) if table.states({"rules": rules}) else ({}, [])
+        loads, versions = dict(facts.get("loads", {})), dict(facts.get("versions", {}))
+
         rows = registrations.withColumn("load", month_of("fetched_at"))
         sizes = {str(month): size for month, size in rows.groupBy("load").count().collect()}
         pending = sorted(month for month in sizes if loads.get(month) != sizes[month])
@@ -54,42 +60,51 @@ class AttendanceLedger:
         part = table.new_part()
         backlog = rows.where(f"fetched_at >= TIMESTAMP_NTZ '{pending[0]}'").where(F.col("load").isin(pending))
         takeovers = self._takeovers(backlog, versions)
-        takeovers.write.parquet(table.path_of(f"versions/{part}"))
-        takeovers = table.spark.read.schema(takeovers.schema).parquet(table.path_of(f"versions/{part}"))
-        _changes(takeovers, zip_county).hint("rebalance", "load").write.partitionBy("load").parquet(table.path_of(part))
+        takeovers.write.parquet(self._versions_path(part))
+        changes = _changes(self.spark.read.schema(takeovers.schema).parquet(self._versions_path(part)), zip_county)
+        changes.hint("rebalance", "load").write.partitionBy("load").parquet(table.path_of(part))
 
         for month in pending:
             loads[month], versions[part] = sizes[month], month
-            changes = [name for name in [f"{part}/load={month}"] if table.folder.has(name)]
-            table.publish(table.parts + changes, {"loads": loads, "versions": versions})
+            if table.folder.has(f"{part}/load={month}"):
+                parts.append(f"{part}/load={month}")
+            table.publish(parts, {"loads": loads, "versions": versions, "rules": rules})
             yield month
         table.merge_newer_parts()
 
-    def _takeovers(self, backlog: DataFrame, versions: dict[str, str]) -> DataFrame:
-        """Each ``version`` that is newer than any of its registration in earlier loads, and what it ``replaced``."""
+    def _versions_path(self, part: str) -> str:
+        return self.table.path_of(f"versions/{part}")
+
+    def _takeovers(self, backlog: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+        """Each load's ``version`` of a registration if it is the newest so far, and the one it ``replaced``."""
         counted = F.when(is_domestic(self.home_country), F.struct(zip5("zip").alias("zip"), *EVENT, "participants"))
         version = F.struct("changed_at", "fetched_at", counted.alias("counted"))
         rows = clean(backlog).select("registration_id", "load", version.alias("version"))
+        touched = backlog.select("registration_id").distinct()
         for part, last_load in versions.items():
-            stored = self.table.spark.read.schema(rows.schema).parquet(self.table.path_of(f"versions/{part}"))
-            stored = stored.where(f"load <= '{last_load}'").join(backlog, "registration_id", "semi")
+            stored = self.spark.read.schema(rows.schema).parquet(self._versions_path(part))
+            stored = stored.where(f"load <= '{last_load}'").join(touched, "registration_id", "semi")
+            # Without a load, stored versions sort ahead of the whole backlog.
             rows = rows.unionByName(stored.drop("load"), allowMissingColumns=True)
         earlier = Window.partitionBy("registration_id").orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
 
-        def find(group: DataFrame) -> DataFrame:
-            best = group.groupBy("registration_id", "load").agg(F.max("version").alias("version"))
-            return best.withColumn("replaced", F.max("version").over(earlier))
+        def with_replaced(group: DataFrame) -> DataFrame:
+            newest = group.groupBy("registration_id", "load").agg(F.max("version").alias("version"))
+            return newest.withColumn("replaced", F.max("version").over(earlier))
 
-        return per_group(rows, ["registration_id"], find).where("load IS NOT NULL AND (replaced IS NULL OR version > replaced)")
+        compared = per_group(rows, ["registration_id"], with_replaced)
+        return compared.where("load IS NOT NULL AND (replaced IS NULL OR version > replaced)")
 
 
 def _changes(takeovers: DataFrame, zip_county: DataFrame) -> DataFrame:
+    """What each load adds to and takes from each group of the report."""
     signed = (
         takeovers.selectExpr("load", "stack(2, 1, version.counted, -1, replaced.counted) AS (sign, counted)")
         .where("counted IS NOT NULL")
         .select("load", "sign", "counted.*")
     )
-    return tally(in_listed_counties(signed, zip_county).withColumn("id", county_id()), "load", *_KEYS, sign="sign")
+    placed = in_listed_counties(signed, zip_county).withColumn("id", county_id())
+    return tally(placed, "load", "id", *EVENT, sign="sign")
 
 
 def attendance_incremental_refresh(

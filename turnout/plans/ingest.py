@@ -1,35 +1,57 @@
-"""Landed files in, typed tables out. Whatever cannot be read is quarantined with a reason."""
+"""Landed files in, typed tables out. Whatever cannot be read is quarantined with a reason.
+
+Files are taken from their table in ``data_dir``, or from ``folder`` if they lie there one by one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.operators.joins import join_lookup
 from turnout.sinks.tables import ScreenedTable, publish_screened
 from turnout.sources.boundaries import boundary_features
-from turnout.sources.feed import RECORD_COLUMNS, SCREENED_RECORDS, record_array, screen_responses, unusable_reason
-from turnout.sources.lookup_files import crosswalk_records, zip_lookup_records
+from turnout.sources.feed import (
+    RECORD_COLUMNS,
+    SCREENED_RECORDS,
+    read_response_folder,
+    record_array,
+    screen_responses,
+    unusable_reason,
+)
+from turnout.sources.lookup_files import crosswalk_records, read_lookup_folder, zip_lookup_records
 from turnout.sources.tables import read_table
-from turnout.sources.workbooks import screen_donation_workbooks, screen_metrics_workbooks
+from turnout.sources.workbooks import read_workbook_folder, screen_donation_workbooks, screen_metrics_workbooks
 from turnout.workspace import materialize, output_path, spread
 
 
+def _uploads(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
+    return read_workbook_folder(spark, folder, kind) if folder else read_table(spark, data_dir, "workbooks")
+
+
+def _downloads(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
+    return read_lookup_folder(spark, folder, kind) if folder else read_table(spark, data_dir, "lookup_files")
+
+
 def load_responses(responses: DataFrame, path: str) -> ScreenedTable:
     """Add the responses that the table at ``path`` has neither loaded nor quarantined before."""
     table = ScreenedTable(responses.sparkSession, path, SCREENED_RECORDS)
     if table.parts:
-        responses = responses.join(table.rows_of(table.parts).select("response_id").distinct(), "response_id", "anti")
+        handled = table.rows_of(table.parts).select("response_id").distinct()
+        responses = responses.join(handled, "response_id", "anti")
     table.append(screen_responses(responses))
     return table
 
 
-def feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Turn landed feed responses into typed registration records. A rerun loads only new responses."""
-    responses = read_table(spark, data_dir, "feed_responses")
+    responses = read_response_folder(spark, folder) if folder else read_table(spark, data_dir, "feed_responses")
     table = load_responses(responses, output_path(spark, output_dir, "feed_records"))
     return table.read().select("response_id", "record_no", *RECORD_COLUMNS)
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
-    """Bodies are parsed once and then compared by SHA-256, so that no body is ever shuffled."""
+    """Bodies are parsed once, and only their SHA-256 digests are shuffled to find the repeats."""
     status = F.when(F.isnull("records"), unusable_reason()).otherwise(F.expr("IF(records = 0, 'empty', 'ok')"))
     checked = materialize(
         spread(responses)
@@ -42,7 +64,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         .agg(F.min("response_id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return checked.join(repeated, "digest", "left").selectExpr(
+    return join_lookup(checked, repeated, ["digest"]).selectExpr(
         "response_id", "status", "records", "nullif(first_id, response_id) AS repeat_of"
     )
 
@@ -52,31 +74,37 @@ def feed_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_responses(read_table(spark, data_dir, "feed_responses"))
 
 
-def scan_metrics_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_metrics_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Read the uploaded viewing-figure workbooks into one typed table."""
-    rows = screen_metrics_workbooks(read_table(spark, data_dir, "workbooks"))
+    rows = screen_metrics_workbooks(_uploads(spark, data_dir, folder, "metrics"))
     return publish_screened(rows, output_dir, "uploaded_metrics").read()
 
 
-def scan_donation_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_donation_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Read the uploaded gift logs into one typed table with exact amounts."""
-    rows = screen_donation_workbooks(read_table(spark, data_dir, "workbooks"))
+    rows = screen_donation_workbooks(_uploads(spark, data_dir, folder, "donations"))
     return publish_screened(rows, output_dir, "uploaded_donations").read()
 
 
-def scan_zip_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_zip_lookup_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the downloaded ZIP lookup files into one typed table, keeping leading zeros."""
-    return zip_lookup_records(read_table(spark, data_dir, "lookup_files")).drop("published", "record_no")
+    return zip_lookup_records(_downloads(spark, data_dir, folder, "zip_lookup")).drop("published", "record_no")
 
 
-def scan_crosswalk_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_crosswalk_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the downloaded ZIP-to-county files with every column as text."""
-    return crosswalk_records(read_table(spark, data_dir, "lookup_files")).drop("published", "record_no")
+    return crosswalk_records(_downloads(spark, data_dir, folder, "zip_county")).drop("published", "record_no")
 
 
-def scan_boundary_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_boundary_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Store the valid county shapes of the GeoJSON downloads, and report the status of every line."""
-    features = boundary_features(read_table(spark, data_dir, "lookup_files"))
-    rejection = "IF(status = 'ok', NULL, struct(file_id, line_no, status AS reason, line))"
-    table = publish_screened(features.withColumn("rejection", F.expr(rejection)).drop("line"), output_dir, "boundaries")
+    features = boundary_features(_downloads(spark, data_dir, folder, "county_shapes"))
+    rejection = F.expr("IF(status = 'ok', NULL, struct(file_id, line_no, status AS reason, line))")
+    table = publish_screened(features.withColumn("rejection", rejection).drop("line"), output_dir, "boundaries")
     return table.rows_of(table.parts).drop("rejection")

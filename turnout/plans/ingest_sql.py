@@ -7,7 +7,8 @@ FEED_INGEST = f"WITH {FEED_RECORDS} SELECT * EXCLUDE (fetched_at) FROM feed_reco
 FEED_RESPONSE_AUDIT = f"""
     WITH {FEED_RECORDS},
     sized AS (
-        SELECT *, if(json_type(document, '$.value') = 'ARRAY', json_array_length(document, '$.value')::int, NULL) AS records
+        SELECT *,
+            if(json_type(document, '$.value') = 'ARRAY', json_array_length(document, '$.value')::int, NULL) AS records
         FROM parsed_responses)
     SELECT response_id,
         CASE WHEN body IS NULL THEN 'no_body' WHEN document IS NULL THEN 'bad_json'

@@ -81,8 +81,9 @@ def overlapping_audiences(visits: DataFrame) -> DataFrame:
     attendance = materialize(visits.distinct().select(F.struct(*HOUSEHOLD).alias("member"), *EVENT))
     events = materialize(attendance.groupBy(*EVENT).count().withColumn("set_id", F.monotonically_increasing_id()))
     pairs = shared_members(join_lookup(attendance, events, EVENT, "inner").select("member", "set_id"))
+    details = events.select("set_id", F.struct("event_date", "event", "count"))
     for end in "ab":
-        pairs = join_lookup(pairs, events.selectExpr(f"set_id AS {end}", f"struct(event_date, event, count) AS of_{end}"), [end])
+        pairs = join_lookup(pairs, details.toDF(end, f"of_{end}"), [end])
     return pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "shared").selectExpr(
         "a.event AS event_a",
         "a.event_date AS date_a",

@@ -20,14 +20,17 @@ NEW_AND_RETURNING_HOUSEHOLDS = f"""
 HOUSEHOLD_COHORT_RETENTION = f"""
     WITH {TRACEABLE_ROWS},
     months AS (
-        SELECT DISTINCT household, {month_start("event_date")} AS month FROM traceable_rows WHERE event_date IS NOT NULL),
+        SELECT DISTINCT household, {month_start("event_date")} AS month
+        FROM traceable_rows WHERE event_date IS NOT NULL),
     activity AS (SELECT *, min(month) OVER (PARTITION BY household) AS cohort FROM months),
     grid AS (
-        SELECT cohort, unnest(generate_series(0, datediff('month', cohort, (SELECT max(month) FROM months))))::int AS months_since,
+        SELECT cohort,
+            unnest(generate_series(0, datediff('month', cohort, (SELECT max(month) FROM months))))::int AS months_since,
             count(DISTINCT household) AS cohort_size
         FROM activity GROUP BY cohort)
     SELECT grid.*, count(household) AS active, count(household) / cohort_size AS retention
-    FROM grid LEFT JOIN activity ON activity.cohort = grid.cohort AND datediff('month', activity.cohort, month) = months_since
+    FROM grid LEFT JOIN activity
+        ON activity.cohort = grid.cohort AND datediff('month', activity.cohort, month) = months_since
     GROUP BY 1, 2, 3"""
 
 EVENT_AUDIENCE_OVERLAP = f"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.addresses import ADDRESS, COUNTY, EVENT
 from turnout.operators.groups import OrderedGroups, latest_per_key, over_groups
+from turnout.operators.joins import join_lookup
 from turnout.sinks.tables import KeyedTable, Table, publish_screened
 from turnout.sources.feed import RECORD_COLUMNS, screen_responses
 from turnout.sources.lookup_files import region_code_records, zip_lookup_records
@@ -24,6 +25,11 @@ VERSION_ORDER = ("changed_at", "fetched_at", "response_id", "record_no")
 CORRECTION_ORDER = ("published", "file_id", "record_no")
 
 
+def _concerned(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows of the registrations that have arrivals. For a small delivery this needs no shuffle."""
+    return join_lookup(stored, arrivals.select("registration_id").distinct(), ["registration_id"], "semi")
+
+
 def current_registrations(spark: SparkSession, path: str) -> KeyedTable:
     schema = f"{SCHEMAS['registrations']}, response_id bigint, record_no int, action string"
     return KeyedTable(spark, path, schema, ["registration_id"])
@@ -47,7 +53,7 @@ def merge_records(table: KeyedTable, records: DataFrame) -> None:
     stored = table.read().selectExpr("registration_id", f"{stamps} AS stored_stamps", "action AS stored_action")
     table.upsert(
         latest_per_key(records, ["registration_id"], VERSION_ORDER)
-        .join(stored.join(records, "registration_id", "semi"), "registration_id", "left")
+        .join(_concerned(stored, records), "registration_id", "left")
         .where(f"stored_stamps IS NULL OR {stamps} > stored_stamps")
         .withColumn("action", F.expr("IF(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"))
     )
@@ -62,7 +68,7 @@ def registrations_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     table = current_registrations(spark, output_path(spark, output_dir, "current_registrations"))
     if not table.edition:
         loaded = latest_per_key(registrations, ["registration_id"], ["changed_at", "fetched_at"])
-        table.replace(loaded.selectExpr("*", "bigint(NULL) AS response_id", "int(NULL) AS record_no", "'kept' AS action"))
+        table.replace(loaded.withColumn("action", F.lit("kept")).to(table.schema))
     records = publish_screened(reject_unversioned(screen_responses(responses)), output_dir, "registration_updates")
     merge_records(table, records.read())
     return table.read().drop("response_id", "record_no")
@@ -98,7 +104,7 @@ def merge_history(table: KeyedTable, registrations: DataFrame) -> None:
             "AND new.fetched_at <= old.fetched_at"
         )
         unseen = materialize(registrations.alias("new").join(stored.alias("old"), is_known, "anti"))
-        registrations = stored.join(unseen, "registration_id", "semi").unionByName(unseen)
+        registrations = _concerned(stored, unseen).unionByName(unseen)
     table.upsert(number_versions(registrations))
 
 
@@ -115,7 +121,12 @@ def registration_history(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def apply_corrections(
-    lookup: DataFrame, records: DataFrame, keys: Sequence[str], required: Sequence[str], output_dir: str | None, name: str
+    lookup: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    required: Sequence[str],
+    output_dir: str | None,
+    name: str,
 ) -> DataFrame:
     """Merge ``records`` into the stored copy of ``lookup`` called ``name``, and return that copy.
 
@@ -139,7 +150,7 @@ def zip_lookup_refresh(spark: SparkSession, data_dir: str, output_dir: str | Non
     return refreshed.join(zip_lookup.selectExpr("zip", f"{values} AS before"), "zip", "left").selectExpr(
         *zip_lookup.columns,
         "file_id",
-        f"CASE WHEN before IS NULL THEN 'inserted' WHEN before = {values} THEN 'unchanged' ELSE 'updated' END AS action",
+        f"IF(before IS NULL, 'inserted', IF(before = {values}, 'unchanged', 'updated')) AS action",
     )
 
 
@@ -148,5 +159,10 @@ def region_codes_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     codes, files = read_tables(spark, data_dir, "region_codes", "lookup_files")
     refreshed = apply_corrections(codes, region_code_records(files), COUNTY, codes.columns, output_dir, "region_codes")
     return refreshed.join(codes.selectExpr(*COUNTY, "county AS before"), list(COUNTY), "left").selectExpr(
-        *COUNTY, "state_abbr", "state_name", "county", "nullif(before, county) AS former_county", "before IS NULL AS is_new"
+        *COUNTY,
+        "state_abbr",
+        "state_name",
+        "county",
+        "nullif(before, county) AS former_county",
+        "before IS NULL AS is_new",
     )

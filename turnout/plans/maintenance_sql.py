@@ -12,7 +12,8 @@ REGISTRATIONS_UPSERT = f"""
     FROM (FROM registrations UNION ALL BY NAME FROM feed_records)
     WHERE registration_id IS NOT NULL AND changed_at IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY registration_id ORDER BY changed_at DESC, fetched_at DESC, response_id DESC NULLS LAST, record_no DESC)"""
+        PARTITION BY registration_id
+        ORDER BY changed_at DESC, fetched_at DESC, response_id DESC NULLS LAST, record_no DESC)"""
 
 REGISTRATION_HISTORY = f"""
     WITH entries AS (

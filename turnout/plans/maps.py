@@ -122,14 +122,17 @@ def county_household_density(spark: SparkSession, data_dir: str, home_country: s
     return household_density(households_per_zip(registrations, home_country), *lookups)
 
 
-def monthly_frames(rows: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, first: date, last: date) -> DataFrame:
+def monthly_frames(
+    rows: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, first: date, last: date
+) -> DataFrame:
     """``rows`` come from ``household_rows``. Households that started before ``first`` count towards ``n``."""
     first_month, last_month = F.lit(first.replace(day=1)), F.lit(last.replace(day=1))
     starts = rows.groupBy(*HOUSEHOLD).agg(month_of(F.min("event_date")).alias("month")).where("month IS NOT NULL")
     arrivals = in_covering_counties(starts.groupBy("zip", "month").count(), zip_lookup, county_shapes).drop("zip")
-    frames = county_shapes.select(*COUNTY, F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
+    empty_frames = county_shapes.select(*COUNTY, F.explode(months).alias("month"), F.lit(0).alias("count"))
     return (
-        arrivals.unionByName(frames.withColumn("count", F.lit(0)))
+        arrivals.unionByName(empty_frames)
         .groupBy(*COUNTY, "month")
         .agg(F.sum("count").alias("new_households"))
         .withColumn("n", F.sum("new_households").over(Window.partitionBy(*COUNTY).orderBy("month")))

@@ -51,7 +51,8 @@ COUNTY_MAP_MONTHLY_FRAMES = f"""
         SELECT {COUNTY}, unnest(generate_series(DATE '2020-01-01', DATE '2021-12-01', INTERVAL 1 MONTH))::date AS month
         FROM county_shapes),
     counts AS (
-        SELECT {COUNTY}, month, count(*) FILTER (started = month) AS new_households, count(*) FILTER (started <= month) AS n
+        SELECT {COUNTY}, month, count(*) FILTER (started = month) AS new_households,
+            count(*) FILTER (started <= month) AS n
         FROM frames LEFT JOIN (FROM starts JOIN zip_point_counties USING (zip)) USING ({COUNTY}) GROUP BY ALL)
     SELECT *, if(n BETWEEN 1 AND 200, (n - 1) / 199, NULL) AS fill FROM counts"""
 

@@ -47,34 +47,39 @@ def street_letters() -> Column:
     return F.expr(f"array_join(transform(split({words}, ' '), word -> CASE word {short} ELSE word END), '')")
 
 
-def link_spellings(rows: DataFrame) -> DataFrame:
-    """Spellings link if their ZIP and numbers are equal and their letters are at most one edit apart.
+def street_spellings(rows: DataFrame) -> DataFrame:
+    """Each distinct zip and street with its *form*: zip, numbers and text.
 
-    Spellings that differ only in case, punctuation or street type have the same *form* and are merged by an
-    aggregate. Only forms take part in the search. A street without a number links to nothing.
+    Spellings that differ only in case, punctuation or street type have the same form. A street without a
+    number is too vague to be linked, and keeps a form of its own.
     """
-    spellings = materialize(
+    return (
         rows.select(zip5("zip").alias("zip"), "street")
         .dropna()
         .distinct()
         .withColumn("numbers", F.expr("array_join(regexp_extract_all(street, '[0-9]+', 0), ' ')"))
         .withColumn("text", F.when(F.expr("numbers = ''"), F.col("street")).otherwise(street_letters()))
     )
+
+
+def link_spellings(rows: DataFrame) -> DataFrame:
+    """Forms link if their ZIP and numbers are equal and their texts are one edit apart. Links form chains."""
     form = ["zip", "numbers", "text"]
+    spellings = materialize(street_spellings(rows))
     forms = materialize(
         spellings.groupBy(*form)
         .agg(F.min("street").alias("main_street"), F.count("*").alias("spellings"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    links = links_within_one_edit(forms.where("numbers != ''").selectExpr("id", "numbers || '/' || zip AS block", "text"))
-    linked = materialize(forms.join(connected_components(links).toDF("id", "component"), "id"))
-    merged = linked.groupBy("component").agg(F.min("main_street").alias("main_street"), F.sum("spellings").alias("spellings"))
-    households = (
-        linked.select(*form, "component")
-        .join(merged, "component")
-        .unionByName(forms.join(linked, "id", "anti"), allowMissingColumns=True)
+    numbered = forms.where("numbers != ''").selectExpr("id", "numbers || '/' || zip AS block", "text")
+    components = connected_components(links_within_one_edit(numbered)).toDF("id", "component")
+    linked = materialize(forms.join(components, "id"))
+    merged = linked.groupBy("component").agg(
+        F.min("main_street").alias("main_street"), F.sum("spellings").alias("spellings")
     )
-    return spellings.join(households, form).select("zip", "street", "main_street", "spellings")
+    together = join_lookup(linked.select(*form, "component"), merged, ["component"]).drop("component")
+    alone = forms.join(linked, "id", "anti").drop("id")
+    return spellings.join(together.unionByName(alone), form).select("zip", "street", "main_street", "spellings")
 
 
 def household_resolution(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:

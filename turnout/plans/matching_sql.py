@@ -30,7 +30,8 @@ HOUSEHOLD_RESOLUTION = """
         SELECT DISTINCT zip[:5] AS zip, street, regexp_extract_all(street, '[0-9]+') AS numbers,
             coalesce(array_to_string(list_transform(regexp_extract_all(street, '[A-Za-z]+'), lambda word:
                 CASE lower(word) WHEN 'street' THEN 'st' WHEN 'avenue' THEN 'ave' WHEN 'road' THEN 'rd'
-                    WHEN 'drive' THEN 'dr' WHEN 'lane' THEN 'ln' WHEN 'court' THEN 'ct' ELSE lower(word) END), ''), '') AS words
+                    WHEN 'drive' THEN 'dr' WHEN 'lane' THEN 'ln' WHEN 'court' THEN 'ct'
+                    ELSE lower(word) END), ''), '') AS words
         FROM registrations WHERE country = 'United States' AND zip IS NOT NULL AND street IS NOT NULL),
     links AS MATERIALIZED (
         SELECT zip, a.street, b.street AS other FROM parsed a JOIN parsed b USING (zip, numbers)

@@ -32,7 +32,8 @@ def fit_donations_to_views(metrics: DataFrame, donations: DataFrame) -> DataFram
         (term, float(fit.coefficients[term] / 100) if fit else None, moments.rows, r_squared)
         for term in [INTERCEPT, *platforms]
     ]
-    return small_table(metrics.sparkSession, rows, "term string, coefficient double, observations bigint, r_squared double")
+    schema = "term string, coefficient double, observations bigint, r_squared double"
+    return small_table(metrics.sparkSession, rows, schema)
 
 
 def donation_drivers_fit(spark: SparkSession, data_dir: str, start: date = PROGRAMME_START) -> DataFrame:
@@ -52,8 +53,9 @@ def predict_live_viewers(metrics: DataFrame, cutoff: date) -> DataFrame:
         "weekend": F.expr("int(weekday(event_date) >= 5)"),
     }
     events = metrics.select(*columns).dropna(subset=["registered", "zoom"]).distinct().withColumns(calendar)
-    past = events.where("days < 0 AND registered > 0").withColumn("per_million", F.expr("bigint(round(1e6 * zoom / registered))"))
-    moments = Moments(past, list(calendar), "per_million", weight="registered")
+    past = events.where("days < 0 AND registered > 0")
+    rates = past.withColumn("per_million", F.expr("bigint(round(1e6 * zoom / registered))"))
+    moments = Moments(rates, list(calendar), "per_million", weight="registered")
     fits = [fit for effects in ([], ["days"], ["weekend"], ["days", "weekend"]) if (fit := moments.fit(effects))]
     rate = "1D"
     if fits:
@@ -113,7 +115,8 @@ def score_returns(rows: DataFrame, cutoff: date) -> DataFrame:
         .where("latest.idle_days IS NOT NULL")
     )
     odds = _return_odds(histories.select("earlier.*").where("idle_days IS NOT NULL"))
-    return histories.select(*HOUSEHOLD, "latest.*").selectExpr(*HOUSEHOLD, "returned", f"1 / (1 + exp(-({odds}))) AS probability")
+    known = histories.select(*HOUSEHOLD, "latest.*")
+    return known.selectExpr(*HOUSEHOLD, "returned", f"1 / (1 + exp(-({odds}))) AS probability")
 
 
 def household_return_model(

@@ -16,7 +16,8 @@ TRAILING_DAYS = 28
 
 
 def _views_per_date(metrics: DataFrame) -> DataFrame:
-    return views_per_event(metrics).groupBy("event_date").agg(F.count("*").alias("events"), F.sum("views").alias("day_views"))
+    by_date = views_per_event(metrics).groupBy("event_date")
+    return by_date.agg(F.count("*").alias("events"), F.sum("views").alias("day_views"))
 
 
 def score_events(
@@ -52,7 +53,8 @@ def event_scorecard(
 
 def daily_series(metrics: DataFrame, donations: DataFrame, start: date = PROGRAMME_START) -> DataFrame:
     """Both inputs are reduced to one row per day first, so the windows run over the calendar only."""
-    days = metrics.agg(F.max("event_date").alias("last")).select(F.explode(F.sequence(F.lit(start), "last")).alias("event_date"))
+    last = metrics.agg(F.max("event_date").alias("last"))
+    days = last.select(F.explode(F.sequence(F.lit(start), "last")).alias("event_date"))
     series = join_by_date(join_by_date(days, _views_per_date(metrics)), totals_per_date(donations)).selectExpr(
         "event_date AS day",
         "coalesce(events, 0) AS events",

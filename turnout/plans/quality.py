@@ -14,7 +14,17 @@ from turnout.sources.tables import read_table, read_tables
 from turnout.workspace import materialize
 
 # What can become of a registration on its way into the county report. The last two reach it.
-OUTCOMES = ("no_country", "other_country", "no_place", "no_zip", "zip_unknown", "no_point", "outside", "border", "placed")
+OUTCOMES = (
+    "no_country",
+    "other_country",
+    "no_place",
+    "no_zip",
+    "zip_unknown",
+    "no_point",
+    "outside",
+    "border",
+    "placed",
+)
 
 
 def profile_fields(registrations: DataFrame) -> DataFrame:
@@ -105,7 +115,9 @@ def _issues(subjects: DataFrame, subject: str, **conditions: str) -> DataFrame:
     return subjects.selectExpr(f"explode(array({found})) AS issue", f"{subject} AS subject").dropna()
 
 
-def lookup_gaps(zip_lookup: DataFrame, zip_county: DataFrame, region_codes: DataFrame, county_shapes: DataFrame) -> DataFrame:
+def lookup_gaps(
+    zip_lookup: DataFrame, zip_county: DataFrame, region_codes: DataFrame, county_shapes: DataFrame
+) -> DataFrame:
     listed = zip_county.groupBy("zip").agg(F.collect_list(F.struct(*COUNTY)).alias("listed"))
     of_zips = _issues(
         with_covering_shapes(zip_lookup, county_shapes, COUNTY).join(listed, "zip", "full"),
@@ -141,7 +153,7 @@ def reconcile_counts(registrations: DataFrame, event_metrics: DataFrame) -> Data
     """Names are trimmed here, since the sheet is kept by hand."""
     event = ["event_date", "name"]
     feed = (
-        registrations.select(parse_date("event_date").alias("event_date"), tidy("event").alias("name"), "registration_id")
+        registrations.withColumns({"event_date": parse_date("event_date"), "name": tidy("event")})
         .groupBy(*event)
         .agg(F.count_distinct("registration_id").alias("in_feed"))
     )
@@ -170,7 +182,9 @@ def registered_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_counts(*read_tables(spark, data_dir, "registrations", "event_metrics"))
 
 
-def compare_methods(per_zip: DataFrame, zip_lookup: DataFrame, zip_county: DataFrame, county_shapes: DataFrame) -> DataFrame:
+def compare_methods(
+    per_zip: DataFrame, zip_lookup: DataFrame, zip_county: DataFrame, county_shapes: DataFrame
+) -> DataFrame:
     by_point = join_covering_shapes(zip_lookup, county_shapes, COUNTY).selectExpr("zip", *COUNTY, "true AS covered")
     by_crosswalk = zip_county.selectExpr("zip", *COUNTY, "true AS listed")
     return (

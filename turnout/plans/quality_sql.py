@@ -1,6 +1,15 @@
 """The results of ``quality``, stated in DuckDB's SQL."""
 
-from turnout.plans.shared_sql import ATTENDANCE_ROWS, COUNTY, HOUSEHOLDS, ZIP_POINT_COUNTIES, day_of, month_start, tidied, trimmed
+from turnout.plans.shared_sql import (
+    ATTENDANCE_ROWS,
+    COUNTY,
+    HOUSEHOLDS,
+    ZIP_POINT_COUNTIES,
+    day_of,
+    month_start,
+    tidied,
+    trimmed,
+)
 
 ADDRESS_FIELD_PROFILE = f"""
     WITH typed AS (
@@ -33,11 +42,13 @@ ADDRESS_LOSS_FUNNEL = f"""
 UNMATCHED_ZIPS = f"""
     WITH {ATTENDANCE_ROWS},
     zips AS (
-        SELECT zip, zip IN (SELECT zip FROM zip_lookup) AS in_lookup, zip IN (SELECT zip FROM zip_county) AS in_crosswalk,
+        SELECT zip, zip IN (SELECT zip FROM zip_lookup) AS in_lookup,
+            zip IN (SELECT zip FROM zip_county) AS in_crosswalk,
             count(*) AS registrations, split_part(zip, '-', 1) AS digits
         FROM attendance_rows WHERE zip IS NOT NULL GROUP BY zip)
     SELECT zips.* EXCLUDE (digits), known.zip AS suggested_zip
-    FROM zips LEFT JOIN zip_lookup known ON known.zip = if(regexp_full_match(digits, '[0-9]{{3,4}}'), lpad(digits, 5, '0'), NULL)
+    FROM zips LEFT JOIN zip_lookup known
+        ON known.zip = if(regexp_full_match(digits, '[0-9]{{3,4}}'), lpad(digits, 5, '0'), NULL)
     WHERE NOT in_lookup OR NOT in_crosswalk"""
 
 LOOKUP_INTEGRITY_CHECK = f"""
@@ -76,6 +87,7 @@ COUNTY_METHOD_COMPARISON = f"""
         SELECT zip, {COUNTY}, 'point' AS way FROM zip_point_counties
         UNION ALL SELECT zip, {COUNTY}, 'crosswalk' FROM zip_county),
     placed AS (SELECT * EXCLUDE (way), list(way) AS found FROM households JOIN ways USING (zip) GROUP BY ALL)
-    SELECT {COUNTY}, count(*) FILTER ('point' IN found) AS by_point, count(*) FILTER ('crosswalk' IN found) AS by_crosswalk,
+    SELECT {COUNTY}, count(*) FILTER ('point' IN found) AS by_point,
+        count(*) FILTER ('crosswalk' IN found) AS by_crosswalk,
         count(*) FILTER (len(found) = 2) AS by_both, by_both / count(*) AS agreement
     FROM placed GROUP BY 1, 2"""

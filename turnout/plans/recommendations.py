@@ -1,8 +1,8 @@
 """Event recommendations: what did the households that went to my last few events go to next?
 
 Each event has a list of the events that followed it, most frequent first, and one more list holds all events
-by popularity. A household merges the lists of its latest events, and fills up from the last one. The work
-grows with the number of registrations, since households are never compared with each other.
+by popularity. A household merges the lists of its latest events, and fills up from the popular ones. The
+work grows with the number of registrations, since households are never compared with each other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,25 +21,29 @@ MEMORY = 3
 # A household with this many events is a regular. Its last event is held out, to measure the lists against.
 REGULAR_EVENTS = 3
 
+# The source of the list of all events, and a cost that puts its entries behind those of any other list.
 _POPULAR = "0L"
+_LAST_RESORT = 2**48
+_SOURCES = f"array_append(recent, {_POPULAR})"
 
 
 def event_histories(visits: DataFrame) -> DataFrame:
-    """Each household's distinct events with their position, the events just before, and is_held_out."""
+    """Each household's distinct events, with their position, the ``recent`` events before, and is_held_out."""
 
     def trace(group: DataFrame, groups: OrderedGroups) -> DataFrame:
-        rows = groups.arrange(group.distinct()).selectExpr("*", "xxhash64(event_date, event) AS event_id")
-        rows = groups.with_next(groups.with_running_total(rows, "1", "position"), "event_id", "following")
-        rows = groups.with_previous(rows, "array(event_id)", "recent")
-        for _ in range(MEMORY - 1):
-            rows = groups.with_previous(rows.withColumnRenamed("recent", "older"), "array(event_id) || coalesce(older, array())", "recent").drop("older")
-        return rows.select(
+        rows = groups.arrange(group.distinct()).withColumn("event_id", F.xxhash64(*EVENT))
+        rows = groups.with_running_total(rows, "1", "position")
+        rows = groups.with_next(rows, "event_id", "following")
+        earlier = [f"earlier_{steps}" for steps in range(1, MEMORY + 1)]
+        for nearer, farther in zip(["event_id", *earlier], earlier):
+            rows = groups.with_previous(rows, nearer, farther)
+        return rows.withColumn("household_id", household_hash()).selectExpr(
             *visits.columns,
-            household_hash().alias("household_id"),
+            "household_id",
             "event_id",
             "position",
-            F.expr("coalesce(recent, array()) AS recent"),
-            F.expr(f"following IS NULL AND position >= {REGULAR_EVENTS} AS is_held_out"),
+            f"array_compact(array({', '.join(earlier)})) AS recent",
+            f"following IS NULL AND position >= {REGULAR_EVENTS} AS is_held_out",
         )
 
     return over_groups(visits, HOUSEHOLD, ["event_date", "event"], trace)
@@ -57,36 +61,47 @@ def follower_lists(training: DataFrame) -> DataFrame:
         ranked = groups.with_running_total(groups.arrange(group), "1", "rank")
         return ranked.selectExpr("source", "event_id", "rank", f"{_page('rank')} AS page")
 
-    steps = training.selectExpr(f"explode(array_append(recent, {_POPULAR})) AS source", "event_id")
+    steps = training.selectExpr(f"explode({_SOURCES}) AS source", "event_id")
     counts = materialize(steps.groupBy("source", "event_id").count())
     return over_groups(counts, ["source"], [F.desc("count"), "event_id"], rank)
 
 
-def recommend(visits: DataFrame, places: int) -> DataFrame:
-    """``visits`` come from ``household_events``.
+def offers(regulars: DataFrame, lists: DataFrame, places: int) -> DataFrame:
+    """Columns household_id, event_id and cost: a rank that doubles with each step into the past.
 
-    An event's cost is its best rank in the household's lists, where ranks double with each step into the
-    past. Reading each list as deep as ``places`` plus the household's own events therefore gives exactly
-    what reading it to the end would.
+    An event's best offer counts. So reading each list as deep as ``places`` plus the household's own events
+    gives exactly what reading it to the end would.
     """
+    wanted = (
+        regulars.withColumn("depth", F.col("position") - 1 + places)
+        .selectExpr("household_id", "depth", f"posexplode({_SOURCES}) AS (age, source)")
+        .selectExpr("*", f"explode(sequence(0, {_page('depth')})) AS page")
+    )
+    cost = f"IF(source = {_POPULAR}, {_LAST_RESORT} + rank, shiftleft(rank, age)) AS cost"
+    entries = join_lookup(wanted, lists, ["source", "page"], "inner").where("rank <= depth")
+    return entries.selectExpr("household_id", "event_id", cost)
+
+
+def recommend(visits: DataFrame, places: int) -> DataFrame:
+    """``visits`` come from ``household_events``."""
     histories = materialize(event_histories(visits))
     training, regulars = histories.where("NOT is_held_out"), histories.where("is_held_out")
-    wanted = regulars.selectExpr(
-        "household_id", f"position - 1 + {places} AS depth", f"posexplode(array_append(recent, {_POPULAR})) AS (age, source)"
-    ).selectExpr("*", f"explode(sequence(0, {_page('depth')})) AS page")
-    offered = (
-        join_lookup(wanted, materialize(follower_lists(training)), ["source", "page"], "inner")
-        .where("rank <= depth")
-        .selectExpr("household_id", "event_id", f"IF(source = {_POPULAR}, {2**48} + rank, shiftleft(rank, age)) AS cost")
+    attended = training.selectExpr("household_id", "event_id", "0L AS cost")
+    eligible = (
+        offers(regulars, materialize(follower_lists(training)), places)
+        .union(attended)
+        .groupBy("household_id", "event_id")
+        .agg(F.min("cost").alias("cost"))
+        .where("cost > 0")
     )
-    attended = training.selectExpr("household_id", "event_id", "-1L AS cost")
-    eligible = offered.union(attended).groupBy("household_id", "event_id").agg(F.min("cost").alias("cost")).where("cost > 0")
     best = top_per_key(eligible, ["household_id"], ["cost", "event_id"], places, "place")
-    names = materialize(training.select("event_id", *EVENT).dropDuplicates(["event_id"]))
     addressed = best.join(regulars.select("household_id", *HOUSEHOLD), "household_id")
+    names = materialize(training.select("event_id", *EVENT).distinct())
     return join_lookup(addressed, names, ["event_id"], "inner").select(*HOUSEHOLD, "place", *EVENT)
 
 
-def event_recommendations(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY, places: int = 10) -> DataFrame:
+def event_recommendations(
+    spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY, places: int = 10
+) -> DataFrame:
     """Recommend events to each regular household from what similar households registered for next."""
     return recommend(household_events(read_table(spark, data_dir, "registrations"), home_country), places)

@@ -23,7 +23,7 @@ from turnout.sinks.tables import ScreenedTable, open_table, publish_table
 from turnout.sources.feed import screen_responses
 from turnout.sources.tables import fingerprint, read_table, read_tables, require_tables
 from turnout.sources.workbooks import screen_donation_workbooks, screen_metrics_workbooks
-from turnout.workspace import fresh_folder, materialize, side_by_side
+from turnout.workspace import materialize, output_path, side_by_side
 
 
 class Run:
@@ -31,7 +31,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str, facts: Facts):
         self.spark, self.name, self.facts = spark, name, facts
-        self.output_dir = output_dir or fresh_folder(spark, name)
+        self.output_dir = output_dir or output_path(spark, None, name)
 
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.output_dir}/{name}")
@@ -48,7 +48,7 @@ class Run:
 
     def complete(self, steps: dict[str, Callable[[], object]]) -> None:
         """Make each missing output by its step. Then publish the run itself, which names one edition of each."""
-        side_by_side(*[step for name, step in steps.items() if self.lacks(name)])
+        side_by_side(self.spark, *[step for name, step in steps.items() if self.lacks(name)])
         facts = {**self.facts, "outputs": {name: self.output(name).paths() for name in steps}}
         if not (marker := self.output(self.name)).states(facts):
             marker.publish([], facts)
@@ -76,7 +76,8 @@ def registration_reports_run(
         publish_counts(count_by_city(per_zip, zip_lookup), run.output_dir, "cities", facts)
 
     def counties() -> None:
-        publish_counts(count_by_county(per_zip, zip_lookup, county_shapes, region_codes), run.output_dir, "counties", facts)
+        counts = count_by_county(per_zip, zip_lookup, county_shapes, region_codes)
+        publish_counts(counts, run.output_dir, "counties", facts)
 
     def attendance() -> None:
         report = attendance_report(attendance_rows(records, home_country), zip_county, region_codes)
@@ -108,6 +109,7 @@ def dashboard_tables_run(
     run = Run(spark, output_dir, "dashboard_tables", facts)
     workbooks = read_table(spark, data_dir, "workbooks")
     figures, donations = side_by_side(
+        spark,
         lambda: run.land(screen_metrics_workbooks(workbooks), "uploaded_metrics"),
         lambda: run.land(screen_donation_workbooks(workbooks), "uploaded_donations"),
     )

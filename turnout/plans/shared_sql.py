@@ -123,7 +123,8 @@ DAILY_GIFTS = """daily_gifts AS (
         min(amount) AS min_amount, median(amount::decimal(38, 3)) AS median_amount, max(amount) AS max_amount
     FROM donations GROUP BY ALL)"""
 
-FEED_RECORDS = """parsed_responses AS (SELECT *, if(json_valid(body), body, NULL)::json AS document FROM feed_responses),
+FEED_RECORDS = """parsed_responses AS (
+        SELECT *, if(json_valid(body), body, NULL)::json AS document FROM feed_responses),
     elements AS (
         SELECT response_id, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS record_no
         FROM (SELECT *, document -> '$.value[*]' AS items FROM parsed_responses)

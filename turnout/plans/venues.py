@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from turnout.functions.geometry import vertices
 from turnout.functions.text import county_id
 from turnout.operators.addresses import households_per_zip, located
-from turnout.operators.centres import geometric_medians, k_means
+from turnout.operators.centres import geometric_medians
+from turnout.operators.clusters import k_means
 from turnout.operators.components import connected_components
 from turnout.operators.joins import join_lookup
 from turnout.operators.places import households_per_county
@@ -20,9 +21,9 @@ RADII_KM = (25, 100)
 
 
 def audience_nearby(per_zip: DataFrame, zip_lookup: DataFrame) -> DataFrame:
-    zips = materialize(
-        located(zip_lookup).join(per_zip, "zip", "left").selectExpr("zip", "lon", "lat", "coalesce(households, 0) AS own")
-    )
+    """Households are counted per ZIP first, so the search compares ZIP centres and never households."""
+    counted = located(zip_lookup).join(per_zip, "zip", "left")
+    zips = materialize(counted.selectExpr("zip", "lon", "lat", "coalesce(households, 0) AS own"))
     nearby = weights_within(zips, zips.where("own > 0").withColumnRenamed("own", "weight"), RADII_KM)
     return zips.join(nearby, ["lon", "lat"], "left").drop("lon", "lat").fillna(0)
 
@@ -40,7 +41,7 @@ def strong_regions(per_county: DataFrame, county_shapes: DataFrame) -> DataFrame
     corners = county_shapes.select(county_id().alias("id"), "geometry").join(strong, "id", "semi")
     links = (
         corners.select("id", F.inline(vertices("geometry")))
-        .select(F.lit(0).alias("block"), F.col("id").alias("a"), F.min("id").over(Window.partitionBy("x", "y")).alias("b"))
+        .selectExpr("0 AS block", "id AS a", "min(id) OVER (PARTITION BY x, y) AS b")
         .where("a != b")
         .distinct()
     )
@@ -56,7 +57,9 @@ def strong_regions(per_county: DataFrame, county_shapes: DataFrame) -> DataFrame
 
 def audience_regions(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:
     """Join neighbouring counties with a strong audience into connected regions."""
-    registrations, zip_lookup, county_shapes = read_tables(spark, data_dir, "registrations", "zip_lookup", "county_shapes")
+    registrations, zip_lookup, county_shapes = read_tables(
+        spark, data_dir, "registrations", "zip_lookup", "county_shapes"
+    )
     per_zip = households_per_zip(registrations, home_country)
     return strong_regions(households_per_county(per_zip, zip_lookup, county_shapes), county_shapes)
 
@@ -76,7 +79,9 @@ def audience_centre_by_state(spark: SparkSession, data_dir: str, home_country: s
 def find_hubs(address_points: DataFrame, hubs: int, seed: int) -> DataFrame:
     """The mainland's box has under 12,000 cells of 40 km, which bounds the summary that starts the search."""
     clusters = k_means(mainland_metres(address_points), hubs, seed, cell_size=40_000, tolerance=10_000)
-    return clusters.selectExpr("cluster AS hub", "x", "y", "points AS addresses", "squared_distance / 1e6 AS squared_km")
+    return clusters.selectExpr(
+        "cluster AS hub", "x", "y", "points AS addresses", "squared_distance / 1e6 AS squared_km"
+    )
 
 
 def audience_hubs(spark: SparkSession, data_dir: str, hubs: int = 12, seed: int = 0) -> DataFrame:

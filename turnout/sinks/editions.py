@@ -6,6 +6,7 @@ The highest number is the current edition. A job that stops half-way leaves the
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from typing import Any
 from uuid import uuid4
@@ -17,6 +18,10 @@ from turnout.files import Folder
 Facts = Mapping[str, Any]
 
 
+def _record_name(edition: int) -> str:
+    return f"_editions/{edition:08d}.json"
+
+
 class Output:
     """The folder of one report or table, as of the edition that was current when it was opened.
 
@@ -27,8 +32,16 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        names = self.folder.names("_editions")
-        self._adopt(json.loads(self.folder.read_text(f"_editions/{names[-1]}")) if names else {})
+        latest = self._latest_edition()
+        self._adopt(json.loads(self.folder.read_text(_record_name(latest))) if latest else {})
+
+    def _latest_edition(self) -> int:
+        """Editions have no gaps, so a few probes find the last one without listing a stream's thousands."""
+        beyond = 1
+        while self.folder.has(_record_name(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, lo=beyond // 2, key=lambda n: not self.folder.has(_record_name(n)))
 
     def _adopt(self, record: dict) -> None:
         self.edition: int = record.get("edition", 0)
@@ -54,7 +67,7 @@ class Output:
         """Make ``parts`` current. Raises ``FileExistsError`` if another writer published meanwhile."""
         record = {"edition": self.edition + 1, "parts": list(parts), "facts": dict(facts or {}), "layout": self.layout}
         text = json.dumps(record, indent=1)
-        self.folder.create_text(f"_editions/{record['edition']:08d}.json", text)
+        self.folder.create_text(_record_name(record["edition"]), text)
         self._adopt(json.loads(text))
 
     def superseded(self) -> list[str]:

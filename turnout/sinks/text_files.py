@@ -1,7 +1,5 @@
 """CSV and GeoJSON exports. Each is a folder of files that the executors write side by side."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType

@@ -1,7 +1,5 @@
 """Live versions of the two county reports."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Facts
 from turnout.sinks.tables import Table, TallyTable
 from turnout.sources.tables import read_tables, stream_table
-from turnout.streaming.live_table import LiveTable, only_batch, with_batch_time
+from turnout.streaming.live_table import LiveTable, sightings
 from turnout.workspace import materialize, output_path
 
 
@@ -31,25 +29,19 @@ class LiveCountyHouseholds(LiveTable):
     ):
         super().__init__(zip_lookup.sparkSession, path)
         self.home_country, self.region_codes = home_country, region_codes
-        self._zip_lookup, self._county_shapes = zip_lookup, county_shapes
-
-    @cached_property
-    def zip_counties(self) -> DataFrame:
-        """The spatial join is done once for all batches."""
-        return materialize(join_covering_shapes(self._zip_lookup, self._county_shapes, COUNTY).select("zip", *COUNTY))
+        self.zip_counties = materialize(join_covering_shapes(zip_lookup, county_shapes, COUNTY).select("zip", *COUNTY))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        households = with_batch_time(domestic(stream, self.home_country)).groupBy(*HOUSEHOLD)
-        return households.agg(only_batch().alias("first_seen"), F.min("fetched_at").alias("first_fetched_at"))
+        return sightings(domestic(stream, self.home_country), HOUSEHOLD, F.min("fetched_at").alias("first_fetched_at"))
 
     def table(self) -> Table:
-        schema = "state_code string, county_code string, county string, state string, n bigint, first_fetched_at timestamp_ntz"
-        return Table(self.spark, f"{self.path}/counts", schema)
+        place = "state_code string, county_code string, county string, state string"
+        return Table(self.spark, f"{self.path}/counts", f"{place}, n bigint, first_fetched_at timestamp_ntz")
 
     def apply(self, batch: DataFrame, facts: Facts) -> None:
         table = self.table()
         arrivals = join_lookup(batch, self.zip_counties, ["zip"], "inner").selectExpr(
-            *COUNTY, "bigint(first_seen IS NOT NULL) AS n", "first_fetched_at"
+            *COUNTY, "bigint(is_new) AS n", "first_fetched_at"
         )
         counts = (
             arrivals.union(table.read().select(*arrivals.columns))

@@ -7,7 +7,7 @@ from turnout.sinks.editions import Facts
 from turnout.sinks.tables import ScreenedTable
 from turnout.sources.feed import RECORD_COLUMNS, SCREENED_RECORDS, screen_responses
 from turnout.sources.tables import stream_table
-from turnout.streaming.live_table import LiveTable, only_batch, with_batch_time
+from turnout.streaming.live_table import LiveTable, sightings
 from turnout.workspace import output_path
 
 _COLUMNS = (*RECORD_COLUMNS, "rejection")
@@ -17,8 +17,7 @@ class LiveFeedRecords(LiveTable):
     """Each distinct record once, however often and however late it is delivered again."""
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        sightings = with_batch_time(screen_responses(stream)).groupBy(*_COLUMNS).agg(only_batch().alias("first_seen"))
-        return sightings.where("first_seen IS NOT NULL")
+        return sightings(screen_responses(stream), _COLUMNS).where("is_new")
 
     def table(self) -> ScreenedTable:
         fields = StructType.fromDDL(SCREENED_RECORDS)

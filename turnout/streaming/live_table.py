@@ -1,7 +1,7 @@
 """What all streams share: their checkpoint, writing each batch exactly once, and noticing new keys."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnout.sinks.editions import Facts
 from turnout.sinks.tables import Table
+from turnout.workspace import temporary_stages
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,23 +67,20 @@ class LiveTable(ABC):
         if self.table().states(facts):
             # The batch must still be computed, since that is what saves the stream's state.
             batch.write.save(format="noop", mode="append")
-        else:
+            return
+        with temporary_stages():
             self.apply(batch, facts)
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add the time of the current batch. Spark logs it, so it is the same when a batch is run again."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+def sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Each key that a batch holds, with its ``figures`` so far and whether it ``is_new``.
 
-
-def only_batch(condition: str = "true") -> Column:
-    """Aggregate: the time of the one batch in which the key met ``condition``; null if none or several did.
-
-    If that is the current batch, the key meets it for the first time. Unlike ``dropDuplicates``, an
-    aggregate combines copies before the shuffle, so a flood of one row does not land on one task.
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of one row does
+    not land on one task. A key is new while all its rows have the same batch time. Spark logs that time,
+    so the answer is the same when a batch is run again.
     """
-    seen = f"IF({condition}, batch_time, NULL)"
-    return F.expr(f"IF(min({seen}) = max({seen}), min({seen}), NULL)")
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *figures)
 
 
 @contextmanager

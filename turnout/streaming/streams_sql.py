@@ -12,14 +12,16 @@ from turnout.plans.shared_sql import (
     ZIP_POINT_COUNTIES,
 )
 
-STREAM_FEED_INGEST = f"WITH {FEED_RECORDS} SELECT DISTINCT * EXCLUDE (response_id, record_no, fetched_at) FROM feed_records"
+STREAM_FEED_INGEST = f"""
+    WITH {FEED_RECORDS} SELECT DISTINCT * EXCLUDE (response_id, record_no, fetched_at) FROM feed_records"""
 
 STREAM_HOUSEHOLDS_BY_COUNTY = f"""
     WITH {HOUSEHOLD_ROWS}, {ZIP_POINT_COUNTIES},
     counts AS (
         SELECT {COUNTY}, count(DISTINCT ({HOUSEHOLD})) AS n, min(fetched_at) AS first_fetched_at
         FROM household_rows JOIN zip_point_counties USING (zip) GROUP BY ALL)
-    SELECT {COUNTY}, county, state_name AS state, n, first_fetched_at FROM counts LEFT JOIN region_codes USING ({COUNTY})"""
+    SELECT {COUNTY}, county, state_name AS state, n, first_fetched_at
+    FROM counts LEFT JOIN region_codes USING ({COUNTY})"""
 
 STREAM_ATTENDANCE_BY_COUNTY_EVENT = ATTENDANCE_BY_COUNTY_EVENT
 
@@ -41,7 +43,8 @@ STREAM_SIGNUP_VISITS = f"""
         SELECT *, changed_at - lag(changed_at) OVER (PARTITION BY household ORDER BY changed_at) AS pause
         FROM traceable_rows),
     numbered AS (
-        SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY household ORDER BY changed_at) AS visit
+        SELECT *,
+            count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY household ORDER BY changed_at) AS visit
         FROM paused)
     SELECT {HOUSEHOLD}, min(changed_at) AS started_at, max(changed_at) AS ended_at,
         count(DISTINCT registration_id) AS registrations, count(DISTINCT event) AS events

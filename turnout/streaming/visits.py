@@ -29,7 +29,7 @@ def find_visits(signups: DataFrame) -> DataFrame:
     def cut(group: DataFrame, groups: OrderedGroups) -> DataFrame:
         rows = groups.with_previous(groups.arrange(group), "changed_at", "before")
         rows = groups.with_running_total(rows, f"IF(changed_at > before + {LONGEST_PAUSE}, 1, 0)", "visit")
-        values = distinct_values(rows, [*HOUSEHOLD, "visit"], {name: name for name in ("changed_at", "registration_id", "event")})
+        values = distinct_values(rows, [*HOUSEHOLD, "visit"], ["changed_at", "registration_id", "event"])
         return values.groupBy(*HOUSEHOLD, "visit").agg(
             F.min("changed_at").alias("started_at"),
             F.max("changed_at").alias("ended_at"),

@@ -1,8 +1,10 @@
 """Working space on the cluster's shared storage, and size checks that guide a job's plan."""
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -12,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from turnout.files import ScratchFolder
+
+_scoped_stages: ContextVar[list[ScratchFolder]] = ContextVar("scoped_stages")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,24 +31,38 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_root(spark)}/turnout-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/turnout-{spark.sparkContext.applicationId}"
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where the output called ``name`` goes: below ``output_dir``, or else in a fresh shared folder."""
-    return f"{output_dir}/{name}" if output_dir else fresh_folder(spark, name)
+    """Where the output called ``name`` goes: below ``output_dir``, or else in a new shared folder."""
+    return f"{output_dir}/{name}" if output_dir else f"{_application_folder(spark)}/{name}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, and return that table.
 
-    The result outlives any executor, has no lineage, and shows the planner its real size.
+    The result outlives any executor, has no lineage, and shows the planner its real size. Its files go
+    when the application ends, or when an enclosing ``temporary_stages`` block does.
     """
-    path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    stage = ScratchFolder(spark, _application_folder(spark))
+    _scoped_stages.get([]).append(stage)
+    rows.write.parquet(f"{stage.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{stage.path}/rows")
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Discard what this thread materializes inside the block, so that a stream does not fill the storage."""
+    token = _scoped_stages.set([])
+    try:
+        yield
+    finally:
+        for stage in _scoped_stages.get():
+            stage.discard()
+        _scoped_stages.reset(token)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -72,12 +92,11 @@ def spread(rows: DataFrame, megabytes_per_core: int = 64) -> DataFrame:
     return rows.repartition(cores(rows))
 
 
-def side_by_side(*steps: Callable[[], Any]) -> list:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at once, so that the tail of one job does not leave the cluster idle.
 
     All steps end before the first failure is raised. They keep the caller's job group and scheduler pool.
     """
-    spark = SparkSession.active()
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
