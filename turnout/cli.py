@@ -12,7 +12,7 @@ from turnout.catalogue import Job, jobs
 from turnout.session import build_session
 from turnout.sinks.editions import Output
 from turnout.sinks.tables import publish_table
-from turnout.sources.tables import InputError
+from turnout.sources.tables import InputError, present_tables, require_tables
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(path)
         return 0 if output.edition else 1
     try:
+        require_tables(spark, options.input, *present_tables(spark, options.input))
         _run(spark, jobs()[options.command], options)
     except InputError as error:
         print(error, file=sys.stderr)

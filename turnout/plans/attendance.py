@@ -145,10 +145,11 @@ def county_registrations_unnested(
     They come from the published lists or pages at ``nested_table`` if that is given. Otherwise they come
     straight from the registrations, since packing and unpacking would cancel out.
     """
-    registrations, *lookups = read_tables(spark, data_dir, "registrations", "zip_county", "region_codes")
     if nested_table:
-        return rows_by_county(unnest_events(open_table(spark, nested_table)), *lookups)
-    return rows_by_county(attendance_rows(registrations, home_country), *lookups)
+        rows = unnest_events(open_table(spark, nested_table))
+    else:
+        rows = attendance_rows(read_table(spark, data_dir, "registrations"), home_country)
+    return rows_by_county(rows, *read_tables(spark, data_dir, "zip_county", "region_codes"))
 
 
 def apportion(rows: DataFrame, zip_county: DataFrame) -> DataFrame:

@@ -83,12 +83,11 @@ def county_map_table(
 
     The counts come from the published ``county_workbook`` if that is given, else from the registrations.
     """
-    registrations, zip_lookup, county_shapes, region_codes = read_tables(
-        spark, data_dir, "registrations", "zip_lookup", "county_shapes", "region_codes"
-    )
+    county_shapes, region_codes = read_tables(spark, data_dir, "county_shapes", "region_codes")
     if county_workbook:
         counts = read_county_workbook(spark, county_workbook)
     else:
+        registrations, zip_lookup = read_tables(spark, data_dir, "registrations", "zip_lookup")
         per_zip = households_per_zip(registrations, home_country)
         counts = count_by_county(per_zip, zip_lookup, in_degrees(county_shapes, shapes_epsg), region_codes)
     table = shade_counties(counts, county_shapes, region_codes, shapes_epsg, off_map_states, limits)

@@ -19,6 +19,9 @@ from turnout.workspace import materialize, small_table
 PREDICTION_CUTOFF = date(2021, 7, 1)
 RETURN_DAYS = 180
 
+# With fewer past events than this, a trend is mostly noise and is not worth extrapolating.
+MIN_EVENTS_FOR_EFFECTS = 50
+
 
 def fit_donations_to_views(metrics: DataFrame, donations: DataFrame) -> DataFrame:
     """Ordinary least squares over the event dates that have gifts."""
@@ -56,7 +59,8 @@ def predict_live_viewers(metrics: DataFrame, cutoff: date) -> DataFrame:
     past = events.where("days < 0 AND registered > 0")
     rates = past.withColumn("per_million", F.expr("bigint(round(1e6 * zoom / registered))"))
     moments = Moments(rates, list(calendar), "per_million", weight="registered")
-    fits = [fit for effects in ([], ["days"], ["weekend"], ["days", "weekend"]) if (fit := moments.fit(effects))]
+    choices = [[], ["days"], ["weekend"], ["days", "weekend"]] if moments.rows >= MIN_EVENTS_FOR_EFFECTS else [[]]
+    fits = [fit for effects in choices if (fit := moments.fit(effects))]
     rate = "1D"
     if fits:
         best = min(fits, key=lambda fit: fit.squared_error * moments.rows ** (len(fit.coefficients) / moments.rows))

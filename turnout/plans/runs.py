@@ -36,8 +36,8 @@ class Run:
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.output_dir}/{name}")
 
-    def lacks(self, name: str) -> bool:
-        return not self.output(name).states(self.facts)
+    def lacks(self, *names: str) -> bool:
+        return not all(self.output(name).states(self.facts) for name in names)
 
     def land(self, screened: DataFrame, name: str) -> DataFrame:
         """Store decoded input and its quarantine once, so that all reports are made from the same rows."""
@@ -46,10 +46,10 @@ class Run:
             table.replace(screened, self.facts)
         return table.read()
 
-    def complete(self, steps: dict[str, Callable[[], object]]) -> None:
-        """Make each missing output by its step. Then publish the run itself, which names one edition of each."""
-        side_by_side(self.spark, *[step for name, step in steps.items() if self.lacks(name)])
-        facts = {**self.facts, "outputs": {name: self.output(name).paths() for name in steps}}
+    def complete(self, steps: dict[tuple[str, ...], Callable[[], object]]) -> None:
+        """Run each step that lacks one of its outputs. Then publish the run, naming one edition of each."""
+        side_by_side(self.spark, *[step for names, step in steps.items() if self.lacks(*names)])
+        facts = {**self.facts, "outputs": {name: self.output(name).paths() for names in steps for name in names}}
         if not (marker := self.output(self.name)).states(facts):
             marker.publish([], facts)
 
@@ -69,7 +69,7 @@ def registration_reports_run(
     records = run.land(screen_responses(responses), "report_records")
 
     per_zip = households_per_zip(records, home_country)
-    if run.lacks("cities_workbook") and run.lacks("counties_workbook"):
+    if run.lacks("cities") and run.lacks("counties"):
         per_zip = materialize(per_zip)
 
     def cities() -> None:
@@ -83,7 +83,13 @@ def registration_reports_run(
         report = attendance_report(attendance_rows(records, home_country), zip_county, region_codes)
         publish_attendance(report, run.output_dir, facts)
 
-    run.complete({"cities_workbook": cities, "counties_workbook": counties, "attendance_csv": attendance})
+    run.complete(
+        {
+            ("cities", "cities_workbook"): cities,
+            ("counties", "counties_workbook"): counties,
+            ("attendance", "attendance_csv"): attendance,
+        }
+    )
     reports = run.read("attendance").selectExpr("'attendance' AS report", "*").withColumnRenamed("county", "place")
     for name in ("cities", "counties"):
         counts = run.read(name).toDF("place", "state", "households").withColumn("report", F.lit(name))
@@ -119,7 +125,7 @@ def dashboard_tables_run(
         "donation_totals": totals_chart(metrics, donations, total_limits),
         "donation_spread": spread_chart(metrics, donations, spread_limits),
     }
-    run.complete({name: partial(publish_table, chart, run.output_dir, name, facts) for name, chart in charts.items()})
+    run.complete({(name,): partial(publish_table, charts[name], run.output_dir, name, facts) for name in charts})
 
     event = ["event_date", "name"]
     views = run.read("participation").groupBy(*event).agg(F.sum("views").alias("views"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,7 +39,12 @@ class InputError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise InputError(f"Unusable input in {data_dir}: table {name} is missing.") from error
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -52,7 +58,8 @@ def stream_table(
 
     A backlog is taken in batches of about a gibibyte per core, unless ``files_per_batch`` says otherwise.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark skips a file that is a week older than the newest one, such as a restored delivery.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -61,15 +68,19 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    folder = Folder(spark, data_dir)
+    return [name for name in SCHEMAS if folder.has(f"{name}.parquet")]
+
+
 def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise ``InputError`` listing all that is wrong with the tables' layout.
 
     Reading with a declared schema turns a missing column into nulls, which would publish empty reports.
     """
-    folder = Folder(spark, data_dir)
-    problems = []
+    present, problems = present_tables(spark, data_dir), []
     for name in names:
-        if not folder.has(f"{name}.parquet"):
+        if name not in present:
             problems.append(f"table {name} is missing")
             continue
         found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
