@@ -68,6 +68,7 @@ def tables(seed: int = 7, size: int = 900) -> dict[str, list[tuple]]:
             for state, code in [*counties[2:], ("02", "888")]
         ],
         "county_shapes": shapes,
+        "lookup_files": [(1, "county_shapes", BUSY_DAY, boundary_download(shapes))],
         "zcta_shapes": [(code, zip_area(dice)) for code in ZIPS[5:]],
     }
 
@@ -91,6 +92,17 @@ def county_shapes(dice: Dice) -> list[tuple]:
     return [*shapes, ("01", "999", [[enclave]]), ("03", "001", [[box(179, 51, 180, 52)], [box(-180, 51, -179, 52)]])]
 
 
+def boundary_download(shapes: list[tuple]) -> str:
+    """Each shape as a valid feature, as one that is cut off, and with an open ring."""
+    lines = []
+    for state, county, shape in shapes:
+        feature = {"properties": {"STATEFP": state, "COUNTYFP": county}}
+        whole = json.dumps(feature | {"geometry": {"type": "MultiPolygon", "coordinates": shape}})
+        unclosed = json.dumps(feature | {"geometry": {"type": "Polygon", "coordinates": [shape[0][0][:-1]]}})
+        lines += [whole, whole[:-9], "", unclosed]
+    return "\n".join(lines)
+
+
 def zip_area(dice: Dice) -> list:
     x, y = -110.5 + dice.randint(0, 32) / 8, 34.5 + dice.randint(0, 24) / 8
     dart = [(x, y), (x + 0.5, y + 0.25), (x + 1, y), (x + 0.5, y + 1), (x, y)]

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows
@@ -13,24 +15,38 @@ WITH_LARGE_ROUTES = [
     "attendance_incremental_refresh",
     "event_audience_overlap",
     "event_pages_by_zip",
+    "feed_response_audit",
     "geocoded_households_by_county",
     "household_directory",
+    "household_resolution",
+    "households_within_radius",
+    "nearest_county_for_stray_points",
     "new_and_returning_households",
     "participation_series",
     "recover_city_without_zip",
     "registration_history",
+    "registrations_upsert",
+    "stream_households_by_county",
     "stream_signup_visits",
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
+def comparisons(request, spark):
+    """Jobs this small mostly wait for one task, so the selected ones are run a few at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, STATEMENTS[name])
+def test_job_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_ROUTES)

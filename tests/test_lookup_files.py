@@ -11,7 +11,7 @@ from tests.small_world import box
 from tests.support import add_file, assert_same_rows, load, tuples, write_tables
 from turnout.plans.ingest import scan_boundary_files, scan_crosswalk_csv, scan_zip_lookup_csv
 from turnout.plans.maintenance import region_codes_refresh, zip_lookup_refresh
-from turnout.plans.steps.files import region_code_corrections, zip_corrections
+from turnout.plans.steps.files import crosswalk_corrections, region_code_versions, zip_corrections
 from turnout.sinks.tables import open_quarantine, open_table
 from turnout.sources.lookup_files import (
     CROSSWALK_HEADERS,
@@ -47,8 +47,10 @@ def test_sample_csv_files(spark, sample_dir):
     assert_same_rows(zip_corrections(spark, sample_dir), zips)
     assert_same_rows(scan_zip_lookup_csv(spark, sample_dir), [row[:1] + row[3:] for row in zips])
     assert_same_rows(scan_crosswalk_csv(spark, sample_dir), [row[:1] + row[3:] for row in crosswalk])
+    assert_same_rows(crosswalk_corrections(spark, sample_dir), crosswalk)
     codes = csv_records(sample_dir, "region_codes", REGION_CODE_HEADERS)
-    assert_same_rows(region_code_corrections(spark, sample_dir), codes)
+    stored = [(None, None, None, *row) for row in tuples(load(sample_dir, "region_codes"))]
+    assert_same_rows(region_code_versions(spark, sample_dir), codes + stored)
 
 
 def test_awkward_csv_from_a_folder(spark, tmp_path):

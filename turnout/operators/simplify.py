@@ -1,4 +1,12 @@
-"""Thinning shapes so that neighbours still fit together."""
+"""Thinning shapes so that neighbours still fit together.
+
+Whether a vertex stays is decided once for all shapes that use it, so shared borders stay shared:
+
+1. Vertices where borders meet always stay.
+2. The stretches between them are thinned by the Douglas-Peucker rule, ring by ring.
+3. A shortcut that would sweep over any other vertex is taken back. That keeps rings from crossing, and
+   holes and islands on their side of every border.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -9,44 +17,47 @@ from pyspark.sql import functions as F
 
 from turnout.operators.shapes import edge_table, ring_table
 from turnout.operators.spatial import join_covering_shapes
-from turnout.workspace import materialize
+from turnout.workspace import cores, materialize
+
+_ARROW_POINTS = pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))
 
 
 def simplify_shapes(shapes: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
-    """Keys and geometry of each shape, with only as many vertices as keep it within ``tolerance``.
-
-    Whether a vertex stays is decided once for all shapes that use it, so shared borders stay shared.
-    Vertices where borders meet always stay, and the stretches between them are thinned by the
-    Douglas-Peucker rule. A shortcut that would sweep over any other vertex is then taken back, which keeps
-    rings from crossing and holes and islands on their side of every border.
-    """
-    ring = [*keys, "polygon_no", "ring_no"]
+    """The keys and geometry of each shape, with only as many vertices as keep it within ``tolerance``."""
+    ring_keys = [*keys, "polygon_no", "ring_no"]
     corners = (
         ring_table(shapes, keys)
-        .selectExpr(*ring, "posexplode(slice(ring, 1, size(ring) - 1)) AS (place, vertex)")
-        .select(*ring, "place", "vertex.*")
+        .selectExpr(*ring_keys, "posexplode(slice(ring, 1, size(ring) - 1)) AS (place, vertex)")
+        .select(*ring_keys, "place", "vertex.*")
     )
 
-    def rings_marking(chosen: DataFrame) -> DataFrame:
-        marks = corners.join(chosen.distinct().withColumn("marked", F.lit(True)), ["x", "y"], "left")
-        corner = "struct(place, x, y, marked IS NOT NULL AS marked)"
-        return marks.groupBy(*ring).agg(F.expr(f"sort_array(collect_list({corner})) AS corners"))
+    def rings_stopping_at(stops: DataFrame) -> DataFrame:
+        """Each ring's vertices in order, and the places among them of the given ``stops``."""
+        return (
+            corners.join(stops.withColumn("is_stop", F.lit(True)), ["x", "y"], "left")
+            .repartition(cores(shapes), *keys)
+            .groupBy(*ring_keys)
+            .agg(
+                F.expr("sort_array(collect_list(struct(place, struct(x, y) AS vertex))).vertex AS vertices"),
+                F.expr("sort_array(collect_list(IF(is_stop, place, NULL))) AS stops"),
+            )
+        )
 
     @F.arrow_udf("array<struct<x:double,y:double>>")
-    def thin(rings: pa.Array) -> pa.Array:
-        kept = [[(z.real, z.imag) for z in _thin_ring(corners, tolerance)] for corners in rings.to_pylist()]
-        return pa.array(kept, pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
-
-    kept = materialize(rings_marking(_junctions(shapes)).select(F.inline(thin("corners"))))
-    restored = _vertices_of_unsafe_shortcuts(rings_marking(kept), corners.select("x", "y").distinct())
-    final = corners.join(kept.unionByName(restored), ["x", "y"], "semi").repartition(*keys)
-    rings = _gather(final.selectExpr("*", "struct(x, y) AS item"), ring, "place")
-    polygons = _gather(rings.withColumn("item", F.expr("array_append(item, item[0])")), ring[:-1], "ring_no")
-    return _gather(polygons, keys, "polygon_no").withColumnRenamed("item", "geometry")
-
-
-def _gather(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct({order}, item))).item AS item"))
+    def needed(rings: pa.Array, stops: pa.Array) -> pa.Array:
+        thinned = [_thin_ring(*ring, tolerance) for ring in zip(rings.to_pylist(), stops.to_pylist())]
+        return pa.array(thinned, _ARROW_POINTS)
+
+    kept = materialize(rings_stopping_at(_junctions(shapes)).select(F.inline(needed("vertices", "stops"))).distinct())
+    restored = _vertices_of_unsafe_shortcuts(rings_stopping_at(kept), corners.select("x", "y"))
+    return (
+        rings_stopping_at(kept.union(restored).distinct())
+        .withColumn("ring", F.expr("transform(array_append(stops, stops[0]), stop -> vertices[stop])"))
+        .groupBy(*keys, "polygon_no")
+        .agg(F.expr("sort_array(collect_list(struct(ring_no, ring))).ring AS polygon"))
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(polygon_no, polygon))).polygon AS geometry"))
+    )
 
 
 def _junctions(shapes: DataFrame) -> DataFrame:
@@ -57,61 +68,46 @@ def _junctions(shapes: DataFrame) -> DataFrame:
 
 
 def _vertices_of_unsafe_shortcuts(rings: DataFrame, all_vertices: DataFrame) -> DataFrame:
-    """Close each shortcut with the stretch that it skips; it is unsafe if that sliver covers more vertices
-    than its own."""
-    stretches = """
-        transform(stops, (start, i) -> slice(
-            concat(vertices, vertices), start + 1, coalesce(get(stops, i + 1), stops[0] + size(vertices)) - start + 1
-        ))
-    """
+    """A shortcut and the stretch that it skips enclose a sliver, which must cover no vertex but its own."""
+    end = "coalesce(get(stops, i + 1), stops[0] + size(vertices))"
+    stretches = f"transform(stops, (start, i) -> slice(vertices || vertices, start + 1, {end} - start + 1))"
     slivers = materialize(
-        rings.selectExpr(
-            "transform(corners, corner -> struct(corner.x AS x, corner.y AS y)) AS vertices",
-            "filter(corners, corner -> corner.marked).place AS stops",
-        )
-        .selectExpr(f"explode({stretches}) AS stretch")
+        rings.selectExpr(f"explode({stretches}) AS stretch")
         .where("size(stretch) > 2")
         .selectExpr("least(stretch, reverse(stretch)) AS stretch")
         .distinct()
         .withColumn("sliver", F.monotonically_increasing_id())
     )
     outlines = slivers.selectExpr("sliver", "array(array(array_append(stretch, stretch[0]))) AS geometry")
-    covered = join_covering_shapes(all_vertices.toDF("lon", "lat"), outlines, ["sliver"]).groupBy("sliver").count()
+    points = all_vertices.toDF("lon", "lat").repartition(cores(rings), "lon", "lat").distinct()
+    covered = join_covering_shapes(points, outlines, ["sliver"]).groupBy("sliver").count()
     return slivers.join(covered, "sliver").where("count > size(array_distinct(stretch))").selectExpr("inline(stretch)")
 
 
-def _thin_ring(corners: list[dict], tolerance: float) -> set[complex]:
-    """The vertices that one ring needs: at least three, and the same from either side of a border."""
-    ring = [complex(corner["x"], corner["y"]) for corner in corners]
-    stops = [place for place, corner in enumerate(corners) if corner["marked"]]
-    stops = stops or [ring.index(min(ring, key=lambda z: (z.real, z.imag)))]
+def _thin_ring(vertices: list[dict], stops: list[int], tolerance: float) -> list[tuple[float, float]]:
+    """The vertices that one ring needs: its stops, those off the line between them, and at least three."""
+    ring = [(vertex["x"], vertex["y"]) for vertex in vertices]
+    stops = stops or [ring.index(min(ring))]
     twice = ring + ring
-    kept = {ring[stop] for stop in stops}
-    spans, spare = list(pairwise([*stops, stops[0] + len(ring)])), []
-    while spans or (len(kept) < 3 and spare):
-        if spans:
-            start, end = spans.pop()
-            offsets = [
-                (_distance(twice[place], twice[start], twice[end]), twice[place].real, twice[place].imag, place)
-                for place in range(start + 1, end)
-            ]
-            if not offsets:
-                continue
-            farthest = max(offsets)
-            if farthest[0] <= tolerance:
-                spare.append((farthest, start, end))
-                continue
-        else:
-            spare.sort()
-            farthest, start, end = spare.pop()
-        kept.add(twice[farthest[-1]])
-        spans += [(start, farthest[-1]), (farthest[-1], end)]
-    return kept
-
-
-def _distance(point: complex, a: complex, b: complex) -> float:
-    """From a point to a segment; to the last bit the same whichever end is named first."""
-    if (b.real, b.imag) < (a.real, a.imag):
-        a, b = b, a
+
+    def farthest(*cuts: int) -> list[tuple]:
+        """For each span between the cuts, the vertex farthest from its chord. Coordinates break ties."""
+        return [
+            max((_distance(twice[at], twice[a], twice[b]), twice[at], (a, at, b)) for at in range(a + 1, b))
+            for a, b in pairwise(cuts)
+            if b - a > 1
+        ]
+
+    kept, candidates = {ring[stop] for stop in stops}, sorted(farthest(*stops, stops[0] + len(ring)))
+    while candidates and (candidates[-1][0] > tolerance or len(kept) < 3):
+        _, vertex, cuts = candidates.pop()
+        kept.add(vertex)
+        candidates = sorted(candidates + farthest(*cuts))
+    return list(kept)
+
+
+def _distance(vertex: tuple[float, float], *ends: tuple[float, float]) -> float:
+    """From a vertex to a segment; to the last bit the same whichever neighbour's ring names the ends."""
+    point, a, b = (complex(*pair) for pair in (vertex, *sorted(ends)))
     along = min(1.0, max(0.0, ((point - a) / (b - a)).real)) if a != b else 0.0
     return abs(point - a - along * (b - a))

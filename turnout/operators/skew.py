@@ -32,8 +32,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int | None = No
         return None
     fraction = min(1.0, max(_MIN_FRACTION, _SAMPLE_BYTES / size))
     key = f"xxhash64({', '.join(keys)})"
-    sizes = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{key} AS key").groupBy("key").count()
-    busiest = dict(sizes.rollup("key").agg(F.sum("count").alias("n")).orderBy(F.desc("n")).head(_MAX_HOT_KEYS + 1))
+    sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{key} AS key")
+    # The rollup adds a row with a null key, which counts the whole sample.
+    large = sample.rollup("key").count().where(f"count > {min_rows * fraction}")
+    busiest = dict(large.orderBy(F.desc("count")).head(_MAX_HOT_KEYS + 1))
     task_share = busiest.pop(None, 0) / fraction / shuffle_partitions(rows)
     limit = max(min_rows, min(task_share / 2, _ALWAYS_HOT_ROWS))
     hot = [str(value) for value, sampled in busiest.items() if sampled / fraction > limit]

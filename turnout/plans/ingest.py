@@ -35,8 +35,10 @@ def load_responses(responses: DataFrame, path: str) -> ScreenedTable:
     """Add the responses that the table at ``path`` has neither loaded nor quarantined before."""
     table = ScreenedTable(responses.sparkSession, path, SCREENED_RECORDS)
     if table.parts:
+        # Comparing bare ids first spares the bodies of all the old responses a shuffle.
         handled = table.rows_of(table.parts).select("response_id").distinct()
-        responses = responses.join(handled, "response_id", "anti")
+        new_ids = materialize(responses.select("response_id").join(handled, "response_id", "anti"))
+        responses = join_lookup(responses, new_ids, ["response_id"], "semi")
     table.append(screen_responses(responses))
     return table
 

@@ -10,8 +10,9 @@ from turnout.sinks.editions import Output
 from turnout.sinks.tables import publish_table
 from turnout.sinks.text_files import read_csv, write_csv, write_point_features
 from turnout.sinks.workbooks import write_workbooks
+from turnout.sources.boundaries import downloaded_shapes
 from turnout.sources.feed import RECORD_COLUMNS, screen_responses
-from turnout.sources.lookup_files import region_code_records, zip_lookup_records
+from turnout.sources.lookup_files import crosswalk_records, region_code_records, zip_lookup_records
 from turnout.sources.tables import read_table, read_tables, require_tables
 from turnout.sources.workbooks import (
     METRICS_SHEET,
@@ -33,9 +34,9 @@ def zip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_lookup_records(read_table(spark, data_dir, "lookup_files"))
 
 
-def region_code_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each downloaded state and county code record, all as text."""
-    return region_code_records(read_table(spark, data_dir, "lookup_files"))
+def crosswalk_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each downloaded crosswalk record, all as text, with the date, file and position that it came from."""
+    return crosswalk_records(read_table(spark, data_dir, "lookup_files"))
 
 
 def workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +53,14 @@ def workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundary_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the size and bounding box of every county and ZIP area."""
-    counties, zips = read_tables(spark, data_dir, "county_shapes", "zcta_shapes")
-    shapes = counties.select(F.lit("county").alias("kind"), county_id().alias("id"), "geometry")
-    shapes = shapes.union(zips.select(F.lit("zip"), "zip", "geometry")).withColumn("corners", vertices("geometry"))
+    """Show the size and bounding box of every stored county and ZIP area, and of every valid download."""
+    counties, zips, files = read_tables(spark, data_dir, "county_shapes", "zcta_shapes", "lookup_files")
+    shapes = (
+        counties.select(F.lit("county").alias("kind"), county_id().alias("id"), "geometry")
+        .union(zips.select(F.lit("zip"), "zip", "geometry"))
+        .union(downloaded_shapes(files).select(F.lit("download"), county_id(), "geometry"))
+        .withColumn("corners", vertices("geometry"))
+    )
     return shapes.selectExpr(
         "kind",
         "id",
@@ -68,10 +73,11 @@ def boundary_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def county_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the layout of the state and county code table, and show it with each county's id."""
+def region_code_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every downloaded state and county code record beside the stored ones, which have no file."""
     require_tables(spark, data_dir, "region_codes")
-    return read_table(spark, data_dir, "region_codes").select(county_id().alias("id"), "*")
+    stored, files = read_tables(spark, data_dir, "region_codes", "lookup_files")
+    return region_code_records(files).unionByName(stored, allowMissingColumns=True)
 
 
 def donations_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,19 +1,20 @@
 """The results of ``files``, stated in DuckDB's SQL where it can read the input."""
 
+from turnout.plans.ingest_sql import SCAN_BOUNDARY_FILES
 from turnout.plans.shared_sql import FEED_RECORDS, HOUSEHOLDS
 
 LANDED_REGISTRATIONS = f"WITH {FEED_RECORDS} SELECT * EXCLUDE (response_id, record_no) FROM feed_records"
 
-BOUNDARY_EXTENTS = """
+BOUNDARY_EXTENTS = f"""
     WITH shapes AS (
         SELECT 'county' AS kind, state_code || county_code AS id, geometry FROM county_shapes
-        UNION ALL SELECT 'zip', zip, geometry FROM zcta_shapes)
-    SELECT kind, id, polygons, count(*)::int AS vertices,
-        min(v.x) AS west, max(v.x) AS east, min(v.y) AS south, max(v.y) AS north
-    FROM (SELECT kind, id, len(geometry)::int AS polygons, unnest(flatten(flatten(geometry))) AS v FROM shapes)
-    GROUP BY ALL"""
-
-COUNTY_DIRECTORY = "SELECT state_code || county_code AS id, * FROM region_codes"
+        UNION ALL SELECT 'zip', zip, geometry FROM zcta_shapes
+        UNION ALL
+        SELECT 'download', state_code || county_code, geometry FROM ({SCAN_BOUNDARY_FILES}) WHERE status = 'ok')
+    SELECT kind, id, len(geometry)::int AS polygons, len(corners)::int AS vertices,
+        list_min([v.x FOR v IN corners]) AS west, list_max([v.x FOR v IN corners]) AS east,
+        list_min([v.y FOR v IN corners]) AS south, list_max([v.y FOR v IN corners]) AS north
+    FROM (SELECT *, flatten(flatten(geometry)) AS corners FROM shapes)"""
 
 DONATIONS_CSV_EXPORT = "SELECT donation_id, event_date, amount FROM donations"
 

@@ -28,6 +28,7 @@ from turnout.operators.spatial import join_covering_shapes
 from turnout.plans.attendance import tally
 from turnout.plans.households import count_by_county
 from turnout.plans.maps import outside_states
+from turnout.sources.boundaries import downloaded_shapes
 from turnout.sources.tables import read_table, read_tables
 
 
@@ -106,8 +107,9 @@ def attendance_on_the_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_shapes_in_wgs84(spark: SparkSession, data_dir: str, shapes_epsg: int = NAD83) -> DataFrame:
-    """Show the county shapes in the coordinate system of the points that are placed in them."""
-    return in_degrees(read_table(spark, data_dir, "county_shapes"), shapes_epsg)
+    """Show the stored and the downloaded county shapes in the coordinate system of the geocoded points."""
+    stored, files = read_tables(spark, data_dir, "county_shapes", "lookup_files")
+    return in_degrees(stored.unionByName(downloaded_shapes(files)), shapes_epsg)
 
 
 def projected_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of ``geography``, stated in DuckDB's SQL."""
 
 from turnout.plans.households_sql import HOUSEHOLDS_BY_COUNTY
+from turnout.plans.ingest_sql import SCAN_BOUNDARY_FILES
 from turnout.plans.shared_sql import (
     ADDRESS_LINE,
     ATTENDANCE_ROWS,
@@ -59,6 +60,9 @@ COUNTY_REPORT_CODES = f"""
     SELECT report.*, {COUNTY} FROM ({HOUSEHOLDS_BY_COUNTY}) report
     LEFT JOIN region_codes codes ON codes.county = report.county AND state_name = state"""
 
-COUNTY_SHAPES_IN_WGS84 = "SELECT * FROM county_shapes"
+COUNTY_SHAPES_IN_WGS84 = f"""
+    SELECT * FROM county_shapes
+    UNION ALL SELECT {COUNTY}, geometry FROM ({SCAN_BOUNDARY_FILES}) WHERE status = 'ok'
+"""
 
 PROJECTED_ADDRESSES = "SELECT address, {} AS x, {} AS y FROM ({})".format(*albers("lon", "lat"), LOCATED_ADDRESSES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.geometry import map_vertices, point
 from turnout.functions.json_text import parse_whole_json
-from turnout.workspace import spread
+from turnout.workspace import materialize, spread
 
 _STATUS = """
     CASE
@@ -57,3 +57,10 @@ def boundary_features(files: DataFrame) -> DataFrame:
         F.when(F.expr("status = 'ok'"), shape).alias("geometry"),
         "line",
     )
+
+
+def downloaded_shapes(files: DataFrame) -> DataFrame:
+    """The valid features, in the layout of ``county_shapes``."""
+    # Spark would push the filter below the parsing, and repeat that for every use of a parsed field.
+    features = materialize(boundary_features(files).drop("line"))
+    return features.where("status = 'ok'").select("state_code", "county_code", "geometry")

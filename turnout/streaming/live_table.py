@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 class LiveTable(ABC):
@@ -54,7 +56,7 @@ class LiveTable(ABC):
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .foreachBatch(self._on_batch)
         )
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with _starting, _defaults(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
