@@ -50,6 +50,11 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert Counter(tuples(joined)) == Counter(tuples(facts.join(lookup, "key", how)))
 
 
+def test_aggregated_facts_are_not_computed_just_to_find_hot_keys(spark, as_if_huge):
+    costly = spark.range(9).selectExpr("bigint(raise_error('computed early')) AS key").groupBy("key").count()
+    assert join_lookup(costly, spark.range(9).toDF("key"), ["key"]).columns == ["key", "count"]
+
+
 def test_a_hot_group_of_equal_rows_is_cut_into_even_slices(spark):
     rows = skewed_rows(spark).selectExpr("0 AS key", "0 AS moment")
     sliced = SlicedGroups(["key"], ["moment"]).arrange(rows)

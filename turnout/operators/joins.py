@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.skew import hot_key_test, shuffle_partitions
 from turnout.settings import BROADCAST_BYTES
-from turnout.workspace import estimated_bytes
+from turnout.workspace import estimated_bytes, is_shuffled
 
 
 def join_on(
@@ -39,12 +39,13 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Join many rows, perhaps mostly of one key, to a stored lookup table. Null keys match nothing.
 
     A lookup that is found to be small is broadcast, and the facts are not shuffled at all. Beyond that
-    size the tables are shuffled, with the facts of hot keys salted and their lookup rows repeated.
+    size the tables are shuffled, with the facts of hot keys salted and their lookup rows repeated. Facts
+    that would have to be computed twice to find those keys are left to Spark's adaptive skew join.
     """
     keys = list(keys)
     if estimated_bytes(lookup) <= BROADCAST_BYTES.value(facts.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
-    is_hot = None if facts.isStreaming else hot_key_test(facts, keys)
+    is_hot = None if facts.isStreaming or is_shuffled(facts) else hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(lookup, keys, how)
     salts = shuffle_partitions(facts)

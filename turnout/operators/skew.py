@@ -10,7 +10,11 @@ from turnout.workspace import estimated_bytes
 
 # A key beyond the busiest this many holds under 0.05% of the rows, and is treated like any other.
 _MAX_HOT_KEYS = 2_000
+
+# A group of this size is split even if the session has so few partitions that it is no more than a task's share.
 _ALWAYS_HOT_ROWS = 5_000_000
+
+# The sample is about this much of the input, but never a smaller part than the fraction.
 _SAMPLE_BYTES = 1024 * 1024
 _MIN_FRACTION = 1e-5
 

@@ -78,10 +78,12 @@ def household_cohort_retention(spark: SparkSession, data_dir: str, home_country:
 
 def overlapping_audiences(visits: DataFrame) -> DataFrame:
     """Events are numbered first, so that the counting shuffles pairs of numbers instead of names."""
-    attendance = materialize(visits.distinct().select(F.struct(*HOUSEHOLD).alias("member"), *EVENT))
-    events = materialize(attendance.groupBy(*EVENT).count().withColumn("set_id", F.monotonically_increasing_id()))
-    pairs = shared_members(join_lookup(attendance, events, EVENT, "inner").select("member", "set_id"))
-    details = events.select("set_id", F.struct("event_date", "event", "count"))
+    events = materialize(visits.select(*EVENT).distinct().withColumn("set_id", F.monotonically_increasing_id()))
+    numbered = join_lookup(visits, events, EVENT, "inner").select(*HOUSEHOLD, "set_id").distinct()
+    audiences = materialize(numbered.select(F.struct(*HOUSEHOLD).alias("member"), "set_id"))
+    sized = events.join(audiences.groupBy("set_id").count(), "set_id")
+    details = materialize(sized.select("set_id", F.struct("event_date", "event", "count").alias("details")))
+    pairs = shared_members(audiences)
     for end in "ab":
         pairs = join_lookup(pairs, details.toDF(end, f"of_{end}"), [end])
     return pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "shared").selectExpr(

@@ -77,6 +77,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes more than a scan, so that a second look at them would be costly."""
+    return " Exchange " in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
