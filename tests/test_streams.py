@@ -65,3 +65,10 @@ def test_the_side_table_holds_exactly_the_late_changes(spark, tmp_path):
     late = """SELECT registration_id, changed_at, event, min(fetched_at) FROM registrations GROUP BY ALL
         HAVING min(fetched_at) > changed_at + INTERVAL 72 HOURS"""
     assert_same_rows(live.late_changes(), run_sql(tmp_path, late))
+
+
+def test_a_table_without_its_checkpoint_is_not_counted_into_again(spark, messy_dir, tmp_path):
+    live = LiveDailySignups(spark, str(tmp_path))
+    live.table().publish([], {"batch": 0})
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        live.catch_up(stream_table(spark, messy_dir, "registrations"))

@@ -33,6 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     if options.command == "where":

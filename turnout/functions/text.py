@@ -13,25 +13,22 @@ WHITE_SPACE = (
 )
 
 
-def _has_visible_ends(text: Column) -> Column:
-    """Whether the first and last bytes are printable ASCII. Nearly all values pass, and are spared a
-    Unicode trim, which costs six times as much as this test."""
-    return text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+def trim_space(column: str) -> Column:
+    """Strip all Unicode white space from both ends. Spark's ``trim`` strips only plain spaces.
 
-
-def trim_space(text: ColumnOrName) -> Column:
-    """Strip all Unicode white space from both ends. Spark's ``trim`` strips only plain spaces."""
-    text = as_column(text)
-    return F.when(_has_visible_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    Nearly all values start and end with a printable ASCII byte. Testing for that costs a sixth of a trim.
+    """
+    is_bare = F.expr(f"{column} BETWEEN '!' AND '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'")
+    return F.when(is_bare, F.col(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def tidy(text: ColumnOrName) -> Column:
+def tidy(column: str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return null_if_empty(trim_space(text))
+    return null_if_empty(trim_space(column))
 
 
 def zip5(code: ColumnOrName) -> Column:

@@ -41,7 +41,7 @@ def with_participants(tallies: DataFrame) -> DataFrame:
 
 
 def county_tallies(rows: DataFrame, zip_county: DataFrame) -> DataFrame:
-    """A row counts in full in each county of its ZIP, so the totals can exceed the input."""
+    """The ``tally`` per county and event. A row counts in full in each county of its ZIP."""
     return tally(in_listed_counties(rows, zip_county), *COUNTY, *EVENT)
 
 
@@ -53,6 +53,11 @@ def name_tallies(tallies: DataFrame, region_codes: DataFrame) -> DataFrame:
 
 
 def attendance_report(rows: DataFrame, zip_county: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """Households and participants per county id, event and date.
+
+    Rows whose ZIP is missing or not in the crosswalk are kept under the id NANA. Rows of a ZIP in several
+    counties count in each, so the totals can exceed the input.
+    """
     return name_tallies(county_tallies(rows, zip_county), region_codes)
 
 
@@ -107,6 +112,8 @@ def events_nested_by_zip(
 
 
 def page_events(rows: DataFrame, page_size: int) -> DataFrame:
+    """Each ZIP's sorted events, cut into pages of ``page_size`` that are numbered from 1."""
+
     def assign_pages(group: DataFrame, groups: OrderedGroups) -> DataFrame:
         numbered = groups.with_running_total(groups.arrange(group), "1", "entry_no")
         return numbered.selectExpr(*rows.columns, f"(entry_no - 1) div {page_size} + 1 AS page")
@@ -132,6 +139,7 @@ def unnest_events(nested: DataFrame) -> DataFrame:
 
 
 def rows_by_county(rows: DataFrame, zip_county: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """Each row once for every county of its ZIP, with that county's id and names in place of the ZIP."""
     return with_county_names(in_listed_counties(rows, zip_county), region_codes, "state_abbr").select(
         county_id().alias("id"), "county", "state", *EVENT, "participants"
     )
@@ -153,7 +161,11 @@ def county_registrations_unnested(
 
 
 def apportion(rows: DataFrame, zip_county: DataFrame) -> DataFrame:
-    """A ZIP without known residents is split equally among its counties."""
+    """Fractional households and participants per county id and month, which add up to the input.
+
+    A row is shared among its ZIP's counties by their residents, or equally if none are known. Unknown guest
+    counts add nothing.
+    """
     of_zip = Window.partitionBy("zip")
     share = F.coalesce(F.try_divide("residents", F.sum("residents").over(of_zip)), 1 / F.count("*").over(of_zip))
     shares = zip_county.withColumn("residents", parse_count("population")).select("zip", *COUNTY, share.alias("share"))
@@ -173,7 +185,11 @@ def attendance_apportioned(spark: SparkSession, data_dir: str, home_country: str
 
 
 def roll_up(rows: DataFrame, zip_county: DataFrame) -> DataFrame:
-    """Each ZIP lists each of its places once, so a ZIP in two counties still counts once for the state."""
+    """Households, participants and unknown_guests per place and month; a null month stands for all months.
+
+    ``level`` is county, state or nation. Each ZIP lists each of its places once, so a ZIP in two counties
+    still counts once for their state. Rows without a date or a listed ZIP are left out.
+    """
     places = zip_county.selectExpr(
         "zip",
         """stack(3,
@@ -202,7 +218,11 @@ def attendance_rollup(spark: SparkSession, data_dir: str, home_country: str = HO
 
 
 def rank_counties(rows: DataFrame, zip_county: DataFrame, region_codes: DataFrame, places: int) -> DataFrame:
-    """An event's audience is counted through each ZIP's first county only, so each row counts once."""
+    """Each event's leading counties, with their ``share`` of its audience. Ties go to the smaller id.
+
+    The audience is the event's rows with a listed ZIP. It is counted through each ZIP's first county only, so
+    that no row counts twice.
+    """
     is_first = F.row_number().over(Window.partitionBy("zip").orderBy(*COUNTY)) == 1
     counts = (
         join_lookup(rows, zip_county.select("zip", *COUNTY, is_first.alias("is_first")), ["zip"], "inner")

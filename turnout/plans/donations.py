@@ -35,7 +35,11 @@ def totals_per_date(donations: DataFrame) -> DataFrame:
 
 
 def totals_chart(metrics: DataFrame, donations: DataFrame, limits: Limits = DONATION_TOTAL_LIMITS) -> DataFrame:
-    """An event without gifts has a null total, which leaves a gap in the line."""
+    """Each event with its date's total, the value to plot and its labels, in date order.
+
+    An event without gifts has a null total, and a total beyond ``limits`` is not plotted. Either leaves a gap
+    in the line.
+    """
     plotted = within_limits("donations", limits)
     chart = {
         "plotted": plotted,
@@ -59,7 +63,11 @@ def donation_totals(
 
 
 def spread_chart(metrics: DataFrame, donations: DataFrame, limits: Limits = DONATION_SPREAD_LIMITS) -> DataFrame:
-    """The label is made from the decimal median, so it shows no floating-point noise."""
+    """Each event with its date's smallest, median and largest gift, and their labels, in date order.
+
+    A figure beyond ``limits`` is not plotted. The label is made from the decimal median, so it shows no
+    floating-point noise.
+    """
     figures = [captioned(caption, f"{caption.lower()}_amount") for caption in ("Median", "Min", "Max")]
     median = F.col("median_amount").cast("double")
     chart = {
@@ -91,7 +99,11 @@ def _in_date_order(events: DataFrame) -> DataFrame:
 
 
 def gifts_by_level(donations: DataFrame, levels: Sequence[int] = GIFT_LEVELS) -> DataFrame:
-    """``levels`` start at 0. Refunds and zeros are not gifts, and every month shows every level."""
+    """The number, sum and money_share of the gifts per month and level, and the gifts_at_or_above it.
+
+    ``levels`` are lower bounds starting at 0, and every month shows all of them. Refunds, zeros and undated
+    rows are left out.
+    """
     level = F.expr(f"CASE {' '.join(f'WHEN amount >= {low} THEN {low}' for low in sorted(levels)[::-1])} END")
     filled = (
         donations.where("event_date IS NOT NULL AND amount > 0")
@@ -120,7 +132,11 @@ def donation_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncharted_gifts(metrics: DataFrame, donations: DataFrame, start: date = PROGRAMME_START) -> DataFrame:
-    """Gift dates and event dates go onto one timeline, which has at most two rows per calendar day."""
+    """The gifts of each date that has no event in ``metrics``, with a reason and the event date before it.
+
+    The reason is no_date, before_cutoff or no_event. Gift dates and event dates are put on one timeline,
+    which has at most two rows per calendar day.
+    """
     charted = metrics.select("event_date").distinct().withColumn("charted_date", F.col("event_date"))
     timeline = gifts_per_date(donations).unionByName(charted, allowMissingColumns=True)
     reason = (

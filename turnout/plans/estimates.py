@@ -29,7 +29,10 @@ def household_sketch() -> Column:
 
 
 def estimate_by_state(rows: DataFrame, zip_lookup: DataFrame) -> DataFrame:
-    """``rows`` come from ``household_rows``. A state's overall figure merges its monthly sketches."""
+    """Estimated households per ZIP state and event month, from ``household_rows``.
+
+    A null month stands for all months. Its figure comes from merging the state's monthly sketches.
+    """
     monthly = (
         with_town(rows.where("event_date IS NOT NULL"), zip_lookup)
         .groupBy("zip_state", month_of("event_date").alias("month"))
@@ -60,7 +63,10 @@ def reach_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def rolling_reach(sketches: DataFrame) -> DataFrame:
-    """The windows run over one sketch per calendar day."""
+    """For each day of ``daily_sketches``, the estimated households of the last 90 days and of all days so far.
+
+    The windows run over one sketch per calendar day, however many registrations there are.
+    """
     to_date = Window.orderBy(F.unix_date("day"))
     trailing = to_date.rangeBetween(1 - REACH_DAYS, 0)
     merged = F.hll_union_agg("sketch")
@@ -80,6 +86,7 @@ def approx_rolling_reach(
 
 
 def estimate_quantiles(donations: DataFrame) -> DataFrame:
+    """Per event date, the exact count and extremes of the amounts, and a real amount near each quantile."""
     estimates = [f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
     return (
         donations.where("event_date IS NOT NULL AND amount IS NOT NULL")
@@ -100,7 +107,7 @@ def approx_donation_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_zips(rows: DataFrame, zip_lookup: DataFrame, min_share: float) -> DataFrame:
-    """``rows`` come from ``attendance_rows``.
+    """The ZIPs with at least ``min_share`` of the ``attendance_rows`` that have a ZIP, and that ``total``.
 
     There are so few ZIPs that one counter for each is as small a summary as a frequent-items sketch. It
     merges in parallel, and its error is zero.

@@ -38,6 +38,7 @@ def domestic_points(registrations: DataFrame, address_points: DataFrame, home_co
 
 
 def count_points_by_county(points: DataFrame, county_shapes: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """The addresses that each county covers, and how many of them are on_border and count for a neighbour too."""
     counts = (
         with_covering_shapes(points, county_shapes, COUNTY)
         .selectExpr("size(covering) > 1 AS is_shared", "inline_outer(covering)")
@@ -58,7 +59,11 @@ def geocoded_households_by_county(spark: SparkSession, data_dir: str, home_count
 
 
 def compare_with_zip_areas(points: DataFrame, zcta_shapes: DataFrame) -> DataFrame:
-    """Areas may overlap, so an address votes for each one that covers it but is counted only at the first."""
+    """Per typed ZIP, how many points lie inside its area, elsewhere in other areas only, or nowhere.
+
+    ``likely_zip`` is the area with the most of the points that lie elsewhere. Areas may overlap, so a point
+    votes for each one that covers it but is counted only at the first.
+    """
     votes = (
         with_covering_shapes(points.withColumn("zip", zip5("zip")), zcta_shapes, ["zip"])
         .selectExpr("zip", "covering.zip AS areas")
@@ -86,6 +91,7 @@ def zip_area_check(spark: SparkSession, data_dir: str, home_country: str = HOME_
 
 
 def adopt_stray_points(address_points: DataFrame, county_shapes: DataFrame, reach_deg: float) -> DataFrame:
+    """Each located address outside all counties, with the nearest one if that is within ``reach_deg``."""
     strays = with_covering_shapes(located(address_points), county_shapes, COUNTY).where("size(covering) = 0")
     nearest = nearest_shape(strays.drop("covering"), "address", county_shapes, COUNTY, reach_deg)
     return nearest.withColumnRenamed("distance", "distance_deg")
@@ -97,7 +103,11 @@ def nearest_county_for_stray_points(spark: SparkSession, data_dir: str, reach_de
 
 
 def area_crosswalk(zcta_shapes: DataFrame, county_shapes: DataFrame, zip_county: DataFrame) -> DataFrame:
-    """Shares are compared to eleven decimals, so that rounding noise neither breaks a tie nor drops a row."""
+    """The area_share of each ZIP in each county, whether it is_main, and whether it is in_crosswalk.
+
+    Shares are compared to eleven decimals, so that rounding noise neither breaks a tie nor drops a row. They
+    sum to less than 1 where a ZIP covers water.
+    """
     whole = zcta_shapes.select("zip", shape_area("geometry").alias("whole"))
     listed = zip_county.select("zip", *COUNTY, F.lit(True).alias("listed"))
     settled = F.round("area_share", 11)

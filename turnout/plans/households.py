@@ -20,7 +20,11 @@ def largest_first(*ties: str) -> list[Column]:
 
 
 def count_by_city(per_zip: DataFrame, zip_lookup: DataFrame) -> DataFrame:
-    """The town is that of the ZIP, never the typed one. Unknown ZIPs form one group of nulls."""
+    """Columns city, state and n, from ``households_per_zip``.
+
+    The town is that of the ZIP, in title case, and never the typed one. Unknown ZIPs form one group of nulls,
+    so ``n`` sums to the number of households.
+    """
     towns = with_town(per_zip, zip_lookup)
     return towns.groupBy(title_case("zip_city").alias("city"), F.col("zip_state").alias("state")).agg(
         F.sum("households").alias("n")
@@ -30,7 +34,11 @@ def count_by_city(per_zip: DataFrame, zip_lookup: DataFrame) -> DataFrame:
 def count_by_county(
     per_zip: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, region_codes: DataFrame
 ) -> DataFrame:
-    """Counties go by name, so namesakes within a state merge. A ZIP outside all shapes is dropped."""
+    """Columns county, state and n, from ``households_per_zip``.
+
+    A ZIP whose centre is on a border counts for each neighbour, and one outside all shapes for none. Counties
+    go by name, so namesakes within a state merge, as do all counties without a name.
+    """
     placed = with_county_names(in_covering_counties(per_zip, zip_lookup, county_shapes), region_codes, "state_name")
     return placed.groupBy("county", "state").agg(F.sum("households").alias("n"))
 
@@ -64,7 +72,7 @@ def households_by_county(
 
 
 def write_state_workbooks(city_counts: DataFrame, output: Output) -> DataFrame:
-    """Write the workbooks and return their manifest."""
+    """Write one workbook per state, and list each with its path, rows, households and largest count."""
     stored, name = materialize(city_counts), safe_file_name("state")
     folder = write_workbooks(stored, output, name, largest_first("city"))
     return (
@@ -85,7 +93,10 @@ def state_report_workbooks(
 
 
 def describe_households(rows: DataFrame, zip_lookup: DataFrame) -> DataFrame:
-    """One row per household in ``rows``, which come from ``household_rows``."""
+    """One row per household in ``household_rows``, with its town and its distinct registrations and events.
+
+    ``last_event`` is the event on its last date; of several, the first by name.
+    """
     occasion = F.expr("IF(event_date IS NULL, NULL, struct(event_date AS day, event))")
     last_first = "struct(-unix_date(occasion.day), occasion.event IS NULL, occasion.event AS event)"
 

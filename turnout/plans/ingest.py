@@ -53,7 +53,11 @@ def feed_ingest(
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
-    """Bodies are parsed once, and only their SHA-256 digests are shuffled to find the repeats."""
+    """Each response's status, its number of records, and the earlier response that it is a repeat_of.
+
+    The status is no_body, bad_json, no_value, empty or ok. Bodies are parsed once, and only their SHA-256
+    digests are shuffled to find the repeats.
+    """
     status = F.when(F.isnull("records"), unusable_reason()).otherwise(F.expr("IF(records = 0, 'empty', 'ok')"))
     checked = materialize(
         spread(responses)

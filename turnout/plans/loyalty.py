@@ -28,7 +28,11 @@ def with_previous_date(visits: DataFrame) -> DataFrame:
 
 
 def count_returners(visits: DataFrame) -> DataFrame:
-    """Households are counted per event and gap, so an event's median needs one row per distinct gap."""
+    """Per event of ``household_events``: its households, new and returning, and their median gap in days.
+
+    A household is new at every event of its first date. Households are counted per event and gap, so a median
+    needs only one row per distinct gap.
+    """
     gaps = (
         with_previous_date(visits)
         .groupBy(*EVENT, F.datediff("event_date", "previous_date").alias("gap"))
@@ -48,7 +52,11 @@ def new_and_returning_households(spark: SparkSession, data_dir: str, home_countr
 
 
 def cohort_table(rows: DataFrame) -> DataFrame:
-    """``rows`` come from ``traceable_rows``. The lists and maps here have one entry per calendar month."""
+    """Per cohort and months_since: how many of its households are active, from ``traceable_rows``.
+
+    A cohort is the month of a household's first event. Every cohort is followed, without gaps, to the last
+    month with any activity. The lists, maps and window here hold one entry per calendar month.
+    """
     activity = (
         rows.groupBy(*HOUSEHOLD)
         .agg(F.collect_set(month_of("event_date")).alias("months"))
@@ -77,7 +85,11 @@ def household_cohort_retention(spark: SparkSession, data_dir: str, home_country:
 
 
 def overlapping_audiences(visits: DataFrame) -> DataFrame:
-    """Events are numbered first, so that the counting shuffles pairs of numbers instead of names."""
+    """The events of ``household_events`` that have two or more households ``shared``, the earlier one first.
+
+    ``jaccard`` divides that number by the households at either event. Events are numbered first, so that the
+    counting shuffles numbers instead of names.
+    """
     events = materialize(visits.select(*EVENT).distinct().withColumn("set_id", F.monotonically_increasing_id()))
     numbered = join_lookup(visits, events, EVENT, "inner").select(*HOUSEHOLD, "set_id").distinct()
     audiences = materialize(numbered.select(F.struct(*HOUSEHOLD).alias("member"), "set_id"))

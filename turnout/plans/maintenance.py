@@ -31,6 +31,7 @@ def _concerned(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def current_registrations(spark: SparkSession, path: str) -> KeyedTable:
+    """The winning version of each registration, with the place in the feed that it came from."""
     schema = f"{SCHEMAS['registrations']}, response_id bigint, record_no int, action string"
     return KeyedTable(spark, path, schema, ["registration_id"])
 
@@ -75,13 +76,17 @@ def registrations_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Every entry of every registration. An entry that changed nothing has no version number, but is
-    kept, because a late entry before it can turn it into a change."""
+    """Every entry of every registration.
+
+    An entry that changed nothing has no version number, but is kept, because a late entry before it can
+    turn it into a change.
+    """
     schema = f"{SCHEMAS['registrations']}, version int, valid_to timestamp_ntz"
     return KeyedTable(spark, path, schema, ["registration_id", "changed_at"])
 
 
 def number_versions(entries: DataFrame) -> DataFrame:
+    """The rows of ``history_table`` for the registrations in ``entries``, all of whose rows must be there."""
     content = f"struct({', '.join(CONTENT)})"
 
     def number(group: DataFrame, groups: OrderedGroups) -> DataFrame:
@@ -109,6 +114,7 @@ def merge_history(table: KeyedTable, registrations: DataFrame) -> None:
 
 
 def read_history(table: KeyedTable) -> DataFrame:
+    """The versions, each valid from its entry until the next one's. The current one has no end."""
     versions = table.read().where("version IS NOT NULL")
     return versions.selectExpr("registration_id", "version", "changed_at AS valid_from", "valid_to", *CONTENT)
 

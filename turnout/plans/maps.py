@@ -56,7 +56,11 @@ def shade_counties(
     off_map_states: Sequence[str] = OFF_MAP_STATES,
     limits: Limits = MAP_FILL_LIMITS,
 ) -> DataFrame:
-    """``counts`` go by county and state name. A county without any keeps a null ``n`` and is drawn grey."""
+    """Each county on the map with its count ``n``, colour position, tooltip and shape in metres.
+
+    ``counts`` go by county and state name. A county without a count, or with one beyond ``limits``, has a
+    null ``fill`` and is drawn grey.
+    """
     counties = outside_states(with_county_names(county_shapes, region_codes, "state_name"), off_map_states)
     return counties.join(counts, ["county", "state"], "left").select(
         *COUNTY,
@@ -97,6 +101,7 @@ def county_map_table(
 def household_density(
     per_zip: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, zip_county: DataFrame
 ) -> DataFrame:
+    """Every county's households, area on the equal-area map and crosswalk population, and their ratios."""
     area_km2 = shape_area(transform_shape("geometry", NAD83, CONUS_ALBERS)) / 1e6
     residents = zip_county.groupBy(*COUNTY).agg(F.sum(parse_count("population")).alias("population"))
     return (
@@ -124,7 +129,11 @@ def county_household_density(spark: SparkSession, data_dir: str, home_country: s
 def monthly_frames(
     rows: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, first: date, last: date
 ) -> DataFrame:
-    """``rows`` come from ``household_rows``. Households that started before ``first`` count towards ``n``."""
+    """For every county and month: its new_households, their running total ``n``, and its colour position.
+
+    A household of ``household_rows`` starts in the month of its first event. Those that started before
+    ``first`` count towards ``n`` too.
+    """
     first_month, last_month = F.lit(first.replace(day=1)), F.lit(last.replace(day=1))
     starts = rows.groupBy(*HOUSEHOLD).agg(month_of(F.min("event_date")).alias("month")).where("month IS NOT NULL")
     arrivals = in_covering_counties(starts.groupBy("zip", "month").count(), zip_lookup, county_shapes).drop("zip")
@@ -158,7 +167,10 @@ def mainland_metres(points: DataFrame) -> DataFrame:
 
 
 def grid_density(places: DataFrame, finest_km: int = 5, zooms: Sequence[int] = (1, 4, 16)) -> DataFrame:
-    """Points are counted once, in the finest cells; a cell ``zoom`` times as wide adds those up."""
+    """The number and mean position of the points in each square cell, at several sizes of cell.
+
+    Points are counted once, in the finest cells; a cell ``zoom`` times as wide adds those up.
+    """
     cell = [F.expr(f"floor({axis} / {finest_km * 1000}) AS cell_{axis}") for axis in "xy"]
     finest = places.groupBy(*cell).agg(F.count("*").alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y"))
     coarser = [F.expr(f"int(floor(cell_{axis} / zoom)) AS cell_{axis}") for axis in "xy"]
@@ -175,7 +187,10 @@ def address_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_per_cell(points: DataFrame, per_cell: int, seed: int) -> DataFrame:
-    """Rows are drawn by a hash of their address, so neither their order nor their split matters."""
+    """Up to ``per_cell`` random points of each whole-degree cell, weighted to add up to the cell's count.
+
+    Points are drawn by a hash of their address, so neither their order nor their split matters.
+    """
     cell = ["cell_lon", "cell_lat"]
     celled = located(points).selectExpr("int(floor(lon)) AS cell_lon", "int(floor(lat)) AS cell_lat", "*")
     drawn = celled.withColumn("lot", F.xxhash64(F.lit(seed), "address"))
@@ -194,6 +209,7 @@ def map_point_sample(spark: SparkSession, data_dir: str, per_cell: int = 20, see
 
 
 def outline_states(county_shapes: DataFrame) -> DataFrame:
+    """Each state's number of counties, and the area, perimeter and shape of their union in degrees."""
     counties = county_shapes.groupBy("state_code").agg(F.count("*").alias("counties"))
     outlines = dissolve(county_shapes, "state_code")
     return counties.join(outlines, "state_code").withColumnsRenamed({"area": "area_deg2", "perimeter": "perimeter_deg"})

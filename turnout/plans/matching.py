@@ -17,7 +17,11 @@ STREET_TYPES = {"street": "st", "avenue": "ave", "road": "rd", "drive": "dr", "l
 
 
 def match_towns(rows: DataFrame, zip_lookup: DataFrame, max_distance: int) -> DataFrame:
-    """``rows`` come from ``domestic``. A typed town is compared only with the towns of its typed state."""
+    """The typed places of ``domestic`` households with a missing or unknown ZIP, each with its likely town.
+
+    Names are compared in capitals, and only with the towns of the typed state. ``matched_city`` is null if
+    none is within ``max_distance`` edits.
+    """
     typed = materialize(
         join_lookup(rows, zip_lookup.select("zip"), ["zip"], "anti")
         .select(*HOUSEHOLD)
@@ -63,7 +67,11 @@ def street_spellings(rows: DataFrame) -> DataFrame:
 
 
 def link_spellings(rows: DataFrame) -> DataFrame:
-    """Forms link if their ZIP and numbers are equal and their texts are one edit apart. Links form chains."""
+    """Each spelling with the main_street of its household, which is the first of its ``spellings``.
+
+    Forms link if their ZIP and numbers are equal and their texts are one edit apart. All forms that a chain
+    of links connects are one household.
+    """
     form = ["zip", "numbers", "text"]
     spellings = materialize(street_spellings(rows))
     forms = materialize(

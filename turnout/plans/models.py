@@ -24,7 +24,10 @@ MIN_EVENTS_FOR_EFFECTS = 50
 
 
 def fit_donations_to_views(metrics: DataFrame, donations: DataFrame) -> DataFrame:
-    """Ordinary least squares over the event dates that have gifts."""
+    """The dollars per view on each platform, by ordinary least squares over the event dates that have gifts.
+
+    Coefficients are null if the fit is not unique, and r_squared also if all dates raised the same.
+    """
     platforms = ["zoom", "youtube", "facebook"]
     views = metrics.fillna(0, platforms).groupBy("event_date").agg(*[F.sum(name).alias(name) for name in platforms])
     days = views.join(totals_per_date(donations), "event_date").withColumn("cents", F.expr("bigint(donations * 100)"))
@@ -45,10 +48,11 @@ def donation_drivers_fit(spark: SparkSession, data_dir: str, start: date = PROGR
 
 
 def predict_live_viewers(metrics: DataFrame, cutoff: date) -> DataFrame:
-    """Viewers are registrants times a show-up rate, which may drift with time and differ at weekends.
+    """The events from ``cutoff`` on, each with the live viewers ``predicted`` from the events before it.
 
-    Each effect is kept only if the Bayesian information criterion favours it. Without either, the rate is
-    past viewers over past registrants; without any past, it is 1.
+    Viewers are registrants times a show-up rate, which may drift with time and differ at weekends. Each
+    effect is kept only if the Bayesian information criterion favours it. Without either, the rate is past
+    viewers over past registrants; without any past, it is 1.
     """
     columns = ["event_date", "name", "registered", "zoom"]
     calendar = {
@@ -110,8 +114,11 @@ def _return_odds(histories: DataFrame) -> str:
 
 
 def score_returns(rows: DataFrame, cutoff: date) -> DataFrame:
-    """``rows`` come from ``traceable_rows``. The model learns by posing the same question half a year
-    earlier, when the answer lies wholly before the cutoff."""
+    """Each household of ``traceable_rows`` known before ``cutoff``: its probability, and whether it returned.
+
+    The model learns by posing the same question half a year earlier, when the answer lies wholly before the
+    cutoff. So later rows never influence a probability.
+    """
     rehearsal = cutoff - timedelta(RETURN_DAYS)
     histories = materialize(
         rows.groupBy(*HOUSEHOLD)

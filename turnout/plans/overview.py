@@ -23,7 +23,11 @@ def _views_per_date(metrics: DataFrame) -> DataFrame:
 def score_events(
     metrics: DataFrame, registrations: DataFrame, donations: DataFrame, home_country: str = HOME_COUNTRY
 ) -> DataFrame:
-    """A day's gifts are attributed to its events by their views, or equally if it has no views."""
+    """Each event's views, its distinct registrations and those from abroad, and its donations.
+
+    Registrations match an event by exact name and date. A day's gifts are attributed to its events by their
+    views, or equally if it has none, so attributed_donations adds up to the day's total.
+    """
     signups = (
         clean(registrations)
         .groupBy(*EVENT, "registration_id")
@@ -52,7 +56,10 @@ def event_scorecard(
 
 
 def daily_series(metrics: DataFrame, donations: DataFrame, start: date = PROGRAMME_START) -> DataFrame:
-    """Both inputs are reduced to one row per day first, so the windows run over the calendar only."""
+    """Events, views and donations for every day from ``start`` through the last event; quiet days show 0.
+
+    Both inputs are reduced to one row per day first, so the windows run over the calendar only.
+    """
     last = metrics.agg(F.max("event_date").alias("last"))
     days = last.select(F.explode(F.sequence(F.lit(start), "last")).alias("event_date"))
     series = join_by_date(join_by_date(days, _views_per_date(metrics)), totals_per_date(donations)).selectExpr(

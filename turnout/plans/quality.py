@@ -28,7 +28,10 @@ OUTCOMES = (
 
 
 def profile_fields(registrations: DataFrame) -> DataFrame:
-    """Equal values are counted together first, so each is trimmed and measured once per month."""
+    """Per month and field: how many values are null, blank or padded, how many differ, and the longest.
+
+    Equal values are counted together first, so each is trimmed and measured once per month.
+    """
     values = (
         registrations.withColumn("month", month_of("fetched_at"))
         .unpivot("month", list(ADDRESS), "field", "value")
@@ -72,6 +75,7 @@ def with_outcome(
 
 
 def count_outcomes(judged: DataFrame) -> DataFrame:
+    """The registrations and distinct addresses of each of ``OUTCOMES``, numbered as stages from 1."""
     counts = (
         judged.withColumn("zip", zip5("zip"))
         .groupBy("outcome", *ADDRESS)
@@ -93,7 +97,10 @@ def address_loss_funnel(
 
 
 def unknown_zips(rows: DataFrame, zip_lookup: DataFrame, zip_county: DataFrame) -> DataFrame:
-    """``rows`` come from ``attendance_rows``. Spreadsheets drop leading zeros, so padding is suggested."""
+    """The ZIPs of ``attendance_rows`` that either table lacks, with their number of registrations.
+
+    Spreadsheets drop leading zeros, so three or four digits get a suggested_zip if padding makes a known one.
+    """
     zips = rows.where("zip IS NOT NULL").groupBy("zip").agg(F.count("*").alias("registrations"))
     zips = join_lookup(zips, zip_lookup.selectExpr("zip", "true AS in_lookup"), ["zip"])
     zips = join_lookup(zips, zip_county.selectExpr("zip", "true AS in_crosswalk").distinct(), ["zip"])
@@ -118,6 +125,7 @@ def _issues(subjects: DataFrame, subject: str, **conditions: str) -> DataFrame:
 def lookup_gaps(
     zip_lookup: DataFrame, zip_county: DataFrame, region_codes: DataFrame, county_shapes: DataFrame
 ) -> DataFrame:
+    """One row per issue and subject, which is a ZIP or a county id. The issues are named below."""
     listed = zip_county.groupBy("zip").agg(F.collect_list(F.struct(*COUNTY)).alias("listed"))
     of_zips = _issues(
         with_covering_shapes(zip_lookup, county_shapes, COUNTY).join(listed, "zip", "full"),
@@ -150,7 +158,10 @@ def lookup_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_counts(registrations: DataFrame, event_metrics: DataFrame) -> DataFrame:
-    """Names are trimmed here, since the sheet is kept by hand."""
+    """Each event's registrants as ``reported`` in the sheet and as ``counted`` in the feed, with a status.
+
+    Names are trimmed here, since the sheet is kept by hand. Of several reported figures the largest counts.
+    """
     event = ["event_date", "name"]
     feed = (
         registrations.withColumns({"event_date": parse_date("event_date"), "name": tidy("event")})
@@ -185,6 +196,7 @@ def registered_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_methods(
     per_zip: DataFrame, zip_lookup: DataFrame, zip_county: DataFrame, county_shapes: DataFrame
 ) -> DataFrame:
+    """Each county's households by_point, by_crosswalk and by_both; agreement is both over either."""
     by_point = join_covering_shapes(zip_lookup, county_shapes, COUNTY).selectExpr("zip", *COUNTY, "true AS covered")
     by_crosswalk = zip_county.selectExpr("zip", *COUNTY, "true AS listed")
     return (

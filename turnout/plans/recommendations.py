@@ -83,7 +83,7 @@ def offers(regulars: DataFrame, lists: DataFrame, places: int) -> DataFrame:
 
 
 def recommend(visits: DataFrame, places: int) -> DataFrame:
-    """``visits`` come from ``household_events``."""
+    """The best ``places`` events for each regular household of ``household_events``, none of them its own."""
     histories = materialize(event_histories(visits))
     training, regulars = histories.where("NOT is_held_out"), histories.where("is_held_out")
     attended = training.selectExpr("household_id", "event_id", "0L AS cost")

@@ -40,6 +40,7 @@ def registrations_csv_export(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def summarise_countries(foreign: DataFrame) -> DataFrame:
+    """Per country: its rows, distinct addresses and events, known guests, first date, and share of all rows."""
     everyone = foreign.select(F.count("*")).scalar()
     return (
         foreign.groupBy("country")

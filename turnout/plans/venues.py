@@ -21,7 +21,10 @@ RADII_KM = (25, 100)
 
 
 def audience_nearby(per_zip: DataFrame, zip_lookup: DataFrame) -> DataFrame:
-    """Households are counted per ZIP first, so the search compares ZIP centres and never households."""
+    """Each located ZIP with its ``own`` households and those within each radius, its own included.
+
+    Households are counted per ZIP first, so the search compares ZIP centres and never households.
+    """
     counted = located(zip_lookup).join(per_zip, "zip", "left")
     zips = materialize(counted.selectExpr("zip", "lon", "lat", "coalesce(households, 0) AS own"))
     nearby = weights_within(zips, zips.where("own > 0").withColumnRenamed("own", "weight"), RADII_KM)
@@ -35,7 +38,11 @@ def households_within_radius(spark: SparkSession, data_dir: str, home_country: s
 
 
 def strong_regions(per_county: DataFrame, county_shapes: DataFrame) -> DataFrame:
-    """A county is strong if it has at least the median count. Counties that share a vertex are neighbours."""
+    """Each strong county with its region, named by its smallest county id, and that region's totals.
+
+    A county is strong if it has at least the median count of the counties that have any. Counties that share
+    a vertex are neighbours. All tables here are bounded by the map, not by the audience.
+    """
     counts = materialize(per_county.select(county_id().alias("id"), "households"))
     strong = counts.where(F.col("households") >= counts.select(F.median("households")).scalar())
     corners = county_shapes.select(county_id().alias("id"), "geometry").join(strong, "id", "semi")
@@ -65,6 +72,7 @@ def audience_regions(spark: SparkSession, data_dir: str, home_country: str = HOM
 
 
 def meeting_places(per_zip: DataFrame, zip_lookup: DataFrame) -> DataFrame:
+    """Per ZIP state: its located households, their geometric median, and their mean_km from it."""
     centres = located(zip_lookup).selectExpr("zip", "zip_state AS state", "lon", "lat").where("state IS NOT NULL")
     weighted = join_lookup(per_zip, centres, ["zip"], "inner").withColumnRenamed("households", "weight")
     return geometric_medians(weighted, "state").withColumnRenamed("weight", "households")
@@ -77,7 +85,10 @@ def audience_centre_by_state(spark: SparkSession, data_dir: str, home_country: s
 
 
 def find_hubs(address_points: DataFrame, hubs: int, seed: int) -> DataFrame:
-    """The mainland's box has under 12,000 cells of 40 km, which bounds the summary that starts the search."""
+    """Each hub's place on the map in metres, its addresses, and the sum of their squared distances from it.
+
+    The mainland's box has under 12,000 cells of 40 km, which bounds the summary that starts the search.
+    """
     clusters = k_means(mainland_metres(address_points), hubs, seed, cell_size=40_000, tolerance=10_000)
     return clusters.selectExpr(
         "cluster AS hub", "x", "y", "points AS addresses", "squared_distance / 1e6 AS squared_km"

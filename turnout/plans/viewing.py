@@ -71,6 +71,7 @@ def stack_views(views: DataFrame) -> DataFrame:
 
 
 def participation_chart(metrics: DataFrame) -> DataFrame:
+    """The stacked ``platform_rows``, with the tooltips of the areas and of the line of registrants."""
     labels = {
         "views_label": tooltip("name", "event_date", join_text(" ", "platform", captioned("Views", "views"))),
         "registered_label": tooltip("name", "event_date", captioned("Registrants", "registered")),
@@ -87,6 +88,7 @@ def participation_series(
 
 
 def monthly_platform_shares(metrics: DataFrame) -> DataFrame:
+    """Each platform's monthly views, its share of the month, its growth on the month before, and its total."""
     history = Window.partitionBy("platform").orderBy("month")
     month_before = F.when(F.lag("month").over(history) == F.add_months("month", -1), F.lag("views").over(history))
     monthly = platform_rows(metrics).groupBy(month_of("event_date").alias("month"), "platform")

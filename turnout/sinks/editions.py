@@ -6,6 +6,7 @@ The highest number is the current edition. A job that stops half-way leaves the
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -17,6 +18,8 @@ from turnout.files import Folder
 
 Facts = Mapping[str, Any]
 
+_PART_NAME = re.compile("[0-9]{8}-[0-9a-f]{12}")
+
 
 def _record_name(edition: int) -> str:
     return f"_editions/{edition:08d}.json"
@@ -50,6 +53,7 @@ class Output:
         self.layout: dict = record.get("layout", {})
 
     def new_part(self) -> str:
+        """An unused name for a subfolder, which starts with the edition that it is meant for."""
         return f"{self.edition + 1:08d}-{uuid4().hex[:12]}"
 
     def path_of(self, part: str) -> str:
@@ -73,5 +77,5 @@ class Output:
     def superseded(self) -> list[str]:
         """Subfolders that no current or future edition needs, for a retention policy to remove."""
         in_force = {part.split("/")[0] for part in self.parts}
-        older = [name for name in self.folder.names() if name[:8].isdigit() and int(name[:8]) <= self.edition]
+        older = [name for name in self.folder.names() if _PART_NAME.match(name) and int(name[:8]) <= self.edition]
         return [self.path_of(name) for name in older if name not in in_force]

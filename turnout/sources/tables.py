@@ -39,6 +39,7 @@ class InputError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table with its declared schema. Raises ``InputError`` if it is missing."""
     try:
         return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     except AnalysisException as error:

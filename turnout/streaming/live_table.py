@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from turnout.files import Folder
 from turnout.sinks.editions import Facts
 from turnout.sinks.tables import Table
 from turnout.workspace import temporary_stages
@@ -49,6 +50,8 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow ``stream``. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        if self.table().edition and not Folder(self.spark, self.path).has("checkpoint"):
+            raise ValueError(f"{self.path} has lost its checkpoint, so its rows would be counted again.")
         writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
@@ -65,13 +68,15 @@ class LiveTable(ABC):
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        facts = {"batch": batch_id}
-        if self.table().states(facts):
+        last_applied = self.table().facts.get("batch", -1)
+        if batch_id == last_applied + 1:
+            with temporary_stages():
+                self.apply(batch, {"batch": batch_id})
+        elif batch_id == last_applied:
             # The batch must still be computed, since that is what saves the stream's state.
             batch.write.save(format="noop", mode="append")
-            return
-        with temporary_stages():
-            self.apply(batch, facts)
+        else:
+            raise ValueError(f"{self.path} holds batch {last_applied}, but its checkpoint is at batch {batch_id}.")
 
 
 def sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

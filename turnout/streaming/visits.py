@@ -26,6 +26,8 @@ _VISIT_KEY = (*HOUSEHOLD, "started_at")
 
 
 def find_visits(signups: DataFrame) -> DataFrame:
+    """One row per visit, with its first and last time and its distinct registrations and event names."""
+
     def cut(group: DataFrame, groups: OrderedGroups) -> DataFrame:
         rows = groups.with_previous(groups.arrange(group), "changed_at", "before")
         rows = groups.with_running_total(rows, f"IF(changed_at > before + {LONGEST_PAUSE}, 1, 0)", "visit")
@@ -55,6 +57,8 @@ def revise_visits(visits: DataFrame, earlier: DataFrame, arrivals: DataFrame) ->
 
 
 class LiveVisits(LiveTable):
+    """Each household's visits. A late row may lengthen a visit or join two into one."""
+
     def __init__(self, spark: SparkSession, path: str, home_country: str = HOME_COUNTRY):
         super().__init__(spark, path)
         self.home_country = home_country
