@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.joins import join_lookup
-from turnout.workspace import materialize
+from turnout.operators.skew import shuffle_partitions
+from turnout.workspace import cores, materialize
 
 # A member of more sets than this has its work cut into tiles of about this size.
 TILE_SIZE = 256
@@ -61,7 +62,9 @@ def _tiled_meetings(memberships: DataFrame, tile_size: int) -> DataFrame:
     )
     rows = strips.selectExpr("member", "strip AS i", "other AS j", "sets AS rows", "weight")
     columns = strips.selectExpr("member", "other AS i", "strip AS j", "sets AS columns")
-    return _expand(rows.join(columns.hint("merge"), ["member", "i", "j"]))
+    # A tile is few bytes but much work. Naming the number of tasks keeps Spark from merging them by size.
+    tile, tasks = ["member", "i", "j"], max(cores(rows), shuffle_partitions(rows))
+    return _expand(rows.repartition(tasks, *tile).join(columns.hint("merge"), tile))
 
 
 def _expand(tiles: DataFrame) -> DataFrame:
