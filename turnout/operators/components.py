@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnout.workspace import cores, materialize
 
 # The most links of one block that a single task is given.
-TASK_LINKS = 2_000_000
+TASK_LINKS = 500_000
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS, depth: int = 0) -> DataFrame:
