@@ -80,6 +80,7 @@ def test_unusable_workbooks_are_quarantined_whole(spark, tmp_path):
         "plain text": b"Event Date,Donation Amount",
         "broken after a good row": build_workbook(GIFT_HEADER + row_xml(43923, 5) + "<row><c>"),
         "lost string": build_workbook(GIFT_HEADER + '<row><c t="s"><v>4</v></c></row>'),
+        "row beyond the sheet": build_workbook(GIFT_HEADER + '<row r="99999999999"><c><v>4</v></c></row>'),
         "renamed column": build_workbook(row_xml("Event Date", "Amount") + row_xml(43923, 5)),
         "header too low": build_workbook("<row/>" + GIFT_HEADER),
     }
@@ -89,10 +90,10 @@ def test_unusable_workbooks_are_quarantined_whole(spark, tmp_path):
     reasons = dict(open_quarantine(spark, f"{tmp_path}/uploaded_donations").select("file_name", "reason").collect())
     assert reasons.pop("renamed column") == "missing column: Donation Amount"
     assert reasons.pop("header too low") == "missing column: Event Date, Donation Amount"
-    assert set(reasons) == {"cut off", "plain text", "broken after a good row", "lost string"}
+    assert set(reasons) == {"cut off", "plain text", "broken after a good row", "lost string", "row beyond the sheet"}
     assert all(reason.startswith("unreadable") for reason in reasons.values())
     overview = workbook_uploads(spark, data_dir).orderBy("workbook_id").selectExpr("sheet_rows", "problem IS NULL")
-    assert tuples(overview) == [(1, True), (0, True)] + [(0, False)] * 6
+    assert tuples(overview) == [(1, True), (0, True)] + [(0, False)] * 7
 
 
 @settings(deadline=None, database=None)

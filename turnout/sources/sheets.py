@@ -5,6 +5,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from lzma import LZMAError
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -13,7 +14,9 @@ from zipfile import BadZipFile, ZipFile
 # A cell's stored text, and whether that text is a number.
 Cell = tuple[str, bool]
 
-_DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
+# What unpacking and parsing raise on a damaged file.
+_DAMAGE = (BadZipFile, zlib.error, LZMAError, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
+_LAST_ROW = 1_048_576
 _ESCAPED_CHARACTER = re.compile("_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
@@ -81,9 +84,12 @@ def _text(item: Element, space: str) -> str:
 
 def _rows(elements: Iterator[Element], space: str, shared: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Each row's number and filled cells by column. A row or cell without an address follows the last."""
-    number = 0
+    number, taken = 0, set()
     for row in elements:
         number = int(row.get("r", number + 1))
+        if number in taken or not 0 < number <= _LAST_ROW:
+            raise ValueError(f"row number {number} is impossible")
+        taken.add(number)
         cells, column = {}, 0
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1
