@@ -15,7 +15,7 @@ from turnout.plans import attendance, households, maintenance, maps, viewing
 from turnout.plans.steps.geography import address_counties
 from turnout.sources.tables import SCHEMAS, read_table, read_tables
 
-JOBS = {name: job for name, job in jobs().items() if ".steps." not in job.__module__}
+JOBS = jobs()
 
 # The jobs whose result has a fixed frame, and its number of rows.
 ROWS_WITHOUT_INPUT = {"address_loss_funnel": 9, "donation_drivers_fit": 4}

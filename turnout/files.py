@@ -20,6 +20,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def make(self, name: str = "") -> None:
+        self._system.mkdirs(self._child(name))
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
         return self._system.getContentSummary(self._child(name)).getLength()
@@ -56,7 +59,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/stage-{uuid4().hex}")
-        self._system.mkdirs(self._child(""))
+        self.make()
         self._system.deleteOnExit(self._child(""))
 
     def discard(self) -> None:

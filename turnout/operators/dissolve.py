@@ -62,6 +62,7 @@ def _rings(edges: list[list[float]]) -> Iterator[Ring]:
     walked = set()
     for x0, y0, x1, y1 in edges:
         previous, here = (x0, y0), (x1, y1)
+        # A dictionary serves as a stack in which a vertex is quickly found.
         path = {previous: None}
         while (previous, here) not in walked:
             walked.add((previous, here))
@@ -85,11 +86,13 @@ def _leftmost(previous: Vertex, here: Vertex, exits: list[Vertex]) -> Vertex:
 
 
 def _area(ring: Ring) -> float:
+    """Positive for a shell and negative for a hole."""
     x, y = (np.array(ring) - ring[0]).T
     return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
 
 
 def _encloses(ring: Ring, x: float, y: float) -> bool:
+    """Whether a ray eastwards from the point crosses the ring an odd number of times."""
     xs, ys = (np.array(ring) - (x, y)).T
     straddles = (ys[:-1] > 0) != (ys[1:] > 0)
     to_the_east = (xs[:-1] * ys[1:] > xs[1:] * ys[:-1]) == (ys[1:] > ys[:-1])

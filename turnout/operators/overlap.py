@@ -1,4 +1,14 @@
-"""Exact counts of the members that two sets have in common, for all sets with at least two."""
+"""Exact counts of the members that two sets have in common, wherever they have at least two.
+
+Sets only ever *meet* through a common member, and members are of three kinds:
+
+- Nearly all are in a few sets. Their meetings are listed, which is bounded work for each membership.
+- A *hub*, such as an address that registered for nearly every event, would make nearly all sets meet
+  although most then share nothing else. So hubs are counted afterwards, by intersecting the two sets' short
+  lists of hubs. Sets that share nothing but hubs are still found: the less busy of two such hubs proposes
+  them, with weight 0, from among just those of its sets that a busier hub is in too.
+- Any other busy member has its meetings cut into tiles of bounded size, which go to different tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +25,7 @@ HUBS = 256
 
 
 def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE, hubs: int = HUBS) -> DataFrame:
-    """Columns a, b (a < b) and shared, from a stored table of distinct ``member`` and ``set_id``.
-
-    Sets only ever meet through a common member. A *hub*, such as an address that registered for nearly
-    every event, would bring together nearly all sets although most then share nothing else. So hubs are
-    counted afterwards, by intersecting the two sets' short lists of hubs. Sets that share nothing but hubs
-    are still found: the less busy of two such hubs proposes them, from among just those of its sets that a
-    busier hub is in too.
-    """
+    """Columns a, b (a < b) and shared, from a stored table of distinct ``member`` and ``set_id``."""
     sizes = memberships.groupBy("member").agg(F.count("*").alias("sets"))
     busy = materialize(sizes.where(f"sets > {tile_size}"))
     if busy.isEmpty():

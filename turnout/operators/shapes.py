@@ -19,7 +19,7 @@ class Grid(NamedTuple):
     """
 
     width: float = 1.0
-    height: float = 0.25
+    height: float = 0.125
 
     def column(self, x: str) -> str:
         return f"floor({x} / {self.width}D)"

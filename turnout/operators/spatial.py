@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from turnout.functions.geometry import EARTH_RADIUS_KM
 from turnout.operators.joins import join_lookup
 from turnout.operators.shapes import Grid, edge_table, polygon_cells
-from turnout.workspace import materialize
+from turnout.workspace import cores, materialize
 
 # Casts a ray eastwards from (lon, lat). Bit 0 of the state is the parity of its crossings, and bit 1 says
-# that the point lies on an edge. The sign of a cross product gives the side without any division.
+# that the point lies on an edge. Only a point within an edge's box needs the cross product for its side.
 _COVERS = """
-    lon BETWEEN polygon.west AND polygon.east AND aggregate(polygon.edges, 0, (state, e) ->
-        IF(lat < e.y0 OR lat > e.y1, state,
-            CASE signum((e.x1 - e.x0) * (lat - e.y0) - (e.y1 - e.y0) * (lon - e.x0))
-                WHEN -1D THEN state
-                WHEN 1D THEN IF(lat < e.y1, state ^ 1, state)
-                ELSE IF(lon >= least(e.x0, e.x1) AND lon <= greatest(e.x0, e.x1), state | 2, state)
-            END)) > 0
+    lon BETWEEN polygon.west AND polygon.east AND aggregate(polygon.edges, 0, (state, e) -> CASE
+        WHEN lat < e.y0 OR lat > e.y1 OR (lon > e.x0 AND lon > e.x1) THEN state
+        WHEN (lon < e.x0 AND lon < e.x1) OR (e.x1 - e.x0) * (lat - e.y0) > (e.y1 - e.y0) * (lon - e.x0)
+            THEN IF(lat < e.y1, state ^ 1, state)
+        WHEN (e.x1 - e.x0) * (lat - e.y0) = (e.y1 - e.y0) * (lon - e.x0) THEN state | 2
+        ELSE state
+    END) > 0
 """
 
 # Two distances this close, in degrees, count as equal.
@@ -104,9 +104,11 @@ def common_areas(
     keys = [*left_keys, *right_keys]
 
     def gap_at(y: str) -> str:
+        """How far edge a is east of edge b at this height."""
         crossing = "({e}.x0 + ({e}.x1 - {e}.x0) * ({y} - {e}.y0) / ({e}.y1 - {e}.y0))"
         return f"{crossing.format(e='a', y=y)} - {crossing.format(e='b', y=y)}"
 
+    # The gap changes linearly from g0 to g1, and passes through 0 where the edges cross.
     mean_gap = "IF(g0 * g1 >= 0, abs(g0 + g1), (g0 * g0 + g1 * g1) / abs(g0 - g1)) / 2"
     return (
         ours.join(theirs.hint("shuffle_hash"), ["band", "col"])
@@ -143,7 +145,7 @@ def weights_within(places: DataFrame, weighted: DataFrame, radii_km: Sequence[in
         *[f"{value} AS source_{axis}" for axis, value in axes.items()],
         *[f"floor({value} / {side}D) AS cube_{axis}" for axis, value in axes.items()],
     )
-    targets = places.select("lon", "lat").distinct()
+    targets = places.select("lon", "lat").repartition(cores(places), "lon", "lat").distinct()
     for axis, value in axes.items():
         around = f"explode(sequence(floor({axis} / {side}D) - 1, floor({axis} / {side}D) + 1)) AS cube_{axis}"
         targets = targets.selectExpr("*", f"{value} AS {axis}").selectExpr("*", around)

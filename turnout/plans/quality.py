@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.dates import month_of, parse_date
 from turnout.functions.text import tidy, trim_space, zip5
-from turnout.operators.addresses import ADDRESS, COUNTY, attendance_rows, households_per_zip
+from turnout.operators.addresses import ADDRESS, COUNTY, attendance_rows, has_place, households_per_zip
 from turnout.operators.joins import join_lookup
 from turnout.operators.spatial import join_covering_shapes, with_covering_shapes
 from turnout.settings import HOME_COUNTRY
@@ -60,13 +60,17 @@ def with_outcome(
     """Add the first of ``OUTCOMES`` that applies to each row."""
     fates = with_covering_shapes(zip_lookup, county_shapes, COUNTY).selectExpr(
         "zip AS short_zip",
-        """IF(lon IS NULL OR lat IS NULL, 'no_point',
-            coalesce(get(array('outside', 'placed'), size(covering)), 'border')) AS fate""",
+        """CASE
+            WHEN lon IS NULL OR lat IS NULL THEN 'no_point'
+            WHEN size(covering) = 0 THEN 'outside'
+            WHEN size(covering) > 1 THEN 'border'
+            ELSE 'placed'
+        END AS fate""",
     )
     outcome = (
         F.when(F.isnull("country"), "no_country")
         .when(F.col("country") != home_country, "other_country")
-        .when(F.expr("city IS NULL AND zip IS NULL"), "no_place")
+        .when(~has_place(), "no_place")
         .when(F.isnull("zip"), "no_zip")
         .otherwise(F.expr("coalesce(fate, 'zip_unknown')"))
     )
@@ -74,16 +78,16 @@ def with_outcome(
     return matched.select(*registrations.columns, outcome.alias("outcome"))
 
 
-def count_outcomes(judged: DataFrame) -> DataFrame:
+def count_outcomes(outcomes: DataFrame) -> DataFrame:
     """The registrations and distinct addresses of each of ``OUTCOMES``, numbered as stages from 1."""
     counts = (
-        judged.withColumn("zip", zip5("zip"))
+        outcomes.withColumn("zip", zip5("zip"))
         .groupBy("outcome", *ADDRESS)
         .count()
         .groupBy("outcome")
         .agg(F.sum("count").alias("registrations"), F.count("*").alias("addresses"))
     )
-    stages = judged.sparkSession.tvf.posexplode(F.lit(list(OUTCOMES))).toDF("place", "outcome")
+    stages = outcomes.sparkSession.tvf.posexplode(F.lit(list(OUTCOMES))).toDF("place", "outcome")
     return stages.join(counts, "outcome", "left").selectExpr("place + 1 AS stage", *counts.columns).fillna(0)
 
 
@@ -91,9 +95,9 @@ def address_loss_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, home_country: str = HOME_COUNTRY
 ) -> DataFrame:
     """Count what each step of the county report loses, and publish the lost rows with their outcome."""
-    judged = with_outcome(*read_tables(spark, data_dir, "registrations", "zip_lookup", "county_shapes"), home_country)
-    publish_table(judged.where("outcome NOT IN ('border', 'placed')"), output_dir, "dropped_registrations")
-    return count_outcomes(judged)
+    outcomes = with_outcome(*read_tables(spark, data_dir, "registrations", "zip_lookup", "county_shapes"), home_country)
+    publish_table(outcomes.where("outcome NOT IN ('border', 'placed')"), output_dir, "dropped_registrations")
+    return count_outcomes(outcomes)
 
 
 def unknown_zips(rows: DataFrame, zip_lookup: DataFrame, zip_county: DataFrame) -> DataFrame:
@@ -118,6 +122,7 @@ def unmatched_zips(spark: SparkSession, data_dir: str, home_country: str = HOME_
 
 
 def _issues(subjects: DataFrame, subject: str, **conditions: str) -> DataFrame:
+    """One row for each subject and named condition that it meets."""
     found = ", ".join(f"IF({condition}, '{issue}', NULL)" for issue, condition in conditions.items())
     return subjects.selectExpr(f"explode(array({found})) AS issue", f"{subject} AS subject").dropna()
 

@@ -26,7 +26,7 @@ ADDRESS_LOSS_FUNNEL = f"""
     zips AS (
         SELECT zip AS known, lon, lat, count(state_code) AS counties
         FROM zip_lookup LEFT JOIN zip_point_counties USING (zip) GROUP BY ALL),
-    judged AS (
+    staged AS (
         SELECT (street, city, state, zip[:5], country) AS address, registration_id,
             CASE WHEN country IS NULL THEN 1 WHEN country != 'United States' THEN 2
                 WHEN city IS NULL AND zip IS NULL THEN 3 WHEN zip IS NULL THEN 4 WHEN known IS NULL THEN 5
@@ -37,7 +37,7 @@ ADDRESS_LOSS_FUNNEL = f"""
         SELECT unnest(range(1, 10))::int AS stage, unnest(['no_country', 'other_country', 'no_place', 'no_zip',
             'zip_unknown', 'no_point', 'outside', 'border', 'placed']) AS outcome)
     SELECT stage, outcome, count(registration_id) AS registrations, count(DISTINCT address) AS addresses
-    FROM stages LEFT JOIN judged USING (stage) GROUP BY ALL"""
+    FROM stages LEFT JOIN staged USING (stage) GROUP BY ALL"""
 
 UNMATCHED_ZIPS = f"""
     WITH {ATTENDANCE_ROWS},

@@ -56,8 +56,10 @@ def write_workbooks(
     named = rows.withColumn("_name", F.lit(name))
     pages = over_groups(named, ["_name"], order, number_rows, min_rows=sheet_rows).groupBy("_name", "_page")
     pages.applyInArrow(save, "path string").write.save(format="noop", mode="append")
-    if isinstance(name, str) and not output.folder.has(part):
-        _save_whole(f"{folder}/{name}.xlsx", workbook_bytes(header, []))
+    if not output.folder.has(part):
+        output.folder.make(part)
+        if isinstance(name, str):
+            _save_whole(f"{folder}/{name}.xlsx", workbook_bytes(header, []))
     output.publish([part], facts)
     return folder
 
