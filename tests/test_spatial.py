@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, load, tuples
 from turnout.functions.geometry import SHAPE_TYPE
 from turnout.operators.shapes import Grid
 from turnout.operators.simplify import simplify_shapes
-from turnout.operators.spatial import join_covering_shapes, weights_within
+from turnout.operators.spatial import per_covering_shape, weights_within, with_covering_shapes
 from turnout.plans.geocoding import zip_county_overlay
 from turnout.plans.maps import county_shapes_simplified, outline_states, state_outlines
 from turnout.sources.tables import SCHEMAS, read_table
@@ -25,7 +25,7 @@ def test_points_in_overlapping_shapes_whatever_the_grid(spark, messy_dir, grid):
     shapes = tuples(load(messy_dir, "zcta_shapes"))
     rows = small_table(spark, [*points, (None, 35.0), (math.nan, math.nan)], "lon double, lat double")
     assert_same_rows(
-        join_covering_shapes(rows, read_table(spark, messy_dir, "zcta_shapes"), ["zip"], grid),
+        per_covering_shape(with_covering_shapes(rows, read_table(spark, messy_dir, "zcta_shapes"), ["zip"], grid)),
         [(*point, code) for point in points for code, shape in shapes if plane.covers(shape, point)],
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.addresses import COUNTY, located
 from turnout.operators.joins import join_lookup
-from turnout.operators.spatial import join_covering_shapes
+from turnout.operators.spatial import per_covering_shape, with_covering_shapes
 
 
 def with_town(rows: DataFrame, zip_lookup: DataFrame) -> DataFrame:
@@ -23,9 +23,20 @@ def in_listed_counties(rows: DataFrame, zip_county: DataFrame, how: str = "left"
     return join_lookup(rows, zip_county.select("zip", *COUNTY), ["zip"], how)
 
 
+def with_covering_counties(zip_points: DataFrame, county_shapes: DataFrame) -> DataFrame:
+    """Add the array of ``covering`` counties to rows with a ZIP's centre, of which each ZIP has few."""
+    return with_covering_shapes(zip_points, county_shapes, COUNTY, few_points=True)
+
+
+def counties_of_zip_centres(zip_lookup: DataFrame, county_shapes: DataFrame) -> DataFrame:
+    """A crosswalk by geometry: zip, state_code and county_code of each county that covers a ZIP's centre."""
+    return per_covering_shape(with_covering_counties(zip_lookup, county_shapes)).select("zip", *COUNTY)
+
+
 def in_covering_counties(rows: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame) -> DataFrame:
     """Copy each row into every county whose shape covers its ZIP's centre. Aggregate by ZIP first."""
-    return join_covering_shapes(with_zip_point(rows, zip_lookup), county_shapes, COUNTY).drop("lon", "lat")
+    covered = with_covering_counties(with_zip_point(rows, zip_lookup), county_shapes)
+    return per_covering_shape(covered).drop("lon", "lat")
 
 
 def households_per_county(per_zip: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame) -> DataFrame:

@@ -31,29 +31,34 @@ _COVERS = """
 DISTANCE_TIE = 1e-9
 
 
-def with_covering_shapes(points: DataFrame, shapes: DataFrame, keys: Sequence[str], grid: Grid = Grid()) -> DataFrame:
+def with_covering_shapes(
+    points: DataFrame, shapes: DataFrame, keys: Sequence[str], grid: Grid = Grid(), few_points: bool = False
+) -> DataFrame:
     """Add ``covering``: an array with the keys of each shape that covers the row's ``lon`` and ``lat``.
 
     Borders count as covered and the insides of holes do not. The array is empty for a point outside all
-    shapes or without coordinates. Each point meets one index row, so points need no regrouping.
+    shapes or without coordinates. Each point meets one row of an index, so points need no regrouping. The
+    index is stored and measured, so that it can be broadcast; ``few_points`` are simply shuffled to it.
     """
+    cell = ["_band", "_col"]
     polygon = F.struct(F.struct(*keys).alias("key"), "west", "east", "edges")
-    index = (
-        polygon_cells(shapes, keys, grid)
-        .groupBy("band", "col")
-        .agg(F.collect_list(polygon))
-        .toDF("_band", "_col", "_polygons")
-    )
-    cells = points.selectExpr("*", f"{grid.band('lat')} AS _band", f"{grid.column('lon')} AS _col")
+    by_cell = polygon_cells(shapes, keys, grid).groupBy("band", "col")
+    index = by_cell.agg(F.collect_list(polygon)).toDF(*cell, "_polygons")
+    celled = points.selectExpr("*", f"{grid.band('lat')} AS _band", f"{grid.column('lon')} AS _col")
+    if few_points:
+        candidates = celled.join(index.hint("shuffle_hash"), cell, "left")
+    else:
+        candidates = join_lookup(celled, materialize(index), cell)
     covering = f"coalesce(array_distinct(filter(_polygons, polygon -> {_COVERS}).key), array()) AS covering"
-    return join_lookup(cells, materialize(index), ["_band", "_col"]).selectExpr(*points.columns, covering)
+    return candidates.selectExpr(*points.columns, covering)
 
 
-def join_covering_shapes(points: DataFrame, shapes: DataFrame, keys: Sequence[str], grid: Grid = Grid()) -> DataFrame:
-    """One row per point and shape that covers it. A border point gives a row for each neighbour."""
-    covered = with_covering_shapes(points, shapes, keys, grid)
-    # With a plain explode, Spark would run the covering test again to filter out empty arrays beforehand.
-    return covered.selectExpr(*points.columns, "inline_outer(covering)").where(f"{keys[0]} IS NOT NULL")
+def per_covering_shape(covered: DataFrame) -> DataFrame:
+    """Expand ``covering`` into one row per shape. A border point gives several, and an outside point none."""
+    kept = [name for name in covered.columns if name != "covering"]
+    # With a plain inline, Spark would run the covering test again to filter out empty arrays beforehand.
+    expanded = covered.selectExpr(*kept, "inline_outer(covering)")
+    return expanded.where(f"{expanded.columns[-1]} IS NOT NULL")
 
 
 def nearest_shape(points: DataFrame, point_key: str, shapes: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:

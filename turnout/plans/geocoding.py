@@ -8,7 +8,7 @@ from turnout.functions.text import zip5
 from turnout.operators.addresses import ADDRESS, COUNTY, HOUSEHOLD, geocode, in_country, located
 from turnout.operators.joins import join_lookup
 from turnout.operators.places import with_county_names
-from turnout.operators.spatial import common_areas, nearest_shape, with_covering_shapes
+from turnout.operators.spatial import common_areas, nearest_shape, per_covering_shape, with_covering_shapes
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Output
 from turnout.sinks.text_files import write_point_features
@@ -39,10 +39,9 @@ def domestic_points(registrations: DataFrame, address_points: DataFrame, home_co
 
 def count_points_by_county(points: DataFrame, county_shapes: DataFrame, region_codes: DataFrame) -> DataFrame:
     """The addresses that each county covers, and how many of them are on_border and count for a neighbour too."""
+    covered = with_covering_shapes(points, county_shapes, COUNTY)
     counts = (
-        with_covering_shapes(points, county_shapes, COUNTY)
-        .selectExpr("size(covering) > 1 AS is_shared", "inline_outer(covering)")
-        .where("state_code IS NOT NULL")
+        per_covering_shape(covered.selectExpr("size(covering) > 1 AS is_shared", "covering"))
         .groupBy(*COUNTY)
         .agg(F.count("*").alias("addresses"), F.count_if("is_shared").alias("on_border"))
     )

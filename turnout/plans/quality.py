@@ -7,7 +7,7 @@ from turnout.functions.dates import month_of, parse_date
 from turnout.functions.text import tidy, trim_space, zip5
 from turnout.operators.addresses import ADDRESS, COUNTY, attendance_rows, has_place, households_per_zip
 from turnout.operators.joins import join_lookup
-from turnout.operators.spatial import join_covering_shapes, with_covering_shapes
+from turnout.operators.places import counties_of_zip_centres, with_covering_counties
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.tables import publish_table
 from turnout.sources.tables import read_table, read_tables
@@ -58,7 +58,7 @@ def with_outcome(
     registrations: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, home_country: str = HOME_COUNTRY
 ) -> DataFrame:
     """Add the first of ``OUTCOMES`` that applies to each row."""
-    fates = with_covering_shapes(zip_lookup, county_shapes, COUNTY).selectExpr(
+    fates = with_covering_counties(zip_lookup, county_shapes).selectExpr(
         "zip AS short_zip",
         """CASE
             WHEN lon IS NULL OR lat IS NULL THEN 'no_point'
@@ -133,7 +133,7 @@ def lookup_gaps(
     """One row per issue and subject, which is a ZIP or a county id. The issues are named below."""
     listed = zip_county.groupBy("zip").agg(F.collect_list(F.struct(*COUNTY)).alias("listed"))
     of_zips = _issues(
-        with_covering_shapes(zip_lookup, county_shapes, COUNTY).join(listed, "zip", "full"),
+        with_covering_counties(zip_lookup, county_shapes).join(listed, "zip", "full"),
         "zip",
         zip_without_point="covering IS NOT NULL AND (lon IS NULL OR lat IS NULL)",
         point_outside_counties="lon IS NOT NULL AND lat IS NOT NULL AND size(covering) = 0",
@@ -202,7 +202,7 @@ def compare_methods(
     per_zip: DataFrame, zip_lookup: DataFrame, zip_county: DataFrame, county_shapes: DataFrame
 ) -> DataFrame:
     """Each county's households by_point, by_crosswalk and by_both; agreement is both over either."""
-    by_point = join_covering_shapes(zip_lookup, county_shapes, COUNTY).selectExpr("zip", *COUNTY, "true AS covered")
+    by_point = counties_of_zip_centres(zip_lookup, county_shapes).selectExpr("*", "true AS covered")
     by_crosswalk = zip_county.selectExpr("zip", *COUNTY, "true AS listed")
     return (
         by_point.join(by_crosswalk, ["zip", *COUNTY], "full")

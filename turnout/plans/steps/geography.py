@@ -24,7 +24,7 @@ from turnout.operators.places import (
     with_zip_point,
 )
 from turnout.operators.shapes import in_degrees
-from turnout.operators.spatial import join_covering_shapes
+from turnout.operators.spatial import per_covering_shape, with_covering_shapes
 from turnout.plans.attendance import tally
 from turnout.plans.households import count_by_county
 from turnout.plans.maps import outside_states
@@ -82,7 +82,7 @@ def household_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each geocoded address with every county whose shape covers it."""
     address_points, county_shapes = read_tables(spark, data_dir, "address_points", "county_shapes")
-    return join_covering_shapes(located(address_points), county_shapes, COUNTY)
+    return per_covering_shape(with_covering_shapes(located(address_points), county_shapes, COUNTY))
 
 
 def zip_centre_counties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.addresses import COUNTY, EVENT, HOUSEHOLD, attendance_rows, domestic
 from turnout.operators.joins import join_lookup
-from turnout.operators.places import with_county_names
-from turnout.operators.spatial import join_covering_shapes
+from turnout.operators.places import counties_of_zip_centres, with_county_names
 from turnout.plans.attendance import TALLY_COLUMNS, county_tallies, name_tallies
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Facts
@@ -29,7 +28,7 @@ class LiveCountyHouseholds(LiveTable):
     ):
         super().__init__(zip_lookup.sparkSession, path)
         self.home_country, self.region_codes = home_country, region_codes
-        self.zip_counties = materialize(join_covering_shapes(zip_lookup, county_shapes, COUNTY).select("zip", *COUNTY))
+        self.zip_counties = materialize(counties_of_zip_centres(zip_lookup, county_shapes))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return sightings(domestic(stream, self.home_country), HOUSEHOLD, F.min("fetched_at").alias("first_fetched_at"))
