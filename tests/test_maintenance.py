@@ -72,6 +72,16 @@ def test_attendance_is_right_after_every_load(spark, tables, tmp_path):
     assert months == ["2020-03-01", "2020-04-01", "2020-05-01", "2020-06-01"]
 
 
+def test_attendance_from_one_months_rows_at_a_time_in_any_order(spark, tables, tmp_path):
+    data_dir = write_tables(tmp_path, registrations=tables["registrations"], zip_county=tables["zip_county"])
+    registrations, zip_county = read_tables(spark, data_dir, "registrations", "zip_county")
+    ledger = AttendanceLedger(spark, f"{data_dir}/ledger")
+    for month in (4, 6, 3, 5):
+        delivery = registrations.where(f"month(fetched_at) = {month}")
+        assert list(ledger.load_months(delivery, zip_county)) == [f"2020-0{month}-01"]
+    assert_matches_sql(ledger.report(), data_dir, ATTENDANCE_INCREMENTAL_REFRESH)
+
+
 def test_attendance_resumes_and_takes_up_grown_months_and_a_new_crosswalk(spark, tables, tmp_path):
     rows, crosswalk = tables["registrations"], tables["zip_county"]
     data_dir = write_tables(tmp_path, registrations=rows[100:], zip_county=crosswalk[::2])

@@ -1,13 +1,18 @@
-"""Streams over several batches, in random order of time, with a stop in the middle of a batch."""
+"""Streams over several batches, in random order of time, with an empty batch and with stops in the middle of one."""
+
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests import messy_world
+from tests.small_world import US
 from tests.support import add_file, assert_matches_sql, assert_same_rows, interrupted, run_sql, write_tables
 from turnout.catalogue import jobs, statements
 from turnout.sources.tables import stream_table
 from turnout.streaming.feed import LiveFeedRecords
-from turnout.streaming.signups import LiveDailySignups
+from turnout.streaming.signups import LiveDailySignups, first_deliveries, news
+from turnout.streaming.visits import stream_signup_visits
+from turnout.workspace import materialize
 
 # Each stream's source, and the table that it writes last.
 STREAMS = {
@@ -34,6 +39,8 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, name)
     with interrupted(last_table, editions=1, at_once=True):
         job(spark, data_dir, tmp_path)
 
+    add_file(data_dir, source, [])
+    job(spark, data_dir, tmp_path)
     add_file(data_dir, source, rows[2::3])
     assert_matches_sql(job(spark, data_dir, tmp_path), data_dir, statements()[name])
 
@@ -72,3 +79,33 @@ def test_a_table_without_its_checkpoint_is_not_counted_into_again(spark, messy_d
     live.table().publish([], {"batch": 0})
     with pytest.raises(ValueError, match="lost its checkpoint"):
         live.catch_up(stream_table(spark, messy_dir, "registrations"))
+
+
+def test_a_late_row_joins_two_visits_across_midnight(spark, tmp_path):
+    def at(minutes: float) -> datetime:
+        return datetime(2020, 4, 1, 23, 40) + timedelta(minutes=minutes)
+
+    def visits_after(*minutes: float):
+        address = ("1 Elm", None, None, "00501", US)
+        add_file(tmp_path, "registrations", [(int(m), "A", None, 1, *address, at(m), at(999)) for m in minutes])
+        return stream_signup_visits(spark, tmp_path, tmp_path).select("started_at", "ended_at", "registrations")
+
+    apart = (at(90.001), at(90.001), 1)
+    assert_same_rows(visits_after(0, 60, 90.001), [(at(0), at(0), 1), (at(60), at(60), 1), apart])
+    assert_same_rows(visits_after(30), [(at(0), at(60), 3), apart])
+
+
+def test_a_batch_skips_the_stored_changes_of_other_days(spark):
+    rows = spark.range(800).selectExpr(
+        "id AS registration_id", "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(int(id)) AS changed_at", "'A' AS event"
+    )
+    changes = first_deliveries(rows.selectExpr("*", "changed_at AS fetched_at"))
+    seen = materialize(changes.where("registration_id < 790").repartitionByRange(8, "day"))
+    fresh = news(materialize(changes.where("registration_id >= 780")), seen)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert len(fresh.collect()) == 10
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    assert max(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())) < 200

@@ -45,6 +45,7 @@ class AttendanceLedger:
         """Apply each month of ``fetched_at`` that is new or has grown, and yield it once it is published.
 
         The changes of a whole backlog are worked out in one pass over it, and then applied month by month.
+        ``registrations`` need not hold the months that are already loaded.
         """
         table = self.table
         rules = [self.home_country, *zip_county.agg(F.bit_xor(F.xxhash64("zip", *COUNTY))).first()]
@@ -58,8 +59,7 @@ class AttendanceLedger:
             return
 
         part = table.new_part()
-        backlog = rows.where(f"fetched_at >= TIMESTAMP_NTZ '{pending[0]}'").where(F.col("load").isin(pending))
-        takeovers = self._takeovers(backlog, versions)
+        takeovers = self._takeovers(rows.where(F.col("load").isin(pending)), versions)
         takeovers.write.parquet(self._versions_path(part))
         changes = _changes(self.spark.read.schema(takeovers.schema).parquet(self._versions_path(part)), zip_county)
         changes.hint("rebalance", "load").write.partitionBy("load").parquet(table.path_of(part))

@@ -2,5 +2,5 @@
 
 Each has a class whose ``start`` follows a stream and whose ``read`` returns the table as it is now, and a
 job of ``(spark, data_dir)`` that catches up with what has landed and stops. Rows may be months late and
-must still count, so no stream has a watermark, and state is kept on disk.
+must still count, so no stream has a watermark, and what must be remembered is kept on disk.
 """

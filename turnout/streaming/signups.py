@@ -2,7 +2,7 @@
 
 A redelivery must be recognised however late it comes, and there are nearly as many changes as rows. So the
 changes seen so far are kept in a table instead of the executors' state. It is filled roughly in order of
-time, and a batch reads only the stretch that its own rows fall into.
+time, and a batch reads only the days that its own rows fall into.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +22,24 @@ _DELIVERY = "registration_id bigint, changed_at timestamp_ntz, event string, fet
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each change with its earliest fetched_at, and a count of 1 under either on_time or late."""
+    """Each change with its earliest fetched_at, its day, and a count of 1 under either on_time or late."""
     earliest = rows.groupBy(*CHANGE).agg(F.min("fetched_at").alias("fetched_at"))
-    return earliest.selectExpr("*", f"int({ON_TIME}) AS on_time", f"int(NOT ({ON_TIME})) AS late")
+    counts = [f"int({ON_TIME}) AS on_time", f"int(NOT ({ON_TIME})) AS late"]
+    return earliest.selectExpr("*", "date(changed_at) AS day", *counts)
 
 
 def news(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
     """The deliveries that are the earliest of their change so far, with what each adds to the counts."""
-    span = [deliveries.select(end("changed_at")).scalar() for end in (F.min, F.max)]
-    earlier = first_deliveries(join_on(seen.where(F.col("changed_at").between(*span)), deliveries, CHANGE, "semi"))
+    span = deliveries.agg(F.min("day"), F.max("day")).first()
+    earlier = first_deliveries(join_on(seen.where(F.col("day").between(*span)), deliveries, CHANGE, "semi"))
+    earlier = earlier.selectExpr(*CHANGE, "fetched_at AS seen_at", "on_time AS was_on_time", "late AS was_late")
     return (
-        join_on(deliveries, earlier.toDF(*CHANGE, "seen_at", "was_on_time", "was_late"), CHANGE)
+        join_on(deliveries, earlier, CHANGE)
         .where("seen_at IS NULL OR fetched_at < seen_at")
         .selectExpr(
             *CHANGE,
             "fetched_at",
+            "day",
             "on_time - coalesce(was_on_time, 0) AS on_time",
             "late - coalesce(was_late, 0) AS late",
         )
@@ -58,14 +61,14 @@ class LiveDailySignups(LiveTable):
         return self._late_table().read().where(f"NOT ({ON_TIME})")
 
     def apply(self, batch: DataFrame, facts: Facts) -> None:
-        seen = Table(self.spark, f"{self.path}/changes", f"{_DELIVERY}, on_time int, late int")
+        seen = Table(self.spark, f"{self.path}/changes", f"{_DELIVERY}, day date, on_time int, late int")
         if not seen.states(facts):
             deliveries = first_deliveries(batch)
             seen.append(news(materialize(deliveries), seen.read()) if seen.parts else deliveries, facts)
         fresh = seen.rows_of(seen.parts[-1:])
         if not (late := self._late_table()).states(facts):
             late.upsert(fresh.where(f"late != 0 OR NOT ({ON_TIME})"), facts)
-        days = fresh.groupBy(F.expr("date(changed_at) AS day"), "event")
+        days = fresh.groupBy("day", "event")
         self.table().upsert(days.agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")), facts)
 
     def _late_table(self) -> KeyedTable:

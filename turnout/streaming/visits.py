@@ -1,10 +1,11 @@
 """Visits: runs of one household's sign-ups with no long pause between them.
 
 Spark's session windows either drop late rows or rewrite all sessions in every batch. Here the sign-ups are
-stored, and a batch redoes only the visits that its rows may extend or bridge.
+stored, and a batch redoes only the visits that its rows may extend or bridge. Both tables are filled roughly
+in order of time and carry a ``day``, by which Parquet skips old files as it cannot by a zoneless time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators.addresses import HOUSEHOLD, traceable_rows
@@ -19,14 +20,14 @@ from turnout.workspace import materialize, output_path
 
 LONGEST_PAUSE = "INTERVAL 30 MINUTES"
 
-_HOUSEHOLD_FIELDS = "street string, city string, state string, zip string"
-_SIGNUPS = f"{_HOUSEHOLD_FIELDS}, changed_at timestamp_ntz, registration_id bigint, event string"
-_VISITS = f"{_HOUSEHOLD_FIELDS}, started_at timestamp_ntz, ended_at timestamp_ntz, registrations bigint, events bigint"
+_HOUSEHOLD_DAY = "street string, city string, state string, zip string, day date"
+_SIGNUPS = f"{_HOUSEHOLD_DAY}, changed_at timestamp_ntz, registration_id bigint, event string"
+_VISITS = f"{_HOUSEHOLD_DAY}, started_at timestamp_ntz, ended_at timestamp_ntz, registrations bigint, events bigint"
 _VISIT_KEY = (*HOUSEHOLD, "started_at")
 
 
 def find_visits(signups: DataFrame) -> DataFrame:
-    """One row per visit, with its first and last time and its distinct registrations and event names."""
+    """One row per visit: its first and last time, its last day, and its distinct registrations and events."""
 
     def cut(group: DataFrame, groups: OrderedGroups) -> DataFrame:
         rows = groups.with_previous(groups.arrange(group), "changed_at", "before")
@@ -39,19 +40,27 @@ def find_visits(signups: DataFrame) -> DataFrame:
             F.count("event").alias("events"),
         )
 
-    return over_groups(signups, HOUSEHOLD, ["changed_at"], cut).drop("visit")
+    visits = over_groups(signups, HOUSEHOLD, ["changed_at"], cut)
+    return visits.drop("visit").withColumn("day", F.expr("date(ended_at)"))
+
+
+def _from_day_of(rows: DataFrame, moment: str) -> Column:
+    (first_day,) = rows.selectExpr(f"date(min({moment}))").first()
+    return F.col("day") >= F.lit(first_day)
 
 
 def revise_visits(visits: DataFrame, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The visits that ``arrivals`` add or may change. One that is absorbed comes back with 0 registrations."""
-    touched = arrivals.groupBy(*HOUSEHOLD).agg(F.min("changed_at").alias("earliest"))
-    reopened = join_on(visits, touched, how="inner").where(f"ended_at + {LONGEST_PAUSE} >= earliest")
-    reopened = materialize(reopened.drop("earliest"))
-    # Sign-ups are stored roughly in order of time, so this bound lets the scan skip most of the files.
-    recent = earlier.where(F.col("changed_at") >= reopened.select(F.min("started_at")).scalar())
+    reach = arrivals.selectExpr(*HOUSEHOLD, f"changed_at - {LONGEST_PAUSE} AS reach")
+    touched = reach.groupBy(*HOUSEHOLD).agg(F.min("reach").alias("reach"))
+    within_reach = join_on(visits.where(_from_day_of(reach, "reach")), touched, HOUSEHOLD, "inner")
+    reopened = materialize(within_reach.where("ended_at >= reach").drop("reach"))
+
     since = reopened.groupBy(*HOUSEHOLD).agg(F.min("started_at").alias("since"))
-    context = join_on(recent, since, how="inner").where("changed_at >= since").drop("since")
-    revised = materialize(find_visits(materialize(context.unionByName(arrivals))))
+    recent = join_on(earlier.where(_from_day_of(reopened, "started_at")), since, HOUSEHOLD, "inner")
+    signups = materialize(recent.where("changed_at >= since").drop("since").unionByName(arrivals))
+
+    revised = materialize(find_visits(signups))
     absorbed = join_on(reopened, revised, _VISIT_KEY, "anti").withColumn("registrations", F.lit(0))
     return revised.unionByName(absorbed)
 
@@ -64,7 +73,8 @@ class LiveVisits(LiveTable):
         self.home_country = home_country
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return traceable_rows(stream, self.home_country).select(*HOUSEHOLD, "changed_at", "registration_id", "event")
+        rows = traceable_rows(stream, self.home_country)
+        return rows.selectExpr(*HOUSEHOLD, "date(changed_at) AS day", "changed_at", "registration_id", "event")
 
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/visits", _VISITS, _VISIT_KEY)
@@ -75,10 +85,16 @@ class LiveVisits(LiveTable):
             signups.append(batch, facts)
         *earlier, latest = signups.parts
         arrivals = signups.rows_of([latest])
-        changed = revise_visits(self.read(), signups.rows_of(earlier), arrivals) if earlier else find_visits(arrivals)
+        if earlier:
+            changed = revise_visits(self._standing_visits(), signups.rows_of(earlier), arrivals)
+        else:
+            changed = find_visits(arrivals)
         self.table().upsert(changed, facts)
 
     def read(self) -> DataFrame:
+        return self._standing_visits().drop("day")
+
+    def _standing_visits(self) -> DataFrame:
         return self.table().read().where("registrations > 0")
 
 
