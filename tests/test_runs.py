@@ -85,7 +85,10 @@ def test_the_command_line_passes_options_on(spark, world_dir, tmp_path, capsys):
 
     assert main(["international_registrations", *places, "--home-country", "Canada"]) == 0
     assert main(["where", f"{tmp_path}/international_registrations"]) == 0
-    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 14
+    assert spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).count() == 14
+
+    assert main(["address_loss_funnel", *places, "--save-result"]) == 0
+    assert open_table(spark, f"{tmp_path}/address_loss_funnel_result").count() == 9
 
 
 def test_the_command_line_explains_missing_input(spark, tmp_path, capsys):

@@ -26,7 +26,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0].replace("%", "%%"), description=summary)
         command.add_argument("--input", required=True, help="folder of the input tables")
-        command.add_argument("--output", help="folder to publish to; without it the first rows are printed")
+        command.add_argument("--output", help="folder to publish to; without it the first rows are only printed")
+        if _publishes(job):
+            command.add_argument("--save-result", action="store_true", help=f"also publish the rows as {name}_result")
         for parameter in _options(job):
             _add_option(command, parameter)
     return parser
@@ -52,14 +54,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     chosen = {parameter.name: getattr(options, parameter.name) for parameter in _options(job)}
-    publishes = "output_dir" in inspect.signature(job).parameters
-    if publishes:
-        chosen["output_dir"] = options.output
-    result = job(spark, options.input, **chosen)
-    if not options.output:
-        result.show(truncate=40)
-    elif not publishes:
-        publish_table(result, options.output, job.__name__)
+    if _publishes(job):
+        result = job(spark, options.input, output_dir=options.output, **chosen)
+        table = f"{job.__name__}_result" if options.save_result else None
+    else:
+        result, table = job(spark, options.input, **chosen), job.__name__
+    if options.output and table:
+        result = publish_table(result, options.output, table)
+    result.show(truncate=40)
+
+
+def _publishes(job: Job) -> bool:
+    """Whether the job has outputs of its own, which may differ from the rows that it returns."""
+    return "output_dir" in inspect.signature(job).parameters
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

@@ -135,7 +135,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``name``.
 
-    Spark cuts each task's rows to ``k`` per key before the shuffle, so a hot key does no harm.
+    For ``k`` up to 1,000, Spark cuts each task's rows to ``k`` per key before the shuffle, so a hot key does no harm.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(f"{name} <= {k}")
