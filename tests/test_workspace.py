@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from turnout.session import size_shuffles
 from turnout.workspace import materialize, shared_root, side_by_side, temporary_stages
 
 
@@ -36,3 +37,15 @@ def test_steps_side_by_side_keep_the_callers_job_group(spark):
         assert side_by_side(spark, lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2) == ["nightly", 2]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_session_says_otherwise(spark):
+    setting = "spark.sql.shuffle.partitions"
+    size_shuffles(spark, 1024**4)
+    assert spark.conf.get(setting) == "8"
+    spark.conf.unset(setting)
+    try:
+        size_shuffles(spark, 1024**4)
+        assert spark.conf.get(setting) == "16384"
+    finally:
+        spark.conf.set(setting, "8")

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from turnout.catalogue import Job, jobs
-from turnout.session import build_session
+from turnout.session import build_session, size_shuffles
 from turnout.sinks.editions import Output
 from turnout.sinks.tables import publish_table
-from turnout.sources.tables import InputError, present_tables, require_tables
+from turnout.sources.tables import InputError, present_tables, read_tables, require_tables
+from turnout.workspace import estimated_bytes
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -44,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(path)
         return 0 if output.edition else 1
     try:
-        require_tables(spark, options.input, *present_tables(spark, options.input))
+        tables = present_tables(spark, options.input)
+        require_tables(spark, options.input, *tables)
+        size_shuffles(spark, sum(map(estimated_bytes, read_tables(spark, options.input, *tables))))
         _run(spark, jobs()[options.command], options)
     except InputError as error:
         print(error, file=sys.stderr)

@@ -2,6 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+_STORED_BYTES_PER_PARTITION = 64 * 1024**2
+
+# Beyond this many partitions, tracking the shuffle's blocks costs more than letting tasks spill.
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides."""
@@ -12,3 +17,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     }
     builder = SparkSession.builder.appName("turnout").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session names one.
+
+    Spark's default of 200 is too many for a laptop and far too few for terabytes.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        by_size = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(by_size, 2 * spark.sparkContext.defaultParallelism))
