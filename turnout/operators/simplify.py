@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.shapes import edge_table, ring_table
-from turnout.operators.spatial import per_covering_shape, with_covering_shapes
+from turnout.operators.spatial import distinct_places, per_covering_shape, with_covering_shapes
 from turnout.workspace import cores, materialize
 
 _ARROW_POINTS = pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))
@@ -79,7 +79,7 @@ def _vertices_of_unsafe_shortcuts(rings: DataFrame, all_vertices: DataFrame) ->
         .withColumn("sliver", F.monotonically_increasing_id())
     )
     outlines = slivers.selectExpr("sliver", "array(array(array_append(stretch, stretch[0]))) AS geometry")
-    points = all_vertices.toDF("lon", "lat").repartition(cores(rings), "lon", "lat").distinct()
+    points = distinct_places(all_vertices.toDF("lon", "lat"))
     covered = per_covering_shape(with_covering_shapes(points, outlines, ["sliver"])).groupBy("sliver").count()
     return slivers.join(covered, "sliver").where("count > size(array_distinct(stretch))").selectExpr("inline(stretch)")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from turnout.functions.geometry import EARTH_RADIUS_KM
 from turnout.operators.joins import join_lookup
 from turnout.operators.shapes import Grid, edge_table, polygon_cells
+from turnout.operators.skew import shuffle_partitions
 from turnout.workspace import cores, materialize
 
 # Casts a ray eastwards from (lon, lat). Bit 0 of the state is the parity of its crossings, and bit 1 says
@@ -31,6 +32,12 @@ _COVERS = """
 DISTANCE_TIE = 1e-9
 
 
+def distinct_places(points: DataFrame) -> DataFrame:
+    """Each (lon, lat) once. They are few bytes but much work, so Spark is kept from merging their tasks."""
+    tasks = max(cores(points), shuffle_partitions(points))
+    return points.select("lon", "lat").distinct().repartition(tasks, "lon", "lat")
+
+
 def with_covering_shapes(
     points: DataFrame, shapes: DataFrame, keys: Sequence[str], grid: Grid = Grid(), few_points: bool = False
 ) -> DataFrame:
@@ -61,8 +68,8 @@ def per_covering_shape(covered: DataFrame) -> DataFrame:
     return expanded.where(f"{expanded.columns[-1]} IS NOT NULL")
 
 
-def nearest_shape(points: DataFrame, point_key: str, shapes: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    """For each point, the keys of the shape with the nearest edge, and that ``distance`` in degrees.
+def nearest_shape(points: DataFrame, shapes: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    """For each distinct (lon, lat), the keys of the shape with the nearest edge, and that ``distance`` in degrees.
 
     All are null if no edge is within ``reach``. Ties go to the smallest keys.
     """
@@ -75,20 +82,21 @@ def nearest_shape(points: DataFrame, point_key: str, shapes: DataFrame, keys: Se
 
     edges = edge_table(shapes, keys).drop("polygon_no", "side")
     edge_cells = materialize(with_cells(edges, "least(x0, x1)", "greatest(x0, x1)", "y0", "y1"))
-    searched = with_cells(points, f"(lon - {margin})", f"(lon + {margin})", f"(lat - {margin})", f"(lat + {margin})")
+    places = distinct_places(points)
+    searched = with_cells(places, f"(lon - {margin})", f"(lon + {margin})", f"(lat - {margin})", f"(lat + {margin})")
     distances = (
         join_lookup(searched, edge_cells, ["col", "band"])
-        .selectExpr(point_key, *keys, "lon - x0 AS px", "lat - y0 AS py", "x1 - x0 AS dx", "y1 - y0 AS dy")
+        .selectExpr("lon", "lat", *keys, "lon - x0 AS px", "lat - y0 AS py", "x1 - x0 AS dx", "y1 - y0 AS dy")
         .withColumn("along", F.expr("greatest(0D, least(1D, try_divide(px * dx + py * dy, dx * dx + dy * dy)))"))
-        .groupBy(point_key, *keys)
+        .groupBy("lon", "lat", *keys)
         .agg(F.expr("sqrt(min(pow(px - along * dx, 2) + pow(py - along * dy, 2))) AS distance"))
     )
     wins = f"nearest <= {reach}D AND distance <= nearest + {DISTANCE_TIE}"
     return (
-        distances.withColumn("nearest", F.min("distance").over(Window.partitionBy(point_key)))
-        .groupBy(point_key)
+        distances.withColumn("nearest", F.min("distance").over(Window.partitionBy("lon", "lat")))
+        .groupBy("lon", "lat")
         .agg(F.min(F.when(F.expr(wins), F.struct(*keys, "distance"))).alias("winner"))
-        .select(point_key, "winner.*")
+        .select("lon", "lat", "winner.*")
     )
 
 
@@ -150,7 +158,7 @@ def weights_within(places: DataFrame, weighted: DataFrame, radii_km: Sequence[in
         *[f"{value} AS source_{axis}" for axis, value in axes.items()],
         *[f"floor({value} / {side}D) AS cube_{axis}" for axis, value in axes.items()],
     )
-    targets = places.select("lon", "lat").repartition(cores(places), "lon", "lat").distinct()
+    targets = distinct_places(places)
     for axis, value in axes.items():
         around = f"explode(sequence(floor({axis} / {side}D) - 1, floor({axis} / {side}D) + 1)) AS cube_{axis}"
         targets = targets.selectExpr("*", f"{value} AS {axis}").selectExpr("*", around)

@@ -91,9 +91,10 @@ def zip_area_check(spark: SparkSession, data_dir: str, home_country: str = HOME_
 
 def adopt_stray_points(address_points: DataFrame, county_shapes: DataFrame, reach_deg: float) -> DataFrame:
     """Each located address outside all counties, with the nearest one if that is within ``reach_deg``."""
-    strays = with_covering_shapes(located(address_points), county_shapes, COUNTY).where("size(covering) = 0")
-    nearest = nearest_shape(strays.drop("covering"), "address", county_shapes, COUNTY, reach_deg)
-    return nearest.withColumnRenamed("distance", "distance_deg")
+    covered = with_covering_shapes(located(address_points), county_shapes, COUNTY)
+    strays = materialize(covered.where("size(covering) = 0").drop("covering"))
+    nearest = materialize(nearest_shape(strays, county_shapes, COUNTY, reach_deg))
+    return join_lookup(strays, nearest, ["lon", "lat"]).selectExpr("address", *COUNTY, "distance AS distance_deg")
 
 
 def nearest_county_for_stray_points(spark: SparkSession, data_dir: str, reach_deg: float = 0.5) -> DataFrame:
