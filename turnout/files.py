@@ -1,7 +1,10 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -65,3 +68,20 @@ class ScratchFolder(Folder):
     def discard(self) -> None:
         self._system.cancelDeleteOnExit(self._child(""))
         self._system.delete(self._child(""), True)
+
+
+def locate(path: str) -> tuple[FileSystem, str]:
+    """The file system and name of a path, for code that runs without a Spark session, such as a task."""
+    path = path.removeprefix("file:")
+    return FileSystem.from_uri(path if path.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
+def save_whole(path: str, content: bytes | memoryview) -> None:
+    """Write under a draft name and then rename, so that a repeated or lost task cannot garble the file."""
+    system, target = locate(path)
+    folder = target.rpartition("/")[0]
+    draft = f"{folder}-draft-{uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft) as stream:
+        stream.write(content)
+    system.move(draft, target)

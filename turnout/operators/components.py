@@ -42,16 +42,22 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS, depth:
     return leaders.join(merged, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component")
 
 
+def join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's root once the links from ``a`` to ``b`` are added to a forest of one level.
+
+    Each link's larger root is hooked under its smaller one, and the trees flattened, until no link joins two.
+    """
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each link's larger root under its smaller one, and flatten, until no link joins two trees."""
     batches = list(batches)
     if not batches:
         return
     ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = join_trees(np.arange(len(ends.dictionary)), *ends.indices.to_numpy().reshape(2, -1))
     yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

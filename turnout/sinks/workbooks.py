@@ -1,15 +1,12 @@
 """Report workbooks, written to shared storage by the executors."""
 
-import re
 from collections.abc import Sequence
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.files import save_whole
 from turnout.functions.text import null_if_empty
 from turnout.operators.groups import OrderedGroups, over_groups
 from turnout.sinks.editions import Facts, Output
@@ -50,7 +47,7 @@ def write_workbooks(
         stem, page = (value.as_py() for value in key)
         path = f"{folder}/{stem}.xlsx" if page == 1 else f"{folder}/{stem}.{page}.xlsx"
         columns = sheet.sort_by("_row").select(header).to_pydict().values()
-        _save_whole(path, workbook_bytes(header, zip(*columns)))
+        save_whole(path, workbook_bytes(header, zip(*columns)))
         return pa.table({"path": [path]})
 
     named = rows.withColumn("_name", F.lit(name))
@@ -59,18 +56,6 @@ def write_workbooks(
     if not output.folder.has(part):
         output.folder.make(part)
         if isinstance(name, str):
-            _save_whole(f"{folder}/{name}.xlsx", workbook_bytes(header, []))
+            save_whole(f"{folder}/{name}.xlsx", workbook_bytes(header, []))
     output.publish([part], facts)
     return folder
-
-
-def _save_whole(path: str, content: bytes) -> None:
-    """Write under a draft name and then rename, so that a repeated or lost task cannot garble the file."""
-    uri = path if path.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
-    system, target = FileSystem.from_uri(uri)
-    folder = target.rpartition("/")[0]
-    draft = f"{folder}-draft-{uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft) as stream:
-        stream.write(content)
-    system.move(draft, target)

@@ -40,7 +40,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/{name}" if output_dir else f"{_application_folder(spark)}/{name}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, and return that table.
 
     The result outlives any executor, has no lineage, and shows the planner its real size. Its files go
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     stage = ScratchFolder(spark, _application_folder(spark))
     _scoped_stages.get([]).append(stage)
-    rows.write.parquet(f"{stage.path}/rows")
+    rows.write.option("compression", compression).parquet(f"{stage.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{stage.path}/rows")
 
 
