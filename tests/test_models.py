@@ -1,8 +1,9 @@
 """Fits, clusters and recommendations, by brute force and by their accuracy on held-out rows."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, tuples
 from turnout.functions.geometry import EARTH_RADIUS_KM
+from turnout.operators import centres as centre_search
 from turnout.operators.addresses import household_events, traceable_rows
 from turnout.operators.centres import geometric_medians
+from turnout.operators.clusters import k_means
 from turnout.plans import models, venues
 from turnout.plans.maps import mainland_metres
 from turnout.plans.recommendations import event_recommendations, recommend
@@ -70,6 +73,44 @@ def test_live_viewers_without_any_past(spark, world_dir):
     assert_same_rows(predictions.select("registered"), predictions.select("predicted"))
 
 
+def test_one_more_past_event_makes_no_prediction_jump(spark):
+    def predicted(events: int) -> float:
+        past = [(CUTOFF - timedelta(age), "A", 100, 30 + age + age % 3, 0, 0) for age in range(1, events + 1)]
+        metrics = small_table(spark, [*past, (CUTOFF + timedelta(10), "B", 100, 0, 0, 0)], SCHEMAS["event_metrics"])
+        return models.predict_live_viewers(metrics, CUTOFF).first().predicted
+
+    assert [predicted(events) for events in (20, 49, 50)] == pytest.approx([21] * 3, abs=1)
+
+
+def visits_of(spark, histories: dict[str, list[tuple]]):
+    rows = [(street, None, None, "00501", *event) for street, events in histories.items() for event in events]
+    schema = "street string, city string, state string, zip string, event string, event_date date"
+    return small_table(spark, rows, schema)
+
+
+def test_weeks_long_past_count_towards_a_return(spark):
+    def weeks_ago(*weeks: int) -> list[tuple]:
+        return [("A", CUTOFF - timedelta(weeks=week)) for week in weeks]
+
+    histories = {f"keen {n}": weeks_ago(*range(70 + n, 200, 10), 30 + n, 5) for n in range(9)}
+    histories |= {f"rare {n}": weeks_ago(190 + n, 30 + n) for n in range(9)}
+    histories |= {"often": weeks_ago(190, 150, 120, 90, 5), "seldom": weeks_ago(190, 5)}
+    scores = dict(tuples(models.score_returns(visits_of(spark, histories), CUTOFF).select("street", "probability")))
+    assert scores["often"] > scores["seldom"]
+
+
+@pytest.mark.parametrize("steps_back", [4, 9])
+def test_an_early_event_shapes_a_households_list(spark, steps_back):
+    def on(day: int, name: str) -> tuple:
+        return name, CUTOFF + timedelta(day)
+
+    shared = [on(day, f"shared {day}") for day in range(1, steps_back + 1)]
+    histories = {"potter": [on(0, "pots"), *shared], "weaver": [on(0, "looms"), *shared]}
+    histories |= {"one": [on(0, "pots"), on(50, "kilns")], "another": [on(0, "looms"), on(50, "dyes")]}
+    lists = recommend(visits_of(spark, histories), places=2).select("street", "event")
+    assert_same_rows(lists.where("event IN ('kilns', 'dyes')"), [("potter", "kilns"), ("weaver", "dyes")])
+
+
 def dated_events(data_dir: str) -> dict[tuple, list[tuple]]:
     sql = f"""WITH {TRACEABLE_ROWS}
         SELECT DISTINCT {HOUSEHOLD}, event_date, event FROM traceable_rows WHERE event_date IS NOT NULL"""
@@ -188,6 +229,24 @@ def test_meeting_places_of_awkward_audiences(spark):
     check_meeting_places(geometric_medians(rows, "name"), weighted)
 
 
+def test_one_misplaced_zip_adds_little_to_the_search():
+    lon, lat = np.radians(np.vstack([np.random.default_rng(0).uniform([-109, 37], [-102, 41], (2000, 2)), [0, 0]])).T
+    points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    with patch.object(centre_search, "_bounds", wraps=centre_search._bounds) as bounds:
+        centre_search._spherical_median(points, np.full(len(points), 1 / len(points)))
+    assert sum(len(call.args[2]) for call in bounds.call_args_list) < 1000
+
+
+def test_centres_that_do_not_settle_are_refused(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        k_means(spark.range(100).selectExpr("double(id * id) AS x", "0D AS y"), 4, seed=0, tolerance=1, max_steps=2)
+
+
+def test_points_a_hair_apart_are_still_distinct(spark):
+    points = spark.range(4).selectExpr("1e6 + id * 1e-7 AS x", "0D AS y")
+    assert tuples(k_means(points, 4, seed=0, tolerance=10_000).select("points")) == [(1,)] * 4
+
+
 def test_hubs_are_settled_and_repeatable(spark, sample_dir):
     points = read_table(spark, sample_dir, "address_points")
     places = mainland_metres(points).toPandas().to_numpy()

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 
 from turnout.functions.geometry import EARTH_RADIUS_KM
 
+# The result is proven to be within this share of the least mean distance, plus this angle (half a metre).
+_TOLERANCE, _SLACK = 1e-5, 0.0005 / EARTH_RADIUS_KM
+
+_DISTANCES_AT_ONCE = 500_000
+
 
 def geometric_medians(places: DataFrame, key: str) -> DataFrame:
     """Per text ``key``: the total weight, and the lon, lat and mean_km of the place with the least travel.
@@ -27,34 +32,39 @@ def geometric_medians(places: DataFrame, key: str) -> DataFrame:
 
 
 def _spherical_median(points: np.ndarray, shares: np.ndarray) -> tuple[float, np.ndarray]:
-    """Within an eighth of a great circle there is one minimum. Wider audiences are tried from every point."""
-    compact = _bearings(points, points[0])[0].max() < np.pi / 4
-    return min((_descend(points, shares, start) for start in points[: 1 if compact else None]), key=lambda end: end[0])
-
-
-def _bearings(points: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The angle from the centre to each point, and the unit vector that sets off towards it."""
-    along = points @ centre
-    across = points - along[:, None] * centre
-    length = np.linalg.norm(across, axis=1)
-    return np.arctan2(length, along), across / np.maximum(length, 1e-300)[:, None]
-
-
-def _descend(points: np.ndarray, shares: np.ndarray, centre: np.ndarray) -> tuple[float, np.ndarray]:
-    """Weiszfeld's steps, with the pull of the nearest point taken exactly, so that they can neither stall
-    on that point nor creep towards it."""
-    for _ in range(10_000):
-        angles, directions = _bearings(points, centre)
-        offsets = directions * angles[:, None]
-        anchor = offsets[angles.argmin()]
-        others = np.linalg.norm(offsets - anchor, axis=1) > 1e-12
-        stiffness = shares[others] / angles[others]
-        pull = stiffness @ (offsets[others] - anchor)
-        excess = np.linalg.norm(pull) - shares[~others].sum()
-        step = anchor + (pull / np.linalg.norm(pull) * excess / stiffness.sum() if excess > 0 else 0)
-        length = np.linalg.norm(step)
-        if length < 1e-10:
-            break
-        centre = centre * np.cos(length) + step / length * np.sin(length)
-        centre /= np.linalg.norm(centre)
-    return shares @ _bearings(points, centre)[0], centre
+    """Branch and bound over the whole globe, since a widespread audience can have several local minima.
+
+    The globe is cut like the faces of a cube. A cell is quartered for as long as it might hold a better place.
+    """
+    best = _mean_angle(points, shares, points[0]), points[0]
+    cells, half_side = np.vstack([np.eye(3), -np.eye(3)]), 1.0
+    while len(cells):
+        centres = cells / np.linalg.norm(cells, axis=1, keepdims=True)
+        batches = np.array_split(centres, len(cells) * len(points) // _DISTANCES_AT_ONCE + 1)
+        means, floors = np.hstack([_bounds(points, shares, batch, half_side * np.sqrt(2)) for batch in batches])
+        if means.min() < best[0]:
+            best = means.min(), centres[means.argmin()]
+        cells, half_side = cells[floors * (1 + _TOLERANCE) + _SLACK < best[0]], half_side / 2
+        face = np.abs(cells).argmax(axis=1)
+        across, along = half_side * np.eye(3)[face - 1], half_side * np.eye(3)[face - 2]
+        cells = np.vstack([cells + i * across + j * along for i in (-1, 1) for j in (-1, 1)])
+    return _mean_angle(points, shares, best[1]), best[1]
+
+
+def _mean_angle(points: np.ndarray, shares: np.ndarray, centre: np.ndarray) -> float:
+    return shares @ np.arctan2(np.linalg.norm(np.cross(points, centre), axis=1), points @ centre)
+
+
+def _bounds(points: np.ndarray, shares: np.ndarray, centres: np.ndarray, radius: float) -> np.ndarray:
+    """The mean angle at each centre, and one that no place within ``radius`` of it can undercut.
+
+    The distance to a point never falls below its tangent within a quarter circle of that point. Further away
+    it bends downwards, but by no more than its cotangent allows.
+    """
+    along = centres @ points.T
+    towards = points - along[..., None] * centres[:, None]
+    across = np.linalg.norm(towards, axis=2)
+    angles = np.arctan2(across, along)
+    slope = np.linalg.norm(np.einsum("cp,cpk->ck", shares / np.maximum(across, 1e-12), towards), axis=1)
+    bend = np.minimum(2 * radius, radius**2 / 2 * np.tan(np.clip(angles + radius - np.pi / 2, 0, np.pi / 2)))
+    return np.array([angles @ shares, (angles - bend) @ shares - radius * slope])

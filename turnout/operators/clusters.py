@@ -1,90 +1,72 @@
-"""k-means on the plane, in a few passes over the points and with the same result however they are split."""
+"""k-means on the plane, fitted in Spark on all points and with the same result however they are split."""
 
 import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from turnout.workspace import small_table
+from turnout.workspace import materialize, small_table
 
 Point = tuple[float, float]
 
+MAX_STEPS = 300
+
 _RESULT = "cluster int, x double, y double, points bigint, squared_distance double"
-_STARTS = 4
-_MAX_STEPS = 100
-_CELLS_PER_CLUSTER = 20
-_SMALLEST_CELL = 0.01
+
+# However generous the tolerance, a centre is not settled until it is within this part of its cluster's radius.
+_SETTLED_SHARE = 0.05
 
 
-def k_means(places: DataFrame, k: int, seed: int, cell_size: float, tolerance: float) -> DataFrame:
+def k_means(places: DataFrame, k: int, seed: int, tolerance: float, max_steps: int = MAX_STEPS) -> DataFrame:
     """Columns cluster, x, y, points and squared_distance. Clusters are numbered from 1 by x, then y.
 
-    Lloyd's steps run in Spark over all points, until every centre is within ``tolerance`` of its points'
-    mean. They start from centres found on one weighted point per grid cell, a summary whose size depends on
-    the area and not on the number of points. That leaves a pass or two instead of dozens.
+    Each of Lloyd's steps is one aggregate over the distinct points. While centres are missing, at the start
+    or because one has lost all its points, the costliest clusters each put up a member, drawn as in k-means++.
+    So there are fewer than ``k`` clusters only if there are fewer points. Raises ``RuntimeError`` unless every
+    centre comes within ``tolerance`` of its points' mean.
     """
-    means = _starting_centres(_grid_summary(places, k, cell_size), k, seed)
-    if not means:
+    lot = F.expr(f"-log((shiftrightunsigned(xxhash64({seed}, x, y), 11) + 0.5) / pow(2, 53))")
+    points = materialize(places.groupBy("x", "y").count().withColumn("lot", lot))
+    (first,) = points.agg(F.min_by(F.struct("x", "y"), F.col("lot") / F.col("count"))).first()
+    if first is None:
         return small_table(places.sparkSession, [], _RESULT)
-    for _ in range(_MAX_STEPS):
-        centres = sorted(set(means))
-        clusters = _assign(places, centres)
-        means = [(cluster.x, cluster.y) for cluster in clusters]
-        if all(math.dist(centres[cluster.centre], mean) <= tolerance for cluster, mean in zip(clusters, means)):
-            break
-    rows = [(number, *centres[found.centre], found.points, found.squared) for number, found in enumerate(clusters, 1)]
-    return small_table(places.sparkSession, rows, _RESULT)
-
 
-def _centroid() -> list[Column]:
-    """Aggregates x, y and points. Three decimals hide the order in which tasks added up their points."""
-    return [*[F.round(F.avg(axis), 3).alias(axis) for axis in "xy"], F.count("*").alias("points")]
+    centres = [tuple(first)]
+    for _ in range(max_steps):
+        clusters = _assign(points, centres)
+        divisible = sorted((found for found in clusters if found.distinct > 1), key=lambda found: -found.squared)
+        seeds = [tuple(found.drawn) for found in divisible[: min(k - len(clusters), len(clusters) // 2 + 1)]]
+        if not seeds and all(_is_settled(found, centres[found.centre], tolerance) for found in clusters):
+            rows = [(*centres[found.centre], found.points, float(found.squared)) for found in clusters]
+            return small_table(places.sparkSession, [(number, *row) for number, row in enumerate(rows, 1)], _RESULT)
+        centres = sorted({*map(_mean, clusters), *seeds})
+    raise RuntimeError(f"The {k} centres did not settle within {max_steps} steps.")
 
 
-def _assign(places: DataFrame, centres: list[Point]) -> list[Row]:
+def _assign(points: DataFrame, centres: list[Point]) -> list[Row]:
     """One row for each centre that is the nearest to any point, in order. Ties go to the first centre."""
     choices = [
         f"struct(pow(x - {x}D, 2) + pow(y - {y}D, 2) AS squared, {number} AS centre)"
         for number, (x, y) in enumerate(centres)
     ]
     nearest = f"least({', '.join(choices)})" if len(choices) > 1 else choices[0]
-    clusters = places.withColumn("nearest", F.expr(nearest)).groupBy("nearest.centre")
-    return sorted(clusters.agg(*_centroid(), F.sum("nearest.squared").alias("squared")).collect())
-
-
-def _grid_summary(places: DataFrame, k: int, cell_size: float) -> list[Row]:
-    """The centroid of each cell. Points that crowd into a handful of cells get a finer grid."""
-    is_mixed = F.expr("min(x) < max(x) OR min(y) < max(y) AS is_mixed")
-    grid = [F.floor(F.col(axis) / cell_size) for axis in "xy"]
-    cells = sorted(places.groupBy(*grid).agg(*_centroid(), is_mixed).collect())
-    if len(cells) < _CELLS_PER_CLUSTER * k and any(cell.is_mixed for cell in cells) and cell_size > _SMALLEST_CELL:
-        return _grid_summary(places, k, cell_size / 8)
-    return cells
-
-
-def _starting_centres(cells: list[Row], k: int, seed: int) -> list[Point]:
-    if not cells:
-        return []
-    points = np.array([complex(cell.x, cell.y) for cell in cells])
-    weights = np.array([cell.points for cell in cells])
-    random = np.random.default_rng(seed)
-    _, centres = min((_cluster(points, weights, k, random) for _ in range(_STARTS)), key=lambda found: found[0])
-    return [(centre.real, centre.imag) for centre in centres.tolist()]
-
-
-def _cluster(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run of weighted k-means++. An emptied centre moves to the costliest point."""
-    centres, pull = np.empty(0, complex), weights
-    while len(centres) < k and pull.any():
-        centres = np.append(centres, random.choice(points, p=pull / pull.sum()))
-        pull = weights * np.abs(points[:, None] - centres).min(axis=1) ** 2
-    for _ in range(_MAX_STEPS):
-        nearest = np.abs(points[:, None] - centres).argmin(axis=1)
-        cost = weights * np.abs(points - centres[nearest]) ** 2
-        mass, x, y = (np.bincount(nearest, weights * value, len(centres)) for value in (1, points.real, points.imag))
-        moved = np.where(mass > 0, (x + 1j * y) / np.maximum(mass, 1), points[cost.argmax()])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return cost.sum(), centres
+    # Decimal sums do not depend on the order in which tasks add up their points.
+    sums = {"sum_x": "x", "sum_y": "y", "squared": "nearest.squared"}
+    clusters = points.withColumn("nearest", F.expr(nearest)).groupBy("nearest.centre").agg(
+        *[F.expr(f"sum(CAST(count * {value} AS decimal(38, 9))) AS {name}") for name, value in sums.items()],
+        F.sum("count").alias("points"),
+        F.count("*").alias("distinct"),
+        F.expr("max_by(struct(x, y), count * nearest.squared / lot) AS drawn"),
+    )
+    return sorted(clusters.collect())
+
+
+def _mean(cluster: Row) -> Point:
+    if cluster.distinct == 1:
+        return tuple(cluster.drawn)
+    return float(cluster.sum_x / cluster.points), float(cluster.sum_y / cluster.points)
+
+
+def _is_settled(cluster: Row, centre: Point, tolerance: float) -> bool:
+    radius = math.sqrt(cluster.squared / cluster.points)
+    return math.dist(centre, _mean(cluster)) <= min(tolerance, _SETTLED_SHARE * radius)

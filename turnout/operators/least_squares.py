@@ -4,6 +4,7 @@ The fit is therefore the same however the rows are partitioned, and "no unique s
 of a judgement about rounding errors.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations_with_replacement
@@ -32,6 +33,27 @@ class Moments:
     def _sum(self, a: str, b: str) -> Fraction:
         return self._sums[frozenset((a, b))]
 
+    def mean(self, column: str) -> Fraction:
+        return self._sum(INTERCEPT, column) / self._sum(INTERCEPT, INTERCEPT)
+
+    def shrunken_fit(self, predictors: Sequence[str]) -> dict[str, float]:
+        """Coefficients that are each pulled towards zero by as much as noise could explain of them.
+
+        An effect that the Bayesian information criterion would reject vanishes, and a clear one stays almost
+        whole; in between it changes smoothly. A predictor that adds no information is left out.
+        """
+        usable: list[str] = []
+        for name in predictors:
+            if self.rows > len(usable) + 2 and self.fit([*usable, name]):
+                usable.append(name)
+        full, effects = self.fit(usable), {}
+        for name in usable:
+            gain = self.fit([other for other in usable if other != name]).squared_error - full.squared_error
+            by_chance = math.log(self.rows) * full.squared_error / (self.rows - len(usable) - 1)
+            effects[name] = full.coefficients[name] * (1 - by_chance / gain) if gain > by_chance else 0.0
+        level = self.mean(self.target) - sum(effect * self.mean(name) for name, effect in effects.items())
+        return {INTERCEPT: float(level), **effects}
+
     def fit(self, predictors: Sequence[str]) -> Fit | None:
         """The best line through an intercept and ``predictors``; None if it is not unique."""
         terms = [INTERCEPT, *predictors]

@@ -19,9 +19,6 @@ from turnout.workspace import materialize, small_table
 PREDICTION_CUTOFF = date(2021, 7, 1)
 RETURN_DAYS = 180
 
-# With fewer past events than this, a trend is mostly noise and is not worth extrapolating.
-MIN_EVENTS_FOR_EFFECTS = 50
-
 
 def fit_donations_to_views(metrics: DataFrame, donations: DataFrame) -> DataFrame:
     """The dollars per view on each platform, by ordinary least squares over the event dates that have gifts.
@@ -51,8 +48,8 @@ def predict_live_viewers(metrics: DataFrame, cutoff: date) -> DataFrame:
     """The events from ``cutoff`` on, each with the live viewers ``predicted`` from the events before it.
 
     Viewers are registrants times a show-up rate, which may drift with time and differ at weekends. Each
-    effect is kept only if the Bayesian information criterion favours it. Without either, the rate is past
-    viewers over past registrants; without any past, it is 1.
+    effect counts as far as the past bears it out. Without either, the rate is past viewers over past
+    registrants; without any past, it is 1.
     """
     columns = ["event_date", "name", "registered", "zoom"]
     calendar = {
@@ -63,12 +60,8 @@ def predict_live_viewers(metrics: DataFrame, cutoff: date) -> DataFrame:
     past = events.where("days < 0 AND registered > 0")
     rates = past.withColumn("per_million", F.expr("bigint(round(1e6 * zoom / registered))"))
     moments = Moments(rates, list(calendar), "per_million", weight="registered")
-    choices = [[], ["days"], ["weekend"], ["days", "weekend"]] if moments.rows >= MIN_EVENTS_FOR_EFFECTS else [[]]
-    fits = [fit for effects in choices if (fit := moments.fit(effects))]
-    rate = "1D"
-    if fits:
-        best = min(fits, key=lambda fit: fit.squared_error * moments.rows ** (len(fit.coefficients) / moments.rows))
-        rate = " + ".join(f"{value / 1e6}D * {term}" for term, value in best.coefficients.items())
+    coefficients = moments.shrunken_fit(list(calendar)) if moments.rows else {INTERCEPT: 1e6}
+    rate = " + ".join(f"{value / 1e6}D * {term}" for term, value in coefficients.items())
     coming = events.where("days >= 0").withColumn(INTERCEPT, F.lit(1))
     return coming.selectExpr(*columns, f"greatest(registered, 0) * greatest({rate}, 0D) AS predicted")
 
@@ -83,14 +76,14 @@ def live_viewers_model(
 def _history(day: date) -> Column:
     """Aggregate: what was known of a household before ``day``, and whether it then returned.
 
-    Activity is a bit mask of the last 64 weeks, so it needs no distinct count and repeats don't matter.
+    Activity is the set of all its weeks, which the calendar bounds however many rows the household has.
     """
     age = f"datediff(DATE '{day}', event_date)"
     return F.expr(
         f"""struct(
             min(IF({age} > 0, {age}, NULL)) AS idle_days,
             max(IF({age} > 0, {age}, NULL)) div 30 AS known_months,
-            bit_count(bit_or(IF({age} > 0, shiftleft(1L, int(least({age} div 7, 63))), 0))) AS active_weeks,
+            size(collect_set(IF({age} > 0, {age} div 7, NULL))) AS active_weeks,
             bool_or({age} BETWEEN {1 - RETURN_DAYS} AND 0) AS returned
         )"""
     )

@@ -1,52 +1,53 @@
-"""Event recommendations: what did the households that went to my last few events go to next?
+"""Event recommendations: what did the households that went to my events go to later?
 
-Each event has a list of the events that followed it, most frequent first, and one more list holds all events
-by popularity. A household merges the lists of its latest events, and fills up from the popular ones. The
-work grows with the number of registrations, since households are never compared with each other.
+Each event has a list of the events that followed it, most telling first, and one more list holds all events
+by popularity. A household merges the lists of all its events, those of the latest counting most. Households
+are never compared with each other, and one of n events takes work in proportion to n log n.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.addresses import EVENT, HOUSEHOLD, household_events, household_hash
+from turnout.operators.addresses import HOUSEHOLD, household_events
 from turnout.operators.groups import OrderedGroups, over_groups, top_per_key
 from turnout.operators.joins import join_lookup
 from turnout.settings import HOME_COUNTRY
 from turnout.sources.tables import read_table
-from turnout.workspace import materialize
-
-# An event "follows" this many events before it in a household's history.
-MEMORY = 3
+from turnout.workspace import materialize, side_by_side, spread
 
 # A household with this many events is a regular. Its last event is held out, to measure the lists against.
 REGULAR_EVENTS = 3
 
-# The source of the list of all events, and a cost that puts its entries behind those of any other list.
-_POPULAR = "0L"
-_LAST_RESORT = 2**48
-_SOURCES = f"array_append(recent, {_POPULAR})"
+# The source of the list of all events. That list counts as much as one of an event this many steps back.
+_POPULAR = 0
+_POPULAR_STEPS = 16
+
+
+def number_events(visits: DataFrame) -> DataFrame:
+    """Each event with an event_id from 1, in order of date and name."""
 
+    def number(group: DataFrame, groups: OrderedGroups) -> DataFrame:
+        numbered = groups.with_running_total(groups.arrange(group), "1", "event_id")
+        return numbered.select("event", "event_date", "event_id")
 
-def event_histories(visits: DataFrame) -> DataFrame:
-    """Each household's distinct events, with their position, the ``recent`` events before, and is_held_out."""
+    events = materialize(visits.selectExpr("event", "event_date", "0 AS everything").distinct())
+    return materialize(over_groups(events, ["everything"], ["event_date", "event"], number))
+
+
+def event_histories(visits: DataFrame, events: DataFrame) -> DataFrame:
+    """Each household's distinct events: household (its four fields), event_id, position and is_held_out."""
 
     def trace(group: DataFrame, groups: OrderedGroups) -> DataFrame:
-        rows = groups.arrange(group.distinct()).withColumn("event_id", F.xxhash64(*EVENT))
-        rows = groups.with_running_total(rows, "1", "position")
-        rows = groups.with_next(rows, "event_id", "following")
-        earlier = [f"earlier_{steps}" for steps in range(1, MEMORY + 1)]
-        for nearer, farther in zip(["event_id", *earlier], earlier):
-            rows = groups.with_previous(rows, nearer, farther)
-        return rows.withColumn("household_id", household_hash()).selectExpr(
-            *visits.columns,
-            "household_id",
+        rows = groups.with_running_total(groups.arrange(group.distinct()), "1", "position")
+        return groups.with_next(rows, "event_id", "following").selectExpr(
+            f"struct({', '.join(HOUSEHOLD)}) AS household",
             "event_id",
             "position",
-            f"array_compact(array({', '.join(earlier)})) AS recent",
             f"following IS NULL AND position >= {REGULAR_EVENTS} AS is_held_out",
         )
 
-    return over_groups(visits, HOUSEHOLD, ["event_date", "event"], trace)
+    numbered = join_lookup(visits, events, ["event", "event_date"], "inner").select(*HOUSEHOLD, "event_id")
+    return over_groups(materialize(numbered), HOUSEHOLD, ["event_id"], trace)
 
 
 def _page(rank: str) -> str:
@@ -55,53 +56,74 @@ def _page(rank: str) -> str:
 
 
 def follower_lists(training: DataFrame) -> DataFrame:
-    """Columns source, event_id, rank and page."""
+    """Columns source, event_id, rank and page.
+
+    An event follows those 1, 2, 4, 8 and so on steps before it, back to the start of the household's history.
+    Each such pair weighs one over its steps.
+    """
 
     def rank(group: DataFrame, groups: OrderedGroups) -> DataFrame:
         ranked = groups.with_running_total(groups.arrange(group), "1", "rank")
         return ranked.selectExpr("source", "event_id", "rank", f"{_page('rank')} AS page")
 
-    steps = training.selectExpr(f"explode({_SOURCES}) AS source", "event_id")
-    counts = materialize(steps.groupBy("source", "event_id").count())
-    return over_groups(counts, ["source"], [F.desc("count"), "event_id"], rank)
+    pairs = (
+        training.where("position > 1")
+        .selectExpr("*", "explode(sequence(0, length(bin(position - 1)) - 1)) AS power")
+        .selectExpr("household", "position - shiftleft(1L, power) AS position", "event_id", "pow(0.5, power) AS weight")
+        .join(training.selectExpr("household", "position", "event_id AS source"), ["household", "position"])
+        .select("source", "event_id", "weight")
+        .union(training.selectExpr(f"{_POPULAR}L", "event_id", "1D"))
+    )
+    weights = materialize(pairs.groupBy("source", "event_id").agg(F.sum("weight").alias("weight")))
+    return over_groups(weights, ["source"], [F.desc("weight"), "event_id"], rank)
 
 
-def offers(regulars: DataFrame, lists: DataFrame, places: int) -> DataFrame:
-    """Columns household_id, event_id and cost: a rank that doubles with each step into the past.
+def offers(attended: DataFrame, lists: DataFrame, places: int) -> DataFrame:
+    """Columns household_id, event_id and cost: the rank in a list, times the steps back to that list's event.
 
-    An event's best offer counts. So reading each list as deep as ``places`` plus the household's own events
-    gives exactly what reading it to the end would.
+    An event's best offer counts. The popular list alone fills all places by the rank ``enough``, so reading
+    each list up to that rank or that cost gives exactly what reading it to the end would.
     """
+    popular = attended.where("steps = 1").withColumns({"event_id": F.lit(_POPULAR), "steps": F.lit(_POPULAR_STEPS)})
     wanted = (
-        regulars.withColumn("depth", F.col("position") - 1 + places)
-        .selectExpr("household_id", "depth", f"posexplode({_SOURCES}) AS (age, source)")
-        .selectExpr("*", f"explode(sequence(0, {_page('depth')})) AS page")
+        spread(attended.unionByName(popular))
+        .withColumn("enough", F.col("own_events") + places)
+        .withColumn("depth", F.expr(f"least(enough, enough * {_POPULAR_STEPS} div steps)"))
+        .withColumn("page", F.expr(f"explode(sequence(0, {_page('depth')}))"))
+        .withColumnRenamed("event_id", "source")
     )
-    cost = f"IF(source = {_POPULAR}, {_LAST_RESORT} + rank, shiftleft(rank, age)) AS cost"
     entries = join_lookup(wanted, lists, ["source", "page"], "inner").where("rank <= depth")
-    return entries.selectExpr("household_id", "event_id", cost)
+    return entries.selectExpr("household_id", "event_id", "rank * steps AS cost")
 
 
 def recommend(visits: DataFrame, places: int) -> DataFrame:
     """The best ``places`` events for each regular household of ``household_events``, none of them its own."""
-    histories = materialize(event_histories(visits))
-    training, regulars = histories.where("NOT is_held_out"), histories.where("is_held_out")
-    attended = training.selectExpr("household_id", "event_id", "0L AS cost")
+    events = number_events(visits)
+    histories = materialize(event_histories(visits, events).withColumn("row_no", F.monotonically_increasing_id()))
+    training = histories.where("NOT is_held_out").select("household", "event_id", "position")
+    regulars = histories.where("is_held_out").selectExpr(
+        "household", "row_no AS household_id", "position - 1 AS own_events"
+    )
+    steps_back = join_lookup(training, regulars, ["household"], "inner").selectExpr(
+        "household_id", "event_id", "own_events", "own_events - position + 1 AS steps"
+    )
+    attended, lists = side_by_side(
+        visits.sparkSession, lambda: materialize(steps_back), lambda: materialize(follower_lists(training))
+    )
     eligible = (
-        offers(regulars, materialize(follower_lists(training)), places)
-        .union(attended)
+        offers(attended, lists, places)
+        .union(attended.selectExpr("household_id", "event_id", "0L AS cost"))
         .groupBy("household_id", "event_id")
         .agg(F.min("cost").alias("cost"))
         .where("cost > 0")
     )
-    best = top_per_key(eligible, ["household_id"], ["cost", "event_id"], places, "place")
-    addressed = best.join(regulars.select("household_id", *HOUSEHOLD), "household_id")
-    names = materialize(training.select("event_id", *EVENT).distinct())
-    return join_lookup(addressed, names, ["event_id"], "inner").select(*HOUSEHOLD, "place", *EVENT)
+    best = top_per_key(eligible, ["household_id"], ["cost", F.desc("event_id")], places, "place")
+    named = join_lookup(best.join(regulars, "household_id"), events, ["event_id"], "inner")
+    return named.select("household.*", "place", "event", "event_date")
 
 
 def event_recommendations(
     spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY, places: int = 10
 ) -> DataFrame:
-    """Recommend events to each regular household from what similar households registered for next."""
+    """Recommend events to each regular household from what similar households registered for later."""
     return recommend(household_events(read_table(spark, data_dir, "registrations"), home_country), places)

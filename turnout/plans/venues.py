@@ -85,11 +85,8 @@ def audience_centre_by_state(spark: SparkSession, data_dir: str, home_country: s
 
 
 def find_hubs(address_points: DataFrame, hubs: int, seed: int) -> DataFrame:
-    """Each hub's place on the map in metres, its addresses, and the sum of their squared distances from it.
-
-    The mainland's box has under 12,000 cells of 40 km, which bounds the summary that starts the search.
-    """
-    clusters = k_means(mainland_metres(address_points), hubs, seed, cell_size=40_000, tolerance=10_000)
+    """Each hub's place on the map in metres, its addresses, and the sum of their squared distances from it."""
+    clusters = k_means(mainland_metres(address_points), hubs, seed, tolerance=10_000)
     return clusters.selectExpr(
         "cluster AS hub", "x", "y", "points AS addresses", "squared_distance / 1e6 AS squared_km"
     )
