@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -13,6 +14,7 @@ from turnout.plans.maps import map_point_sample, sample_per_cell
 from turnout.plans.shared_sql import HOUSEHOLD, HOUSEHOLD_ROWS
 from turnout.sinks.tables import open_table
 from turnout.sources.tables import read_table
+from turnout.workspace import small_table
 
 
 def dated_households(data_dir: str) -> list[tuple]:
@@ -64,6 +66,13 @@ def test_donation_quantiles(spark, any_dir):
             assert first <= last and first - slack <= share * row.gifts <= last + slack
 
 
+def test_quantiles_of_huge_gifts_are_real_amounts(spark):
+    amounts = [Decimal(text) for text in ("1234567890123456.78", "9999999999999999.99", "-9999999999999999.99")]
+    gifts = [(date(2020, 4, day), amount) for day, amount in enumerate(amounts, 1)]
+    spread = estimates.estimate_quantiles(small_table(spark, gifts, "event_date date, amount decimal(18,2)"))
+    assert_same_rows(spread, [(day, 1, *[amount] * 6) for day, amount in gifts])
+
+
 def test_quantiles_of_a_date_too_large_to_keep_whole(spark):
     gifts = spark.range(0, 10**6, numPartitions=16).selectExpr(
         "DATE '2020-04-02' AS event_date", "CAST(id * 7919 % 1000000 AS decimal(18,2)) AS amount"

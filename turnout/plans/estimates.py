@@ -16,8 +16,8 @@ from turnout.workspace import materialize
 # HyperLogLog with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misplaces a quantile by under 0.15% of the gifts, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2048
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 REACH_DAYS = 90
@@ -86,15 +86,21 @@ def approx_rolling_reach(
 
 
 def estimate_quantiles(donations: DataFrame) -> DataFrame:
-    """Per event date, the exact count and extremes of the amounts, and a real amount near each quantile."""
-    estimates = [f"quantiles[{place}] AS {name}" for place, name in enumerate(QUANTILES)]
+    """Per event date, the exact count and extremes of the amounts, and a real amount near each quantile.
+
+    The sketch holds whole cents, since floating point would alter very large amounts.
+    """
+    estimates = [
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, {share}D) * 0.01 AS decimal(18,2)) AS {name}"
+        for name, share in QUANTILES.items()
+    ]
     return (
         donations.where("event_date IS NOT NULL AND amount IS NOT NULL")
         .groupBy("event_date")
         .agg(
             F.count("*").alias("gifts"),
             F.min("amount").alias("min_amount"),
-            F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.expr(f"kll_sketch_agg_bigint(bigint(amount * 100), {QUANTILE_SKETCH_SIZE}) AS sketch"),
             F.max("amount").alias("max_amount"),
         )
         .selectExpr("event_date", "gifts", "min_amount", *estimates, "max_amount")
