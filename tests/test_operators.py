@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
+from turnout.operators import skew
 from turnout.operators.components import connected_components
-from turnout.operators.groups import OrderedGroups, SlicedGroups
+from turnout.operators.groups import OrderedGroups, SlicedGroups, split_groups
 from turnout.operators.joins import join_lookup, join_on
 from turnout.operators.medians import exact_spread
 from turnout.operators.overlap import shared_members
@@ -42,6 +43,12 @@ def test_only_oversized_groups_are_hot(spark):
     assert hot_key_test(rows, ["id"]) is None
 
 
+def test_all_groups_are_sliced_when_the_hot_ones_are_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_HOT_KEYS", 1)
+    ordinary, hot = split_groups(skewed_rows(spark), ["key"])
+    assert (ordinary.count(), hot.count()) == (0, 60_000)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     facts, lookup = skewed_rows(spark), spark.range(2000).selectExpr("id div 2 AS key", "id AS value")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions import ColumnOrName
-from turnout.operators.joins import join_on
+from turnout.operators.joins import is_small, join_on
 from turnout.operators.skew import hot_key_test, shuffle_partitions
 from turnout.workspace import materialize
 
@@ -80,8 +80,8 @@ class SlicedGroups(OrderedGroups):
             .agg(F.expr(own).alias("_own"))
             .withColumn("_carried", F.expr(carried).over(Window.partitionBy(*self.keys).orderBy("_slice")))
         )
-        # The summary has at most one row per slice and one more per hot key.
-        return join_on(rows, F.broadcast(materialize(summary)), slice_keys)
+        summary = materialize(summary)
+        return join_on(rows, F.broadcast(summary) if is_small(summary) else summary, slice_keys)
 
 
 def split_groups(
@@ -91,7 +91,7 @@ def split_groups(
 
     Every later step that groups the first table by the keys, or by more, runs without another shuffle.
     """
-    is_hot = hot_key_test(rows, keys, min_rows)
+    is_hot = hot_key_test(rows, keys, min_rows, complete=True)
     if is_hot is None:
         return rows.repartition(*keys), None
     return rows.where(~is_hot).repartition(*keys), rows.where(is_hot)

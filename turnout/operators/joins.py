@@ -1,13 +1,18 @@
 """Equi-joins: one in which missing keys match each other, and one for lookups that survives hot keys."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.skew import hot_key_test, shuffle_partitions
 from turnout.settings import BROADCAST_BYTES
-from turnout.workspace import estimated_bytes, is_shuffled
+from turnout.workspace import estimated_bytes, is_shuffled, materialize
+
+# Ids are gathered in about 2**14 bands, and the widest gaps between those are skipped.
+_BAND_BITS = 14
+_SKIPPED_GAPS = 200
 
 
 def join_on(
@@ -35,6 +40,11 @@ def join_on(
     return left.join(right, equal, how).drop(*[f"_right_{name}" for name in pairs.values()])
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be sent to every executor."""
+    return estimated_bytes(table) <= BROADCAST_BYTES.value(table.sparkSession)
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows, perhaps mostly of one key, to a stored lookup table. Null keys match nothing.
 
@@ -43,7 +53,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     that would have to be computed twice to find those keys are left to Spark's adaptive skew join.
     """
     keys = list(keys)
-    if estimated_bytes(lookup) <= BROADCAST_BYTES.value(facts.sparkSession):
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     is_hot = None if facts.isStreaming or is_shuffled(facts) else hot_key_test(facts, keys)
     if is_hot is None:
@@ -55,9 +65,19 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_by_date(rows: DataFrame, per_date: DataFrame, how: str = "left") -> DataFrame:
-    """Attach a few figures from a table with one row per ``event_date``.
+def with_ids_of(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose whole-number ``key`` occurs in ``arrivals``.
 
-    It is broadcast because the calendar bounds it: ten thousand years have under four million days.
+    The arrivals' ids are first summed up as a few hundred ranges. That filter reaches the scan, so a table
+    that is stored in order of its key reads little for a small delivery.
     """
-    return rows.join(F.broadcast(per_date), "event_date", how)
+    ids = materialize(arrivals.select(key).dropna().distinct())
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return stored.limit(0)
+    band = F.shiftright(key, max(0, (high - low).bit_length() - _BAND_BITS))
+    bands = sorted(tuple(row)[1:] for row in ids.groupBy(band).agg(F.min(key), F.max(key)).collect())
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(bands)), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([low, *chain(*gaps[:_SKIPPED_GAPS]), high])
+    in_range = " OR ".join(f"({key} >= {first}L AND {key} <= {last}L)" for first, last in batched(ends, 2))
+    return join_lookup(stored.where(in_range), ids, [key], "semi")

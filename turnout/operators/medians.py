@@ -30,13 +30,14 @@ def middle_value(value: str) -> Column:
 def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Columns min_<value>, median_<value> and max_<value> for each group that has a non-null value.
 
-    Values are first counted in bands 0.4% wide, of which even the whole range of 64 bits has only some
-    twenty thousand. Only the band or two that hold the middle are then sorted value by value.
+    One scan counts each value. Those counts are added up in bands 0.4% wide, of which even the whole range of
+    64 bits has only some twenty thousand. Only the band or two that hold the middle are sorted value by value.
     """
     band = F.expr(f"int(signum({value}) * floor(log1p(abs({value})) * 256))")
     known = rows.where(f"{value} IS NOT NULL")
-    bands = known.groupBy(*keys, band.alias("band")).agg(
-        F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
+    counts = known.groupBy(*keys, value).agg(F.count("*").alias("n")).withColumn("band", band)
+    bands = counts.groupBy(*keys, "band").agg(
+        F.sum("n").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
     )
     group = Window.partitionBy(*keys)
     middle_bands = (
@@ -45,7 +46,6 @@ def exact_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .where("is_middle")
         .select(*keys, "band", "before", "total", "low", "high")
     )
-    counts = known.groupBy(*keys, value).agg(F.count("*").alias("n")).withColumn("band", band)
     before = F.min("before").over(group) + F.sum("n").over(group.orderBy(value)) - F.col("n")
     return (
         join_on(counts, middle_bands, [*keys, "band"], "inner")

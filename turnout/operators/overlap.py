@@ -2,7 +2,8 @@
 
 Sets only ever *meet* through a common member, and members are of three kinds:
 
-- Nearly all are in a few sets. Their meetings are listed, which is bounded work for each membership.
+- Nearly all are in a few sets. Their meetings are listed, which is bounded work for each membership, and is
+  done once for all members of the same sets.
 - A *hub*, such as an address that registered for nearly every event, would make nearly all sets meet
   although most then share nothing else. So hubs are counted afterwards, by intersecting the two sets' short
   lists of hubs. Sets that share nothing but hubs are still found: the less busy of two such hubs proposes
@@ -29,7 +30,7 @@ def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE, hubs: int
     sizes = memberships.groupBy("member").agg(F.count("*").alias("sets"))
     busy = materialize(sizes.where(f"sets > {tile_size}"))
     if busy.isEmpty():
-        return _total(_meetings(memberships.withColumn("weight", F.lit(1)))).where("shared >= 2")
+        return _total(_meetings(memberships)).where("shared >= 2")
 
     hub_members = materialize(busy.orderBy(F.desc("sets"), "member").limit(hubs))
     in_hubs = join_lookup(memberships, hub_members, ["member"], "inner")
@@ -40,7 +41,7 @@ def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE, hubs: int
     counting = memberships.withColumn("weight", F.lit(1))
     others = materialize(busy.join(hub_members, "member", "anti"))
     tiled = join_lookup(counting, others, ["member"], "semi").unionByName(proposing)
-    meetings = _meetings(join_lookup(counting, busy, ["member"], "anti"))
+    meetings = _meetings(join_lookup(memberships, busy, ["member"], "anti"))
     pairs = _total(meetings.unionByName(_tiled_meetings(materialize(tiled), tile_size)))
     for end in "ab":
         pairs = join_lookup(pairs, hubs_of.toDF(end, f"hubs_{end}"), [end])
@@ -50,29 +51,37 @@ def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE, hubs: int
 
 def _meetings(memberships: DataFrame) -> DataFrame:
     """For members of few sets, whose sets make a single tile."""
-    lists = memberships.groupBy("member", "weight").agg(F.collect_list("set_id").alias("sets"))
-    return _expand(lists.where("size(sets) > 1").selectExpr("weight", "sets AS rows", "sets AS columns"))
+    lists = memberships.groupBy("member").agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
+    return _within(lists.where("size(sets) > 1").groupBy("sets").agg(F.count("*").alias("weight")))
 
 
 def _tiled_meetings(memberships: DataFrame, tile_size: int) -> DataFrame:
     """For members of many sets, whose tiles go to different tasks."""
     strip_counts = memberships.groupBy("member").agg(F.ceil(F.count("*") / tile_size).alias("strips"))
-    strips = (
+    strips = materialize(
         join_lookup(memberships, materialize(strip_counts), ["member"], "inner")
         .groupBy("member", "weight", "strips", F.expr("pmod(xxhash64(set_id), strips) AS strip"))
-        .agg(F.collect_list("set_id").alias("sets"))
-        .selectExpr("*", "explode(sequence(0, strips - 1)) AS other")
+        .agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
     )
-    rows = strips.selectExpr("member", "strip AS i", "other AS j", "sets AS rows", "weight")
-    columns = strips.selectExpr("member", "other AS i", "strip AS j", "sets AS columns")
+    others = strips.selectExpr("*", "explode(sequence(0, strips - 1)) AS other")
+    rows = others.where("strip < other").selectExpr("member", "strip AS i", "other AS j", "sets AS rows", "weight")
+    columns = others.where("other < strip").selectExpr("member", "other AS i", "strip AS j", "sets AS columns")
     # A tile is few bytes but much work. Naming the number of tasks keeps Spark from merging them by size.
     tile, tasks = ["member", "i", "j"], max(cores(rows), shuffle_partitions(rows))
-    return _expand(rows.repartition(tasks, *tile).join(columns.hint("merge"), tile))
+    across = (
+        rows.repartition(tasks, *tile)
+        .join(columns.hint("merge"), tile)
+        .selectExpr("weight", "columns", "explode(rows) AS one")
+        .selectExpr("weight", "one", "explode(columns) AS another")
+        .selectExpr("least(one, another) AS a", "greatest(one, another) AS b", "weight")
+    )
+    return _within(strips).unionByName(across)
 
 
-def _expand(tiles: DataFrame) -> DataFrame:
-    by_row = tiles.selectExpr("weight", "columns", "explode(rows) AS a")
-    return by_row.selectExpr("a", "explode(columns) AS b", "weight").where("a < b")
+def _within(lists: DataFrame) -> DataFrame:
+    """Each set of a sorted list with those after it."""
+    firsts = lists.selectExpr("weight", "sets", "posexplode(slice(sets, 1, size(sets) - 1)) AS (place, a)")
+    return firsts.selectExpr("a", "explode(slice(sets, place + 2, size(sets))) AS b", "weight")
 
 
 def _total(meetings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnout.settings import MIN_HOT_ROWS
 from turnout.workspace import estimated_bytes
 
-# A key beyond the busiest this many holds under 0.05% of the rows, and is treated like any other.
+# The most keys that a condition lists.
 _MAX_HOT_KEYS = 2_000
 
 # A group of this size is split even if the session has so few partitions that it is no more than a task's share.
@@ -23,11 +23,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Column | None:
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, complete: bool = False
+) -> Column | None:
     """A condition that is true for the keys with more than half a task's share of rows; None if none has.
 
     Group sizes are estimated from a sample. The answer only chooses between two exact ways of doing the
-    same work, so a wrong estimate costs time but never changes a result.
+    same work, so a wrong estimate costs time but never changes a result. Where hot keys are too many to list,
+    a ``complete`` condition is true for every key; otherwise it names the busiest.
     """
     if min_rows is None:
         min_rows = MIN_HOT_ROWS.value(rows.sparkSession)
@@ -39,8 +42,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int | None = No
     sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{key} AS key")
     # The rollup adds a row with a null key, which counts the whole sample.
     large = sample.rollup("key").count().where(f"count > {min_rows * fraction}")
-    busiest = dict(large.orderBy(F.desc("count")).head(_MAX_HOT_KEYS + 1))
+    busiest = dict(large.orderBy(F.desc("count")).head(_MAX_HOT_KEYS + 2))
     task_share = busiest.pop(None, 0) / fraction / shuffle_partitions(rows)
     limit = max(min_rows, min(task_share / 2, _ALWAYS_HOT_ROWS))
     hot = [str(value) for value, sampled in busiest.items() if sampled / fraction > limit]
+    if complete and len(hot) > _MAX_HOT_KEYS:
+        return F.lit(True)
     return F.expr(f"{key} IN ({', '.join(hot)})") if hot else None

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from turnout.functions.charts import captioned, dollar_label, month_label, tooltip, within_limits
 from turnout.functions.dates import month_of
 from turnout.functions.numbers import sum_of_known
-from turnout.operators.joins import join_by_date
 from turnout.operators.medians import exact_spread
-from turnout.plans.viewing import event_list, read_metrics
+from turnout.plans.viewing import event_list, read_metrics, since
 from turnout.settings import DONATION_SPREAD_LIMITS, DONATION_TOTAL_LIMITS, PROGRAMME_START, Limits
 from turnout.sinks.tables import publish_table
-from turnout.sources.tables import read_table
+from turnout.sources.tables import read_table, read_tables
 
 # The smallest gift of each level, in dollars.
 GIFT_LEVELS = (0, 10, 25, 50, 100, 250, 1000)
@@ -47,7 +46,7 @@ def totals_chart(metrics: DataFrame, donations: DataFrame, limits: Limits = DONA
         "label": tooltip("name", "event_date", captioned("Amount", "donations")),
         "month_label": month_label("event_date"),
     }
-    return _in_date_order(join_by_date(event_list(metrics), totals_per_date(donations))).withColumns(chart)
+    return _events_with(metrics, totals_per_date(donations)).withColumns(chart)
 
 
 def donation_totals(
@@ -58,7 +57,7 @@ def donation_totals(
     limits: Limits = DONATION_TOTAL_LIMITS,
 ) -> DataFrame:
     """Publish the donation line chart: every event with the total given on its date."""
-    chart = totals_chart(read_metrics(spark, data_dir, start), read_table(spark, data_dir, "donations"), limits)
+    chart = totals_chart(*_read_since(spark, data_dir, start), limits)
     return publish_table(chart, output_dir, "donation_totals")
 
 
@@ -78,8 +77,7 @@ def spread_chart(metrics: DataFrame, donations: DataFrame, limits: Limits = DONA
         "label": tooltip("name", "event_date", *figures),
         "month_label": month_label("event_date"),
     }
-    spread = exact_spread(donations, ["event_date"], "amount")
-    return _in_date_order(join_by_date(event_list(metrics), spread)).withColumns(chart)
+    return _events_with(metrics, exact_spread(donations, ["event_date"], "amount")).withColumns(chart)
 
 
 def donation_spread(
@@ -90,12 +88,16 @@ def donation_spread(
     limits: Limits = DONATION_SPREAD_LIMITS,
 ) -> DataFrame:
     """Publish the donation ribbon chart: every event with its date's smallest, median and largest gift."""
-    chart = spread_chart(read_metrics(spark, data_dir, start), read_table(spark, data_dir, "donations"), limits)
+    chart = spread_chart(*_read_since(spark, data_dir, start), limits)
     return publish_table(chart, output_dir, "donation_spread")
 
 
-def _in_date_order(events: DataFrame) -> DataFrame:
-    return events.orderBy("event_date", F.asc_nulls_last("name"))
+def _events_with(metrics: DataFrame, per_date: DataFrame) -> DataFrame:
+    return event_list(metrics).join(per_date, "event_date", "left").orderBy("event_date", F.asc_nulls_last("name"))
+
+
+def _read_since(spark: SparkSession, data_dir: str, start: date) -> list[DataFrame]:
+    return [since(rows, start) for rows in read_tables(spark, data_dir, "event_metrics", "donations")]
 
 
 def gifts_by_level(donations: DataFrame, levels: Sequence[int] = GIFT_LEVELS) -> DataFrame:

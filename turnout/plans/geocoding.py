@@ -39,11 +39,11 @@ def domestic_points(registrations: DataFrame, address_points: DataFrame, home_co
 
 def count_points_by_county(points: DataFrame, county_shapes: DataFrame, region_codes: DataFrame) -> DataFrame:
     """The addresses that each county covers, and how many of them are on_border and count for a neighbour too."""
-    covered = with_covering_shapes(points, county_shapes, COUNTY)
+    covered = with_covering_shapes(materialize(points.groupBy("lon", "lat").count()), county_shapes, COUNTY)
     counts = (
-        per_covering_shape(covered.selectExpr("size(covering) > 1 AS is_shared", "covering"))
+        per_covering_shape(covered.selectExpr("count", "IF(size(covering) > 1, count, 0) AS shared", "covering"))
         .groupBy(*COUNTY)
-        .agg(F.count("*").alias("addresses"), F.count_if("is_shared").alias("on_border"))
+        .agg(F.sum("count").alias("addresses"), F.sum("shared").alias("on_border"))
     )
     named = with_county_names(counts, region_codes, "state_name")
     return named.select(*COUNTY, "county", "state", "addresses", "on_border")
@@ -63,17 +63,19 @@ def compare_with_zip_areas(points: DataFrame, zcta_shapes: DataFrame) -> DataFra
     ``likely_zip`` is the area with the most of the points that lie elsewhere. Areas may overlap, so a point
     votes for each one that covers it but is counted only at the first.
     """
+    places = materialize(points.groupBy(zip5("zip").alias("zip"), "lon", "lat").count())
+    verdicts = {
+        "inside": "place = 0 AND at_home",
+        "elsewhere": "place = 0 AND NOT at_home",
+        "nowhere": "place IS NULL",
+        "votes": "place IS NOT NULL AND NOT at_home",
+    }
     votes = (
-        with_covering_shapes(points.withColumn("zip", zip5("zip")), zcta_shapes, ["zip"])
-        .selectExpr("zip", "covering.zip AS areas")
-        .selectExpr("zip", "array_contains(areas, zip) IS TRUE AS at_home", "posexplode_outer(areas) AS (place, area)")
+        with_covering_shapes(places, zcta_shapes, ["zip"])
+        .selectExpr("zip", "count", "covering.zip AS areas")
+        .selectExpr("*", "array_contains(areas, zip) IS TRUE AS at_home", "posexplode_outer(areas) AS (place, area)")
         .groupBy("zip", "area")
-        .agg(
-            F.expr("count_if(place = 0 AND at_home) AS inside"),
-            F.expr("count_if(place = 0 AND NOT at_home) AS elsewhere"),
-            F.expr("count_if(place IS NULL) AS nowhere"),
-            F.expr("count_if(place IS NOT NULL AND NOT at_home) AS votes"),
-        )
+        .agg(*[F.expr(f"sum(IF({holds}, count, 0)) AS {name}") for name, holds in verdicts.items()])
     )
     return votes.groupBy("zip").agg(
         *[F.sum(verdict).alias(verdict) for verdict in ("inside", "elsewhere", "nowhere")],

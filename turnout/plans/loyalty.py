@@ -95,7 +95,8 @@ def overlapping_audiences(visits: DataFrame) -> DataFrame:
     audiences = materialize(numbered.select(F.struct(*HOUSEHOLD).alias("member"), "set_id"))
     sized = events.join(audiences.groupBy("set_id").count(), "set_id")
     details = materialize(sized.select("set_id", F.struct("event_date", "event", "count").alias("details")))
-    pairs = shared_members(audiences)
+    attended_by_several = details.where("details.count > 1").select("set_id")
+    pairs = shared_members(join_lookup(audiences, attended_by_several, ["set_id"], "semi"))
     for end in "ab":
         pairs = join_lookup(pairs, details.toDF(end, f"of_{end}"), [end])
     return pairs.selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b", "shared").selectExpr(

@@ -194,11 +194,9 @@ def sample_per_cell(points: DataFrame, per_cell: int, seed: int) -> DataFrame:
     cell = ["cell_lon", "cell_lat"]
     celled = located(points).selectExpr("int(floor(lon)) AS cell_lon", "int(floor(lat)) AS cell_lat", "*")
     drawn = celled.withColumn("lot", F.xxhash64(F.lit(seed), "address"))
-    # The globe has fewer than 66,000 whole-degree cells.
-    sizes = F.broadcast(celled.groupBy(*cell).count())
     return (
         top_per_key(drawn, cell, ["lot", "address"], per_cell, "pick")
-        .join(sizes, cell)
+        .join(celled.groupBy(*cell).count(), cell)
         .selectExpr(*cell, "pick", "address", "lon", "lat", f"count / least(count, {per_cell}) AS weight")
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.addresses import EVENT, clean
-from turnout.operators.joins import join_by_date
 from turnout.plans.donations import totals_per_date
 from turnout.plans.viewing import read_metrics, views_per_event
 from turnout.settings import HOME_COUNTRY, PROGRAMME_START
@@ -15,9 +14,10 @@ from turnout.sources.tables import read_table, read_tables
 TRAILING_DAYS = 28
 
 
-def _views_per_date(metrics: DataFrame) -> DataFrame:
+def _with_day_totals(rows: DataFrame, metrics: DataFrame, donations: DataFrame) -> DataFrame:
     by_date = views_per_event(metrics).groupBy("event_date")
-    return by_date.agg(F.count("*").alias("events"), F.sum("views").alias("day_views"))
+    views = by_date.agg(F.count("*").alias("events"), F.sum("views").alias("day_views"))
+    return rows.join(views, "event_date", "left").join(totals_per_date(donations), "event_date", "left")
 
 
 def score_events(
@@ -36,7 +36,7 @@ def score_events(
         .agg(F.count("*").alias("registrations"), F.count_if("from_abroad").alias("international"))
     )
     events = views_per_event(metrics).join(signups, ["event_date", "name"], "left")
-    return join_by_date(join_by_date(events, _views_per_date(metrics)), totals_per_date(donations)).selectExpr(
+    return _with_day_totals(events, metrics, donations).selectExpr(
         "event_date",
         "name",
         "views",
@@ -62,7 +62,7 @@ def daily_series(metrics: DataFrame, donations: DataFrame, start: date = PROGRAM
     """
     last = metrics.agg(F.max("event_date").alias("last"))
     days = last.select(F.explode(F.sequence(F.lit(start), "last")).alias("event_date"))
-    series = join_by_date(join_by_date(days, _views_per_date(metrics)), totals_per_date(donations)).selectExpr(
+    series = _with_day_totals(days, metrics, donations).selectExpr(
         "event_date AS day",
         "coalesce(events, 0) AS events",
         "coalesce(day_views, 0) AS views",

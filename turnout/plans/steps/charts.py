@@ -15,7 +15,6 @@ from turnout.functions.charts import (
 )
 from turnout.functions.numbers import zero_if_null
 from turnout.operators.addresses import households_per_zip
-from turnout.operators.joins import join_by_date
 from turnout.operators.medians import exact_spread
 from turnout.plans.donations import gifts_per_date, totals_per_date
 from turnout.plans.viewing import PLATFORMS, event_list, platform_rows, since, stack_views
@@ -72,7 +71,7 @@ def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def gift_counts_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every event with the number of gifts on its date, which is null if the log has none."""
     per_date = gifts_per_date(_gifts(spark, data_dir)).select("event_date", "gifts")
-    return join_by_date(event_list(_metrics(spark, data_dir)), per_date)
+    return event_list(_metrics(spark, data_dir)).join(per_date, "event_date", "left")
 
 
 def daily_gift_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators.joins import join_by_date
 from turnout.plans.donations import gifts_per_date
 from turnout.plans.viewing import event_list, read_metrics
 from turnout.settings import PROGRAMME_START
@@ -34,7 +33,7 @@ class LiveDonations(LiveTable):
         self.table().upsert(batch, facts)
 
     def read(self) -> DataFrame:
-        return join_by_date(event_list(self.metrics), self.table().read()).fillna({"gifts": 0})
+        return event_list(self.metrics).join(self.table().read(), "event_date", "left").fillna({"gifts": 0})
 
 
 def stream_donation_totals(
