@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +82,30 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
+def rows_scanned(rows: DataFrame) -> list[int]:
+    """Compute ``rows``, and tell how many rows each of its file scans read."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows.collect()
+    finally:
+        rows.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return [scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())]
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """The DataFrames that the enclosed job writes as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield frames
+
+
 class Interrupted(Exception):
     """Stands for the application being killed."""
 

@@ -3,12 +3,15 @@
 import csv
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_same_rows, published_files, tuples
+from tests.support import Interrupted, assert_same_rows, published_files, rows_scanned, tuples
+from turnout.files import Folder
+from turnout.operators.joins import with_ids_of
 from turnout.sinks.editions import Output
-from turnout.sinks.tables import MAX_PARTS, KeyedTable, Table, TallyTable, open_table
+from turnout.sinks.tables import MAX_PARTS, KeyedTable, SortedTable, Table, TallyTable, open_table
 from turnout.sinks.text_files import read_csv, write_csv
 from turnout.workspace import small_table
 
@@ -34,17 +37,51 @@ def test_of_two_writers_the_second_is_refused(spark, tmp_path):
     assert Output(spark, tmp_path).facts == {"writer": 1}
 
 
-def test_replacing_removes_nothing_but_lists_what_is_superseded(spark, tmp_path):
+def test_an_ordinary_reader_sees_one_report_and_nothing_is_removed(spark, tmp_path):
+    for size in (5, 2):
+        write_csv(spark.range(size), Output(spark, tmp_path))
+        assert spark.read.csv(f"{tmp_path}/current", header=True).count() == size
+        assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == size
     (tmp_path / "notes.txt").write_text("someone else's file")
-    earlier = Table(spark, tmp_path, "id bigint")
-    earlier.replace(spark.range(2))
-    later = Table(spark, tmp_path, "id bigint")
-    later.replace(spark.range(1))
-    assert (earlier.read().count(), later.read().count()) == (2, 1)
-    assert later.superseded() == earlier.paths()
+    write_csv(spark.range(1), Output(spark, tmp_path))
+    assert [spark.read.csv(path, header=True).count() for path in Output(spark, tmp_path).superseded()] == [5, 2]
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_foreign_folder_called_current_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError, match="someone else"):
+        Table(spark, tmp_path, "id bigint").replace(spark.range(1))
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_stop_while_folders_are_swapped_is_made_good(spark, tmp_path, renames):
+    Table(spark, tmp_path, "id bigint").replace(spark.range(1))
+    rename, allowed = Folder.rename, iter(range(renames))
+
+    def rename_or_stop(folder: Folder, *names: str) -> None:
+        if next(allowed, None) is None:
+            raise Interrupted
+        rename(folder, *names)
+
+    with patch.object(Folder, "rename", rename_or_stop), pytest.raises(Interrupted):
+        Table(spark, tmp_path, "id bigint").replace(spark.range(2), {"run": 2})
+    table = Table(spark, tmp_path, "id bigint")
+    assert table.read().count() == 2 and not table.states({"run": 2})
+    table.replace(table.read().union(spark.range(1)))
+    assert [spark.read.parquet(path).count() for path in [*table.superseded(), f"{tmp_path}/current"]] == [1, 2, 3]
+
+
+def test_a_few_ids_read_little_of_a_sorted_table(spark, tmp_path):
+    table = SortedTable(spark, tmp_path, "id bigint", ["id"])
+    table.upsert(spark.range(10**6).selectExpr("id * 7919 % 1000000 AS id"))
+    wanted = small_table(spark, [(3,), (3,), (None,), (999_990,), (10**7,)], "id bigint")
+    found = with_ids_of(table.read(), wanted, "id")
+    assert max(rows_scanned(found)) <= 50_000
+    assert_same_rows(found, [(3,), (999_990,)])
+    assert with_ids_of(table.read(), spark.range(0, 10**6, 500), "id").count() == 2000
+
+
 def test_the_newest_upsert_wins_and_small_changes_leave_the_bulk_alone(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
     expected = {f"key {number}": number for number in range(20_000)}

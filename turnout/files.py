@@ -23,9 +23,26 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._child("")).isDirectory()
+
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._child(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry. Only for what the running job has made itself."""
+        self._system.delete(self._child(name), True)
+
+    def version(self) -> tuple[int, int]:
+        """The modification time and length of the path itself."""
+        status = self._system.getFileStatus(self._child(""))
+        return status.getModificationTime(), status.getLen()
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
         return self._system.getContentSummary(self._child(name)).getLength()
@@ -67,7 +84,7 @@ class ScratchFolder(Folder):
 
     def discard(self) -> None:
         self._system.cancelDeleteOnExit(self._child(""))
-        self._system.delete(self._child(""), True)
+        self.remove("")
 
 
 def locate(path: str) -> tuple[FileSystem, str]:

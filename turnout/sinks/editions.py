@@ -1,14 +1,19 @@
 """Publishing that is safe to interrupt.
 
-Overwriting a folder destroys the old report before the new one exists. Here a job writes into a new
+Overwriting a folder destroys the old report before the new one exists. Here a job writes into a new hidden
 subfolder, a *part*, and then adds a small numbered file to ``_editions`` that names the parts in force.
 The highest number is the current edition. A job that stops half-way leaves the last edition as it was.
+
+A report that is replaced as a whole is then renamed to ``current``, where any tool can read it, and the one
+before it goes back among the hidden parts.
 """
 
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -18,7 +23,11 @@ from turnout.files import Folder
 
 Facts = Mapping[str, Any]
 
+CURRENT = "current"
+
+_PARTS = "_parts"
 _PART_NAME = re.compile("[0-9]{8}-[0-9a-f]{12}")
+_new_parts: ContextVar[list[tuple[str, str]]] = ContextVar("new_parts")
 
 
 def _record_name(edition: int) -> str:
@@ -51,31 +60,86 @@ class Output:
         self.parts: list[str] = record.get("parts", [])
         self.facts: Facts = record.get("facts", {})
         self.layout: dict = record.get("layout", {})
+        self._shown: str | None = record.get("shown")
+        self._shown_before: str | None = record.get("shown_before")
 
     def new_part(self) -> str:
-        """An unused name for a subfolder, which starts with the edition that it is meant for."""
-        return f"{self.edition + 1:08d}-{uuid4().hex[:12]}"
+        """An unused name for a subfolder, which bears the edition that it is meant for."""
+        part = f"{_PARTS}/{self.edition + 1:08d}-{uuid4().hex[:12]}"
+        _new_parts.get([]).append((self.folder.path, part))
+        return part
+
+    def place_of(self, part: str) -> str:
+        """The subfolder in which a part lies now."""
+        return CURRENT if part == self._shown and not self._awaits_renaming() else part
 
     def path_of(self, part: str) -> str:
-        return f"{self.folder.path}/{part}"
+        return f"{self.folder.path}/{self.place_of(part)}"
 
     def paths(self) -> list[str]:
         """Where the current edition's data is."""
         return [self.path_of(part) for part in self.parts]
 
     def states(self, facts: Facts) -> bool:
-        """Whether there is an edition, and it was published with these facts."""
-        return self.edition > 0 and all(self.facts.get(name) == value for name, value in facts.items())
+        """Whether there is a finished edition, and it was published with these facts."""
+        agrees = all(self.facts.get(name) == value for name, value in facts.items())
+        return self.edition > 0 and agrees and not self._awaits_renaming()
 
-    def publish(self, parts: Sequence[str], facts: Facts | None = None) -> None:
-        """Make ``parts`` current. Raises ``FileExistsError`` if another writer published meanwhile."""
+    def publish(self, parts: Sequence[str], facts: Facts | None = None, shown: str | None = None) -> None:
+        """Put ``parts`` in force. Raises ``FileExistsError`` if another writer published meanwhile."""
+        self._finish_renaming()
         record = {"edition": self.edition + 1, "parts": list(parts), "facts": dict(facts or {}), "layout": self.layout}
-        text = json.dumps(record, indent=1)
+        text = json.dumps(record | {"shown": shown, "shown_before": self._shown}, indent=1)
         self.folder.create_text(_record_name(record["edition"]), text)
         self._adopt(json.loads(text))
+        self._finish_renaming()
+
+    def replace_with(self, part: str, facts: Facts | None = None) -> None:
+        """Publish one part as the whole output, in the subfolder ``current``."""
+        if not (self._shown or self._shown_before) and self.folder.has(CURRENT):
+            raise FileExistsError(f"{self.folder.path}/{CURRENT} belongs to someone else.")
+        self.publish([part], facts, part)
 
     def superseded(self) -> list[str]:
         """Subfolders that no current or future edition needs, for a retention policy to remove."""
-        in_force = {part.split("/")[0] for part in self.parts}
-        older = [name for name in self.folder.names() if _PART_NAME.match(name) and int(name[:8]) <= self.edition]
-        return [self.path_of(name) for name in older if name not in in_force]
+        names = Folder(self.spark, f"{self.folder.path}/{_PARTS}").names()
+        older = [f"{_PARTS}/{name}" for name in names if _PART_NAME.match(name) and int(name[:8]) <= self.edition]
+        in_force = {"/".join(part.split("/")[:2]) for part in self.parts}
+        return [self.path_of(part) for part in older if part not in in_force]
+
+    def _awaits_renaming(self) -> bool:
+        return self._shown is not None and self.folder.has(self._shown)
+
+    def _finish_renaming(self) -> None:
+        """Bring ``current`` in line with the edition. After a stop, this does only what is left."""
+        is_due = self._awaits_renaming()
+        if self._shown_before and (is_due or not self._shown) and self.folder.has(CURRENT):
+            self.folder.rename(CURRENT, self._shown_before)
+        if is_due:
+            self.folder.rename(self._shown, CURRENT)
+
+
+class OwnParts:
+    """The parts that one running stream has written. It clears away those that it has superseded itself."""
+
+    # How many more batches a superseded part is kept, for readers that are still at it.
+    GRACE_BATCHES = 2
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._idle_batches: dict[tuple[str, str], int] = {}
+
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        token = _new_parts.set([])
+        try:
+            yield
+            self._idle_batches |= dict.fromkeys(_new_parts.get(), 0)
+        finally:
+            _new_parts.reset(token)
+        outputs = {path: Output(self._spark, path) for path in {path for path, _ in self._idle_batches}}
+        for path, part in [(path, part) for path, part in self._idle_batches if part not in outputs[path].parts]:
+            self._idle_batches[path, part] += 1
+            if self._idle_batches[path, part] > self.GRACE_BATCHES:
+                outputs[path].folder.remove(part)
+                del self._idle_batches[path, part]

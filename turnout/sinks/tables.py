@@ -1,7 +1,10 @@
 """Parquet tables that are replaced, extended or updated one edition at a time."""
 
 from collections.abc import Sequence
+from copy import copy
+from datetime import date
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from turnout.operators.groups import latest_per_key
 from turnout.operators.joins import join_on
+from turnout.operators.skew import shuffle_partitions
 from turnout.sinks.editions import Facts, Output
 from turnout.workspace import output_path, small_table
 
@@ -33,6 +37,11 @@ class Table(Output):
         return self._scan(parts)
 
     def replace(self, rows: DataFrame, facts: Facts | None = None) -> None:
+        """Replace all rows. Any Parquet reader finds them in the subfolder ``current``."""
+        self.replace_with(self._write(rows), facts)
+
+    def supersede(self, rows: DataFrame, facts: Facts | None = None) -> None:
+        """Replace all rows but move no file, for a table that is read while it changes."""
         self.publish([self._write(rows)], facts)
 
     def append(self, rows: DataFrame, facts: Facts | None = None) -> None:
@@ -42,7 +51,7 @@ class Table(Output):
     def merge_newer_parts(self) -> None:
         """Keep the parts few. An old part is only rewritten once the newer ones together are as large."""
         if len(self.parts) >= MAX_PARTS:
-            sizes = [self.folder.size(part) for part in self.parts]
+            sizes = [self.folder.size(self.place_of(part)) for part in self.parts]
             outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
             first = min([*outgrown, len(sizes) - 2])
             self.publish([*self.parts[:first], self._write(self.rows_of(self.parts[first:]))], self.facts)
@@ -74,7 +83,7 @@ class ScreenedTable(Table):
         return self._halves(parts, "false", "true")
 
     def _halves(self, parts: Sequence[str], *quarantined: str) -> DataFrame:
-        halves = [f"{part}/quarantined={value}" for part in parts for value in quarantined]
+        halves = [f"{self.place_of(part)}/quarantined={value}" for part in parts for value in quarantined]
         return self._scan([half for half in halves if self.folder.has(half)])
 
     def _write(self, rows: DataFrame) -> str:
@@ -103,6 +112,43 @@ class KeyedTable(Table):
         return unchanged.unionByName(changes)
 
 
+class SortedTable(KeyedTable):
+    """A keyed table that is stored in key order, so that a filter on the first key skips most of it."""
+
+    def _write(self, rows: DataFrame) -> str:
+        return super()._write(rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
+
+
+class DailyTable(Table):
+    """A table with a folder for each value of its column ``day``, which is never null."""
+
+    _days: Sequence[date] | None = None
+
+    def on_days_of(self, rows: DataFrame) -> Self:
+        """A view that opens only the folders of the days that occur in ``rows``."""
+        view = copy(self)
+        view._days = [day for (day,) in rows.select("day").distinct().collect()]
+        return view
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        folders = [self.place_of(part) for part in parts]
+        if self._days is not None:
+            folders = list(filter(self.folder.has, (f"{part}/on={day}" for part in folders for day in self._days)))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.path_of, folders)) if folders else super()._scan([])
+
+    def _write(self, rows: DataFrame) -> str:
+        part, rows = self.new_part(), rows.selectExpr(*self.schema.names, "day AS `on`")
+        # The hash lets a busy day be written by several tasks.
+        by_day = rows.repartitionByRange(shuffle_partitions(rows), "day", F.xxhash64(*self.schema.names))
+        by_day.write.partitionBy("on").parquet(self.path_of(part))
+        return part
+
+
+class DailyKeyedTable(KeyedTable, DailyTable):
+    """A keyed table with a folder per day. The day must be one of the keys."""
+
+
 class TallyTable(Table):
     """Counts per key, which are the sums over all parts. A key whose counts all reach 0 is gone."""
 
@@ -145,5 +191,6 @@ def _reopen(spark: SparkSession, path: str) -> Table:
     layout = Output(spark, path).layout
     if not layout:
         raise FileNotFoundError(f"No table has been published at {path}.")
-    kinds = {kind.__name__: kind for kind in (Table, ScreenedTable, KeyedTable, TallyTable)}
-    return kinds[layout["kind"]](spark, path, layout["schema"], layout["keys"])
+    kinds = (Table, ScreenedTable, KeyedTable, SortedTable, DailyTable, DailyKeyedTable, TallyTable)
+    (kind,) = (kind for kind in kinds if kind.__name__ == layout["kind"])
+    return kind(spark, path, layout["schema"], layout["keys"])

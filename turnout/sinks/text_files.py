@@ -17,6 +17,7 @@ CSV_DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -29,7 +30,7 @@ def write_csv(rows: DataFrame, output: Output, facts: Facts | None = None) -> No
     """Replace ``output`` with CSV files. Sorted rows stay in order when files are taken by name."""
     part = output.new_part()
     rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(output.path_of(part))
-    output.publish([part], facts)
+    output.replace_with(part, facts)
 
 
 def read_csv(output: Output, schema: StructType | str) -> DataFrame:
@@ -48,4 +49,4 @@ def write_point_features(points: DataFrame, output: Output) -> None:
     feature = F.concat(F.lit('{"type":"Feature","properties":{},"geometry":'), geometry, F.lit("}"))
     part = output.new_part()
     points.dropna(subset=["lon", "lat"]).select(feature).write.text(output.path_of(part))
-    output.publish([part])
+    output.replace_with(part)

@@ -37,7 +37,7 @@ def write_workbooks(
     of a sheet go on in ``<name>.2.xlsx`` and so forth, which also bounds what any one task holds.
     """
     header, part = rows.columns, output.new_part()
-    folder = output.path_of(part).removeprefix("file:")
+    folder = output.path_of(part)
 
     def number_rows(named: DataFrame, groups: OrderedGroups) -> DataFrame:
         numbered = groups.with_running_total(groups.arrange(named), "1", "_row")
@@ -57,5 +57,5 @@ def write_workbooks(
         output.folder.make(part)
         if isinstance(name, str):
             save_whole(f"{folder}/{name}.xlsx", workbook_bytes(header, []))
-    output.publish([part], facts)
-    return folder
+    output.replace_with(part, facts)
+    return output.path_of(part).removeprefix("file:")
