@@ -1,18 +1,28 @@
 """Streams over several batches, in random order of time, with an empty batch and with stops in the middle of one."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from tests import messy_world
 from tests.small_world import US
-from tests.support import add_file, assert_matches_sql, assert_same_rows, interrupted, run_sql, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    interrupted,
+    run_sql,
+    write_tables,
+    written_frames,
+)
 from turnout.catalogue import jobs, statements
-from turnout.sources.tables import stream_table
+from turnout.sinks.editions import OwnParts
+from turnout.sources.tables import read_tables, stream_table
+from turnout.streaming.counties import LiveCountyHouseholds
 from turnout.streaming.feed import LiveFeedRecords
-from turnout.streaming.signups import LiveDailySignups, first_deliveries, news
+from turnout.streaming.signups import LiveDailySignups
 from turnout.streaming.visits import stream_signup_visits
-from turnout.workspace import materialize
 
 # Each stream's source, and the table that it writes last.
 STREAMS = {
@@ -95,17 +105,38 @@ def test_a_late_row_joins_two_visits_across_midnight(spark, tmp_path):
     assert_same_rows(visits_after(30), [(at(0), at(60), 3), apart])
 
 
-def test_a_batch_skips_the_stored_changes_of_other_days(spark):
-    rows = spark.range(800).selectExpr(
-        "id AS registration_id", "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(int(id)) AS changed_at", "'A' AS event"
-    )
-    changes = first_deliveries(rows.selectExpr("*", "changed_at AS fetched_at"))
-    seen = materialize(changes.where("registration_id < 790").repartitionByRange(8, "day"))
-    fresh = news(materialize(changes.where("registration_id >= 780")), seen)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert len(fresh.collect()) == 10
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
-    assert max(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())) < 200
+@pytest.mark.parametrize("name", ["stream_daily_signups", "stream_signup_visits", "stream_feed_ingest"])
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, name):
+    def deliver(days, minute: int) -> None:
+        times = {60 * day + minute: datetime(2020, 1, 1, 12, minute) + timedelta(day) for day in days}
+        signup = ("A", None, 1, "1 Elm", None, None, "00501", US)
+        add_file(tmp_path, "registrations", [(number, *signup, time, time) for number, time in times.items()])
+        body = '{{"value": [{{"DateChanged": "{}"}}]}}'
+        add_file(tmp_path, "feed_responses", [(number, time, body.format(time)) for number, time in times.items()])
+
+    deliver(range(40), 0)
+    jobs()[name](spark, tmp_path, tmp_path)
+    deliver([2, 39, 40], 10)
+    with written_frames() as frames:
+        result = jobs()[name](spark, tmp_path, tmp_path)
+    history = [file for rows in frames for file in rows.inputFiles() if "/_parts/" in file]
+    assert {re.search("on=([0-9-]+)", file)[1] for file in history} == {"2020-01-03", "2020-02-09"}
+    assert_matches_sql(result, tmp_path, statements()[name])
+
+
+def test_a_running_stream_clears_away_only_the_parts_that_it_wrote(spark, tmp_path):
+    tables = messy_world.tables(size=200)
+    data_dir = write_tables(tmp_path, **tables | {"registrations": tables["registrations"][::7]})
+
+    def catch_up() -> LiveCountyHouseholds:
+        lookups = read_tables(spark, data_dir, "zip_lookup", "county_shapes", "region_codes")
+        live = LiveCountyHouseholds(f"{tmp_path}/live", *lookups)
+        live.catch_up(stream_table(spark, data_dir, "registrations", files_per_batch=1))
+        return live
+
+    earlier_run = catch_up().table().paths()
+    for delivery in range(1, 7):
+        add_file(data_dir, "registrations", tables["registrations"][delivery::7])
+    live = catch_up()
+    assert live.table().superseded()[: -OwnParts.GRACE_BATCHES] == earlier_run
+    assert_matches_sql(live.read(), data_dir, statements()["stream_households_by_county"])

@@ -47,7 +47,7 @@ class LiveCountyHouseholds(LiveTable):
             .groupBy(*COUNTY)
             .agg(F.sum("n").alias("n"), F.min("first_fetched_at").alias("first_fetched_at"))
         )
-        table.replace(with_county_names(counts, self.region_codes, "state_name"), facts)
+        table.supersede(with_county_names(counts, self.region_codes, "state_name"), facts)
 
 
 def stream_households_by_county(

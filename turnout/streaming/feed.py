@@ -1,30 +1,49 @@
-"""The registration feed, ingested as it lands."""
+"""The registration feed, ingested as it lands.
+
+The stream has no state. The SHA-256 digests of the records seen so far are stored by day of entry, and a
+batch reads only the days that its own records fall into.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.sinks.editions import Facts
-from turnout.sinks.tables import ScreenedTable
+from turnout.sinks.tables import DailyTable, ScreenedTable
 from turnout.sources.feed import RECORD_COLUMNS, SCREENED_RECORDS, screen_responses
 from turnout.sources.tables import stream_table
-from turnout.streaming.live_table import LiveTable, sightings
-from turnout.workspace import output_path
+from turnout.streaming.live_table import LiveTable
+from turnout.workspace import materialize, output_path
 
 _COLUMNS = (*RECORD_COLUMNS, "rejection")
 
 
+def distinct_records(responses: DataFrame) -> DataFrame:
+    """Each record and rejection once, with its digest and the day under which that is filed."""
+    whole = F.to_json(F.struct(*_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    day = F.expr("coalesce(date(changed_at), date(rejection.fetched_at), DATE '1970-01-01')")
+    records = screen_responses(responses).select(*_COLUMNS).distinct()
+    return records.withColumns({"digest": F.unhex(F.sha2(whole, 256)), "day": day})
+
+
 class LiveFeedRecords(LiveTable):
     """Each distinct record once, however often and however late it is delivered again."""
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return sightings(screen_responses(stream), _COLUMNS).where("is_new")
+        return stream
 
     def table(self) -> ScreenedTable:
         fields = StructType.fromDDL(SCREENED_RECORDS)
         return ScreenedTable(self.spark, f"{self.path}/records", StructType([fields[name] for name in _COLUMNS]))
 
     def apply(self, batch: DataFrame, facts: Facts) -> None:
-        self.table().append(batch, facts)
+        seen = DailyTable(self.spark, f"{self.path}/digests", "digest binary, day date")
+        records = materialize(distinct_records(batch))
+        if earlier := seen.parts[:-1] if seen.states(facts) else seen.parts:
+            records = materialize(records.join(seen.on_days_of(records).rows_of(earlier), "digest", "anti"))
+        if not seen.states(facts):
+            seen.append(records, facts)
+        self.table().append(records, facts)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.files import Folder
-from turnout.sinks.editions import Facts
+from turnout.sinks.editions import Facts, OwnParts
 from turnout.sinks.tables import Table
 from turnout.workspace import temporary_stages
 
@@ -32,6 +32,7 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._own_parts = OwnParts(spark)
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ class LiveTable(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         last_applied = self.table().facts.get("batch", -1)
         if batch_id == last_applied + 1:
-            with temporary_stages():
+            with temporary_stages(), self._own_parts.batch():
                 self.apply(batch, {"batch": batch_id})
         elif batch_id == last_applied:
             # The batch must still be computed, since that is what saves the stream's state.

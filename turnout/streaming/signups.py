@@ -1,8 +1,8 @@
 """Registration activity per event and day of entry.
 
 A redelivery must be recognised however late it comes, and there are nearly as many changes as rows. So the
-changes seen so far are kept in a table instead of the executors' state. It is filled roughly in order of
-time, and a batch reads only the days that its own rows fall into.
+changes seen so far are kept in a table instead of the executors' state. It has a folder per day of entry,
+and a batch reads only the days that its own rows fall into.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.joins import join_on
 from turnout.sinks.editions import Facts
-from turnout.sinks.tables import KeyedTable, Table, TallyTable
+from turnout.sinks.tables import DailyTable, KeyedTable, TallyTable
 from turnout.sources.tables import stream_table
 from turnout.streaming.live_table import LiveTable
 from turnout.workspace import materialize, output_path
@@ -30,8 +30,7 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 def news(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
     """The deliveries that are the earliest of their change so far, with what each adds to the counts."""
-    span = deliveries.agg(F.min("day"), F.max("day")).first()
-    earlier = first_deliveries(join_on(seen.where(F.col("day").between(*span)), deliveries, CHANGE, "semi"))
+    earlier = first_deliveries(join_on(seen, deliveries, CHANGE, "semi"))
     earlier = earlier.selectExpr(*CHANGE, "fetched_at AS seen_at", "on_time AS was_on_time", "late AS was_late")
     return (
         join_on(deliveries, earlier, CHANGE)
@@ -61,11 +60,13 @@ class LiveDailySignups(LiveTable):
         return self._late_table().read().where(f"NOT ({ON_TIME})")
 
     def apply(self, batch: DataFrame, facts: Facts) -> None:
-        seen = Table(self.spark, f"{self.path}/changes", f"{_DELIVERY}, day date, on_time int, late int")
+        seen = DailyTable(self.spark, f"{self.path}/changes", f"{_DELIVERY}, day date, on_time int, late int")
         if not seen.states(facts):
-            deliveries = first_deliveries(batch)
-            seen.append(news(materialize(deliveries), seen.read()) if seen.parts else deliveries, facts)
-        fresh = seen.rows_of(seen.parts[-1:])
+            deliveries = materialize(first_deliveries(batch))
+            fresh = materialize(news(deliveries, seen.on_days_of(deliveries).read())) if seen.parts else deliveries
+            seen.append(fresh, facts)
+        else:
+            fresh = seen.rows_of(seen.parts[-1:])
         if not (late := self._late_table()).states(facts):
             late.upsert(fresh.where(f"late != 0 OR NOT ({ON_TIME})"), facts)
         days = fresh.groupBy("day", "event")

@@ -1,11 +1,11 @@
 """Visits: runs of one household's sign-ups with no long pause between them.
 
 Spark's session windows either drop late rows or rewrite all sessions in every batch. Here the sign-ups are
-stored, and a batch redoes only the visits that its rows may extend or bridge. Both tables are filled roughly
-in order of time and carry a ``day``, by which Parquet skips old files as it cannot by a zoneless time.
+stored, and a batch redoes only the visits that its rows may extend or bridge. Both tables have a folder per
+day, and a visit is filed under each day that it touches, so a batch reads no other days than those.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators.addresses import HOUSEHOLD, traceable_rows
@@ -13,7 +13,7 @@ from turnout.operators.groups import OrderedGroups, distinct_values, over_groups
 from turnout.operators.joins import join_on
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Facts
-from turnout.sinks.tables import KeyedTable, Table
+from turnout.sinks.tables import DailyKeyedTable, DailyTable
 from turnout.sources.tables import stream_table
 from turnout.streaming.live_table import LiveTable
 from turnout.workspace import materialize, output_path
@@ -23,11 +23,11 @@ LONGEST_PAUSE = "INTERVAL 30 MINUTES"
 _HOUSEHOLD_DAY = "street string, city string, state string, zip string, day date"
 _SIGNUPS = f"{_HOUSEHOLD_DAY}, changed_at timestamp_ntz, registration_id bigint, event string"
 _VISITS = f"{_HOUSEHOLD_DAY}, started_at timestamp_ntz, ended_at timestamp_ntz, registrations bigint, events bigint"
-_VISIT_KEY = (*HOUSEHOLD, "started_at")
+_VISIT_KEY = (*HOUSEHOLD, "started_at", "day")
 
 
 def find_visits(signups: DataFrame) -> DataFrame:
-    """One row per visit: its first and last time, its last day, and its distinct registrations and events."""
+    """One row per visit and day: its first and last time, and its distinct registrations and events."""
 
     def cut(group: DataFrame, groups: OrderedGroups) -> DataFrame:
         rows = groups.with_previous(groups.arrange(group), "changed_at", "before")
@@ -41,28 +41,36 @@ def find_visits(signups: DataFrame) -> DataFrame:
         )
 
     visits = over_groups(signups, HOUSEHOLD, ["changed_at"], cut)
-    return visits.drop("visit").withColumn("day", F.expr("date(ended_at)"))
+    return _on_each_day(visits.drop("visit"), "started_at", "ended_at")
 
 
-def _from_day_of(rows: DataFrame, moment: str) -> Column:
-    (first_day,) = rows.selectExpr(f"date(min({moment}))").first()
-    return F.col("day") >= F.lit(first_day)
+def _on_each_day(rows: DataFrame, start: str, end: str) -> DataFrame:
+    return rows.withColumn("day", F.expr(f"explode(sequence(date({start}), date({end})))"))
 
 
-def revise_visits(visits: DataFrame, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The visits that ``arrivals`` add or may change. One that is absorbed comes back with 0 registrations."""
-    reach = arrivals.selectExpr(*HOUSEHOLD, f"changed_at - {LONGEST_PAUSE} AS reach")
-    touched = reach.groupBy(*HOUSEHOLD).agg(F.min("reach").alias("reach"))
-    within_reach = join_on(visits.where(_from_day_of(reach, "reach")), touched, HOUSEHOLD, "inner")
-    reopened = materialize(within_reach.where("ended_at >= reach").drop("reach"))
+def _daily_spans(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Per household and day that the periods touch: the time ``since`` and ``until`` which they do."""
+    days = _on_each_day(rows, start, end).groupBy(*HOUSEHOLD, "day")
+    return materialize(days.agg(F.expr(f"min({start}) AS since"), F.expr(f"max({end}) AS until")))
 
-    since = reopened.groupBy(*HOUSEHOLD).agg(F.min("started_at").alias("since"))
-    recent = join_on(earlier.where(_from_day_of(reopened, "started_at")), since, HOUSEHOLD, "inner")
-    signups = materialize(recent.where("changed_at >= since").drop("since").unionByName(arrivals))
 
-    revised = materialize(find_visits(signups))
-    absorbed = join_on(reopened, revised, _VISIT_KEY, "anti").withColumn("registrations", F.lit(0))
-    return revised.unionByName(absorbed)
+def revise_visits(visits: DailyKeyedTable, signups: DailyTable, arrivals: DataFrame) -> DataFrame:
+    """The visits that ``arrivals``, the last part of ``signups``, add or may change.
+
+    A visit that is absorbed comes back with 0 registrations.
+    """
+    reach = _daily_spans(arrivals, f"changed_at - {LONGEST_PAUSE}", f"changed_at + {LONGEST_PAUSE}")
+    nearby = join_on(visits.on_days_of(reach).read(), reach, how="inner")
+    within_reach = nearby.where("registrations > 0 AND ended_at >= since AND started_at <= until")
+    reopened = materialize(within_reach.drop("day", "since", "until").distinct())
+
+    spans = _daily_spans(reopened, "started_at", "ended_at")
+    same_days = join_on(signups.on_days_of(spans).rows_of(signups.parts[:-1]), spans, how="inner")
+    earlier = same_days.where("changed_at BETWEEN since AND until").drop("since", "until")
+
+    revised = materialize(find_visits(materialize(earlier.unionByName(arrivals))))
+    absorbed = join_on(_on_each_day(reopened, "started_at", "ended_at"), revised, _VISIT_KEY, "anti")
+    return revised.unionByName(absorbed.withColumn("registrations", F.lit(0)))
 
 
 class LiveVisits(LiveTable):
@@ -76,26 +84,19 @@ class LiveVisits(LiveTable):
         rows = traceable_rows(stream, self.home_country)
         return rows.selectExpr(*HOUSEHOLD, "date(changed_at) AS day", "changed_at", "registration_id", "event")
 
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/visits", _VISITS, _VISIT_KEY)
+    def table(self) -> DailyKeyedTable:
+        return DailyKeyedTable(self.spark, f"{self.path}/visits", _VISITS, _VISIT_KEY)
 
     def apply(self, batch: DataFrame, facts: Facts) -> None:
-        signups = Table(self.spark, f"{self.path}/signups", _SIGNUPS)
+        visits, signups = self.table(), DailyTable(self.spark, f"{self.path}/signups", _SIGNUPS)
+        arrivals = materialize(batch)
         if not signups.states(facts):
-            signups.append(batch, facts)
-        *earlier, latest = signups.parts
-        arrivals = signups.rows_of([latest])
-        if earlier:
-            changed = revise_visits(self._standing_visits(), signups.rows_of(earlier), arrivals)
-        else:
-            changed = find_visits(arrivals)
-        self.table().upsert(changed, facts)
+            signups.append(arrivals, facts)
+        changed = revise_visits(visits, signups, arrivals) if visits.parts else materialize(find_visits(arrivals))
+        visits.upsert(changed, facts)
 
     def read(self) -> DataFrame:
-        return self._standing_visits().drop("day")
-
-    def _standing_visits(self) -> DataFrame:
-        return self.table().read().where("registrations > 0")
+        return self.table().read().where("registrations > 0 AND day = date(started_at)").drop("day")
 
 
 def stream_signup_visits(
