@@ -6,8 +6,9 @@ months are never counted again.
 
 import logging
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import month_of
@@ -18,19 +19,25 @@ from turnout.operators.places import in_listed_counties
 from turnout.plans.attendance import TALLY_COLUMNS, tally, with_participants
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.tables import TallyTable
-from turnout.sources.tables import read_tables
+from turnout.sources.tables import InputError, read_tables
 from turnout.workspace import output_path
 
 log = logging.getLogger(__name__)
 
+_VERSIONS = """registration_id bigint, load date, version struct<
+    changed_at: timestamp_ntz,
+    fetched_at: timestamp_ntz,
+    counted: struct<zip: string, event: string, event_date: date, participants: int>
+>"""
+
 
 class AttendanceLedger:
     """The stored table. Each of its editions records three facts:
 
-    - ``loads``: the finished months, with the number of rows that each had;
+    - ``loads``: the finished months, each with a digest of the rows that were last delivered for it;
     - ``versions``: where the registration versions behind the table are, and up to which load each counts;
-    - ``rules``: the home country and crosswalk. Rows must be withdrawn by the rules that added them, so a
-      change of rules starts the table afresh.
+    - ``rules``: the home country and crosswalk. Rows must be withdrawn by the rules that added them, so a new
+      crosswalk has the table recounted from the stored versions, and another home country is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str, home_country: str = HOME_COUNTRY):
@@ -42,19 +49,21 @@ class AttendanceLedger:
         return with_participants(self.table.read()).select("id", *EVENT, "households", "participants")
 
     def load_months(self, registrations: DataFrame, zip_county: DataFrame) -> Iterator[str]:
-        """Apply each month of ``fetched_at`` that is new or has grown, and yield it once it is published.
+        """Apply each month of ``fetched_at`` that is new or has other rows, and yield it once it is published.
 
         The changes of a whole backlog are worked out in one pass over it, and then applied month by month.
         ``registrations`` need not hold the months that are already loaded.
         """
         table = self.table
-        rules = [self.home_country, *zip_county.agg(F.bit_xor(F.xxhash64("zip", *COUNTY))).first()]
-        facts, parts = (table.facts, list(table.parts)) if table.states({"rules": rules}) else ({}, [])
-        loads, versions = dict(facts.get("loads", {})), dict(facts.get("versions", {}))
+        rules = [self.home_country, *zip_county.agg(_digest("zip", *COUNTY)).first()]
+        if table.edition and not table.states({"rules": rules}):
+            self._recount(zip_county, rules)
+        parts, loads, versions = list(table.parts), *(dict(table.facts.get(name, {})) for name in ("loads", "versions"))
 
         rows = registrations.withColumn("load", month_of("fetched_at"))
-        sizes = {str(month): size for month, size in rows.groupBy("load").count().collect()}
-        pending = sorted(month for month in sizes if loads.get(month) != sizes[month])
+        delivered = rows.groupBy("load").agg(_digest("registration_id", "changed_at", "fetched_at"))
+        digests = {str(month): digest for month, digest in delivered.collect()}
+        pending = sorted(month for month in digests if loads.get(month) != digests[month])
         if not pending:
             return
 
@@ -65,15 +74,29 @@ class AttendanceLedger:
         changes.hint("rebalance", "load").write.partitionBy("load").parquet(table.path_of(part))
 
         for month in pending:
-            loads[month], versions[part] = sizes[month], month
+            loads[month], versions[part] = digests[month], month
             if table.folder.has(f"{part}/load={month}"):
                 parts.append(f"{part}/load={month}")
             table.publish(parts, {"loads": loads, "versions": versions, "rules": rules})
             yield month
         table.merge_newer_parts()
 
+    def _recount(self, zip_county: DataFrame, rules: list) -> None:
+        counted_for = self.table.facts["rules"][0]
+        if counted_for != self.home_country:
+            raise InputError(f"{self.table.folder.path} counts the rows from {counted_for}. Choose another output.")
+        stored = reduce(DataFrame.union, self._stored_versions(self.table.facts["versions"]))
+        current = stored.groupBy("registration_id").agg(F.max("version")["counted"].alias("counted"))
+        placed = in_listed_counties(current.where("counted IS NOT NULL").select("counted.*"), zip_county)
+        recounted = tally(placed.withColumn("id", county_id()), "id", *EVENT)
+        self.table.supersede(recounted, {**self.table.facts, "rules": rules})
+
     def _versions_path(self, part: str) -> str:
-        return self.table.path_of(f"versions/{part}")
+        return self.table.path_of(f"_versions/{part}")
+
+    def _stored_versions(self, versions: Mapping[str, str]) -> Iterator[DataFrame]:
+        for part, last_load in versions.items():
+            yield self.spark.read.schema(_VERSIONS).parquet(self._versions_path(part)).where(f"load <= '{last_load}'")
 
     def _takeovers(self, backlog: DataFrame, versions: Mapping[str, str]) -> DataFrame:
         """Each load's ``version`` of a registration if it is the newest so far, and the one it ``replaced``."""
@@ -81,11 +104,10 @@ class AttendanceLedger:
         version = F.struct("changed_at", "fetched_at", counted.alias("counted"))
         rows = clean(backlog).select("registration_id", "load", version.alias("version"))
         touched = backlog.select("registration_id").distinct()
-        for part, last_load in versions.items():
-            stored = self.spark.read.schema(rows.schema).parquet(self._versions_path(part))
-            stored = stored.where(f"load <= '{last_load}'").join(touched, "registration_id", "semi")
+        for stored in self._stored_versions(versions):
             # Without a load, stored versions sort ahead of the whole backlog.
-            rows = rows.unionByName(stored.drop("load"), allowMissingColumns=True)
+            concerned = stored.join(touched, "registration_id", "semi").drop("load")
+            rows = rows.unionByName(concerned, allowMissingColumns=True)
         earlier = Window.partitionBy("registration_id").orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
 
         def with_replaced(group: DataFrame) -> DataFrame:
@@ -96,6 +118,11 @@ class AttendanceLedger:
         return compared.where("load IS NOT NULL AND (replaced IS NULL OR version > replaced)")
 
 
+def _digest(*columns: str) -> Column:
+    """Aggregate: a text that changes with the rows, but not with their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")).cast("string")
+
+
 def _changes(takeovers: DataFrame, zip_county: DataFrame) -> DataFrame:
     """What each load adds to and takes from each group of the report."""
     signed = (
