@@ -1,9 +1,11 @@
 """Reading landed feed responses. All bodies here, the broken ones too, are made up for the tests."""
 
+import json
 from datetime import datetime
 
-from tests.support import add_file, assert_same_rows, tuples, write_tables
+from tests.support import add_file, assert_matches_sql, assert_same_rows, tuples, write_tables
 from turnout.plans.ingest import feed_ingest, feed_response_audit
+from turnout.plans.ingest_sql import FEED_INGEST
 from turnout.sinks.tables import open_quarantine
 
 LANDED = datetime(2020, 4, 1)
@@ -80,3 +82,18 @@ def test_responses_from_a_folder(spark, tmp_path):
     (landed / "second.json").write_text('{"value": [')
     assert tuples(feed_ingest(spark, tmp_path, tmp_path, folder=str(landed)).select("city")) == [("Étang",)]
     assert tuples(open_quarantine(spark, f"{tmp_path}/feed_records").select("reason")) == [("bad_json",)]
+
+    (landed / "second.json").write_text('{"value": [{"AddressPrimaryCity": "Repaired"}]}')
+    for _ in range(2):
+        records = feed_ingest(spark, tmp_path, tmp_path, folder=str(landed))
+        assert_same_rows(records.select("city"), [("Étang",), ("Repaired",)])
+
+
+def test_an_object_or_array_is_no_text_but_text_may_look_like_one(spark, tmp_path):
+    cities = [{"a": 1}, [], ["x"], '{"a":1}', "[sic]", 'a\\": "b', "plain"]
+    records = [{"AddressPrimaryCity": city, "AddressPrimaryZIP": "[1"} for city in cities]
+    bodies = [json.dumps({"value": records}), json.dumps({"value": [*records, 3]}, indent=1, separators=(",", " : "))]
+    data_dir = write_tables(tmp_path, feed_responses=responses(*bodies))
+    expected = [(city if isinstance(city, str) else None, "[1") for city in cities]
+    assert_same_rows(feed_ingest(spark, data_dir).select("city", "zip"), [*expected, *expected, (None, None)])
+    assert_matches_sql(feed_ingest(spark, data_dir), data_dir, FEED_INGEST)

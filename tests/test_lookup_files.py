@@ -10,7 +10,7 @@ import pytest
 from tests.small_world import box
 from tests.support import add_file, assert_same_rows, load, tuples, write_tables
 from turnout.plans.ingest import scan_boundary_files, scan_crosswalk_csv, scan_zip_lookup_csv
-from turnout.plans.maintenance import region_codes_refresh, zip_lookup_refresh
+from turnout.plans.lookups import region_codes_refresh, zip_lookup_refresh
 from turnout.plans.steps.files import crosswalk_corrections, region_code_versions, zip_corrections
 from turnout.sinks.tables import open_quarantine, open_table
 from turnout.sources.lookup_files import (

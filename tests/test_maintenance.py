@@ -1,18 +1,20 @@
 """Stored tables end up the same however their input is split, ordered, repeated or interrupted."""
 
 from collections.abc import Iterator
+from unittest.mock import patch
 
 import pytest
 
 from tests import messy_world
 from tests.support import add_file, assert_matches_sql, interrupted, write_tables
+from turnout.plans import maintenance
 from turnout.plans.incremental import AttendanceLedger, attendance_incremental_refresh
 from turnout.plans.incremental_sql import ATTENDANCE_INCREMENTAL_REFRESH
 from turnout.plans.maintenance import current_registrations, history_table, registration_history, registrations_upsert
 from turnout.plans.maintenance_sql import REGISTRATION_HISTORY, REGISTRATIONS_UPSERT
 from turnout.sinks.editions import Output
 from turnout.sinks.tables import open_quarantine
-from turnout.sources.tables import read_tables
+from turnout.sources.tables import InputError, read_tables
 
 
 @pytest.fixture(scope="module")
@@ -40,11 +42,30 @@ def test_upsert_in_several_merges_with_a_stop(spark, tables, tmp_path):
     assert reasons == {"no_body", "bad_json", "no_value", "no_registration_id", "no_changed_at"}
 
 
+def test_an_upsert_parses_only_new_responses_and_keeps_the_earlier_quarantine(spark, tables, tmp_path):
+    usable, *others = tables["feed_responses"]
+    first = write_tables(tmp_path / "a", registrations=tables["registrations"], feed_responses=others)
+    registrations_upsert(spark, first, tmp_path)
+    second = write_tables(tmp_path / "b", registrations=[], feed_responses=[usable, *others[:3]])
+    with patch.object(maintenance, "screen_responses", wraps=maintenance.screen_responses) as screen:
+        merged = registrations_upsert(spark, second, tmp_path)
+    assert [row.response_id for row in screen.call_args.args[0].collect()] == [usable[0]]
+    add_file(first, "feed_responses", [usable])
+    assert_matches_sql(merged, first, REGISTRATIONS_UPSERT)
+    assert open_quarantine(spark, f"{tmp_path}/registration_updates").where("reason = 'bad_json'").count() == 4
+
+
 def test_late_versions_are_fitted_into_the_history(spark, tables, tmp_path):
     data_dir = str(tmp_path)
     for delivery in range(3):
         add_file(data_dir, "registrations", tables["registrations"][delivery::3])
-        assert_matches_sql(registration_history(spark, data_dir, tmp_path), data_dir, REGISTRATION_HISTORY)
+        with patch.object(maintenance, "merge_history", wraps=maintenance.merge_history) as merge:
+            assert_matches_sql(registration_history(spark, data_dir, tmp_path), data_dir, REGISTRATION_HISTORY)
+        assert merge.call_args.args[1].count() == len(tables["registrations"][delivery::3])
+    registration_history(spark, data_dir, tmp_path)
+    assert history_table(spark, f"{tmp_path}/registration_history").edition == 3
+
+    add_file(data_dir, "registrations", tables["registrations"])
     registration_history(spark, data_dir, tmp_path)
     table = history_table(spark, f"{tmp_path}/registration_history")
     assert table.rows_of(table.parts[-1:]).isEmpty()
@@ -96,3 +117,18 @@ def test_attendance_resumes_and_takes_up_grown_months_and_a_new_crosswalk(spark,
 
     add_file(data_dir, "zip_county", crosswalk[1::2])
     assert_refresh_is_right(spark, data_dir, tmp_path)
+
+
+def test_deliveries_of_equal_size_count_and_a_new_crosswalk_keeps_earlier_months(spark, tables, tmp_path):
+    march = [row for row in tables["registrations"] if row[-1].month == 3]
+    later = [row for row in tables["registrations"] if row[-1].month > 3]
+    crosswalk, so_far = tables["zip_county"], []
+    deliveries = [(march[:40], crosswalk[::2]), (march[40:80], crosswalk[::2]), (later, crosswalk)]
+    for number, (rows, zip_county) in enumerate(deliveries):
+        so_far += rows
+        only_new = write_tables(tmp_path / f"new {number}", registrations=rows, zip_county=zip_county)
+        whole = write_tables(tmp_path / f"all {number}", registrations=so_far, zip_county=zip_county)
+        report = attendance_incremental_refresh(spark, only_new, tmp_path)
+        assert_matches_sql(report, whole, ATTENDANCE_INCREMENTAL_REFRESH)
+    with pytest.raises(InputError, match="counts the rows from United States"):
+        attendance_incremental_refresh(spark, only_new, tmp_path, home_country="Canada")

@@ -1,5 +1,6 @@
 """The end-to-end runs and the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import messy_world
@@ -16,12 +17,13 @@ from tests.support import (
 )
 from turnout.catalogue import statements
 from turnout.cli import build_parser, main
-from turnout.plans.runs import dashboard_tables_run, registration_reports_run
+from turnout.plans.households import households_by_city
+from turnout.plans.runs import LOOKUPS, dashboard_tables_run, registration_reports_run
 from turnout.plans.runs_sql import REGISTRATION_REPORTS_RUN
 from turnout.plans.shared_sql import ALL_VIEWS, DAILY_GIFTS, METRICS
 from turnout.sinks.editions import Output
 from turnout.sinks.tables import open_table
-from turnout.sources.tables import InputError
+from turnout.sources.tables import InputError, stream_table
 from turnout.sources.workbooks import DONATIONS_SHEET, METRICS_SHEET
 
 
@@ -95,3 +97,54 @@ def test_the_command_line_explains_missing_input(spark, tmp_path, capsys):
     assert main(["dashboard_tables_run", "--input", str(tmp_path)]) == 1
     assert "table workbooks is missing" in capsys.readouterr().err
     assert "registration_reports_run" in build_parser().format_help()
+
+
+def test_jobs_feed_each_other_on_the_command_line(spark, tmp_path):
+    tables, out = messy_world.tables(), tmp_path / "out"
+    correction = (1, "zip_lookup", messy_world.BUSY_DAY, "Zipcode,City,State\n00510,NEW TOWN,AA")
+    data_dir = write_tables(tmp_path / "in", **tables | {"lookup_files": [correction]})
+
+    def run(job: str, **elsewhere: str) -> None:
+        others = [word for name, table in elsewhere.items() for word in ("--table", name, f"{out}/{table}")]
+        assert main([job, "--input", data_dir, "--output", str(out), *others]) == 0
+
+    for job in ("registrations_upsert", "zip_lookup_refresh", "clean_registrations"):
+        run(job)
+    run("households_by_city", registrations="current_registrations", zip_lookup="zip_lookup")
+    run("attendance_by_county_event", registrations="clean_registrations")
+    untouched = [row for row in tables["zip_lookup"] if row[0] != "00510"]
+    merged = write_tables(
+        tmp_path / "merged",
+        registrations=[row[:-1] for row in tuples(run_sql(data_dir, statements()["registrations_upsert"]))],
+        zip_lookup=[("00510", "NEW TOWN", "AA", None, None), *untouched],
+    )
+    assert_matches_sql(open_table(spark, f"{out}/cities"), merged, statements()["households_by_city"])
+    assert_matches_sql(open_table(spark, f"{out}/attendance"), data_dir, statements()["attendance_by_county_event"])
+
+
+def test_a_missing_column_stops_only_the_jobs_that_read_it(spark, world_dir, tmp_path):
+    add_file(tmp_path, "registrations", pq.read_table(f"{world_dir}/registrations.parquet").drop_columns("country"))
+    for name in ("zip_lookup", "event_metrics"):
+        add_file(tmp_path, name, tuples(load(world_dir, name)))
+    with pytest.raises(InputError, match="registrations.country should be string but is missing"):
+        households_by_city(spark, tmp_path, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(InputError, match="registrations.country"):
+        stream_table(spark, tmp_path, "registrations")
+    assert main(["views_by_platform", "--input", str(tmp_path)]) == 0
+
+
+def test_both_runs_start_from_folders_of_plain_files(spark, data_root, tmp_path):
+    tables, small_dir = messy_world.tables(), str(data_root / "sf0.001")
+    files = {f"feed/{number}.json": body.encode() for number, _, body in tables["feed_responses"] if body}
+    files |= {f"{row['kind']}/{row['workbook_id']}.xlsx": row["content"] for row in load(small_dir, "workbooks")}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    folders = {f"{kind}_folder": f"{tmp_path}/{kind}" for kind in ("metrics", "donations")}
+    assert_same_rows(dashboard_tables_run(spark, tmp_path, **folders), dashboard_tables_run(spark, small_dir))
+
+    data_dir = write_tables(tmp_path / "in", **{name: tables[name] for name in LOOKUPS})
+    reports = registration_reports_run(spark, data_dir, feed_folder=f"{tmp_path}/feed")
+    add_file(data_dir, "feed_responses", tables["feed_responses"])
+    assert_matches_sql(reports, data_dir, REGISTRATION_REPORTS_RUN)

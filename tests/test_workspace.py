@@ -47,5 +47,7 @@ def test_shuffles_are_sized_by_the_input_unless_the_session_says_otherwise(spark
     try:
         size_shuffles(spark, 1024**4)
         assert spark.conf.get(setting) == "16384"
+        size_shuffles(spark, 2 * 1024**4)
+        assert spark.conf.get(setting) == "32768"
     finally:
         spark.conf.set(setting, "8")

@@ -3,30 +3,55 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from turnout.catalogue import Job, jobs
+from turnout.files import Folder
 from turnout.session import build_session, size_shuffles
 from turnout.sinks.editions import Output
 from turnout.sinks.tables import publish_table
-from turnout.sources.tables import InputError, present_tables, read_tables, require_tables
+from turnout.sources.tables import InputError, Inputs
 from turnout.workspace import estimated_bytes
 
 
-def build_parser() -> argparse.ArgumentParser:
+class _SizedInputs(Inputs):
+    """Fits the session's shuffles to what the job has opened so far, whatever else the folder holds."""
+
+    def __init__(self, data_dir: str, **elsewhere: str):
+        self._sizes: dict[str, int] = {}
+
+    def opened(self, name: str, rows: DataFrame) -> None:
+        self.add_size(rows.sparkSession, name, estimated_bytes(rows))
+
+    def add_size(self, spark: SparkSession, name: str, size: int) -> None:
+        self._sizes[name] = size
+        size_shuffles(spark, sum(self._sizes.values()))
+
+
+def build_parser(catalogue: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="turnout", description="Audience and geographic analytics on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
     where = commands.add_parser("where", help="Print the folders that hold an output's current edition.")
     where.add_argument("path")
     where.add_argument("--superseded", action="store_true", help="print the folders that are no longer needed")
-    for name, job in sorted(jobs().items(), key=lambda item: (".steps." in item[1].__module__, item[0])):
+    catalogue = catalogue or jobs()
+    for name, job in sorted(catalogue.items(), key=lambda item: (".steps." in item[1].__module__, item[0])):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0].replace("%", "%%"), description=summary)
+        command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="folder of the input tables")
+        command.add_argument(
+            "--table",
+            action="append",
+            nargs=2,
+            default=[],
+            metavar=("NAME", "PATH"),
+            help="take this input table from another path, such as an earlier job's output",
+        )
         command.add_argument("--output", help="folder to publish to; without it the first rows are only printed")
         if _publishes(job):
             command.add_argument("--save-result", action="store_true", help=f"also publish the rows as {name}_result")
@@ -35,9 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, catalogue: Mapping[str, Job] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(catalogue).parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     if options.command == "where":
         output = Output(spark, options.path)
@@ -45,10 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(path)
         return 0 if output.edition else 1
     try:
-        tables = present_tables(spark, options.input)
-        require_tables(spark, options.input, *tables)
-        size_shuffles(spark, sum(map(estimated_bytes, read_tables(spark, options.input, *tables))))
-        _run(spark, jobs()[options.command], options)
+        _run(spark, options.job, options)
     except InputError as error:
         print(error, file=sys.stderr)
         return 1
@@ -57,11 +79,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     chosen = {parameter.name: getattr(options, parameter.name) for parameter in _options(job)}
+    inputs = _SizedInputs(options.input, **dict(options.table))
+    for name, path in chosen.items():
+        if name.endswith("folder") and path:
+            if not (landed := Folder(spark, path)).has(""):
+                raise InputError(f"Unusable input: the folder {path} is missing.")
+            inputs.add_size(spark, name, landed.size(""))
     if _publishes(job):
-        result = job(spark, options.input, output_dir=options.output, **chosen)
+        result = job(spark, inputs, output_dir=options.output, **chosen)
         table = f"{job.__name__}_result" if options.save_result else None
     else:
-        result, table = job(spark, options.input, **chosen), job.__name__
+        result, table = job(spark, inputs, **chosen), job.__name__
     if options.output and table:
         result = publish_table(result, options.output, table)
     result.show(truncate=40)

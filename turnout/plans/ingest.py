@@ -3,43 +3,44 @@
 Files are taken from their table in ``data_dir``, or from ``folder`` if they lie there one by one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import join_lookup
-from turnout.sinks.tables import ScreenedTable, publish_screened
-from turnout.sources.boundaries import boundary_features
+from turnout.operators.groups import latest_per_key
+from turnout.operators.joins import join_lookup, with_ids_of
+from turnout.sinks.tables import ScreenedTable, publish_screened, publish_table
+from turnout.sources.boundaries import screen_boundaries
 from turnout.sources.feed import (
     RECORD_COLUMNS,
     SCREENED_RECORDS,
-    read_response_folder,
+    read_responses,
     record_array,
     screen_responses,
     unusable_reason,
 )
-from turnout.sources.lookup_files import crosswalk_records, read_lookup_folder, zip_lookup_records
+from turnout.sources.lookup_files import crosswalk_records, read_downloads, zip_lookup_records
 from turnout.sources.tables import read_table
-from turnout.sources.workbooks import read_workbook_folder, screen_donation_workbooks, screen_metrics_workbooks
+from turnout.sources.workbooks import read_uploads, screen_donation_workbooks, screen_metrics_workbooks
 from turnout.workspace import materialize, output_path, spread
 
 
-def _uploads(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
-    return read_workbook_folder(spark, folder, kind) if folder else read_table(spark, data_dir, "workbooks")
-
-
-def _downloads(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
-    return read_lookup_folder(spark, folder, kind) if folder else read_table(spark, data_dir, "lookup_files")
+def load_responses(
+    responses: DataFrame, path: str, screen: Callable[[DataFrame], DataFrame] = screen_responses
+) -> ScreenedTable:
+    """Add the responses that the table at ``path`` has neither loaded nor quarantined before.
 
-
-def load_responses(responses: DataFrame, path: str) -> ScreenedTable:
-    """Add the responses that the table at ``path`` has neither loaded nor quarantined before."""
-    table = ScreenedTable(responses.sparkSession, path, SCREENED_RECORDS)
+    Rows carry the ``load_no`` that added them, and the table's facts name the latest.
+    """
+    table = ScreenedTable(responses.sparkSession, path, f"{SCREENED_RECORDS}, load_no int")
     if table.parts:
-        # Comparing bare ids first spares the bodies of all the old responses a shuffle.
+        # Comparing bare ids first spares the bodies of all the old responses a shuffle and a parse.
         handled = table.rows_of(table.parts).select("response_id").distinct()
-        new_ids = materialize(responses.select("response_id").join(handled, "response_id", "anti"))
-        responses = join_lookup(responses, new_ids, ["response_id"], "semi")
-    table.append(screen_responses(responses))
+        unseen = responses.select("response_id").join(handled, "response_id", "anti")
+        responses = with_ids_of(responses, unseen, "response_id")
+    load_no = table.facts.get("load_no", 0) + 1
+    table.append(screen(responses).withColumn("load_no", F.lit(load_no)), {"load_no": load_no})
     return table
 
 
@@ -47,8 +48,7 @@ def feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Turn landed feed responses into typed registration records. A rerun loads only new responses."""
-    responses = read_response_folder(spark, folder) if folder else read_table(spark, data_dir, "feed_responses")
-    table = load_responses(responses, output_path(spark, output_dir, "feed_records"))
+    table = load_responses(read_responses(spark, data_dir, folder), output_path(spark, output_dir, "feed_records"))
     return table.read().select("response_id", "record_no", *RECORD_COLUMNS)
 
 
@@ -84,7 +84,7 @@ def scan_metrics_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Read the uploaded viewing-figure workbooks into one typed table."""
-    rows = screen_metrics_workbooks(_uploads(spark, data_dir, folder, "metrics"))
+    rows = screen_metrics_workbooks(read_uploads(spark, data_dir, folder, "metrics"))
     return publish_screened(rows, output_dir, "uploaded_metrics").read()
 
 
@@ -92,25 +92,37 @@ def scan_donation_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Read the uploaded gift logs into one typed table with exact amounts."""
-    rows = screen_donation_workbooks(_uploads(spark, data_dir, folder, "donations"))
+    rows = screen_donation_workbooks(read_uploads(spark, data_dir, folder, "donations"))
     return publish_screened(rows, output_dir, "uploaded_donations").read()
 
 
 def scan_zip_lookup_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the downloaded ZIP lookup files into one typed table, keeping leading zeros."""
-    return zip_lookup_records(_downloads(spark, data_dir, folder, "zip_lookup")).drop("published", "record_no")
+    return zip_lookup_records(read_downloads(spark, data_dir, folder, "zip_lookup")).drop("published", "record_no")
 
 
 def scan_crosswalk_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the downloaded ZIP-to-county files with every column as text."""
-    return crosswalk_records(_downloads(spark, data_dir, folder, "zip_county")).drop("published", "record_no")
+    return crosswalk_records(read_downloads(spark, data_dir, folder, "zip_county")).drop("published", "record_no")
 
 
 def scan_boundary_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Store the valid county shapes of the GeoJSON downloads, and report the status of every line."""
-    features = boundary_features(_downloads(spark, data_dir, folder, "county_shapes"))
-    rejection = F.expr("IF(status = 'ok', NULL, struct(file_id, line_no, status AS reason, line))")
-    table = publish_screened(features.withColumn("rejection", rejection).drop("line"), output_dir, "boundaries")
-    return table.rows_of(table.parts).drop("rejection")
+    features = screen_boundaries(read_downloads(spark, data_dir, folder, "county_shapes"), "county_shapes")
+    table = publish_screened(features, output_dir, "boundaries")
+    return table.rows_of(table.parts).drop("published", "rejection")
+
+
+def scan_zip_area_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Store the valid ZIP areas of the GeoJSON downloads as ``zcta_shapes``, and report the status of every line.
+
+    Of several valid shapes for one ZIP, the last in the latest file is the one that later jobs read.
+    """
+    features = screen_boundaries(read_downloads(spark, data_dir, folder, "zcta_shapes"), "zcta_shapes")
+    lines = publish_screened(features, output_dir, "zip_area_lines")
+    publish_table(latest_per_key(lines.read(), ["zip"], ["published", "file_id", "line_no"]), output_dir, "zcta_shapes")
+    return lines.rows_of(lines.parts).select("zip", "status", "geometry")

@@ -1,39 +1,32 @@
-"""Stored tables that are kept current as new versions and corrections arrive.
+"""Stored tables that are kept current as new versions of registrations arrive.
 
 Every stored row keeps the stamps by which it won. Merging is thus a maximum, and neither the order nor the
 repetition of deliveries can change the outcome.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.addresses import ADDRESS, COUNTY, EVENT
+from turnout.operators.addresses import ADDRESS, EVENT
 from turnout.operators.groups import OrderedGroups, latest_per_key, over_groups
-from turnout.operators.joins import join_lookup
-from turnout.sinks.tables import KeyedTable, Table, publish_screened
-from turnout.sources.feed import RECORD_COLUMNS, screen_responses
-from turnout.sources.lookup_files import region_code_records, zip_lookup_records
-from turnout.sources.tables import SCHEMAS, read_table, read_tables
+from turnout.operators.joins import with_ids_of
+from turnout.plans.ingest import load_responses
+from turnout.sinks.editions import Facts
+from turnout.sinks.tables import KeyedTable, SortedTable, Table
+from turnout.sources.feed import RECORD_COLUMNS, read_responses, screen_responses
+from turnout.sources.tables import SCHEMAS, file_listing, find_table, is_published, read_table
 from turnout.workspace import materialize, output_path
 
 CONTENT = (*EVENT, "participants", *ADDRESS)
 
-# The greatest wins. Rows that were loaded earlier have no response_id or file_id, and so lose ties.
+# The greatest wins. Rows that were loaded earlier have no response_id, and so lose ties.
 VERSION_ORDER = ("changed_at", "fetched_at", "response_id", "record_no")
-CORRECTION_ORDER = ("published", "file_id", "record_no")
-
-
-def _concerned(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows of the registrations that have arrivals. For a small delivery this needs no shuffle."""
-    return join_lookup(stored, arrivals.select("registration_id").distinct(), ["registration_id"], "semi")
 
 
 def current_registrations(spark: SparkSession, path: str) -> KeyedTable:
     """The winning version of each registration, with the place in the feed that it came from."""
     schema = f"{SCHEMAS['registrations']}, response_id bigint, record_no int, action string"
-    return KeyedTable(spark, path, schema, ["registration_id"])
+    return SortedTable(spark, path, schema, ["registration_id"])
 
 
 def reject_unversioned(screened: DataFrame) -> DataFrame:
@@ -48,31 +41,43 @@ def reject_unversioned(screened: DataFrame) -> DataFrame:
     return screened.withColumn("rejection", F.expr(f"IF({unversioned}, {rejection}, rejection)"))
 
 
-def merge_records(table: KeyedTable, records: DataFrame) -> None:
+def merge_records(table: KeyedTable, records: DataFrame, facts: Facts) -> None:
     """Write the records that beat the stored version of their registration, and nothing else."""
     stamps = f"struct({', '.join(VERSION_ORDER)})"
     stored = table.read().selectExpr("registration_id", f"{stamps} AS stored_stamps", "action AS stored_action")
-    table.upsert(
+    winners = (
         latest_per_key(records, ["registration_id"], VERSION_ORDER)
-        .join(_concerned(stored, records), "registration_id", "left")
+        .join(with_ids_of(stored, records, "registration_id"), "registration_id", "left")
         .where(f"stored_stamps IS NULL OR {stamps} > stored_stamps")
         .withColumn("action", F.expr("IF(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"))
     )
+    table.upsert(winners, facts)
 
 
-def registrations_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the landed feed into a stored table with the current version of every registration.
+def merge_feed(registrations: DataFrame, responses: DataFrame, output_dir: str | None) -> KeyedTable:
+    """Bring ``current_registrations`` up to date, creating it from ``registrations`` on the first run.
 
-    The first run creates that table from the registrations that were already loaded.
+    Only new responses are parsed. They are added to ``registration_updates``, whose quarantine thus keeps all
+    that was ever rejected, and the loads that the current table does not hold yet are then merged into it.
     """
-    registrations, responses = read_tables(spark, data_dir, "registrations", "feed_responses")
+    spark = registrations.sparkSession
     table = current_registrations(spark, output_path(spark, output_dir, "current_registrations"))
     if not table.edition:
         loaded = latest_per_key(registrations, ["registration_id"], ["changed_at", "fetched_at"])
-        table.replace(loaded.withColumn("action", F.lit("kept")).to(table.schema))
-    records = publish_screened(reject_unversioned(screen_responses(responses)), output_dir, "registration_updates")
-    merge_records(table, records.read())
-    return table.read().drop("response_id", "record_no")
+        table.upsert(loaded.withColumn("action", F.lit("kept")).to(table.schema))
+    path = output_path(spark, output_dir, "registration_updates")
+    updates = load_responses(responses, path, lambda new: reject_unversioned(screen_responses(new)))
+    unmerged = updates.read().where(F.col("load_no") > table.facts.get("load_no", 0))
+    merge_records(table, unmerged, updates.facts)
+    return table
+
+
+def registrations_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Merge the newly landed feed into a stored table with the current version of every registration."""
+    registrations, responses = read_table(spark, data_dir, "registrations"), read_responses(spark, data_dir, folder)
+    return merge_feed(registrations, responses, output_dir).read().drop("response_id", "record_no")
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -82,7 +87,7 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
     turn it into a change.
     """
     schema = f"{SCHEMAS['registrations']}, version int, valid_to timestamp_ntz"
-    return KeyedTable(spark, path, schema, ["registration_id", "changed_at"])
+    return SortedTable(spark, path, schema, ["registration_id", "changed_at"])
 
 
 def number_versions(entries: DataFrame) -> DataFrame:
@@ -103,13 +108,13 @@ def number_versions(entries: DataFrame) -> DataFrame:
 def merge_history(table: KeyedTable, registrations: DataFrame) -> None:
     """Fit rows, however late, into the history. Only the registrations that they concern are rewritten."""
     if table.edition:
-        stored = table.read().select(*registrations.columns)
+        stored = materialize(with_ids_of(table.read().select(*registrations.columns), registrations, "registration_id"))
         is_known = F.expr(
             "new.registration_id = old.registration_id AND new.changed_at = old.changed_at "
             "AND new.fetched_at <= old.fetched_at"
         )
         unseen = materialize(registrations.alias("new").join(stored.alias("old"), is_known, "anti"))
-        registrations = _concerned(stored, unseen).unionByName(unseen)
+        registrations = materialize(with_ids_of(stored, unseen, "registration_id").unionByName(unseen))
     table.upsert(number_versions(registrations))
 
 
@@ -120,55 +125,20 @@ def read_history(table: KeyedTable) -> DataFrame:
 
 
 def registration_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each registration's versions with their validity periods, so that past reports can be redone."""
-    table = history_table(spark, output_path(spark, output_dir, "registration_history"))
-    merge_history(table, read_table(spark, data_dir, "registrations"))
-    return read_history(table)
-
+    """Keep each registration's versions with their validity periods, so that past reports can be redone.
 
-def apply_corrections(
-    lookup: DataFrame,
-    records: DataFrame,
-    keys: Sequence[str],
-    required: Sequence[str],
-    output_dir: str | None,
-    name: str,
-) -> DataFrame:
-    """Merge ``records`` into the stored copy of ``lookup`` called ``name``, and return that copy.
-
-    Records that lack a ``required`` value go to the quarantine of ``<name>_corrections``.
+    A rerun reads only the files from the oldest new one on, and only the history of the ids in them.
     """
-    gaps = [f"IF({column} IS NULL, 'no_{column}', NULL)" for column in required]
-    rejection = f"IF(reason IS NULL, NULL, struct({', '.join(records.columns)}, reason)) AS rejection"
-    screened = records.selectExpr("*", f"coalesce({', '.join(gaps)}) AS reason").selectExpr(*records.columns, rejection)
-    accepted = publish_screened(screened, output_dir, f"{name}_corrections").read()
-    table = Table(lookup.sparkSession, output_path(lookup.sparkSession, output_dir, name), records.schema)
-    versions = accepted.unionByName(table.read() if table.edition else lookup, allowMissingColumns=True)
-    table.replace(latest_per_key(versions, keys, CORRECTION_ORDER))
-    return table.read()
-
-
-def zip_lookup_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the downloaded corrections to a stored copy of the ZIP lookup, and tell what they changed."""
-    zip_lookup, files = read_tables(spark, data_dir, "zip_lookup", "lookup_files")
-    refreshed = apply_corrections(zip_lookup, zip_lookup_records(files), ["zip"], ["zip"], output_dir, "zip_lookup")
-    values = "struct(zip_city, zip_state, lat, lon)"
-    return refreshed.join(zip_lookup.selectExpr("zip", f"{values} AS before"), "zip", "left").selectExpr(
-        *zip_lookup.columns,
-        "file_id",
-        f"IF(before IS NULL, 'inserted', IF(before = {values}, 'unchanged', 'updated')) AS action",
-    )
-
-
-def region_codes_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new and renamed counties from the downloaded code files into a stored copy of the code table."""
-    codes, files = read_tables(spark, data_dir, "region_codes", "lookup_files")
-    refreshed = apply_corrections(codes, region_code_records(files), COUNTY, codes.columns, output_dir, "region_codes")
-    return refreshed.join(codes.selectExpr(*COUNTY, "county AS before"), list(COUNTY), "left").selectExpr(
-        *COUNTY,
-        "state_abbr",
-        "state_name",
-        "county",
-        "nullif(before, county) AS former_county",
-        "before IS NULL AS is_new",
-    )
+    table = history_table(spark, output_path(spark, output_dir, "registration_history"))
+    registrations, place = read_table(spark, data_dir, "registrations"), find_table(spark, data_dir, "registrations")
+    if is_published(place):
+        merge_history(table, registrations)
+        return read_history(table)
+    files = file_listing(spark, [place.path])
+    loaded = Table(spark, f"{table.folder.path}/_loaded_files", files.schema)
+    new_files = materialize(files.join(loaded.read(), files.columns, "anti"))
+    (since,) = new_files.agg(F.min(F.unix_micros("modificationTime"))).first()
+    if since is not None:
+        merge_history(table, registrations.where(f"_metadata.file_modification_time >= timestamp_micros({since}L)"))
+        loaded.append(new_files)
+    return read_history(table)

@@ -9,8 +9,8 @@ from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Output
 from turnout.sinks.tables import publish_table
 from turnout.sinks.text_files import read_csv, write_csv
-from turnout.sources.tables import read_table, require_tables
-from turnout.workspace import output_path, spread
+from turnout.sources.tables import read_table
+from turnout.workspace import materialize, output_path, spread
 
 CLEAN_COLUMNS = ("registration_id", *EVENT, "participants", *ADDRESS)
 
@@ -20,10 +20,12 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_registrations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every registration with its date parsed, at least one guest, and a trimmed address."""
-    require_tables(spark, data_dir, "registrations")
-    cleaned = clean(spread(_read(spark, data_dir), megabytes_per_core=2))
-    return publish_table(cleaned, output_dir, "clean_registrations")
+    """Store every registration with its date parsed, at least one guest, and a trimmed address.
+
+    The stored table also keeps the time stamps, so that later jobs can take it as their registrations.
+    """
+    cleaned = clean(spread(read_table(spark, data_dir, "registrations"), megabytes_per_core=2))
+    return publish_table(cleaned, output_dir, "clean_registrations").select(*CLEAN_COLUMNS)
 
 
 def international_registrations(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:
@@ -41,18 +43,16 @@ def registrations_csv_export(spark: SparkSession, data_dir: str, output_dir: str
 
 def summarise_countries(foreign: DataFrame) -> DataFrame:
     """Per country: its rows, distinct addresses and events, known guests, first date, and share of all rows."""
-    everyone = foreign.select(F.count("*")).scalar()
-    return (
-        foreign.groupBy("country")
-        .agg(
+    countries = materialize(
+        foreign.groupBy("country").agg(
             F.count("*").alias("registrations"),
             F.count_distinct(F.struct(*HOUSEHOLD)).alias("addresses"),
             F.count_distinct(known_event()).alias("events"),
             sum_of_known("participants").alias("participants"),
             F.min("event_date").alias("first_date"),
         )
-        .withColumn("share", F.col("registrations") / everyone)
     )
+    return countries.withColumn("share", F.col("registrations") / countries.select(F.sum("registrations")).scalar())
 
 
 def international_by_country(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two end-to-end runs, from landed files to published reports.
+"""The end-to-end runs, from landed files to published reports.
 
 Every output records the inputs and parameters that it was made from. A run skips the outputs that already
 state the present ones, so a restart does only what is missing and changed inputs renew everything.
@@ -6,24 +6,34 @@ state the present ones, so a restart does only what is missing and changed input
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.files import Folder
+from turnout.functions.text import county_id
 from turnout.operators.addresses import attendance_rows, households_per_zip
 from turnout.operators.joins import join_on
 from turnout.plans.attendance import attendance_report, publish_attendance
 from turnout.plans.donations import spread_chart, totals_chart
 from turnout.plans.households import count_by_city, count_by_county, publish_counts
+from turnout.plans.lookups import apply_corrections
+from turnout.plans.maintenance import merge_feed
+from turnout.plans.maps import shade_counties
 from turnout.plans.viewing import participation_chart, since
 from turnout.settings import DONATION_SPREAD_LIMITS, DONATION_TOTAL_LIMITS, HOME_COUNTRY, PROGRAMME_START, Limits
 from turnout.sinks.editions import Facts, Output
 from turnout.sinks.tables import ScreenedTable, open_table, publish_table
-from turnout.sources.feed import screen_responses
-from turnout.sources.tables import fingerprint, read_table, read_tables, require_tables
-from turnout.sources.workbooks import screen_donation_workbooks, screen_metrics_workbooks
-from turnout.workspace import materialize, output_path, side_by_side
+from turnout.sources.feed import read_responses, screen_responses
+from turnout.sources.lookup_files import read_lookup_folder
+from turnout.sources.tables import SCHEMAS, fingerprint, read_table, read_tables
+from turnout.sources.workbooks import read_uploads, screen_donation_workbooks, screen_metrics_workbooks
+from turnout.workspace import materialize, output_path, side_by_side, small_table
+
+LOOKUPS = ("zip_lookup", "zip_county", "county_shapes", "region_codes")
+
+Steps = dict[tuple[str, ...], Callable[[], object]]
 
 
 class Run:
@@ -46,10 +56,10 @@ class Run:
             table.replace(screened, self.facts)
         return table.read()
 
-    def complete(self, steps: dict[tuple[str, ...], Callable[[], object]]) -> None:
+    def complete(self, steps: Steps) -> None:
         """Run each step that lacks one of its outputs. Then publish the run, naming one edition of each."""
         side_by_side(self.spark, *[step for names, step in steps.items() if self.lacks(*names)])
-        facts = {**self.facts, "outputs": {name: self.output(name).paths() for names in steps for name in names}}
+        facts = {**self.facts, "outputs": {name: self.output(name).edition for names in steps for name in names}}
         if not (marker := self.output(self.name)).states(facts):
             marker.publish([], facts)
 
@@ -57,39 +67,32 @@ class Run:
         return open_table(self.spark, f"{self.output_dir}/{name}")
 
 
-def registration_reports_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, home_country: str = HOME_COUNTRY
-) -> DataFrame:
-    """From landed feed responses to the city workbook, the county workbook and the attendance CSV."""
-    inputs = ("feed_responses", "zip_lookup", "zip_county", "county_shapes", "region_codes")
-    require_tables(spark, data_dir, *inputs)
-    facts = {"inputs": fingerprint(spark, data_dir, inputs), "home_country": home_country}
-    run = Run(spark, output_dir, "registration_reports", facts)
-    responses, zip_lookup, zip_county, county_shapes, region_codes = read_tables(spark, data_dir, *inputs)
-    records = run.land(screen_responses(responses), "report_records")
-
+def _report_steps(run: Run, records: DataFrame, lookups: list[DataFrame], home_country: str) -> Steps:
+    """The three registration reports, from the ``LOOKUPS`` in that order."""
+    zip_lookup, zip_county, county_shapes, region_codes = lookups
     per_zip = households_per_zip(records, home_country)
     if run.lacks("cities") and run.lacks("counties"):
         per_zip = materialize(per_zip)
 
     def cities() -> None:
-        publish_counts(count_by_city(per_zip, zip_lookup), run.output_dir, "cities", facts)
+        publish_counts(count_by_city(per_zip, zip_lookup), run.output_dir, "cities", run.facts)
 
     def counties() -> None:
         counts = count_by_county(per_zip, zip_lookup, county_shapes, region_codes)
-        publish_counts(counts, run.output_dir, "counties", facts)
+        publish_counts(counts, run.output_dir, "counties", run.facts)
 
     def attendance() -> None:
         report = attendance_report(attendance_rows(records, home_country), zip_county, region_codes)
-        publish_attendance(report, run.output_dir, facts)
-
-    run.complete(
-        {
-            ("cities", "cities_workbook"): cities,
-            ("counties", "counties_workbook"): counties,
-            ("attendance", "attendance_csv"): attendance,
-        }
-    )
+        publish_attendance(report, run.output_dir, run.facts)
+
+    return {
+        ("cities", "cities_workbook"): cities,
+        ("counties", "counties_workbook"): counties,
+        ("attendance", "attendance_csv"): attendance,
+    }
+
+
+def _report_rows(run: Run) -> DataFrame:
     reports = run.read("attendance").selectExpr("'attendance' AS report", "*").withColumnRenamed("county", "place")
     for name in ("cities", "counties"):
         counts = run.read(name).toDF("place", "state", "households").withColumn("report", F.lit(name))
@@ -97,6 +100,72 @@ def registration_reports_run(
     return reports
 
 
+def registration_reports_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    home_country: str = HOME_COUNTRY,
+    feed_folder: str | None = None,
+) -> DataFrame:
+    """From landed feed responses to the city workbook, the county workbook and the attendance CSV."""
+    lookups, responses = read_tables(spark, data_dir, *LOOKUPS), read_responses(spark, data_dir, feed_folder)
+    inputs = fingerprint(spark, data_dir, ["feed_responses", *LOOKUPS], feed_responses=feed_folder)
+    run = Run(spark, output_dir, "registration_reports", {"inputs": inputs, "home_country": home_country})
+    run.complete(_report_steps(run, run.land(screen_responses(responses), "report_records"), lookups, home_country))
+    return _report_rows(run)
+
+
+def _read_corrections(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    if not folder:
+        return read_table(spark, data_dir, "lookup_files")
+    kinds = [read_lookup_folder(spark, f"{folder}/{name}", name) for name in LOOKUPS if Folder(spark, folder).has(name)]
+    return reduce(DataFrame.unionByName, kinds, small_table(spark, [], SCHEMAS["lookup_files"]))
+
+
+def refreshed_reports_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    home_country: str = HOME_COUNTRY,
+    feed_folder: str | None = None,
+    corrections_folder: str | None = None,
+) -> DataFrame:
+    """Merge new feed records and all corrections, then publish the three reports and the map from the stored tables.
+
+    A ``corrections_folder`` has a subfolder of plain files for each lookup that it corrects, named after it.
+    """
+    registrations, *given = read_tables(spark, data_dir, "registrations", *LOOKUPS)
+    responses = read_responses(spark, data_dir, feed_folder)
+    files = _read_corrections(spark, data_dir, corrections_folder)
+    folders = {"feed_responses": feed_folder, "lookup_files": corrections_folder}
+    inputs = {"inputs": fingerprint(spark, data_dir, ["registrations", *folders, *LOOKUPS], **folders)}
+
+    output_dir = output_dir or output_path(spark, None, "refreshed_reports")
+    state = Output(spark, f"{output_dir}/refreshed_tables")
+    if not state.states(inputs):
+        # While the five tables change they stand for no inputs at all, so a stop here is always made good.
+        state.publish([], {})
+        merges = [partial(apply_corrections, lookup, files, name, output_dir) for name, lookup in zip(LOOKUPS, given)]
+        side_by_side(spark, partial(merge_feed, registrations, responses, output_dir), *merges)
+        state.publish([], inputs)
+
+    run = Run(spark, output_dir, "refreshed_reports", {"tables": state.edition, "home_country": home_country})
+    stored = {name: run.read(name).select(*lookup.columns) for name, lookup in zip(LOOKUPS, given)}
+    steps = _report_steps(run, run.read("current_registrations"), list(stored.values()), home_country)
+    count_counties = steps.pop(("counties", "counties_workbook"))
+
+    def counties_and_map() -> None:
+        if run.lacks("counties", "counties_workbook"):
+            count_counties()
+        shaded = shade_counties(run.read("counties"), stored["county_shapes"], stored["region_codes"])
+        publish_table(shaded, output_dir, "county_map", run.facts)
+
+    run.complete(steps | {("counties", "counties_workbook", "county_map"): counties_and_map})
+    on_map = run.read("county_map").select(F.lit("map"), county_id(), "county", "state", "n")
+    map_rows = on_map.toDF("report", "id", "place", "state", "households")
+    return _report_rows(run).unionByName(map_rows, allowMissingColumns=True)
+
+
 def dashboard_tables_run(
     spark: SparkSession,
     data_dir: str,
@@ -104,20 +173,22 @@ def dashboard_tables_run(
     start: date = PROGRAMME_START,
     total_limits: Limits = DONATION_TOTAL_LIMITS,
     spread_limits: Limits = DONATION_SPREAD_LIMITS,
+    metrics_folder: str | None = None,
+    donations_folder: str | None = None,
 ) -> DataFrame:
     """From uploaded workbooks to the participation, donation total and donation spread tables."""
-    require_tables(spark, data_dir, "workbooks")
+    folders = {"metrics": metrics_folder, "donations": donations_folder}
+    uploads = {kind: read_uploads(spark, data_dir, folder, kind) for kind, folder in folders.items()}
     facts = {
-        "inputs": fingerprint(spark, data_dir, ["workbooks"]),
+        "inputs": [fingerprint(spark, data_dir, ["workbooks"], workbooks=folder) for folder in folders.values()],
         "start": str(start),
         "limits": [*total_limits, *spread_limits],
     }
     run = Run(spark, output_dir, "dashboard_tables", facts)
-    workbooks = read_table(spark, data_dir, "workbooks")
     figures, donations = side_by_side(
         spark,
-        lambda: run.land(screen_metrics_workbooks(workbooks), "uploaded_metrics"),
-        lambda: run.land(screen_donation_workbooks(workbooks), "uploaded_donations"),
+        lambda: run.land(screen_metrics_workbooks(uploads["metrics"]), "uploaded_metrics"),
+        lambda: run.land(screen_donation_workbooks(uploads["donations"]), "uploaded_donations"),
     )
     metrics = since(figures, start)
     charts = {

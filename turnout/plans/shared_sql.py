@@ -31,6 +31,10 @@ def dollars(value: str) -> str:
     return f"if({value} < 0, '-$', '$') || format('{{:,}}', round_even(abs({value}), 0)::bigint)"
 
 
+def member_text(name: str) -> str:
+    return f"if(json_type(item -> '{name}') IN ('OBJECT', 'ARRAY'), NULL, item ->> '{name}')"
+
+
 def lines(*parts: str) -> str:
     return " || chr(10) || ".join(parts)
 
@@ -123,7 +127,7 @@ DAILY_GIFTS = """daily_gifts AS (
         min(amount) AS min_amount, median(amount::decimal(38, 3)) AS median_amount, max(amount) AS max_amount
     FROM donations GROUP BY ALL)"""
 
-FEED_RECORDS = """parsed_responses AS (
+FEED_RECORDS = f"""parsed_responses AS (
         SELECT *, if(json_valid(body), body, NULL)::json AS document FROM feed_responses),
     elements AS (
         SELECT response_id, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS record_no
@@ -132,14 +136,14 @@ FEED_RECORDS = """parsed_responses AS (
     feed_records AS (
         SELECT response_id, record_no::int AS record_no,
             try_cast(item ->> 'RecordId' AS bigint) AS registration_id,
-            item ->> 'RegistrantEventEventname' AS event,
-            item ->> 'RegistrantEventEventstartdate' AS event_date,
+            {member_text("RegistrantEventEventname")} AS event,
+            {member_text("RegistrantEventEventstartdate")} AS event_date,
             try_cast(item ->> 'RegistrantNumberofguests' AS int) AS participants,
-            item ->> 'AddressPrimaryAddressline1' AS street,
-            item ->> 'AddressPrimaryCity' AS city,
-            item ->> 'AddressPrimaryState' AS state,
-            item ->> 'AddressPrimaryZIP' AS zip,
-            item ->> 'AddressPrimaryCountry' AS country,
+            {member_text("AddressPrimaryAddressline1")} AS street,
+            {member_text("AddressPrimaryCity")} AS city,
+            {member_text("AddressPrimaryState")} AS state,
+            {member_text("AddressPrimaryZIP")} AS zip,
+            {member_text("AddressPrimaryCountry")} AS country,
             try_cast(item ->> 'DateChanged' AS timestamp) AS changed_at,
             fetched_at
         FROM elements)"""

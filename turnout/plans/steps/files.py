@@ -13,7 +13,7 @@ from turnout.sinks.workbooks import write_workbooks
 from turnout.sources.boundaries import downloaded_shapes
 from turnout.sources.feed import RECORD_COLUMNS, screen_responses
 from turnout.sources.lookup_files import crosswalk_records, region_code_records, zip_lookup_records
-from turnout.sources.tables import read_table, read_tables, require_tables
+from turnout.sources.tables import read_table, read_tables
 from turnout.sources.workbooks import (
     METRICS_SHEET,
     read_workbook_folder,
@@ -75,14 +75,13 @@ def boundary_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_code_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every downloaded state and county code record beside the stored ones, which have no file."""
-    require_tables(spark, data_dir, "region_codes")
     stored, files = read_tables(spark, data_dir, "region_codes", "lookup_files")
     return region_code_records(files).unionByName(stored, allowMissingColumns=True)
 
 
 def donations_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the gift log as CSV, and show it as read back."""
-    donations = read_table(spark, data_dir, "donations").drop("received_at")
+    donations = read_table(spark, data_dir, "donations")
     output = Output(spark, output_path(spark, output_dir, "donations_csv"))
     write_csv(donations, output)
     return read_csv(output, donations.schema)

@@ -16,7 +16,7 @@ BOUNDARY_EXTENTS = f"""
         list_min([v.y FOR v IN corners]) AS south, list_max([v.y FOR v IN corners]) AS north
     FROM (SELECT *, flatten(flatten(geometry)) AS corners FROM shapes)"""
 
-DONATIONS_CSV_EXPORT = "SELECT donation_id, event_date, amount FROM donations"
+DONATIONS_CSV_EXPORT = "SELECT * FROM donations"
 
 MONTHLY_METRICS_WORKBOOKS = """
     SELECT * REPLACE (nullif(trim(name, ' ' || chr(9)), '') AS name) FROM event_metrics

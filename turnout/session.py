@@ -7,6 +7,9 @@ _STORED_BYTES_PER_PARTITION = 64 * 1024**2
 # Beyond this many partitions, tracking the shuffle's blocks costs more than letting tasks spill.
 _MAX_PARTITIONS = 200_000
 
+# The number that was last fitted, which tells it from one that the user chose.
+_FITTED = "spark.turnout.fittedPartitions"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides."""
@@ -20,10 +23,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Fit the number of shuffle partitions to the input, unless the session names one.
+    """Fit the number of shuffle partitions to the input, unless the session was given one of its own.
 
     Spark's default of 200 is too many for a laptop and far too few for terabytes.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if spark.conf.get("spark.sql.shuffle.partitions", None) in (None, spark.conf.get(_FITTED, None)):
         by_size = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-        spark.conf.set("spark.sql.shuffle.partitions", max(by_size, 2 * spark.sparkContext.defaultParallelism))
+        for key in ("spark.sql.shuffle.partitions", _FITTED):
+            spark.conf.set(key, max(by_size, 2 * spark.sparkContext.defaultParallelism))

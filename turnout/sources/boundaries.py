@@ -1,4 +1,4 @@
-"""County boundaries downloaded as GeoJSON, one feature per line."""
+"""County and ZIP-area boundaries downloaded as GeoJSON, one feature per line."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,16 @@ from turnout.functions.geometry import map_vertices, point
 from turnout.functions.json_text import parse_whole_json
 from turnout.workspace import materialize, spread
 
+# The properties that name a feature in each kind of file, and the column that each one fills.
+CODE_PROPERTIES = {
+    "county_shapes": {"STATEFP": "state_code", "COUNTYFP": "county_code"},
+    "zcta_shapes": {"ZCTA5CE10": "zip"},
+}
+
 _STATUS = """
     CASE
         WHEN feature IS NULL THEN 'bad_json'
-        WHEN codes.STATEFP IS NULL OR codes.COUNTYFP IS NULL THEN 'no_codes'
+        WHEN lacks_code THEN 'no_codes'
         WHEN coordinates IS NULL OR size(flatten(polygons)) = 0 THEN 'not_polygon'
         WHEN forall(polygons, polygon -> size(polygon) > 0 AND forall(polygon, ring ->
             size(ring) >= 4 AND get(ring, 0) = try_element_at(ring, -1)
@@ -32,16 +38,18 @@ _COORDINATES = """
 """
 
 
-def boundary_features(files: DataFrame) -> DataFrame:
-    """One row per non-empty line of the county shape files, with a status and, if that is ok, its shape."""
+def boundary_features(files: DataFrame, kind: str = "county_shapes") -> DataFrame:
+    """One row per non-empty line of the files of this kind, with a status and, if that is ok, its shape."""
+    codes = CODE_PROPERTIES[kind]
     lines = (
-        spread(files.where("kind = 'county_shapes'"))
-        .select("file_id", F.posexplode(F.split("body", "\n")).alias("place", "line"))
+        spread(files.where(F.col("kind") == kind))
+        .select("file_id", "published", F.posexplode(F.split("body", "\n")).alias("place", "line"))
         .where("line != ''")
     )
     features = (
         lines.withColumn("feature", parse_whole_json("line", "struct<properties:string, geometry:string>")["document"])
-        .withColumn("codes", F.from_json("feature.properties", "STATEFP string, COUNTYFP string"))
+        .withColumn("codes", F.from_json("feature.properties", ", ".join(f"{name} string" for name in codes)))
+        .withColumn("lacks_code", F.expr(" OR ".join(f"codes.{name} IS NULL" for name in codes)))
         .withColumn("shape", F.from_json("feature.geometry", "type string, coordinates string"))
         .withColumn("coordinates", F.expr(_COORDINATES))
         .withColumn("polygons", F.from_json("coordinates", "array<array<array<array<double>>>>"))
@@ -50,15 +58,21 @@ def boundary_features(files: DataFrame) -> DataFrame:
     shape = map_vertices("polygons", lambda place: point(place[0], place[1]))
     return features.select(
         "file_id",
+        "published",
         F.expr("place + 1 AS line_no"),
-        F.expr("codes.STATEFP AS state_code"),
-        F.expr("codes.COUNTYFP AS county_code"),
+        *[F.col("codes")[name].alias(column) for name, column in codes.items()],
         "status",
         F.when(F.expr("status = 'ok'"), shape).alias("geometry"),
         "line",
     )
 
 
+def screen_boundaries(files: DataFrame, kind: str) -> DataFrame:
+    """The features, with the text of each line that is not ok in its ``rejection``."""
+    rejection = F.expr("IF(status = 'ok', NULL, struct(file_id, line_no, status AS reason, line))")
+    return boundary_features(files, kind).withColumn("rejection", rejection).drop("line")
+
+
 def downloaded_shapes(files: DataFrame) -> DataFrame:
     """The valid features, in the layout of ``county_shapes``."""
     # Spark would push the filter below the parsing, and repeat that for every use of a parsed field.

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.functions import ColumnOrName
 from turnout.functions.dates import parse_timestamp
 from turnout.functions.json_text import parse_whole_json
-from turnout.sources.tables import SCHEMAS
+from turnout.sources.tables import SCHEMAS, read_table
 from turnout.workspace import spread
 
 # The feed's member names, and the column that each one fills.
@@ -32,21 +33,33 @@ SCREENED_RECORDS = (
 # Members are read as text and typed afterwards, so that one bad value spoils nothing else.
 _RECORD_TYPE = f"struct<{', '.join(f'{member}:string' for member in MEMBERS)}>"
 
+# A member's name with its colon, or else the two quotes of a text value.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_TEXT = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")'
+
 
 def read_response_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder with one response per file, in the layout of ``feed_responses``. Ids hash the file paths."""
+    """A folder with one response per file, in the layout of ``feed_responses``.
+
+    An id hashes the file's path and content, so a file that is repaired counts as a new response.
+    """
     return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias("response_id"),
+        F.xxhash64("path", "content").alias("response_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
-def record_array() -> Column:
-    """The records in column ``body`` with their members as text; null if the response is unusable."""
+def read_responses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The responses from ``folder`` if that is given, else from their table."""
+    return read_response_folder(spark, folder) if folder else read_table(spark, data_dir, "feed_responses")
+
+
+def record_array(body: ColumnOrName = "body") -> Column:
+    """The records in a body with their members as text; null if the response is unusable."""
 
     def elements(element_type: str) -> Column:
-        return parse_whole_json("body", f"struct<value:array<{element_type}>>")["document"]["value"]
+        return parse_whole_json(body, f"struct<value:array<{element_type}>>")["document"]["value"]
 
     # One pass reads nearly every response. The second way is for arrays that hold more than objects.
     one_by_one = F.transform(elements("string"), lambda element: F.from_json(element, _RECORD_TYPE))
@@ -62,6 +75,20 @@ def unusable_reason() -> Column:
     )
 
 
+def _is_bracketed(text: str) -> str:
+    return f"left({text}, 1) IN ('{{', '[')"
+
+
+def _outlines() -> Column:
+    """The ``records`` again with all their texts emptied; null if none of them starts with a bracket.
+
+    Spark reads an object or array as its JSON text. Only the outline tells that from a text which looks like one.
+    """
+    in_doubt = " OR ".join(_is_bracketed(f"record.{member}") for member in MEMBERS)
+    emptied = F.regexp_replace("body", _NAME_OR_TEXT, "$1$2$3")
+    return F.when(F.expr(f"exists(records, record -> {in_doubt})"), record_array(emptied))
+
+
 def screen_responses(responses: DataFrame) -> DataFrame:
     """One typed row per record, and one row with a ``rejection`` per unusable response."""
     rejection = F.struct("response_id", "fetched_at", unusable_reason().alias("reason"), "body")
@@ -69,10 +96,15 @@ def screen_responses(responses: DataFrame) -> DataFrame:
         spread(responses)
         .withColumn("records", record_array())
         .withColumn("rejection", F.when(F.isnull("records"), rejection))
-        .selectExpr("response_id", "fetched_at", "rejection", "posexplode_outer(records) AS (place, record)")
+        .withColumn("outlines", F.coalesce(_outlines(), F.array()))
+        .withColumn("pairs", F.arrays_zip("records", "outlines"))
+        .selectExpr("response_id", "fetched_at", "rejection", "posexplode_outer(pairs) AS (place, pair)")
         .where("place IS NOT NULL OR rejection IS NOT NULL")
     )
-    members = [f"record.{member} AS {column}" for member, column in MEMBERS.items()]
+    members = [
+        f"IF({_is_bracketed(f'pair.outlines.{member}')}, NULL, pair.records.{member}) AS {column}"
+        for member, column in MEMBERS.items()
+    ]
     texts = elements.selectExpr("response_id", "place + 1 AS record_no", *members, "fetched_at", "rejection")
     return texts.withColumns(
         {

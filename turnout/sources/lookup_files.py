@@ -13,6 +13,7 @@ from turnout.functions import ColumnOrName
 from turnout.functions.numbers import parse_number
 from turnout.functions.text import null_if_empty
 from turnout.settings import MISSING_TEXT
+from turnout.sources.tables import read_table
 from turnout.workspace import spread
 
 # The header names in each kind of file, and the column that each one fills.
@@ -41,6 +42,11 @@ def read_lookup_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
+def read_downloads(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
+    """The downloads from ``folder``, all of this kind, if that is given. Otherwise their whole table."""
+    return read_lookup_folder(spark, folder, kind) if folder else read_table(spark, data_dir, "lookup_files")
+
+
 def _fields(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 

@@ -1,6 +1,7 @@
-"""The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders called ``<name>.parquet``, or tables that other jobs published."""
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from turnout.files import Folder
 from turnout.functions.geometry import SHAPE_TYPE
+from turnout.sinks.editions import Output
+from turnout.sinks.tables import open_table
 
 SCHEMAS = {
     "registrations": (
@@ -38,64 +41,128 @@ class InputError(ValueError):
     """An input table is missing, or lacks a column of the expected type."""
 
 
+class Inputs(str):
+    """A data folder, some of whose tables are taken from other paths. Any job accepts it as its ``data_dir``.
+
+    For example: ``Inputs("data", registrations="reports/current_registrations", zip_lookup="reports/zip_lookup")``.
+    """
+
+    def __new__(cls, data_dir: str, **elsewhere: str):
+        inputs = super().__new__(cls, data_dir)
+        if unknown := elsewhere.keys() - SCHEMAS.keys():
+            raise InputError(f"There is no input table called {', '.join(sorted(unknown))}.")
+        inputs.elsewhere = elsewhere
+        return inputs
+
+    def places(self, name: str) -> list[str]:
+        """Where to look for a table, in order."""
+        return [str(self.elsewhere[name])] if name in self.elsewhere else [f"{self}/{name}.parquet", f"{self}/{name}"]
+
+    def opened(self, name: str, rows: DataFrame) -> None:
+        """Called with each table that a job reads."""
+
+
+def _inputs(data_dir: str) -> Inputs:
+    return data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    for path in _inputs(data_dir).places(name):
+        if (place := Folder(spark, path)).has(""):
+            return place
+    raise InputError(f"Unusable input in {data_dir}: table {name} is missing.")
+
+
+def is_published(place: Folder) -> bool:
+    return place.is_folder() and place.has("_editions")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with its declared schema. Raises ``InputError`` if it is missing."""
-    try:
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise InputError(f"Unusable input in {data_dir}: table {name} is missing.") from error
+    """The table's declared columns. Raises ``InputError`` if it or one of them is missing, or of another type."""
+    place = find_table(spark, data_dir, name)
+    if is_published(place):
+        rows = open_table(spark, place.path)
+        # Cleaned registrations hold the event's date where the feed has its text.
+        if name == "registrations" and ("event_date", "date") in rows.dtypes:
+            rows = rows.withColumn("event_date", F.col("event_date").cast("string"))
+        _check_columns(rows, name, place.path)
+        rows = rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    else:
+        _check_files(spark, name, place.path, place.version())
+        rows = spark.read.schema(SCHEMAS[name]).parquet(place.path)
+    _inputs(data_dir).opened(name, rows)
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """The tables, or one ``InputError`` that lists all that is wrong with them."""
+    tables, problems = [], []
+    for name in names:
+        try:
+            tables.append(read_table(spark, data_dir, name))
+        except InputError as error:
+            problems.append(str(error))
+    if problems:
+        raise InputError("\n".join(problems))
+    return tables
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table as a stream of the files that are added to it.
+    """The table, checked like any other, as a stream of the files that are added to it.
 
     A backlog is taken in batches of about a gibibyte per core, unless ``files_per_batch`` says otherwise.
     """
+    place = find_table(spark, data_dir, name)
+    if is_published(place):
+        raise InputError(f"{place.path} changes its rows, so it cannot be followed as a stream of files.")
     # By default Spark skips a file that is a week older than the newest one, such as a restored delivery.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 1024**3)
     # A file stream takes a folder or a pattern; the braces make a pattern that matches a lone file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, _, last = place.path.rpartition("/")
+    return reader.parquet(f"{parent}/{{{last}}}")
 
 
-def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    folder = Folder(spark, data_dir)
-    return [name for name in SCHEMAS if folder.has(f"{name}.parquet")]
+def file_listing(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The path, length and modificationTime of every file at these paths."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
 
 
-def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Raise ``InputError`` listing all that is wrong with the tables' layout.
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str], **folders: str | None) -> str:
+    """A short text that changes whenever a file of these tables is added, removed or rewritten.
 
-    Reading with a declared schema turns a missing column into nulls, which would publish empty reports.
+    ``folders`` names the tables for which a folder of plain files stands in.
     """
-    present, problems = present_tables(spark, data_dir), []
+    paths = []
     for name in names:
-        if name not in present:
-            problems.append(f"table {name} is missing")
-            continue
-        found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
-        for field in StructType.fromDDL(SCHEMAS[name]):
-            actual, expected = found.get(field.name, "missing"), field.dataType.simpleString()
-            if actual != expected:
-                problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
-    if problems:
-        raise InputError(f"Unusable input in {data_dir}: {'; '.join(problems)}.")
+        place = Folder(spark, folders[name]) if folders.get(name) else find_table(spark, data_dir, name)
+        paths += Output(spark, place.path).paths() if is_published(place) else [place.path]
+    files = file_listing(spark, paths)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count}:{digest}"
 
 
-def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A short text that changes whenever a file of these tables is added, removed or rewritten."""
-    paths = [f"{data_dir}/{name}.parquet" for name in names]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count}:{digest}"
+@lru_cache(maxsize=256)
+def _check_files(spark: SparkSession, name: str, path: str, version: tuple) -> None:
+    """Look at each version of a table once. A folder to which no file has come yet is in order."""
+    try:
+        _check_columns(spark.read.parquet(path), name, path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
+def _check_columns(rows: DataFrame, name: str, path: str) -> None:
+    """Reading with a declared schema turns a missing column into nulls, which would publish empty reports."""
+    found, problems = dict(rows.dtypes), []
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        actual, expected = found.get(field.name, "missing"), field.dataType.simpleString()
+        if actual != expected:
+            problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
+    if problems:
+        raise InputError(f"Unusable input in {path}: {'; '.join(problems)}.")

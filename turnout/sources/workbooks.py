@@ -11,6 +11,7 @@ from turnout.functions.dates import parse_date, serial_date
 from turnout.functions.numbers import parse_number
 from turnout.functions.text import null_if_empty
 from turnout.sources.sheets import read_first_sheet
+from turnout.sources.tables import read_table
 from turnout.workspace import spread
 
 _BATCH_ROWS = 20_000
@@ -73,6 +74,11 @@ def read_workbook_folder(spark: SparkSession, path: str, kind: str) -> DataFrame
     )
 
 
+def read_uploads(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
+    """The workbooks from ``folder``, all of this kind, if that is given. Otherwise their whole table."""
+    return read_workbook_folder(spark, folder, kind) if folder else read_table(spark, data_dir, "workbooks")
+
+
 def screen_workbooks(workbooks: DataFrame, layout: Layout) -> DataFrame:
     """One typed row per sheet row, and one row with a ``rejection`` per unusable workbook."""
     headers = list(layout)
