@@ -7,11 +7,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import write_tables
+from tests.support import write_tables, written_frames
 from turnout.catalogue import jobs
 from turnout.operators.addresses import attendance_rows
 from turnout.operators.places import in_listed_counties
-from turnout.plans import attendance, households, maintenance, maps, viewing
+from turnout.plans import attendance, donations, households, maintenance, maps, viewing
+from turnout.plans.steps.charts import daily_median_gifts
 from turnout.plans.steps.geography import address_counties
 from turnout.sources.tables import SCHEMAS, read_table, read_tables
 
@@ -71,6 +72,15 @@ def test_the_start_date_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(event_date,2020-04-01)" in plan_of(viewing.views_by_platform(spark, sample_dir))
 
 
+def test_medians_scan_the_gifts_once_and_only_from_the_start_date(spark, sample_dir):
+    with written_frames() as frames:
+        donations.donation_spread(spark, sample_dir)
+    for rows in (daily_median_gifts(spark, sample_dir), *frames):
+        rows.collect()
+        (scan,) = re.findall("FileScan.*donations.*", plan_of(rows).partition("Initial Plan")[0])
+    assert "GreaterThanOrEqual(event_date,2020-04-01)" in scan
+
+
 def test_points_are_placed_without_a_shuffle_and_tested_once(spark, sample_dir):
     placed = address_counties(spark, sample_dir)
     assert shuffles(placed) == 0

@@ -33,7 +33,7 @@ def tables_of(*columns):
 @a_few
 @given(tables_of(zips, texts, days, counts))
 def test_unnesting_undoes_nesting(spark, rows):
-    assert_same_rows(unnest_events(nest_events(small_table(spark, rows, ATTENDANCE), "zip")), rows)
+    assert_same_rows(unnest_events(nest_events(small_table(spark, rows, ATTENDANCE))), rows)
 
 
 @a_few

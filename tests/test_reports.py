@@ -8,10 +8,16 @@ from pathlib import Path
 import pytest
 
 from tests.spreadsheets import sheet_values
-from tests.support import assert_same_rows, published_files, stored_rows, tuples
+from tests.support import assert_same_rows, load, published_files, stored_rows, tuples
+from turnout.operators.addresses import attendance_rows
 from turnout.plans import attendance, donations, geocoding, households, maps, quality, registrations, viewing
+from turnout.plans.steps.addresses import country_spellings
+from turnout.plans.steps.charts import event_calendar
+from turnout.plans.steps.files import donations_csv_export
+from turnout.sinks.editions import Output
 from turnout.sinks.tables import open_table
-from turnout.sources.tables import InputError
+from turnout.sources.tables import InputError, read_table
+from turnout.workspace import small_table
 
 APRIL_1, APRIL_2, APRIL_9, APRIL_16 = (date(2020, 4, day) for day in (1, 2, 9, 16))
 
@@ -208,3 +214,26 @@ def test_the_funnel_publishes_the_rows_that_it_loses(spark, world_dir, tmp_path)
         15: "no_country",
         16: "other_country",
     }
+
+
+def test_the_gift_export_holds_the_whole_log(spark, sample_dir):
+    assert_same_rows(donations_csv_export(spark, sample_dir), load(sample_dir, "donations"))
+
+
+def test_frequent_spellings_come_first_and_missing_dates_and_names_last(spark, messy_dir):
+    spellings = tuples(country_spellings(spark, messy_dir))
+    assert spellings == sorted(spellings, key=lambda row: (-row[1], row[0] is None, row[0]))
+    events = tuples(event_calendar(spark, messy_dir))
+    assert events == sorted(events, key=lambda row: [(value is None, value) for value in row])
+    assert events[-1][0] is None and any(name is None for _, name in events)
+
+
+def test_a_list_too_large_for_one_value_is_refused(spark, messy_dir):
+    with pytest.raises(ValueError, match="ZIP 00510 do not fit one list. Use event_pages_by_zip"):
+        attendance.nest_events(attendance_rows(read_table(spark, messy_dir, "registrations")), max_list_bytes=20_000)
+
+
+def test_a_state_too_large_for_one_workbook_is_refused(spark, tmp_path):
+    counts = small_table(spark, [("A", "CO", 1), ("B", "CO", 1)], "city string, state string, n bigint")
+    with pytest.raises(ValueError, match="State CO"):
+        households.write_state_workbooks(counts, Output(spark, tmp_path), sheet_rows=1)

@@ -18,13 +18,17 @@ from turnout.sinks.editions import Facts, Output
 from turnout.sinks.tables import open_table, publish_table
 from turnout.sinks.text_files import write_csv
 from turnout.sources.tables import read_table, read_tables
-from turnout.workspace import output_path
+from turnout.workspace import materialize, output_path
 
 TALLY_COLUMNS = "households bigint, known_guests bigint, unknown_guests bigint"
 
 # The order of a ZIP's nested events: by date, name and guests, each with nulls last.
 _EVENT_ORDER = ("event_date IS NULL", "event_date", "event IS NULL", "event", "participants IS NULL", "participants")
 
+# Spark limits a value to 2 GB. An entry takes up to this many bytes of it beside its event's name.
+MAX_LIST_BYTES = 2 * 1000**3
+_ENTRY_BYTES = 48
+
 
 def tally(rows: DataFrame, *keys: str, sign: str = "1") -> DataFrame:
     """Columns households, known_guests and unknown_guests per key. All three can be added and subtracted."""
@@ -77,25 +81,24 @@ def attendance_by_county_event(
     return publish_attendance(attendance_report(attendance_rows(registrations, home_country), *lookups), output_dir)
 
 
-def nest_events(rows: DataFrame, *keys: str) -> DataFrame:
-    """One sorted list of ``events`` per key, in key order, with its length as ``entries``.
+def nest_events(rows: DataFrame, max_list_bytes: int = MAX_LIST_BYTES) -> DataFrame:
+    """One sorted list of ``events`` per ZIP, in ZIP order, with its length as ``entries``.
 
-    Equal rows travel as one row and a count. They are placed by key range before the lists are built, so
-    that a finished list is never shuffled.
+    Many tasks sort a busy ZIP's pages, and one only puts them end to end. Raises ``ValueError`` before any
+    of that if a list would be too large for one value.
     """
-    order = [F.asc_nulls_last(key) for key in keys]
-    runs = f"sort_array(collect_list(struct({', '.join(_EVENT_ORDER)}, count)))"
-    entry = "struct(run.event AS event, run.event_date AS event_date, run.participants AS participants)"
+    size = F.sum(_ENTRY_BYTES + F.coalesce(F.octet_length("event"), F.lit(0))).alias("bytes")
+    if overfull := rows.groupBy("zip").agg(size).where(F.col("bytes") > max_list_bytes).first():
+        raise ValueError(f"The events of ZIP {overfull.zip} do not fit one list. Use event_pages_by_zip instead.")
     return (
-        rows.groupBy(*keys, *EVENT, "participants")
-        .count()
-        .repartitionByRange(*order)
-        .groupBy(*keys)
+        _pages(rows, 10_000)
+        .repartitionByRange(F.asc_nulls_last("zip"))
+        .groupBy("zip")
         .agg(
-            F.sum("count").alias("entries"),
-            F.expr(f"flatten(transform({runs}, run -> array_repeat({entry}, int(run.count)))) AS events"),
+            F.sum("entries").alias("entries"),
+            F.expr("flatten(sort_array(collect_list(struct(page, events))).events) AS events"),
         )
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(F.asc_nulls_last("zip"))
     )
 
 
@@ -108,17 +111,24 @@ def events_nested_by_zip(
     have more, ``event_pages_by_zip`` holds the same entries in the same order.
     """
     rows = attendance_rows(read_table(spark, data_dir, "registrations"), home_country)
-    return publish_table(nest_events(rows, "zip"), output_dir, "events_by_zip")
+    return publish_table(nest_events(rows), output_dir, "events_by_zip")
 
 
 def page_events(rows: DataFrame, page_size: int) -> DataFrame:
-    """Each ZIP's sorted events, cut into pages of ``page_size`` that are numbered from 1."""
+    """Each ZIP's sorted events, cut into pages of ``page_size`` that are numbered from 1, in ZIP order."""
+    return _pages(rows, page_size).orderBy(F.asc_nulls_last("zip"), "page")
+
 
+def _pages(rows: DataFrame, page_size: int) -> DataFrame:
     def assign_pages(group: DataFrame, groups: OrderedGroups) -> DataFrame:
         numbered = groups.with_running_total(groups.arrange(group), "1", "entry_no")
         return numbered.selectExpr(*rows.columns, f"(entry_no - 1) div {page_size} + 1 AS page")
 
-    return nest_events(over_groups(rows, ["zip"], [*map(F.expr, _EVENT_ORDER)], assign_pages), "zip", "page")
+    in_order = f"sort_array(collect_list(struct({', '.join(_EVENT_ORDER)})))"
+    entry = "struct(one.event AS event, one.event_date AS event_date, one.participants AS participants)"
+    paged = over_groups(rows, ["zip"], [*map(F.expr, _EVENT_ORDER)], assign_pages).groupBy("zip", "page")
+    events = F.expr(f"transform({in_order}, one -> {entry}) AS events")
+    return materialize(paged.agg(F.count("*").alias("entries"), events))
 
 
 def event_pages_by_zip(

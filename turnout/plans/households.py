@@ -10,7 +10,7 @@ from turnout.operators.places import in_covering_counties, with_county_names, wi
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Facts, Output
 from turnout.sinks.tables import publish_table
-from turnout.sinks.workbooks import safe_file_name, write_workbooks
+from turnout.sinks.workbooks import SHEET_ROWS, safe_file_name, write_workbooks
 from turnout.sources.tables import read_tables
 from turnout.workspace import materialize, output_path
 
@@ -71,9 +71,11 @@ def households_by_county(
     return publish_counts(counts, output_dir, "counties")
 
 
-def write_state_workbooks(city_counts: DataFrame, output: Output) -> DataFrame:
+def write_state_workbooks(city_counts: DataFrame, output: Output, sheet_rows: int = SHEET_ROWS) -> DataFrame:
     """Write one workbook per state, and list each with its path, rows, households and largest count."""
     stored, name = materialize(city_counts), safe_file_name("state")
+    if overfull := stored.groupBy("state").count().where(F.col("count") > sheet_rows).first():
+        raise ValueError(f"State {overfull.state} has more towns than the {sheet_rows} rows that a workbook holds.")
     folder = write_workbooks(stored, output, name, largest_first("city"))
     return (
         stored.groupBy("state")
