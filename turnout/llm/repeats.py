@@ -25,6 +25,7 @@ from turnout.llm.rows import column, identified, on_all_cores, store, unwrapped
 from turnout.llm.suffix_sort import eight_bytes, suffix_ranks
 from turnout.operators.skew import shuffle_partitions
 from turnout.settings import Setting
+from turnout.workspace import is_shuffled
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 20
@@ -70,12 +71,17 @@ def remove_repeats(
     buckets = max(shuffle_partitions(docs), segments // finder.pile_size + 1)
     exchange = Exchange(spark, finder.record, finder.keys, buckets)
 
+    # Which copies a batch settles depends on what it holds, so a repeated task must see its rows in the same order.
+    texts = on_all_cores(texts)
+    if is_shuffled(texts):
+        texts = texts.sortWithinPartitions("row_id")
+
     def find_spans(turn: int) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for pile in piles(finder.segments(batches, turn, passes), finder.pile_size):
                 yield exchange.pack(joined(list(finder.settle_copies(pile))))
 
-        return store(exchange.reduce(on_all_cores(texts).mapInArrow(send, BLOCKS), finder.spans, _SPANS))
+        return store(exchange.reduce(texts.mapInArrow(send, BLOCKS), finder.spans, _SPANS))
 
     found = reduce(DataFrame.unionByName, map(find_spans, range(passes)))
     per_row = found.repartition("row_id").groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
