@@ -15,9 +15,12 @@ Job = Callable[..., DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir, ...)`` in ``turnout.plans`` and ``turnout.streaming``."""
+    return {name: job for module in _modules() for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     return {
         name: member
-        for module in _modules()
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -21,14 +21,14 @@ class _SizedInputs(Inputs):
     """Fits the session's shuffles to what the job has opened so far, whatever else the folder holds."""
 
     def __init__(self, data_dir: str, **elsewhere: str):
-        self._sizes: dict[str, int] = {}
+        self.sizes: dict[str, int] = {}
 
     def opened(self, name: str, rows: DataFrame) -> None:
         self.add_size(rows.sparkSession, name, estimated_bytes(rows))
 
     def add_size(self, spark: SparkSession, name: str, size: int) -> None:
-        self._sizes[name] = size
-        size_shuffles(spark, sum(self._sizes.values()))
+        self.sizes[name] = size
+        size_shuffles(spark, sum(self.sizes.values()))
 
 
 def build_parser(catalogue: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
@@ -90,6 +90,8 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
         table = f"{job.__name__}_result" if options.save_result else None
     else:
         result, table = job(spark, inputs, **chosen), job.__name__
+    if unread := inputs.elsewhere.keys() - inputs.sizes.keys():
+        raise InputError(f"{job.__name__} has run without reading a table called {', '.join(sorted(unread))}.")
     if options.output and table:
         result = publish_table(result, options.output, table)
     result.show(truncate=40)
@@ -101,8 +103,8 @@ def _publishes(job: Job) -> bool:
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
-    parameters = inspect.signature(job).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "output_dir")]
+    _spark, _data_dir, *parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.name != "output_dir"]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -48,13 +48,19 @@ def is_small(table: DataFrame) -> bool:
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows, perhaps mostly of one key, to a stored lookup table. Null keys match nothing.
 
-    A lookup that is found to be small is broadcast, and the facts are not shuffled at all. Beyond that
-    size the tables are shuffled, with the facts of hot keys salted and their lookup rows repeated. Facts
-    that would have to be computed twice to find those keys are left to Spark's adaptive skew join.
+    A lookup that is found to be small is broadcast, and the facts are not shuffled at all.
     """
-    keys = list(keys)
     if is_small(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join by a shuffle, with the facts of hot keys salted and their lookup rows repeated.
+
+    Facts that would have to be computed twice to find those keys are left to Spark's adaptive skew join.
+    """
+    keys = list(keys)
     is_hot = None if facts.isStreaming or is_shuffled(facts) else hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(lookup, keys, how)

@@ -49,8 +49,6 @@ class Inputs(str):
 
     def __new__(cls, data_dir: str, **elsewhere: str):
         inputs = super().__new__(cls, data_dir)
-        if unknown := elsewhere.keys() - SCHEMAS.keys():
-            raise InputError(f"There is no input table called {', '.join(sorted(unknown))}.")
         inputs.elsewhere = elsewhere
         return inputs
 
@@ -62,12 +60,12 @@ class Inputs(str):
         """Called with each table that a job reads."""
 
 
-def _inputs(data_dir: str) -> Inputs:
+def as_inputs(data_dir: str) -> Inputs:
     return data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    for path in _inputs(data_dir).places(name):
+    for path in as_inputs(data_dir).places(name):
         if (place := Folder(spark, path)).has(""):
             return place
     raise InputError(f"Unusable input in {data_dir}: table {name} is missing.")
@@ -90,7 +88,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     else:
         _check_files(spark, name, place.path, place.version())
         rows = spark.read.schema(SCHEMAS[name]).parquet(place.path)
-    _inputs(data_dir).opened(name, rows)
+    as_inputs(data_dir).opened(name, rows)
     return rows
 
 
