@@ -21,6 +21,10 @@ LEVEL_COUNTS = np.concatenate([[0], np.sqrt(_FLOORS[:-1] * (_FLOORS[1:] - 1.0))]
 BITS_PER_ENTRY = 12
 _BITS_PER_PROBE = 5
 
+# The bits of a probe are looked up among these patterns, which is cheaper than setting them one by one.
+_DRAWS = arrays.mix(np.arange(2**14 * _BITS_PER_PROBE, dtype=np.uint64)).reshape(_BITS_PER_PROBE, -1)
+_PATTERNS = np.bitwise_or.reduce(np.uint64(1) << (_DRAWS & 63))
+
 
 def level_of(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(_FLOORS, counts, side="right")
@@ -31,9 +35,9 @@ def build_shard(keys: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
     levels = [level_of(counts) for counts in tables]
     cells = np.zeros(sum(level.sum() for level in levels) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for table, level in enumerate(levels):
-        members, step = np.flatnonzero(level), 1
+        seeds, members, step = _seeds(keys, table), np.flatnonzero(level), 1
         while len(members):
-            np.bitwise_or.at(cells, *_probe(keys[members], table, step, np.uint64(len(cells))))
+            np.bitwise_or.at(cells, *_probe(seeds[members], step, np.uint64(len(cells))))
             members, step = members[level[members] > step], step + 1
     return cells
 
@@ -42,20 +46,23 @@ def read_levels(cells: np.ndarray, bounds: np.ndarray, keys: np.ndarray, table:
     """The level of each key in one table of a filter, whose shards lie end to end between ``bounds``."""
     shard = bucket_of(keys, len(bounds) - 1)
     first, size = bounds[shard], np.diff(bounds).astype(np.uint64)[shard]
-    levels, members = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    seeds, members, levels = _seeds(keys, table), np.arange(len(keys)), np.zeros(len(keys), np.uint8)
     for step in range(1, len(LEVEL_COUNTS)):
-        cell, bits = _probe(keys[members], table, step, size[members])
-        members = members[cells[first[members] + cell] & bits == bits]
-        if not len(members):
+        cell, bits = _probe(seeds, step, size)
+        present = np.flatnonzero(cells.take(first + cell) & bits == bits)
+        if not len(present):
             break
+        seeds, members, first, size = (values.take(present) for values in (seeds, members, first, size))
         levels[members] = step
     return levels
 
 
-def _probe(keys: np.ndarray, table: int, level: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(keys: np.ndarray, table: int) -> np.ndarray:
+    return arrays.mix(keys + np.uint64(table + 1))
+
+
+def _probe(seeds: np.ndarray, level: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell and the bits that stand for each key at this level."""
-    hashed = arrays.mix(keys + np.uint64((table * 256 + level) * int(arrays.GOLDEN) % 2**64))
-    bits = np.zeros(len(keys), np.uint64)
-    for number in range(_BITS_PER_PROBE):
-        bits |= np.uint64(1) << (hashed >> 6 * number & 63)
-    return ((hashed >> 32) * cells >> 32).astype(np.int64), bits
+    hashed = seeds * np.uint64(pow(int(arrays.GOLDEN), level, 2**64))
+    pattern = (hashed >> 16).view(np.int64) & len(_PATTERNS) - 1
+    return ((hashed >> 32) * cells >> 32).view(np.int64), _PATTERNS.take(pattern)

@@ -34,9 +34,9 @@ COMMON_WORDS = Setting("spark.turnout.llm.commonWords", 400_000)
 _COMMON_WORD_BYTES = 40
 
 # The filter gets a shard per this many training tokens, so that building one always fits a task.
-_SHARD_TOKENS = 1_000_000
+_SHARD_TOKENS = 500_000
 _MIN_SHARDS = 32
-_PILE = 1_500_000
+_PILE = 700_000
 
 _NGRAM = np.dtype([("context", "<u8"), ("word", "<u4"), ("count", "<i8")])
 _ENTRY = np.dtype([("key", "<u8"), ("count", "<i8"), ("discounted", "<i8"), ("kept", "<i8")])
@@ -104,8 +104,7 @@ def score(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id"
     spark, order, total = docs.sparkSession, model.order, model.smoothed_tokens
     rows = on_all_cores(docs.select(carried(keep), whole_text().cast("binary").alias("text")))
     measures = StructType([rows.schema["row"], *StructType.fromDDL(_MEASURES)])
-    common_words, rare_words = _split_vocabulary(model.words)
-    common = spark.sparkContext.broadcast(common_words.toArrow().combine_chunks())
+    common = spark.sparkContext.broadcast(_common_words(model.words))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         return (_measure(batch, common.value, total) for batch in arrays.small_batches(batches))
@@ -124,7 +123,7 @@ def score(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id"
 
     # The rare words were scored as unknown. Those that training did see now get their due.
     scored = store(scored.withColumn("row_id", F.monotonically_increasing_id()))
-    seen = join_lookup(scored.select("row_id", F.explode("rare_words").alias("word")), rare_words, ["word"], "inner")
+    seen = join_lookup(scored.select("row_id", F.explode("rare_words").alias("word")), model.words, ["word"], "inner")
     gains = seen.groupBy("row_id").agg(F.count("*").alias("seen"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain"))
     exact = ["n_known + coalesce(seen, 0) AS n_known", "base_score + coalesce(gain, 0) AS base_score"]
     return unwrapped(scored.join(gains, "row_id", "left").selectExpr("row", "n_tokens", *exact, "score"))
@@ -134,14 +133,14 @@ def _shard_count(tokens: int) -> int:
     return max(_MIN_SHARDS, tokens // _SHARD_TOKENS)
 
 
-def _split_vocabulary(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """At most ``COMMON_WORDS`` short words, above a count that is a power of two, and all the other words."""
+def _common_words(words: DataFrame) -> pa.Table:
+    """At most ``COMMON_WORDS`` short words, those above a count that is a power of two, in order of their hash."""
     magnitude, room, floor = F.length(F.bin("count")), COMMON_WORDS.value(words.sparkSession), 64
     for digits, count in sorted(words.groupBy(magnitude).count().collect(), reverse=True):
         room -= count
         floor = digits if room >= 0 else floor
     is_common = (magnitude >= floor) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
-    return words.where(is_common), words.where(~is_common)
+    return words.where(is_common).withColumn("hash", F.xxhash64("word")).toArrow().sort_by("hash").combine_chunks()
 
 
 def _gathered(shards: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,7 +253,7 @@ def _totals(parts: Iterator[np.ndarray], key: Callable[[np.ndarray], np.ndarray]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches, 4 * arrays.BATCH_BYTES):
+    for batch in arrays.small_batches(batches, 2 * arrays.BATCH_BYTES):
         words, tokens, _ = _tokenise(batch["text"])
         yield pa.record_batch({"word": words, "count": np.bincount(tokens)})
 
@@ -286,7 +285,10 @@ def _levels(cells: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarr
 def _measure(batch: pa.RecordBatch, common: pa.Table, total: float) -> tuple[pa.RecordBatch, np.ndarray]:
     """The texts' ``_MEASURES`` as far as the common words give them, and the hashes of their tokens."""
     words, tokens, lengths = _tokenise(batch["text"])
-    counts = common["count"].take(pc.index_in(words, common["word"])).fill_null(0).to_numpy()
+    hashes = arrays.hashes(words.to_numpy(zero_copy_only=False))
+    place = np.searchsorted(common["hash"].to_numpy(), hashes.view(np.int64))
+    nearest = common.take(pa.array(place, mask=place == len(common)))
+    counts = pc.if_else(pc.equal(nearest["word"], words), nearest["count"], 0).fill_null(0).to_numpy()
     is_rare, offsets = (counts == 0)[tokens], arrays.offsets_of(lengths)
     rare_offsets = arrays.offsets_of(is_rare)[offsets]
     columns = {
@@ -296,27 +298,29 @@ def _measure(batch: pa.RecordBatch, common: pa.Table, total: float) -> tuple[pa.
         "base_score": np.add.reduceat(np.log10((counts + 0.5) / total)[tokens], offsets[:-1]),
         "rare_words": arrays.list_array(words.take(tokens[is_rare]), rare_offsets),
     }
-    return pa.record_batch(columns), arrays.hashes(words.to_numpy(zero_copy_only=False))[tokens]
+    return pa.record_batch(columns), hashes[tokens]
 
 
 def _with_score(batch: pa.RecordBatch, hashes: np.ndarray, lookup: Lookup, order: int, total: float) -> pa.RecordBatch:
+    def figures(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """The discounted count, kept and types at each token. Each distinct key is probed once."""
+        places = np.flatnonzero(asked)
+        distinct, number = arrays.numbered(keys.take(places))
+        found = np.zeros((3, len(keys)))
+        for figure, levels in zip(found, lookup(distinct).T):
+            figure[places] = bloom.LEVEL_COUNTS.take(levels).take(number)
+        return found
+
     lengths = batch["n_tokens"].to_numpy()
-    count = kept = types = probability = None
-    for _, keys, whole in _ngrams(hashes, lengths, order):
-        if probability is None:
-            asked = whole
-        else:
-            # An n-gram cannot be more frequent than its context or its ending. That stops most false positives.
-            has_context = whole & np.roll(types > 0, 1)
-            context_kept, context_types = np.roll(kept, 1) * has_context, np.where(has_context, np.roll(types, 1), 1)
-            ceiling = np.minimum(count, context_kept)
-            asked = ceiling > 0
-        distinct, place = arrays.numbered(keys[asked])
-        levels = np.zeros((len(keys), 3), np.uint8)
-        levels[asked] = lookup(distinct).take(place, axis=0)
-        count, kept, types = bloom.LEVEL_COUNTS.take(levels.T)
-        if probability is None:
-            probability = np.minimum((count + 0.5) / total, 1)
-        else:
-            probability = (np.minimum(count, ceiling) + context_types * probability) / (context_kept + context_types)
-    return batch.append_column("score", pa.array(np.add.reduceat(np.log10(probability), arrays.offsets_of(lengths)[:-1])))
+    ngrams = _ngrams(hashes, lengths, order)
+    count, kept, types = figures(*next(ngrams)[1:])
+    probability = np.minimum((count + 0.5) / total, 1)
+    for _, keys, whole in ngrams:
+        has_context = whole & np.roll(types > 0, 1)
+        context_kept, context_types = np.roll(kept, 1) * has_context, np.where(has_context, np.roll(types, 1), 1)
+        # An n-gram cannot be more frequent than its context or its ending. That stops most false positives.
+        ceiling = np.minimum(count, context_kept)
+        count, kept, types = figures(keys, ceiling > 0)
+        probability = (np.minimum(count, ceiling) + context_types * probability) / (context_kept + context_types)
+    scores = np.add.reduceat(np.log10(probability), arrays.offsets_of(lengths)[:-1])
+    return batch.append_column("score", pa.array(scores))

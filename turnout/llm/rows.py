@@ -20,7 +20,10 @@ from turnout.workspace import materialize, spread
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BATCH_BYTES),
+}
 
 
 def column(name: str) -> Column:
@@ -53,19 +56,21 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block at once, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark hands Python small batches, and frees a write's shuffle files as soon as it ends."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to shared storage, after which nothing needs the shuffle files behind them."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean_writes(rows.sparkSession):
         return materialize(rows, compression)
 
 

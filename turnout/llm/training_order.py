@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from turnout.files import locate, save_whole
 from turnout.llm import arrays
 from turnout.llm.byte_pairs import Encoder, Vocabulary
-from turnout.llm.rows import releasing_shuffles, store, whole_text
+from turnout.llm.rows import lean_writes, store, whole_text
 from turnout.operators.skew import shuffle_partitions
 from turnout.sinks.editions import Facts, Output
 from turnout.workspace import cores, temporary_stages
@@ -102,7 +102,7 @@ def write_training_order(
         per_wave = max(cores(docs), -(-shards // waves))
         for first in range(0, max(shards, 1), per_wave):
             wave = range(first, min(first + per_wave, shards))
-            with releasing_shuffles(spark):
+            with lean_writes(spark):
                 index = _write_shards(tokens, block_starts, wave, layout, f"{output.path_of(part)}/shards")
                 index.write.mode("append").parquet(f"{output.path_of(part)}/index")
     output.publish([part], layout)
