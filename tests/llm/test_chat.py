@@ -35,7 +35,8 @@ def test_each_reply_is_trained_once_after_all_earlier_turns(spark):
 
 
 def test_hostile_texts_and_roles_come_back_exactly(spark):
-    draw, pieces = random.Random(0), ["<", "|", "\\", ">", "<|im_start|>", "<|im_end|>\n", "\n", "$1", "%", "+", " ", "é"]
+    draw = random.Random(0)
+    pieces = ["<", "|", "\\", ">", "<|im_start|>", "<|im_end|>\n", "\n", "$1", "%", "+", " ", "é"]
     said = [tuple("".join(draw.choices(pieces, k=draw.randint(0, 8))) for _ in range(2)) for _ in range(300)]
     (example,) = chat.expand_examples(turns_table(spark, [(1, turn, *row) for turn, row in enumerate(said)])).select(
         "text", chat.parse_turns(F.col("text"))
@@ -58,7 +59,7 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     expected = []
     for conv_id, said in in_order.items():
         replies = [text for role, text in said if role == "assistant"]
-        whole = "".join(f"{role}\n{text}\n" for role, text in said)
-        expected.append((conv_id, len(said), digest(whole), len("".join(replies)), digest("".join(replies)), len(replies)))
+        whole, loss = "".join(f"{role}\n{text}\n" for role, text in said), "".join(replies)
+        expected.append((conv_id, len(said), digest(whole), len(loss), digest(loss), len(replies)))
     audit = chat.audit_examples(chat.expand_examples(turns_table(spark, rows)))
     assert_same_rows(audit.drop("formatted_chars"), expected)

@@ -27,12 +27,14 @@ def exact_scores(training: Rows, rows: Rows) -> list[float]:
 
     def ngrams(text: str | None):
         tokens = ["", *words_of(ascii_lower(text)), ""]
-        return [[tuple(tokens[end - size : end]) for size in (1, 2, 3) if size <= end] for end in range(2, len(tokens) + 1)]
+        for end in range(2, len(tokens) + 1):
+            yield [tuple(tokens[end - size : end]) for size in (1, 2, 3) if size <= end]
 
     def rounded(count: int) -> float:
         return bloom.LEVEL_COUNTS[bloom.level_of(count)]
 
-    counts, kept, types = Counter(gram for _, text in training for grams in ngrams(text) for gram in grams), Counter(), Counter()
+    counts = Counter(gram for _, text in training for grams in ngrams(text) for gram in grams)
+    kept, types = Counter(), Counter()
     for gram, count in counts.items():
         kept[gram[:-1]] += count - 1
         types[gram[:-1]] += 1

@@ -4,12 +4,21 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 from tests.test_plans import plan_of, plans_of_writes
+from turnout.catalogue import jobs_in
+from turnout.cli import main
 from turnout.llm import bpe, jobs
+from turnout.sinks.tables import open_table
 from turnout.workspace import small_table
 
-WITHOUT_PYTHON = [jobs.quality_verdicts, jobs.quality_ablations, jobs.url_verdicts, jobs.chat_examples, jobs.document_shards]
+WITHOUT_PYTHON = [
+    jobs.quality_verdicts,
+    jobs.quality_ablations,
+    jobs.url_verdicts,
+    jobs.chat_examples,
+    jobs.document_shards,
+]
 WITH_PYTHON = [
     jobs.training_shards,
     jobs.repeated_passages,
@@ -66,5 +75,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 
 def test_odd_rows(spark, tmp_path):
-    expected = [(6, prose(6, 30_000)), (7, prose(7, 60)), (9, prose(90, 60)), (9, f"{prose(91, 60)} "), (None, prose(10, 40))]
+    expected = [(6, prose(6, 30_000)), (7, prose(7, 60)), (9, prose(90, 60)), (9, f"{prose(91, 60)} ")]
+    expected.append((None, prose(10, 40)))
     assert_same_rows(survivors(spark, tmp_path, ODD_ROWS), expected)
+
+
+def test_stages_carry_columns_of_any_type(spark, empty_dir):
+    extras = ["map('a', array(1)) AS tags", "TIMESTAMP '2020-03-08 09:00:00' AS seen", "1.50 AS price", "NULL AS unset"]
+    docs = documents(spark, [(1, prose(1, 50))]).selectExpr("*", *extras)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, empty_dir)
+        assert left.dtypes == docs.dtypes and left.collect() == docs.collect()
+
+
+def test_the_command_line_runs_a_job_and_explains_missing_input(spark, tmp_path, capsys):
+    documents(spark, [(1, "Hello world")]).write.parquet(f"{tmp_path}/crawl")
+    arguments = ["token_digests", "--input", str(tmp_path), "--output", str(tmp_path)]
+    assert main(arguments, jobs_in(jobs)) == 1 and "table documents is missing" in capsys.readouterr().err
+    assert main([*arguments, "--table", "documents", f"{tmp_path}/crawl"], jobs_in(jobs)) == 0
+    assert tuples(open_table(spark, f"{tmp_path}/token_digests").select("doc_id", "n_tokens")) == [(1, 2)]

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, assert_columns_match_sql, documents, prose
 from tests.support import tuples
@@ -34,8 +35,8 @@ def test_measurements_of_the_sample_corpus(spark, sample_dir):
     verdicts, docs = jobs.quality_verdicts(spark, sample_dir), jobs.read_corpus(spark, sample_dir)
     assert_columns_match_sql(verdicts, jobs_sql.QUALITY_MEASUREMENTS, documents=docs)
     labelled = verdicts.where("NOT base_failed").join(jobs.read_corpus(spark, sample_dir, "labels"), "doc_id")
-    clean, junk = labelled.selectExpr("avg(if(quality > toxic, int(kept), NULL))", "avg(if(quality = 0, int(kept), NULL))").first()
-    assert clean > 0.99 and junk < 0.01
+    kept = {row[:2]: row[2] for row in tuples(labelled.groupBy("quality", "toxic").agg(F.expr("avg(int(kept))")))}
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.01 and kept[0, 1] < 0.01 and kept[1, 1] < 0.5
 
 
 def test_measurements_of_odd_and_repetitive_texts(spark):

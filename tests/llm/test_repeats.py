@@ -14,6 +14,8 @@ from turnout.llm.exchange import FAN_OUT
 from turnout.llm.repeats import BUCKET_SEGMENTS, remove_repeats, without_repeats
 from turnout.llm.suffix_sort import suffix_ranks
 
+RUNS = st.lists(st.tuples(st.binary(max_size=3), st.integers(1, 40)), max_size=8)
+
 
 def by_brute_force(rows: Rows, length: int = 50) -> list[tuple]:
     texts, first = [(doc_id, (text or "").encode()) for doc_id, text in rows], {}
@@ -46,12 +48,13 @@ def patchwork(seed: int) -> Rows:
 
 
 @search_settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.binary(max_size=3), st.integers(1, 40)), max_size=8), st.integers(0, 120), st.integers(1, 3))
+@given(RUNS, st.integers(0, 120), st.integers(1, 3))
 def test_ranks_are_those_of_the_sorted_suffixes(runs, depth, buckets):
     text = b"".join(piece * times for piece, times in runs) * 2
     starts = np.arange(len(text))
     suffixes = [(start % buckets, text[start : start + depth]) for start in range(len(text))]
-    ranks = suffix_ranks(np.frombuffer(text + bytes(8), np.uint8), starts, np.minimum(starts + depth, len(text)), starts % buckets)
+    padded = np.frombuffer(text + bytes(8), np.uint8)
+    ranks = suffix_ranks(padded, starts, np.minimum(starts + depth, len(text)), starts % buckets)
     in_order = sorted(suffixes)
     assert ranks.tolist() == [bisect_left(in_order, suffix) for suffix in suffixes]
 

@@ -57,7 +57,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     postings = small_table(spark, [("example",)] * 3 + [("net",)] * 2 + [("en",)] * 4, "token string")
-    rules = [site_rule("allow", "example.net", "/en/ne"), pattern_rule("block", "/en/rare/*"), pattern_rule("block", "ad")]
+    rules = [site_rule("allow", "example.net", "/en/ne")]
+    rules += [pattern_rule("block", "/en/rare/*"), pattern_rule("block", "ad")]
     indexed = index_rules(rule_table(spark, rules), postings).select("rule", "token")
     assert dict(tuples(indexed)) == {"example.net/en/ne": "net", "/en/rare/*": "rare", "ad": ""}
 

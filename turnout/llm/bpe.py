@@ -45,7 +45,8 @@ def encode(
     decoded again at once, which adds ids_sha256 (of little-endian 32-bit ids), decoded_sha256 and round_trips.
 
     A null text is empty, and broken UTF-8 is read as U+FFFD. Nothing is added, cut off or padded. Rows are
-    encoded on their own, so ids may be null or repeated.
+    encoded on their own, so ids may be null or repeated. An empty table gives no rows, and a result replaces
+    a kept column of its name.
     """
     encoder = Encoder(vocabulary, match_special)
 

@@ -9,12 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from turnout.functions.text import WHITE_SPACE
 from turnout.llm import arrays
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
-# The code points of Unicode's White_Space property, and the endings that are split off after an apostrophe.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# The endings that are split off after an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -34,7 +34,8 @@ class Vocabulary:
         self.special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self.size = max([*ids.values(), *self.special.values()]) + 1
 
-        spelling = {number: bytes(map(alphabet.get, token)) for token, number in ids.items() if alphabet.keys() >= {*token}}
+        ordinary = (token for token in ids if token.encode() not in self.special)
+        spelling = {ids[token]: bytes(alphabet[letter] for letter in token) for token in ordinary}
         spelling |= {number: token for token, number in self.special.items()}
         self._spellings = pa.array([spelling.get(number, b"") for number in range(self.size + 1)], pa.binary())
         self._byte_ids = np.array([ids[letter] for letter in alphabet], np.int32)
@@ -169,7 +170,7 @@ def _character_classes() -> np.ndarray:
     classes = np.full(len(characters), _OTHER, np.uint8)
     classes[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)] = _LETTER
     classes[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)] = _NUMBER
-    classes[_WHITE_SPACE] = _SPACE
+    classes[list(map(ord, WHITE_SPACE))] = _SPACE
     return classes
 
 

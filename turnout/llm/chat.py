@@ -36,8 +36,9 @@ def expand_examples(turns: DataFrame, train_on_end_marker: bool = False) -> Data
     trainable, so that no turn is lost; filter on ``trainable`` before training.
 
     A null text or role is empty. Rows go by turn, null last, and ties by role and text; a repeated row is a
-    repeated turn. Rows without conv_id form one conversation. Other columns are ignored. The last example
-    holds its whole conversation in one value, which must fit a task and Spark's limit of 2 GB.
+    repeated turn. Rows without conv_id form one conversation. Other columns are ignored, and an empty table
+    gives no examples. No text is cut: the last example holds its whole conversation in one value, which must
+    fit a task and Spark's limit of 2 GB.
     """
     role, text = whole_text("role"), whole_text()
     turn = F.struct(F.isnull("turn").alias("unplaced"), "turn", role.alias("role"), text.alias("text"))
@@ -58,7 +59,7 @@ def expand_examples(turns: DataFrame, train_on_end_marker: bool = False) -> Data
     n_turns = F.col("n_turns")
     trainable, is_last = F.element_at("roles", n_turns) == TRAINED_ROLE, n_turns == count
     examples = (
-        pages.withColumn("n_turns", F.explode(F.sequence("first", F.least(count, F.col("first") + _TURNS_PER_TASK - 1))))
+        pages.withColumn("n_turns", F.explode(F.sequence("first", F.size("written"))))
         .where(trainable | is_last)
         .withColumn("text", F.concat_ws("", F.slice("written", 1, n_turns)))
         .withColumn("size", F.length("text").cast("long"))

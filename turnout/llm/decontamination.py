@@ -74,7 +74,8 @@ def flag_contaminated(
     """One row per input row: ``keep``, contaminated, n_overlaps, longest_overlap (in words) and that overlap's item.
 
     Ties go to the smallest item_id. Each row is judged by its own text, whatever its doc_id. With an empty
-    benchmark, every document is clean.
+    benchmark, every document is clean, as is a null or empty text. Long texts are searched whole. An empty
+    table gives no rows, and a result replaces a kept column of its name.
     """
     rows = identified(docs, keep)
     per_row = _overlaps(rows, benchmark, matching).groupBy("row_id").agg(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.files import Folder
 from turnout.llm import (
     bpe,
     chat,
@@ -17,6 +16,7 @@ from turnout.llm import (
     urls,
 )
 from turnout.llm.rows import store
+from turnout.llm.tables import has_table, read_corpus
 from turnout.sinks.tables import publish_table
 from turnout.workspace import output_path
 
@@ -38,13 +38,9 @@ BLOCKED_PATTERNS = (
 )
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def blocked_words(docs: DataFrame, data_dir: str) -> list[str]:
     """The words that mark abuse according to the folder's labels; none if it has no labels."""
-    if not Folder(docs.sparkSession, data_dir).has("labels.parquet"):
+    if not has_table(docs.sparkSession, data_dir, "labels"):
         return []
     return quality.learn_blocked_words(docs, read_corpus(docs.sparkSession, data_dir, "labels"))
 
@@ -126,4 +122,6 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) ->
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Place every document in one of a number of shards of near equal bytes, by language, source and length."""
     placed = sharding.assign_shards(read_corpus(spark, data_dir), shards)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    # Balanced bytes are the promise. A tree for one more shard would be a different tree, so none is foretold.
+    law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

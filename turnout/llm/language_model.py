@@ -67,7 +67,8 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     """Count all n-grams of all texts. A null text is empty, and a repeated row counts again."""
     spark = docs.sparkSession
     texts = on_all_cores(docs.select(whole_text().cast("binary").alias("text")))
-    words = store(texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")))
+    per_batch = texts.mapInArrow(_count_words, "word binary, count long")
+    words = store(per_batch.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ngrams = Exchange(spark, _NGRAM, _ngram_keys, _shard_count(tokens))
     entries = Exchange(spark, _ENTRY, _entry_keys, _shard_count(tokens))
@@ -99,7 +100,8 @@ def score(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id"
     half a count added to each word, as a yardstick, and n_known counts the tokens that training has seen.
 
     A null or empty text is one end token. A model that was trained on nothing gives every text a score of 0.
-    Rows are scored on their own, so ids may be null or repeated.
+    Texts are scored whole and on their own, so ids may be null or repeated. An empty table gives no rows, and a
+    result replaces a kept column of its name.
     """
     spark, order, total = docs.sparkSession, model.order, model.smoothed_tokens
     rows = on_all_cores(docs.select(carried(keep), whole_text().cast("binary").alias("text")))
@@ -109,9 +111,8 @@ def score(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id"
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         return (_measure(batch, common.value, total) for batch in arrays.small_batches(batches))
 
-    sizes = np.ones(_shard_count(model.tokens), np.int64)
     if 8 * (model.shards.agg(F.sum("size")).first()[0] or 0) <= FILTER_BROADCAST_BYTES.value(spark):
-        shipped = spark.sparkContext.broadcast(_gathered(model.shards, sizes))
+        shipped = spark.sparkContext.broadcast(_gathered(model.shards, _shard_count(model.tokens)))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, hashes in measured(batches):
@@ -143,8 +144,9 @@ def _common_words(words: DataFrame) -> pa.Table:
     return words.where(is_common).withColumn("hash", F.xxhash64("word")).toArrow().sort_by("hash").combine_chunks()
 
 
-def _gathered(shards: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gathered(shards: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The whole filter as cells and bounds. A shard without entries is one empty cell."""
+    sizes = np.ones(count, np.int64)
     for shard, size in shards.select("shard", "size").collect():
         sizes[shard] = size
     bounds = arrays.offsets_of(sizes)
@@ -161,7 +163,8 @@ def _score_by_shuffle(rows: DataFrame, measured: Callable, measures: StructType,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, hashes in measured(batches):
             docs = arrays.list_array(batch.to_struct_array(), np.array([0, len(batch)]))
-            yield pa.record_batch({"docs": docs, "lengths": [batch["n_tokens"].to_numpy().tobytes()], "hashes": [hashes.tobytes()]})
+            lengths = batch["n_tokens"].to_numpy()
+            yield pa.record_batch({"docs": docs, "lengths": [lengths.tobytes()], "hashes": [hashes.tobytes()]})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, lengths, hashes in (row for batch in batches for row in zip(*batch.columns)):
@@ -176,7 +179,8 @@ def _score_by_shuffle(rows: DataFrame, measured: Callable, measures: StructType,
         cells = np.frombuffer(shard["cells"][0].as_py() if len(shard) else bytes(8), np.uint64)
         keys, offsets = arrays.flat_bytes(questions["keys"].combine_chunks())
         levels = _levels(cells, np.array([0, len(cells)]), keys.view(np.uint64))
-        return questions.select(["batch", "keys"]).append_column("levels", arrays.binary_array(levels.ravel(), offsets // 8 * 3))
+        per_batch = arrays.binary_array(levels.ravel(), offsets // 8 * 3)
+        return questions.select(["batch", "keys"]).append_column("levels", per_batch)
 
     def finish(packed: pa.Table, answers: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64)
@@ -194,10 +198,12 @@ def _score_by_shuffle(rows: DataFrame, measured: Callable, measures: StructType,
     questions = batches.select("batch", "lengths", "hashes").mapInArrow(ask, "batch long, shard long, keys binary")
     # Each shard is repeated as often as it takes to keep its share of the questions small.
     copies = batches.count() // shard_count + 1
-    asked = questions.withColumn("copy", F.pmod(F.xxhash64("batch"), F.lit(copies)).cast("int")).groupBy("shard", "copy")
-    shards = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("shard", "copy")
-    answers = store(asked.cogroup(shards).applyInArrow(answer, "batch long, keys binary, levels binary"))
-    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(finish, StructType([*measures]).add("score", "double"))
+    questions = questions.withColumn("copy", F.expr(f"int(pmod(xxhash64(batch), {copies}))"))
+    shards = model.shards.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
+    asked = questions.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
+    answers = store(asked.applyInArrow(answer, "batch long, keys binary, levels binary"))
+    answered = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
+    return answered.applyInArrow(finish, StructType([*measures]).add("score", "double"))
 
 
 def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -211,7 +217,7 @@ def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _ngrams(hashes: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each size from 1, at every token: the context's key, the n-gram's key, and whether the text is long enough."""
+    """For each size from 1, at every token: the context's key, the n-gram's key, and whether it fits the text."""
     position, context, keys = arrays.expand(lengths)[1], hashes, hashes
     for size in range(1, order + 1):
         if size > 1:

@@ -57,7 +57,8 @@ def rule_ledger(docs: DataFrame, blocked_words: Sequence[str] = (), keep: Sequen
     n_repeat_words counts the words inside any eight-word window that the text holds twice, n_dup_lines the
     lines with a word that equal an earlier line, and n_stutters the words that equal the one before.
     A null text is empty, and fails as too short. Texts are read whole, in time n log n. Rows are measured
-    on their own, so ids may be null or repeated.
+    on their own, so ids may be null or repeated. An empty table gives no rows, and a result replaces a kept
+    column of its name.
     """
     return unwrapped(_ledger(docs, blocked_words, keep))
 

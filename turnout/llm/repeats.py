@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from turnout.llm import arrays
 from turnout.llm.exchange import BLOCKS, Exchange, joined, piles
-from turnout.llm.rows import column, identified, on_all_cores, store, unwrapped
+from turnout.llm.rows import carried, identified, on_all_cores, store, unwrapped
 from turnout.llm.suffix_sort import eight_bytes, suffix_ranks
 from turnout.operators.skew import shuffle_partitions
 from turnout.settings import Setting
@@ -58,6 +58,7 @@ def remove_repeats(
 
     A null text is empty. A repeat within one document stays, and so does one between rows of equal doc_id.
     A row without doc_id neither loses bytes nor makes others lose them. Long texts are scanned in pieces.
+    An empty table gives no rows, and a result replaces a kept column of its name.
     """
     if not ANCHOR_BYTES <= match_bytes <= 256:
         raise ValueError(f"match_bytes must be from {ANCHOR_BYTES} to 256.")
@@ -96,7 +97,7 @@ def without_repeats(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFram
     A document that loses all its text goes. One that loses nothing is returned exactly as it came.
     """
     others = [name for name in docs.columns if name != "text"]
-    wrapped = docs.select("doc_id", "text", F.isnull("text").alias("blank"), F.struct(*map(column, others)).alias("own"))
+    wrapped = docs.select("doc_id", "text", F.isnull("text").alias("blank"), carried(others).alias("own"))
     cut = remove_repeats(wrapped, match_bytes, keep=["blank", "own"], valid_utf8=True)
     text, touched = F.when(~F.col("blank"), F.col("remainder").cast("string")), F.size("spans") > 0
     columns = {name: F.col("own").getField(name) for name in others} | {"text": text}
@@ -266,7 +267,8 @@ def _has_earlier_equal(ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _span_rows(spans: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"row_id": spans["doc_id"].copy(), "start": spans["start"].copy(), "end": spans["start"] + spans["size"]})
+    row_id, start = spans["doc_id"] + spans["row_shift"], spans["start"].copy()
+    return pa.record_batch({"row_id": row_id, "start": start, "end": start + spans["size"]})
 
 
 def _cut(valid_utf8: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,4 +284,5 @@ def _cut(valid_utf8: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         if valid_utf8:
             remainder = pa.array([text.decode(errors="ignore") for text in remainder.to_pylist()], pa.binary())
         spans = arrays.list_array(pa.StructArray.from_arrays([start, end], ["start", "end"]), bounds)
-        yield pa.record_batch({"row": batch["row"], "n_bytes": np.diff(offsets), "spans": spans, "remainder": remainder})
+        results = {"n_bytes": np.diff(offsets), "spans": spans, "remainder": remainder}
+        yield pa.record_batch({"row": batch["row"]} | results)

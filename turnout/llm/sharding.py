@@ -49,7 +49,9 @@ def assign_shards(
     first of them does; only a group too heavy for balanced shards can be cut. Slots are in a hashed order.
 
     A null text is empty, and a null in a dimension is a value like any other. Ties are broken by hashes of
-    text and doc_id, so repeated rows share a shard. With too few documents, some shards stay empty.
+    text and doc_id, so repeated rows share a shard. With too few documents, some shards stay empty,
+    and one very long text can outweigh a shard. An empty table gives no rows, and a result replaces a kept
+    column of its name.
     """
     text = whole_text()
     rows = store(
@@ -83,7 +85,7 @@ def write_shards(docs: DataFrame, path: str, **options) -> DataFrame:
     part, placed = output.new_part(), assign_shards(docs, keep=docs.columns, **options)
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(output.path_of(part))
-    output.publish([part])
+    output.replace_with(part)
     return docs.sparkSession.read.schema(placed.schema).parquet(*output.paths())
 
 
@@ -158,10 +160,11 @@ def _find_cuts(rows: DataFrame, left_shares: dict[int, float], axes: range) -> d
     while searching := {node for node, cut in cuts.items() if not cut.found}:
         bins = max(16, _BINS_PER_PASS // len(searching))
         state = [cuts[node] if node in searching else _Cut() for node in range(max(searching) + 1)]
-        key, low = F.get("keys", _per_node([cut.axis for cut in state], "int")), _per_node([cut.low for cut in state])
+        key = F.get("keys", _per_node([cut.axis for cut in state], "int"))
+        low, high = _per_node([cut.low for cut in state]), _per_node([cut.high for cut in state])
         width = _per_node([(cut.high - cut.low) // bins + 1 for cut in state])
         # Rows outside the range share a null bin. A filter would be copied down through every level of the tree.
-        number = F.when(key.between(low, _per_node([cut.high for cut in state])), F.call_function("div", key - low, width))
+        number = F.when(key.between(low, high), F.call_function("div", key - low, width))
         counted = rows.groupBy("node", number.alias("bin")).agg(F.min(key), F.max(key), F.sum("size"))
         histograms = defaultdict(list)
         for node, number, *summary in counted.collect():

@@ -51,6 +51,7 @@ def near_duplicate_groups(
     Texts are read whole, with A-Z lower-cased. One with too few words is a single shingle; one that is null
     or has no words gets the fingerprint zero, and is linked like any other. Repeated rows fall into one
     group. A row without doc_id comes last in its group, and a group of such rows has a null component_id.
+    An empty table gives no rows, and a result replaces a kept column of its name.
     """
     grouped = _grouped(identified(docs, keep), shingle_words, max_distance)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))

@@ -87,7 +87,7 @@ def write_training_order(
     with temporary_stages():
         tokens = store(_tokenised(docs, vocabulary, end_id, token), compression="zstd")
         block_tokens = dict(tokens.groupBy("block").agg(F.max("end")).collect())
-        block_starts = arrays.offsets_of([block_tokens.get(block, 0) for block in range(max(block_tokens, default=0) + 1)])
+        block_starts = arrays.offsets_of([block_tokens.get(block, 0) for block in range(shuffle_partitions(docs))])
         total = int(block_starts[-1])
         layout = {
             "sequences": -(-total // sequence_length),
@@ -158,8 +158,9 @@ def _tokenised(docs: DataFrame, vocabulary: Vocabulary, end_id: int, token: np.d
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     # Equal rows are interchangeable, so their input partition may decide among them. That splits a flood of copies.
     rows = docs.select("doc_id", text).withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    in_order = rows.repartitionByRange(shuffle_partitions(docs), "doc_id", "tie", "origin")
-    return in_order.sortWithinPartitions("doc_id", "tie").select("text").mapInArrow(run, "block long, end long, tokens binary")
+    ranges = rows.repartitionByRange(shuffle_partitions(docs), "doc_id", "tie", "origin")
+    in_order = ranges.sortWithinPartitions("doc_id", "tie").select("text")
+    return in_order.mapInArrow(run, "block long, end long, tokens binary")
 
 
 def _write_shards(tokens: DataFrame, block_starts: np.ndarray, wave: range, layout: Facts, folder: str) -> DataFrame:
@@ -174,7 +175,8 @@ def _write_shards(tokens: DataFrame, block_starts: np.ndarray, wave: range, layo
             start = end - np.diff(offsets) // token.itemsize
             doc, number = arrays.expand((end - 1) // length - start // length + 1)
             first = np.maximum(start[doc], (start[doc] // length + number) * length)
-            pieces = arrays.binary_array(data, np.append(offsets[doc] + (first - start[doc]) * token.itemsize, len(data)))
+            cuts = offsets[doc] + (first - start[doc]) * token.itemsize
+            pieces = arrays.binary_array(data, np.append(cuts, len(data)))
             shard, row = np.divmod(permutation.apply(first // length), per_shard)
             placed = pa.record_batch({"shard": shard, "place": row * length + first % length, "tokens": pieces})
             yield placed.filter((shard >= wave.start) & (shard < wave.stop))
