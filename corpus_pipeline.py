@@ -8,8 +8,9 @@ operators in ``turnout.llm`` describe.
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm import bpe, decontamination, quality, repeats, simhash
-from turnout.llm.jobs import blocked_words, read_corpus
+from turnout.llm.jobs import blocked_words
 from turnout.llm.rows import store
+from turnout.llm.tables import read_corpus
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
