@@ -13,6 +13,7 @@ from turnout.plans.ingest import scan_boundary_files, scan_crosswalk_csv, scan_z
 from turnout.plans.lookups import region_codes_refresh, zip_lookup_refresh
 from turnout.plans.steps.files import crosswalk_corrections, region_code_versions, zip_corrections
 from turnout.sinks.tables import open_quarantine, open_table
+from turnout.sources.boundaries import read_line_folder
 from turnout.sources.lookup_files import (
     CROSSWALK_HEADERS,
     REGION_CODE_HEADERS,
@@ -182,6 +183,17 @@ def test_every_boundary_status(spark, tmp_path):
     assert quarantined == {line: status for line, status in statuses.items() if status != "ok"}
 
 
+def test_a_large_boundary_file_is_read_in_blocks_and_keeps_its_line_numbers(spark, tmp_path):
+    lines = [f"line {number}\r" * (number % 4) for number in range(3000)]
+    (tmp_path / "nation.geojsonl").write_bytes("\n".join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    try:
+        numbered = read_line_folder(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(numbered.select("line_no", "line"), enumerate(lines, 1))
+
+
 def test_opening_a_table_that_was_never_published(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_table(spark, str(tmp_path))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turnout.operators.groups import latest_per_key
 from turnout.operators.joins import join_lookup, with_ids_of
 from turnout.sinks.tables import ScreenedTable, publish_screened, publish_table
-from turnout.sources.boundaries import screen_boundaries
+from turnout.sources.boundaries import read_lines, screen_boundaries
 from turnout.sources.feed import (
     RECORD_COLUMNS,
     SCREENED_RECORDS,
@@ -110,7 +110,7 @@ def scan_boundary_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Store the valid county shapes of the GeoJSON downloads, and report the status of every line."""
-    features = screen_boundaries(read_downloads(spark, data_dir, folder, "county_shapes"), "county_shapes")
+    features = screen_boundaries(read_lines(spark, data_dir, folder, "county_shapes"), "county_shapes")
     table = publish_screened(features, output_dir, "boundaries")
     return table.rows_of(table.parts).drop("published", "rejection")
 
@@ -122,7 +122,7 @@ def scan_zip_area_files(
 
     Of several valid shapes for one ZIP, the last in the latest file is the one that later jobs read.
     """
-    features = screen_boundaries(read_downloads(spark, data_dir, folder, "zcta_shapes"), "zcta_shapes")
+    features = screen_boundaries(read_lines(spark, data_dir, folder, "zcta_shapes"), "zcta_shapes")
     lines = publish_screened(features, output_dir, "zip_area_lines")
     publish_table(latest_per_key(lines.read(), ["zip"], ["published", "file_id", "line_no"]), output_dir, "zcta_shapes")
     return lines.rows_of(lines.parts).select("zip", "status", "geometry")

@@ -16,7 +16,7 @@ from turnout.operators.interior import interior_points
 from turnout.operators.spatial import common_areas, with_covering_shapes
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.tables import ScreenedTable, Table, publish_table
-from turnout.sources.boundaries import screen_boundaries
+from turnout.sources.boundaries import download_lines, screen_boundaries
 from turnout.sources.lookup_files import crosswalk_records, read_downloads, region_code_records, zip_lookup_records
 from turnout.sources.tables import read_table, read_tables
 from turnout.workspace import materialize, output_path
@@ -48,7 +48,8 @@ def screen_corrections(files: DataFrame, name: str) -> DataFrame:
             records = region_code_records(files)
             return _requiring(records, records.drop(*CORRECTION_ORDER).columns)
         case _:
-            return screen_boundaries(files, name).withColumnRenamed("line_no", "record_no").drop("status")
+            features = screen_boundaries(download_lines(files, name), name)
+            return features.withColumnRenamed("line_no", "record_no").drop("status")
 
 
 def apply_corrections(lookup: DataFrame, files: DataFrame, name: str, output_dir: str | None) -> DataFrame:

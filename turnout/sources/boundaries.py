@@ -1,10 +1,12 @@
 """County and ZIP-area boundaries downloaded as GeoJSON, one feature per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.geometry import map_vertices, point
 from turnout.functions.json_text import parse_whole_json
+from turnout.operators.joins import join_lookup
+from turnout.sources.tables import read_table
 from turnout.workspace import materialize, spread
 
 # The properties that name a feature in each kind of file, and the column that each one fills.
@@ -38,16 +40,43 @@ _COORDINATES = """
 """
 
 
-def boundary_features(files: DataFrame, kind: str = "county_shapes") -> DataFrame:
-    """One row per non-empty line of the files of this kind, with a status and, if that is ok, its shape."""
-    codes = CODE_PROPERTIES[kind]
-    lines = (
-        spread(files.where(F.col("kind") == kind))
-        .select("file_id", "published", F.posexplode(F.split("body", "\n")).alias("place", "line"))
-        .where("line != ''")
+def download_lines(files: DataFrame, kind: str = "county_shapes") -> DataFrame:
+    """Columns file_id, published, line_no and line, for the downloads of this kind."""
+    of_kind = spread(files.where(F.col("kind") == kind))
+    lines = of_kind.select("file_id", "published", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("line_no") + 1)
+
+
+def read_line_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The same for a folder of plain files. A file may be of any size, since tasks read and number it in blocks."""
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "xxhash64(_metadata.file_path) AS file_id",
+            "date(_metadata.file_modification_time) AS published",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
     )
+    blocks = lines.groupBy("file_id", "block").agg(F.max("serial").alias("last"), F.count("*").alias("count"))
+    shift = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("last")
+    numbered = join_lookup(spread(lines), materialize(blocks.withColumn("shift", shift)), ["file_id", "block"])
+    return numbered.selectExpr("file_id", "published", "int(serial + shift) AS line_no", "line")
+
+
+def read_lines(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
+    """The lines of the files in ``folder`` if that is given, else of the downloads of this kind."""
+    if folder:
+        return read_line_folder(spark, folder)
+    return download_lines(read_table(spark, data_dir, "lookup_files"), kind)
+
+
+def boundary_features(lines: DataFrame, kind: str = "county_shapes") -> DataFrame:
+    """One row per non-empty line, with a status and, if that is ok, its shape."""
+    codes = CODE_PROPERTIES[kind]
     features = (
-        lines.withColumn("feature", parse_whole_json("line", "struct<properties:string, geometry:string>")["document"])
+        lines.where("line != ''")
+        .withColumn("feature", parse_whole_json("line", "struct<properties:string, geometry:string>")["document"])
         .withColumn("codes", F.from_json("feature.properties", ", ".join(f"{name} string" for name in codes)))
         .withColumn("lacks_code", F.expr(" OR ".join(f"codes.{name} IS NULL" for name in codes)))
         .withColumn("shape", F.from_json("feature.geometry", "type string, coordinates string"))
@@ -59,7 +88,7 @@ def boundary_features(files: DataFrame, kind: str = "county_shapes") -> DataFram
     return features.select(
         "file_id",
         "published",
-        F.expr("place + 1 AS line_no"),
+        "line_no",
         *[F.col("codes")[name].alias(column) for name, column in codes.items()],
         "status",
         F.when(F.expr("status = 'ok'"), shape).alias("geometry"),
@@ -67,14 +96,14 @@ def boundary_features(files: DataFrame, kind: str = "county_shapes") -> DataFram
     )
 
 
-def screen_boundaries(files: DataFrame, kind: str) -> DataFrame:
+def screen_boundaries(lines: DataFrame, kind: str) -> DataFrame:
     """The features, with the text of each line that is not ok in its ``rejection``."""
     rejection = F.expr("IF(status = 'ok', NULL, struct(file_id, line_no, status AS reason, line))")
-    return boundary_features(files, kind).withColumn("rejection", rejection).drop("line")
+    return boundary_features(lines, kind).withColumn("rejection", rejection).drop("line")
 
 
 def downloaded_shapes(files: DataFrame) -> DataFrame:
     """The valid features, in the layout of ``county_shapes``."""
     # Spark would push the filter below the parsing, and repeat that for every use of a parsed field.
-    features = materialize(boundary_features(files).drop("line"))
+    features = materialize(boundary_features(download_lines(files)).drop("line"))
     return features.where("status = 'ok'").select("state_code", "county_code", "geometry")
