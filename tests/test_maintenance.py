@@ -55,6 +55,13 @@ def test_an_upsert_parses_only_new_responses_and_keeps_the_earlier_quarantine(sp
     assert open_quarantine(spark, f"{tmp_path}/registration_updates").where("reason = 'bad_json'").count() == 4
 
 
+def test_loaded_registrations_that_come_after_the_feed_are_merged_too(spark, tables, tmp_path):
+    data_dir = write_tables(tmp_path, feed_responses=tables["feed_responses"])
+    for delivery in range(2):
+        add_file(data_dir, "registrations", tables["registrations"][delivery::2])
+        assert_matches_sql(registrations_upsert(spark, data_dir, tmp_path), data_dir, REGISTRATIONS_UPSERT)
+
+
 def test_late_versions_are_fitted_into_the_history(spark, tables, tmp_path):
     data_dir = str(tmp_path)
     for delivery in range(3):

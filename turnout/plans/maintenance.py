@@ -4,6 +4,8 @@ Every stored row keeps the stamps by which it won. Merging is thus a maximum, an
 repetition of deliveries can change the outcome.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,34 +43,54 @@ def reject_unversioned(screened: DataFrame) -> DataFrame:
     return screened.withColumn("rejection", F.expr(f"IF({unversioned}, {rejection}, rejection)"))
 
 
-def merge_records(table: KeyedTable, records: DataFrame, facts: Facts) -> None:
-    """Write the records that beat the stored version of their registration, and nothing else."""
-    stamps = f"struct({', '.join(VERSION_ORDER)})"
-    stored = table.read().selectExpr("registration_id", f"{stamps} AS stored_stamps", "action AS stored_action")
-    winners = (
-        latest_per_key(records, ["registration_id"], VERSION_ORDER)
-        .join(with_ids_of(stored, records, "registration_id"), "registration_id", "left")
-        .where(f"stored_stamps IS NULL OR {stamps} > stored_stamps")
-        .withColumn("action", F.expr("IF(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"))
-    )
-    table.upsert(winners, facts)
+def merge_new_files(table: KeyedTable, data_dir: str, merge: Callable[[KeyedTable, DataFrame], None]) -> None:
+    """Merge the input's registrations from the oldest file on that ``table`` has not taken in, if there is one.
+
+    Files are recorded after the merge. A stop in between only means that they are merged again, to no effect.
+    """
+    spark = table.spark
+    registrations, place = read_table(spark, data_dir, "registrations"), find_table(spark, data_dir, "registrations")
+    if is_published(place):
+        merge(table, registrations)
+        return
+    files = file_listing(spark, [place.path])
+    loaded = Table(spark, f"{table.folder.path}/_loaded_files", files.schema)
+    new_files = files.join(loaded.read(), files.columns, "anti")
+    (since,) = new_files.agg(F.min(F.unix_micros("modificationTime"))).first()
+    if since is not None:
+        merge(table, registrations.where(f"_metadata.file_modification_time >= timestamp_micros({since}L)"))
+        loaded.append(new_files)
+
+
+def merge_versions(table: KeyedTable, arrivals: DataFrame, facts: Facts | None = None) -> None:
+    """Write the registrations whose winner or action the ``arrivals`` change, and nothing else.
+
+    Arrivals without a response_id are loaded rows. An id that has none of those counts as inserted by the feed.
+    """
+    versions = arrivals.to(table.schema)
+    if table.edition:
+        versions = versions.unionByName(with_ids_of(table.read(), arrivals, "registration_id"))
+    # Only a stored row has an action, so it wins against a copy of itself.
+    winner = F.max_by(F.struct(*table.schema.names), F.struct(*VERSION_ORDER, "action"))
+    was_loaded = F.expr("bool_or(response_id IS NULL OR action <=> 'updated')")
+    outcome = F.when(~was_loaded, "inserted").when(F.isnull(winner["response_id"]), "kept").otherwise("updated")
+    merged = versions.groupBy("registration_id").agg(winner.alias("winner"), outcome.alias("outcome"))
+    changed = merged.where("winner.action IS DISTINCT FROM outcome").select("winner.*", "outcome")
+    table.upsert(changed.withColumn("action", F.col("outcome")), facts or table.facts)
 
 
-def merge_feed(registrations: DataFrame, responses: DataFrame, output_dir: str | None) -> KeyedTable:
-    """Bring ``current_registrations`` up to date, creating it from ``registrations`` on the first run.
+def merge_feed(data_dir: str, responses: DataFrame, output_dir: str | None) -> KeyedTable:
+    """Bring ``current_registrations`` up to date with the input's loaded registrations and the ``responses``.
 
-    Only new responses are parsed. They are added to ``registration_updates``, whose quarantine thus keeps all
-    that was ever rejected, and the loads that the current table does not hold yet are then merged into it.
+    Only new files are read, and only new responses parsed. Those are added to ``registration_updates``, whose
+    quarantine thus keeps all that was ever rejected, and the loads that the table lacks are merged from there.
     """
-    spark = registrations.sparkSession
+    spark = responses.sparkSession
     table = current_registrations(spark, output_path(spark, output_dir, "current_registrations"))
-    if not table.edition:
-        loaded = latest_per_key(registrations, ["registration_id"], ["changed_at", "fetched_at"])
-        table.upsert(loaded.withColumn("action", F.lit("kept")).to(table.schema))
+    merge_new_files(table, data_dir, merge_versions)
     path = output_path(spark, output_dir, "registration_updates")
     updates = load_responses(responses, path, lambda new: reject_unversioned(screen_responses(new)))
-    unmerged = updates.read().where(F.col("load_no") > table.facts.get("load_no", 0))
-    merge_records(table, unmerged, updates.facts)
+    merge_versions(table, updates.read().where(F.col("load_no") > table.facts.get("load_no", 0)), updates.facts)
     return table
 
 
@@ -76,8 +98,8 @@ def registrations_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Merge the newly landed feed into a stored table with the current version of every registration."""
-    registrations, responses = read_table(spark, data_dir, "registrations"), read_responses(spark, data_dir, folder)
-    return merge_feed(registrations, responses, output_dir).read().drop("response_id", "record_no")
+    table = merge_feed(data_dir, read_responses(spark, data_dir, folder), output_dir)
+    return table.read().drop("response_id", "record_no")
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -130,15 +152,5 @@ def registration_history(spark: SparkSession, data_dir: str, output_dir: str | N
     A rerun reads only the files from the oldest new one on, and only the history of the ids in them.
     """
     table = history_table(spark, output_path(spark, output_dir, "registration_history"))
-    registrations, place = read_table(spark, data_dir, "registrations"), find_table(spark, data_dir, "registrations")
-    if is_published(place):
-        merge_history(table, registrations)
-        return read_history(table)
-    files = file_listing(spark, [place.path])
-    loaded = Table(spark, f"{table.folder.path}/_loaded_files", files.schema)
-    new_files = materialize(files.join(loaded.read(), files.columns, "anti"))
-    (since,) = new_files.agg(F.min(F.unix_micros("modificationTime"))).first()
-    if since is not None:
-        merge_history(table, registrations.where(f"_metadata.file_modification_time >= timestamp_micros({since}L)"))
-        loaded.append(new_files)
+    merge_new_files(table, data_dir, merge_history)
     return read_history(table)

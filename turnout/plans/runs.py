@@ -134,7 +134,7 @@ def refreshed_reports_run(
 
     A ``corrections_folder`` has a subfolder of plain files for each lookup that it corrects, named after it.
     """
-    registrations, *given = read_tables(spark, data_dir, "registrations", *LOOKUPS)
+    _, *given = read_tables(spark, data_dir, "registrations", *LOOKUPS)
     responses = read_responses(spark, data_dir, feed_folder)
     files = _read_corrections(spark, data_dir, corrections_folder)
     folders = {"feed_responses": feed_folder, "lookup_files": corrections_folder}
@@ -146,7 +146,7 @@ def refreshed_reports_run(
         # While the five tables change they stand for no inputs at all, so a stop here is always made good.
         state.publish([], {})
         merges = [partial(apply_corrections, lookup, files, name, output_dir) for name, lookup in zip(LOOKUPS, given)]
-        side_by_side(spark, partial(merge_feed, registrations, responses, output_dir), *merges)
+        side_by_side(spark, partial(merge_feed, data_dir, responses, output_dir), *merges)
         state.publish([], inputs)
 
     run = Run(spark, output_dir, "refreshed_reports", {"tables": state.edition, "home_country": home_country})

@@ -83,10 +83,13 @@ class Output:
     def states(self, facts: Facts) -> bool:
         """Whether there is a finished edition, and it was published with these facts."""
         agrees = all(self.facts.get(name) == value for name, value in facts.items())
-        return self.edition > 0 and agrees and not self._awaits_renaming()
+        is_in_place = self._shown is None or (self.folder.has(CURRENT) and not self._awaits_renaming())
+        return self.edition > 0 and agrees and is_in_place
 
     def publish(self, parts: Sequence[str], facts: Facts | None = None, shown: str | None = None) -> None:
         """Put ``parts`` in force. Raises ``FileExistsError`` if another writer published meanwhile."""
+        if self.folder.has(_record_name(self.edition + 1)):
+            raise FileExistsError(f"Another job has published {self.folder.path} meanwhile.")
         self._finish_renaming()
         record = {"edition": self.edition + 1, "parts": list(parts), "facts": dict(facts or {}), "layout": self.layout}
         text = json.dumps(record | {"shown": shown, "shown_before": self._shown}, indent=1)
