@@ -1,7 +1,7 @@
 """Quality rules kept as a ledger: texts are measured once, and policies are bit masks over the result.
 
 Changing a policy, or asking what one of its rules costs, never reads a text again. Everything here is a
-Spark SQL expression, and measuring needs no shuffle.
+Spark SQL expression, and measuring needs no shuffle. The rules are meant for prose with spaces between its words.
 """
 
 from collections.abc import Sequence
