@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.llm.rows import ascii_lower, carried, store, unwrapped, whole_text
-from turnout.operators.joins import join_lookup
+from turnout.operators.joins import join_lookup, salted_join
 from turnout.workspace import small_table
 
 RULE_SCHEMA = "rule string, kind string, action string, regex string, tokens array<string>"
@@ -57,7 +57,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: Sequence[str] = ("page_
 
     A site rule beats a pattern, then the longer rule wins, then the one that blocks. Without a rule, the URL
     is allowed. The host is what follows the first ``://``, port and all, with A-Z lower-cased. A null URL, or
-    one without ``://``, has an empty host and path. Repeated URLs are judged once, and repeated rules count once.
+    one without ``://``, has an empty host and path. URLs of any length are read whole. Repeated rows get
+    the same verdict, and repeated rules count once. An empty table gives no rows, and a result replaces a kept
+    column of its name.
     """
     url = whole_text("url")
     host = ascii_lower(F.regexp_extract(url, "://([^/?#]*)", 1))
@@ -75,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: Sequence[str] = ("page_
         .groupBy("address")
         .agg(F.max_by(F.struct("rule", "kind", "action"), standing).alias("winner"))
     )
-    judged = join_lookup(parsed, store(decided), ["address"])
+    judged = salted_join(parsed, store(decided), ["address"])
     verdict = F.coalesce("winner.action", F.lit("allow")).alias("verdict")
     return unwrapped(judged.select("row", "host", "path", "winner.rule", "winner.kind", verdict))
 
