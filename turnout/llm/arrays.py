@@ -19,9 +19,12 @@ BATCH_BYTES = 2 * 1024**2
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finishing step of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def hashes(texts: Iterable[bytes]) -> np.ndarray:
@@ -60,6 +63,8 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches whose column ``text`` holds about ``limit`` bytes."""
+    # A worker is reused, and Arrow would otherwise hold on to the memory that its last task needed.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
@@ -85,10 +90,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut binary texts at ASCII white space: the distinct words, each word's place among them, and text offsets."""
     lists = pc.ascii_split_whitespace(texts.view(pa.string()))
-    pieces = lists.flatten().view(pa.binary())
-    filled = pc.binary_length(pieces).to_numpy() > 0
-    words = pieces.filter(filled).dictionary_encode()
-    return words.dictionary, words.indices.to_numpy(), offsets_of(filled)[lists.offsets.to_numpy()]
+    pieces, offsets = lists.flatten().view(pa.binary()), lists.offsets.to_numpy().astype(np.int64)
+    # White space at either end of a text leaves an empty piece.
+    if not (filled := pc.binary_length(pieces).to_numpy() > 0).all():
+        pieces, offsets = pieces.filter(filled), offsets_of(filled)[offsets]
+    words = pieces.dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), offsets
 
 
 def merge_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

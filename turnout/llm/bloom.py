@@ -3,7 +3,8 @@
 A count is quantised to a logarithmic *level*, and its key is inserted once for every level up to that one.
 Probing level after level until one is missing reads it back. The answer is never too low, and each level too
 many takes a false positive of its own (Talbot and Osborne, Randomised language modelling for statistical
-machine translation, 2007). All bits of one probe lie in one 64-bit cell, so a probe is one memory access.
+machine translation, 2007). All bits of one probe lie in one 64-bit cell, so a probe is one memory access,
+and all probes for one key lie in the same few cells, its *home*.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ LEVEL_COUNTS = np.concatenate([[0], np.sqrt(_FLOORS[:-1] * (_FLOORS[1:] - 1.0))]
 BITS_PER_ENTRY = 12
 _BITS_PER_PROBE = 5
 
+HOME_CELLS = 64
+
 # The bits of a probe are looked up among these patterns, which is cheaper than setting them one by one.
 _DRAWS = arrays.mix(np.arange(2**14 * _BITS_PER_PROBE, dtype=np.uint64)).reshape(_BITS_PER_PROBE, -1)
 _PATTERNS = np.bitwise_or.reduce(np.uint64(1) << (_DRAWS & 63))
@@ -33,26 +36,27 @@ def level_of(counts: np.ndarray) -> np.ndarray:
 def build_shard(keys: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
     """The cells that hold, for each key, its count in each of the tables. A count of zero takes no room."""
     levels = [level_of(counts) for counts in tables]
-    cells = np.zeros(sum(level.sum() for level in levels) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    cells = np.zeros(sum(level.sum() for level in levels) * BITS_PER_ENTRY // 64 + HOME_CELLS, np.uint64)
     for table, level in enumerate(levels):
         seeds, members, step = _seeds(keys, table), np.flatnonzero(level), 1
+        homes = _homes(seeds, len(cells))
         while len(members):
-            np.bitwise_or.at(cells, *_probe(seeds[members], step, np.uint64(len(cells))))
+            np.bitwise_or.at(cells, *_probe(seeds[members], homes[members], step))
             members, step = members[level[members] > step], step + 1
     return cells
 
 
 def read_levels(cells: np.ndarray, bounds: np.ndarray, keys: np.ndarray, table: int) -> np.ndarray:
     """The level of each key in one table of a filter, whose shards lie end to end between ``bounds``."""
-    shard = bucket_of(keys, len(bounds) - 1)
-    first, size = bounds[shard], np.diff(bounds).astype(np.uint64)[shard]
-    seeds, members, levels = _seeds(keys, table), np.arange(len(keys)), np.zeros(len(keys), np.uint8)
+    shard, seeds = bucket_of(keys, len(bounds) - 1), _seeds(keys, table)
+    homes = bounds[shard] + _homes(seeds, np.diff(bounds)[shard])
+    members, levels = np.arange(len(keys)), np.zeros(len(keys), np.uint8)
     for step in range(1, len(LEVEL_COUNTS)):
-        cell, bits = _probe(seeds, step, size)
-        present = np.flatnonzero(cells.take(first + cell) & bits == bits)
+        cell, bits = _probe(seeds, homes, step)
+        present = np.flatnonzero(cells.take(cell) & bits == bits)
         if not len(present):
             break
-        seeds, members, first, size = (values.take(present) for values in (seeds, members, first, size))
+        seeds, homes, members = seeds.take(present), homes.take(present), members.take(present)
         levels[members] = step
     return levels
 
@@ -61,8 +65,11 @@ def _seeds(keys: np.ndarray, table: int) -> np.ndarray:
     return arrays.mix(keys + np.uint64(table + 1))
 
 
-def _probe(seeds: np.ndarray, level: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _homes(seeds: np.ndarray, cells: np.ndarray | int) -> np.ndarray:
+    return (seeds >> 32).view(np.int64) * (cells - HOME_CELLS + 1) >> 32
+
+
+def _probe(seeds: np.ndarray, homes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell and the bits that stand for each key at this level."""
-    hashed = seeds * np.uint64(pow(int(arrays.GOLDEN), level, 2**64))
-    pattern = (hashed >> 16).view(np.int64) & len(_PATTERNS) - 1
-    return ((hashed >> 32) * cells >> 32).view(np.int64), _PATTERNS.take(pattern)
+    drawn = (seeds * np.uint64(pow(int(arrays.GOLDEN), level, 2**64)) >> 44).view(np.int64)
+    return homes + (drawn & HOME_CELLS - 1), _PATTERNS.take(drawn // HOME_CELLS)

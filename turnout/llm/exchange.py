@@ -13,15 +13,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm.arrays import changes, mix
+from turnout.operators.skew import shuffle_partitions
 from turnout.settings import Setting
 
-BLOCKS = "bucket long, block binary"
+BLOCKS = "bucket int, block binary"
 
 # The most blocks that a task makes of one batch. With more buckets than this, records take several hops.
 FAN_OUT = Setting("spark.turnout.llm.fanOut", 4096)
 
 _RELAY_BYTES = 32 * 1024**2
 
+Key = Callable[[np.ndarray], np.ndarray]
 Reducer = Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]]
 
 
@@ -51,7 +53,7 @@ def piles(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 class Exchange:
     """Brings together the records of a NumPy type that have the same ``key``, an unsigned 64-bit number."""
 
-    def __init__(self, spark: SparkSession, record: np.dtype, key: Callable[[np.ndarray], np.ndarray], buckets: int):
+    def __init__(self, spark: SparkSession, record: np.dtype, key: Key, buckets: int):
         self.record, self.key, self.buckets = record, key, buckets
         fan_out, self._strides = FAN_OUT.value(spark), [1]
         while self._strides[-1] * fan_out < buckets:
@@ -75,7 +77,7 @@ class Exchange:
         compress = zstandard.ZstdCompressor(level=1).compress
         blocks = [compress(records.take(rows).view(np.uint8)) for rows in np.split(order, starts)[1:]]
         buckets = target[order[starts]] * stride + sender % stride
-        return pa.record_batch({"bucket": buckets, "block": pa.array(blocks, pa.binary())})
+        return pa.record_batch({"bucket": buckets.astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
     def _relay(self, stride: int) -> Reducer:
         size = _RELAY_BYTES // self.record.itemsize
@@ -87,4 +89,5 @@ class Exchange:
             packed = (block.as_buffer() for batch in batches for block in batch["block"])
             yield from reducer(key[0].as_py(), (np.frombuffer(decompress(block), self.record) for block in packed))
 
-        return blocks.groupBy("bucket").applyInArrow(run, schema)
+        # Buckets are equally heavy, so dealing them out in turn is more even than hashing them.
+        return blocks.repartitionById(shuffle_partitions(blocks), "bucket").groupBy("bucket").applyInArrow(run, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from turnout.llm import arrays, bloom
-from turnout.llm.exchange import BLOCKS, Exchange, bucket_of, joined, piles
+from turnout.llm.exchange import BLOCKS, Exchange, Key, bucket_of, joined, piles
 from turnout.llm.rows import carried, on_all_cores, store, unwrapped, whole_text
 from turnout.operators.joins import join_lookup
 from turnout.settings import Setting
@@ -145,8 +145,8 @@ def _common_words(words: DataFrame) -> pa.Table:
 
 
 def _gathered(shards: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The whole filter as cells and bounds. A shard without entries is one empty cell."""
-    sizes = np.ones(count, np.int64)
+    """The whole filter as cells and bounds. A shard without entries has the fewest cells, all empty."""
+    sizes = np.full(count, bloom.HOME_CELLS)
     for shard, size in shards.select("shard", "size").collect():
         sizes[shard] = size
     bounds = arrays.offsets_of(sizes)
@@ -169,14 +169,14 @@ def _score_by_shuffle(rows: DataFrame, measured: Callable, measures: StructType,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, lengths, hashes in (row for batch in batches for row in zip(*batch.columns)):
             ngrams = _ngrams(np.frombuffer(hashes.as_py(), np.uint64), np.frombuffer(lengths.as_py(), np.int64), order)
-            keys = np.unique(np.concatenate([keys[whole] for _, keys, whole in ngrams]))
+            keys = np.unique(np.concatenate([keys[whole] for keys, whole in ngrams]))
             keys = keys[np.argsort(bucket_of(keys, shard_count))]
             shards, starts = np.unique(bucket_of(keys, shard_count), return_index=True)
             per_shard = arrays.binary_array(keys.view(np.uint8), 8 * np.append(starts, len(keys)))
             yield pa.record_batch({"batch": np.full(len(shards), number.as_py()), "shard": shards, "keys": per_shard})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        cells = np.frombuffer(shard["cells"][0].as_py() if len(shard) else bytes(8), np.uint64)
+        cells = np.frombuffer(shard["cells"][0].as_py() if len(shard) else bytes(8 * bloom.HOME_CELLS), np.uint64)
         keys, offsets = arrays.flat_bytes(questions["keys"].combine_chunks())
         levels = _levels(cells, np.array([0, len(cells)]), keys.view(np.uint64))
         per_batch = arrays.binary_array(levels.ravel(), offsets // 8 * 3)
@@ -216,14 +216,13 @@ def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return arrays.mix(context * arrays.GOLDEN + word.astype(np.uint32))
 
 
-def _ngrams(hashes: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each size from 1, at every token: the context's key, the n-gram's key, and whether it fits the text."""
-    position, context, keys = arrays.expand(lengths)[1], hashes, hashes
+def _ngrams(hashes: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size from 1: the key of the n-gram that ends at each token, and whether it fits into the text."""
+    position, keys = arrays.expand(lengths)[1], hashes
     for size in range(1, order + 1):
         if size > 1:
-            context = np.roll(keys, 1)
-            keys = _extended(context, hashes)
-        yield context, keys, position >= size - 2
+            keys = _extended(np.roll(keys, 1), hashes)
+        yield keys, position >= size - 2
 
 
 def _ngram_keys(records: np.ndarray) -> np.ndarray:
@@ -241,7 +240,7 @@ def _records(record: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def _summed(records: np.ndarray, key: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _summed(records: np.ndarray, key: Key) -> np.ndarray:
     """One record per key, with the counts, which are the signed fields, added up."""
     keys = key(records)
     order = np.argsort(keys)
@@ -252,7 +251,7 @@ def _summed(records: np.ndarray, key: Callable[[np.ndarray], np.ndarray]) -> np.
     return sums
 
 
-def _totals(parts: Iterator[np.ndarray], key: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _totals(parts: Iterator[np.ndarray], key: Key) -> np.ndarray:
     """Add up a bucket pile by pile, so that a key that every batch has sent takes no more room than any other."""
     summed = (_summed(pile, key) for pile in piles(parts, _PILE))
     return reduce(lambda so_far, more: _summed(joined([so_far, more]), key), summed)
@@ -267,9 +266,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_ngrams(size: int, exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches):
         words, tokens, lengths = _tokenise(batch["text"])
-        hashes = arrays.hashes(words.to_numpy(zero_copy_only=False))[tokens]
-        *_, (context, _, whole) = _ngrams(hashes, lengths, size)
-        yield exchange.pack(_summed(_records(_NGRAM, context=context[whole], word=hashes[whole], count=1), _ngram_keys))
+        hashes = arrays.hashes(words.to_numpy(zero_copy_only=False))
+        *_, (shorter, _) = _ngrams(hashes[tokens], lengths, size - 1)
+        contexts, context = (hashes, tokens.astype(np.int64)) if size == 2 else arrays.numbered(shorter)
+        # Within a batch an n-gram is one small number, and bare numbers sort much faster than records do.
+        numbers = (np.roll(context, 1) << 32 | tokens)[arrays.expand(lengths)[1] >= size - 2]
+        numbers, counts = np.unique(numbers, return_counts=True)
+        found = {"context": contexts[numbers >> 32], "word": hashes[numbers & 0xFFFFFFFF], "count": counts}
+        yield exchange.pack(_records(_NGRAM, **found))
 
 
 def _build_shard(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +296,8 @@ def _measure(batch: pa.RecordBatch, common: pa.Table, total: float) -> tuple[pa.
     """The texts' ``_MEASURES`` as far as the common words give them, and the hashes of their tokens."""
     words, tokens, lengths = _tokenise(batch["text"])
     hashes = arrays.hashes(words.to_numpy(zero_copy_only=False))
-    place = np.searchsorted(common["hash"].to_numpy(), hashes.view(np.int64))
+    place, in_order = np.empty(len(words), np.int64), np.argsort(hashes.view(np.int64))
+    place[in_order] = np.searchsorted(common["hash"].to_numpy(), hashes.view(np.int64)[in_order])
     nearest = common.take(pa.array(place, mask=place == len(common)))
     counts = pc.if_else(pc.equal(nearest["word"], words), nearest["count"], 0).fill_null(0).to_numpy()
     is_rare, offsets = (counts == 0)[tokens], arrays.offsets_of(lengths)
@@ -319,9 +324,9 @@ def _with_score(batch: pa.RecordBatch, hashes: np.ndarray, lookup: Lookup, order
 
     lengths = batch["n_tokens"].to_numpy()
     ngrams = _ngrams(hashes, lengths, order)
-    count, kept, types = figures(*next(ngrams)[1:])
+    count, kept, types = figures(*next(ngrams))
     probability = np.minimum((count + 0.5) / total, 1)
-    for _, keys, whole in ngrams:
+    for keys, whole in ngrams:
         has_context = whole & np.roll(types > 0, 1)
         context_kept, context_types = np.roll(kept, 1) * has_context, np.where(has_context, np.roll(types, 1), 1)
         # An n-gram cannot be more frequent than its context or its ending. That stops most false positives.
