@@ -63,3 +63,4 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
         expected.append((conv_id, len(said), digest(whole), len(loss), digest(loss), len(replies)))
     audit = chat.audit_examples(chat.expand_examples(turns_table(spark, rows)))
     assert_same_rows(audit.drop("formatted_chars"), expected)
+    assert_same_rows(chat.audit_formatting(turns_table(spark, rows)), audit)

@@ -40,6 +40,18 @@ def expand_examples(turns: DataFrame, train_on_end_marker: bool = False) -> Data
     gives no examples. No text is cut: the last example holds its whole conversation in one value, which must
     fit a task and Spark's limit of 2 GB.
     """
+    short, long = (_examples(pages, train_on_end_marker) for pages in _pages(turns))
+    return short.unionByName(long)
+
+
+def audit_formatting(turns: DataFrame) -> DataFrame:
+    """Expand the conversations and ``audit_examples``. Short ones are read back in the task that formats them."""
+    short, long = (audit_examples(_examples(pages, train_on_end_marker=False)) for pages in _pages(turns))
+    return short.unionByName(long)
+
+
+def _pages(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The short conversations, and the pages of the long ones. A page holds all turns up to its own last."""
     role, text = whole_text("role"), whole_text()
     turn = F.struct(F.isnull("turn").alias("unplaced"), "turn", role.alias("role"), text.alias("text"))
     conversations = turns.select("conv_id", turn.alias("turn")).repartition("conv_id").groupBy("conv_id")
@@ -54,10 +66,14 @@ def expand_examples(turns: DataFrame, train_on_end_marker: bool = False) -> Data
         .withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_TURNS_PER_TASK))))
         .withColumn("written", F.slice("written", 1, F.col("first") + _TURNS_PER_TASK - 1))
         .repartition(shuffle_partitions(turns), "conv_id", "first")
-        .unionByName(conversations.where(count <= _TURNS_PER_TASK).withColumn("first", F.lit(1)))
     )
+    return conversations.where(count <= _TURNS_PER_TASK).withColumn("first", F.lit(1)), pages
+
+
+def _examples(pages: DataFrame, train_on_end_marker: bool) -> DataFrame:
+    """The examples that end at a page's turns, from number ``first`` on."""
     n_turns = F.col("n_turns")
-    trainable, is_last = F.element_at("roles", n_turns) == TRAINED_ROLE, n_turns == count
+    trainable, is_last = F.element_at("roles", n_turns) == TRAINED_ROLE, n_turns == F.size("roles")
     examples = (
         pages.withColumn("n_turns", F.explode(F.sequence("first", F.size("written"))))
         .where(trainable | is_last)
