@@ -90,9 +90,9 @@ def spread(rows: DataFrame, megabytes_per_core: int = 64) -> DataFrame:
     """Deal an input of up to this size out to all cores, ahead of costly work per row.
 
     A few compressed files are read by a few tasks, however much decoding they need. A larger input gives
-    every core a split of its own and is left as it is.
+    every core a split of its own and is left as it is. So is a stream, whose batches may be of any size.
     """
-    if estimated_bytes(rows) <= cores(rows) * megabytes_per_core * 1024**2:
+    if not rows.isStreaming and estimated_bytes(rows) <= cores(rows) * megabytes_per_core * 1024**2:
         return rows.repartition(cores(rows))
     return rows
 
