@@ -3,6 +3,7 @@ import random
 import sys
 from hashlib import sha256
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ def test_every_character_is_split_as_the_library_splits_it():
 
 def test_very_long_words():
     texts = ["a" * 10_001, " " * 999 + "x", "=" * 4097, "".join(random.Random(0).choices("etaoinsh", k=20_000))]
+    texts += ["".join(random.Random(0).choices(letters, k=200_000)) for letters in (ascii_lowercase, "漢字かなé")]
     assert encoded(texts) == library_ids(texts)
 
 

@@ -45,6 +45,8 @@ class Vocabulary:
         self._pair_ranks = np.argsort(keys).astype(np.int32)
         self._pair_keys = keys[self._pair_ranks]
         self._classes = _character_classes()
+        self._may_join = np.zeros((256, 256), bool)
+        self._may_join[*zip(*{pair for token in spelling.values() for pair in pairwise(token)})] = True
 
     def split(self, texts: pa.Array, match_special: bool) -> tuple[pa.Array, np.ndarray]:
         """The pieces of the texts that merges may not cross, and the offsets between the texts."""
@@ -62,12 +64,16 @@ class Vocabulary:
         return arrays.binary_array(data, starts), np.searchsorted(starts, offsets)
 
     def merge(self, words: pa.Array) -> pa.Array:
-        """The token ids of each word. In every round, each unfinished word merges its pairs of lowest rank."""
+        """The token ids of each word. In every round, each unfinished word merges its pairs of lowest rank.
+
+        A word is first cut between any two bytes that no token holds side by side, which keeps long ones cheap.
+        """
         data, offsets = arrays.flat_bytes(words)
         symbols, place = self._byte_ids[data], np.arange(len(data), dtype=np.int32)
-        sizes, finished = np.diff(offsets), np.full(len(data), -1, np.int32)
-        ranks = self._rank(symbols, np.roll(symbols, -1))
-        ranks[offsets[1:] - 1] = _NO_MERGE
+        is_last = ~self._may_join[data, np.roll(data, -1)]
+        is_last[offsets[1:] - 1] = True
+        sizes, finished = np.diff(np.flatnonzero(is_last), prepend=-1), np.full(len(data), -1, np.int32)
+        ranks = np.where(is_last, _NO_MERGE, self._rank(symbols, np.roll(symbols, -1)))
         while len(sizes):
             starts = arrays.offsets_of(sizes)[:-1]
             best = np.minimum.reduceat(ranks, starts)
