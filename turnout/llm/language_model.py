@@ -27,7 +27,8 @@ from turnout.operators.joins import join_lookup
 from turnout.settings import Setting
 
 # The largest filter that is sent to the executors. Beyond it, probes are sent to the filter's shards instead.
-FILTER_BROADCAST_BYTES = Setting("spark.turnout.llm.filterBroadcastBytes", 128 * 1024**2)
+# Every Python worker holds a copy, so this suits executors with 1.5 GB a core or more.
+FILTER_BROADCAST_BYTES = Setting("spark.turnout.llm.filterBroadcastBytes", 192 * 1024**2)
 
 # How many of the most frequent words are sent to the executors. The others are counted by a join.
 COMMON_WORDS = Setting("spark.turnout.llm.commonWords", 400_000)
