@@ -11,7 +11,7 @@ from tests.support import Interrupted, assert_same_rows, published_files, rows_s
 from turnout.files import Folder
 from turnout.operators.joins import with_ids_of
 from turnout.sinks.editions import Output
-from turnout.sinks.tables import MAX_PARTS, KeyedTable, SortedTable, Table, TallyTable, open_table
+from turnout.sinks.tables import MAX_PARTS, KeyedTable, SortedTable, Table, TallyTable, open_table, publish_table
 from turnout.sinks.text_files import read_csv, write_csv
 from turnout.workspace import small_table
 
@@ -117,3 +117,10 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert tuples(read_csv(output, table.schema).orderBy("id")) == lossy
     elsewhere = [row for file in published_files(spark, tmp_path) for row in csv.DictReader(file.open(newline=""))]
     assert_same_rows(elsewhere, [["NA" if value is None else str(value) for value in row] for row in rows])
+
+
+def test_a_table_may_have_columns_of_any_name(spark, tmp_path):
+    rows = spark.sql("SELECT 1 AS `a.b`, 'x' AS `two words`, named_struct('c-d', 2) AS `tick``ed`, 3 AS `null`")
+    publish_table(rows, str(tmp_path), "odd")
+    stored = open_table(spark, f"{tmp_path}/odd")
+    assert stored.dtypes == rows.dtypes and stored.collect() == rows.collect()

@@ -27,7 +27,7 @@ class Table(Output):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.layout = {"kind": type(self).__name__, "schema": self.schema.simpleString(), "keys": self.keys}
+        self.layout = {"kind": type(self).__name__, "schema": self.schema.toDDL(), "keys": self.keys}
 
     def read(self) -> DataFrame:
         return self.rows_of(self.parts)
@@ -61,9 +61,13 @@ class Table(Output):
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.path_of, parts))
 
+    def _columns(self) -> list[str]:
+        """The column names as SQL, quoted since they may hold dots or spaces."""
+        return [f"`{name.replace('`', '``')}`" for name in self.schema.names]
+
     def _write(self, rows: DataFrame) -> str:
         part = self.new_part()
-        rows.selectExpr(*self.schema.names).write.parquet(self.path_of(part))
+        rows.selectExpr(*self._columns()).write.parquet(self.path_of(part))
         return part
 
 
@@ -88,7 +92,7 @@ class ScreenedTable(Table):
 
     def _write(self, rows: DataFrame) -> str:
         part = self.new_part()
-        marked = rows.selectExpr(*self.schema.names, "rejection IS NOT NULL AS quarantined")
+        marked = rows.selectExpr(*self._columns(), "rejection IS NOT NULL AS quarantined")
         marked.write.partitionBy("quarantined").parquet(self.path_of(part))
         return part
 
@@ -138,9 +142,9 @@ class DailyTable(Table):
         return reader.parquet(*map(self.path_of, folders)) if folders else super()._scan([])
 
     def _write(self, rows: DataFrame) -> str:
-        part, rows = self.new_part(), rows.selectExpr(*self.schema.names, "day AS `on`")
+        part, rows = self.new_part(), rows.selectExpr(*self._columns(), "day AS `on`")
         # The hash lets a busy day be written by several tasks.
-        by_day = rows.repartitionByRange(shuffle_partitions(rows), "day", F.xxhash64(*self.schema.names))
+        by_day = rows.repartitionByRange(shuffle_partitions(rows), "day", F.xxhash64(*self._columns()))
         by_day.write.partitionBy("on").parquet(self.path_of(part))
         return part
 
