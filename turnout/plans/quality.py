@@ -54,11 +54,9 @@ def address_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(read_table(spark, data_dir, "registrations"))
 
 
-def with_outcome(
-    registrations: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, home_country: str = HOME_COUNTRY
-) -> DataFrame:
-    """Add the first of ``OUTCOMES`` that applies to each row."""
-    fates = with_covering_counties(zip_lookup, county_shapes).selectExpr(
+def zip_fates(zip_lookup: DataFrame, county_shapes: DataFrame) -> DataFrame:
+    """For each known ZIP, as short_zip: which of the last four ``OUTCOMES`` its point leads to."""
+    return with_covering_counties(zip_lookup, county_shapes).selectExpr(
         "zip AS short_zip",
         """CASE
             WHEN lon IS NULL OR lat IS NULL THEN 'no_point'
@@ -67,6 +65,10 @@ def with_outcome(
             ELSE 'placed'
         END AS fate""",
     )
+
+
+def with_outcome(addresses: DataFrame, fates: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """Add the first of ``OUTCOMES`` that applies to each row, given the stored ``zip_fates``."""
     outcome = (
         F.when(F.isnull("country"), "no_country")
         .when(F.col("country") != home_country, "other_country")
@@ -74,20 +76,22 @@ def with_outcome(
         .when(F.isnull("zip"), "no_zip")
         .otherwise(F.expr("coalesce(fate, 'zip_unknown')"))
     )
-    matched = join_lookup(registrations.withColumn("short_zip", zip5("zip")), materialize(fates), ["short_zip"])
-    return matched.select(*registrations.columns, outcome.alias("outcome"))
+    matched = join_lookup(addresses.withColumn("short_zip", zip5("zip")), fates, ["short_zip"])
+    return matched.select(*addresses.columns, outcome.alias("outcome"))
 
 
-def count_outcomes(outcomes: DataFrame) -> DataFrame:
-    """The registrations and distinct addresses of each of ``OUTCOMES``, numbered as stages from 1."""
+def count_outcomes(registrations: DataFrame, fates: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """The registrations and distinct addresses of each of ``OUTCOMES``, numbered as stages from 1.
+
+    An outcome depends on the address alone, so rows are counted first and each address is classified once.
+    """
+    addresses = registrations.withColumn("zip", zip5("zip")).groupBy(*ADDRESS).count()
     counts = (
-        outcomes.withColumn("zip", zip5("zip"))
-        .groupBy("outcome", *ADDRESS)
-        .count()
+        with_outcome(addresses, fates, home_country)
         .groupBy("outcome")
         .agg(F.sum("count").alias("registrations"), F.count("*").alias("addresses"))
     )
-    stages = outcomes.sparkSession.tvf.posexplode(F.lit(list(OUTCOMES))).toDF("place", "outcome")
+    stages = fates.sparkSession.tvf.posexplode(F.lit(list(OUTCOMES))).toDF("place", "outcome")
     return stages.join(counts, "outcome", "left").selectExpr("place + 1 AS stage", *counts.columns).fillna(0)
 
 
@@ -95,9 +99,11 @@ def address_loss_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, home_country: str = HOME_COUNTRY
 ) -> DataFrame:
     """Count what each step of the county report loses, and publish the lost rows with their outcome."""
-    outcomes = with_outcome(*read_tables(spark, data_dir, "registrations", "zip_lookup", "county_shapes"), home_country)
-    publish_table(outcomes.where("outcome NOT IN ('border', 'placed')"), output_dir, "dropped_registrations")
-    return count_outcomes(outcomes)
+    registrations, *geography = read_tables(spark, data_dir, "registrations", "zip_lookup", "county_shapes")
+    fates = materialize(zip_fates(*geography))
+    dropped = with_outcome(registrations, fates, home_country).where("outcome NOT IN ('border', 'placed')")
+    publish_table(dropped, output_dir, "dropped_registrations")
+    return count_outcomes(registrations, fates, home_country)
 
 
 def unknown_zips(rows: DataFrame, zip_lookup: DataFrame, zip_county: DataFrame) -> DataFrame:
