@@ -62,8 +62,8 @@ class Matching:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per maximal run of a document's words that overlaps an item: doc_id, item_id, first_word, n_words.
 
-    Words are runs of letters and digits, in lower case, counted from 0. Null and empty texts overlap nothing,
-    a repeated item counts once, and null ids are reported as they are.
+    Words are runs of letters and digits, in lower case, counted from 0. Null and empty texts overlap nothing.
+    Items of equal text count once, under their smallest item_id, and null ids are reported as they are.
     """
     return _overlaps(identified(docs, ["doc_id"]), benchmark, matching).drop("row_id")
 
@@ -98,7 +98,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 def _overlaps(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     spark, text = rows.sparkSession, F.make_valid_utf8(whole_text()).alias("text")
     texts = on_all_cores(rows.select("row_id", "doc_id", text))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text).distinct()
+    # Every copy of an item would otherwise be verified against every document that quotes it.
+    items = benchmark.groupBy(text).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // BENCHMARK_BLOCK_BYTES.value(spark) + 1
 
     def search(block: int) -> DataFrame:
