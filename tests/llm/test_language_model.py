@@ -9,6 +9,8 @@ from tests.llm.corpus import ODD_ROWS, Rows, ascii_lower, assert_columns_match_s
 from tests.support import assert_same_rows, tuples
 from turnout.llm import bloom, jobs, jobs_sql, language_model
 from turnout.llm.exchange import FAN_OUT
+from turnout.sources.tables import InputError, Inputs
+from turnout.workspace import temporary_stages
 
 
 def chain_texts(seed: int, count: int) -> Rows:
@@ -89,6 +91,21 @@ def test_odd_rows_score_alike_when_nothing_is_broadcast(spark, settings, request
     assert_same_rows(language_model.score(docs, language_model.train(docs.where("doc_id != 9"))), usual)
 
 
+def test_a_published_model_scores_another_corpus(spark, tmp_path):
+    trusted, crawl = documents(spark, chain_texts(1, 50)), documents(spark, [*chain_texts(2, 5), (None, None)])
+    trusted.write.parquet(f"{tmp_path}/documents")
+    crawl.write.parquet(f"{tmp_path}/crawl")
+    inputs = Inputs(str(tmp_path), documents=f"{tmp_path}/crawl")
+    with pytest.raises(InputError, match="No language model"):
+        jobs.document_perplexities(spark, inputs)
+
+    with temporary_stages():
+        assert jobs.trained_language_model(spark, str(tmp_path), str(tmp_path)).first()[:3] == (3, 50 * 63, 13)
+    fresh = language_model.score(crawl, language_model.train(trusted)).collect()
+    expected = [(row.doc_id, row.n_tokens, row.score, 10 ** (-row.score / row.n_tokens)) for row in fresh]
+    assert_same_rows(jobs.document_perplexities(spark, inputs), expected)
+
+
 def test_a_model_of_nothing(spark):
     scored = language_model.score(documents(spark, [(1, "two words")]), language_model.train(documents(spark, [])))
     assert tuples(scored) == [(1, 3, 0, 0.0, 0.0)]

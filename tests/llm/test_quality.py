@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, assert_columns_match_sql, documents, prose
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 from turnout.llm import jobs, jobs_sql, quality
+from turnout.sources.tables import InputError, Inputs
 from turnout.workspace import small_table
 
 CLEAN = prose(1, 100)
@@ -64,6 +65,24 @@ def test_ablations_from_a_stored_ledger(spark):
     assert rows[3, "shouting"] == (1, 0, 0, 0, None)
 
 
+def test_a_published_ledger_is_judged_again_without_the_texts(spark, tmp_path):
+    documents(spark, list(enumerate([CLEAN, SPOILT["shouting"], None]))).write.parquet(f"{tmp_path}/documents")
+    ledger_dir = f"{tmp_path}/out"
+    jobs.quality_verdicts(spark, str(tmp_path), ledger_dir)
+    assert tuples(jobs.policy_verdicts(spark, ledger_dir).where("kept").select("doc_id")) == [(0,)]
+    lenient = [(0, 1, True, ()), (1, 1, True, ()), (2, 1, False, ("too_short",))]
+    assert tuples(jobs.policy_verdicts(spark, ledger_dir, version=1).orderBy("doc_id")) == lenient
+    shouting = jobs.quality_ablations(spark, ledger_dir).where("rule = 'shouting'")
+    assert_same_rows(shouting.select("policy", "regained_words"), [(2, 100), (3, 100)])
+    with pytest.raises(InputError, match="no policy 99"):
+        jobs.policy_verdicts(spark, ledger_dir, version=99)
+
+
+def test_labels_at_a_mistyped_path_do_not_switch_the_abuse_rule_off(spark, tmp_path):
+    with pytest.raises(InputError, match="table labels is missing"):
+        jobs.blocked_words(documents(spark, []), Inputs(str(tmp_path), labels=f"{tmp_path}/lables"))
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_blocked_words_are_learnt_from_varied_texts_and_not_from_copies(spark, labelled):
     texts = [f"{prose(number, 30)} grawlix {prose(-number - 99, 30)}" for number in range(10)] + [CLEAN] * 10

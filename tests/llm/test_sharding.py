@@ -50,3 +50,10 @@ def test_odd_rows_are_all_written(spark, tmp_path):
     stored = write_shards(docs, str(tmp_path), shards=24, dimensions=["lang", "n_chars", "rate", "a.b"])
     assert set(shard_sizes(stored)) <= set(range(24))
     assert_same_rows(stored.select("doc_id", "text", "keys"), [(*row, "mine") for row in ODD_ROWS])
+
+
+def test_the_job_writes_a_folder_per_shard_of_the_target_size(spark, tmp_path):
+    documents(spark, [(number, f"{number:12}") for number in range(30)]).write.parquet(f"{tmp_path}/documents")
+    held = jobs.sharded_documents(spark, str(tmp_path), str(tmp_path), target_bytes=200)
+    assert_same_rows(held, [(shard, 10, 200) for shard in range(3)])
+    assert spark.read.parquet(f"{tmp_path}/sharded_documents/current/shard=2").count() == 10

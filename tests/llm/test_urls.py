@@ -3,14 +3,17 @@
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_columns_match_sql, with_clashes
 from tests.support import assert_same_rows, tuples
 from turnout.llm import jobs, jobs_sql
-from turnout.llm.urls import index_rules, judge_urls, pattern_rule, rule_table, site_rule
+from turnout.llm.urls import compile_rules, index_rules, judge_urls, pattern_rule, rule_table, site_rule
 from turnout.workspace import small_table
 
+LISTED = "kind string, action string, rule string"
+
 CASES = [
     (None, "", "", None, "allow"),
     ("", "", "", None, "allow"),
@@ -63,6 +66,24 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     assert dict(tuples(indexed)) == {"example.net/en/ne": "net", "/en/rare/*": "rare", "ad": ""}
 
 
+def test_a_folder_may_bring_a_long_rule_list_of_its_own(spark, tmp_path):
+    hosts = spark.range(20_000).selectExpr("'site' AS kind", "'block' AS action", "concat('H', id, '.test') AS rule")
+    others = [("site", "allow", " h7.test/open/\n"), ("pattern", "block", "^ad^")]
+    others += [("pattern", "block", " "), (None, None, None)]
+    hosts.union(small_table(spark, others, LISTED)).write.parquet(f"{tmp_path}/url_rules")
+    addresses = ["http://www.h7.test/", "http://h7.test/open/ad", "http://h20000.test/ad/", "http://casino.net/"]
+    pages(spark, enumerate(addresses)).write.parquet(f"{tmp_path}/pages")
+    expected = [(0, "h7.test", "block", None), (1, "h7.test/open/", "allow", None), (2, None, "block", "^ad^")]
+    judged = jobs.url_verdicts(spark, str(tmp_path)).drop("host", "path")
+    assert_same_rows(judged, [*expected, (3, None, "allow", None)])
+
+
+@pytest.mark.parametrize("row", [("site", None, "a.test"), ("host", "block", "a.test")])
+def test_a_listed_rule_of_unknown_kind_or_action_is_refused(spark, row):
+    with pytest.raises(PythonException, match="The rule 'a.test' must"):
+        compile_rules(small_table(spark, [row], LISTED)).collect()
+
+
 def test_without_rules_everything_is_allowed(spark):
     judged = judge_urls(pages(spark, [(1, "http://a.net/")]), rule_table(spark, []))
     assert tuples(judged) == [(1, "a.net", "/", None, None, "allow")]

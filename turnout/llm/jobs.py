@@ -18,6 +18,7 @@ from turnout.llm import (
 from turnout.llm.rows import store
 from turnout.llm.tables import has_table, read_corpus
 from turnout.sinks.tables import publish_table
+from turnout.sources.tables import InputError
 from turnout.workspace import output_path
 
 # Sites and sections that are decided whatever else their URLs hold, as action, host and path.
@@ -67,17 +68,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None
     return judged.select(*leading, *[name for name in judged.columns if name not in leading])
 
 
+def policy_verdicts(spark: SparkSession, data_dir: str, version: int = quality.CURRENT_POLICY.version) -> DataFrame:
+    """Judge the documents by any version of the policy. Given a stored quality_ledger, it reads no text."""
+    policies = {policy.version: policy for policy in quality.POLICIES}
+    if version not in policies:
+        raise InputError(f"There is no policy {version}; the versions are {', '.join(map(str, policies))}.")
+    judged = quality.apply_policy(_quality_ledger(spark, data_dir), policies[version])
+    return judged.select("doc_id", "policy", "kept", "reasons")
+
+
 def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every policy what each of its rules rejects, and what dropping that rule would bring back."""
-    docs = read_corpus(spark, data_dir)
-    return quality.ablations(store(quality.rule_ledger(docs, blocked_words(docs, data_dir))))
+    """Show for every policy what each of its rules rejects, and what dropping that rule would bring back.
+
+    Given a stored quality_ledger, it reads no text.
+    """
+    return quality.ablations(_quality_ledger(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL, naming the site rule or else the pattern that decided."""
-    rules = [urls.site_rule(*rule) for rule in SITE_RULES]
-    rules += [urls.pattern_rule("block", pattern) for pattern in BLOCKED_PATTERNS]
-    judged = urls.judge_urls(read_corpus(spark, data_dir, "pages"), urls.rule_table(spark, rules))
+    """Allow or block every page by its URL, naming the site rule or else the pattern that decided.
+
+    A table url_rules, if there is one, takes the place of the built-in rules.
+    """
+    judged = urls.judge_urls(read_corpus(spark, data_dir, "pages"), _url_rules(spark, data_dir))
     site, pattern = "if(kind = 'site', rule, NULL) AS rule", "if(kind = 'pattern', rule, NULL) AS pattern"
     return judged.selectExpr("page_id", "host", "path", site, "verdict", pattern)
 
@@ -104,6 +117,11 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.expand_examples(read_corpus(spark, data_dir, "conversations")).where("trainable")
 
 
+def token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document as a list of token ids."""
+    return bpe.encode(read_corpus(spark, data_dir), bpe.load_vocabulary(tokenizer))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and show its token count and digests of the ids and the decoded text."""
     return bpe.encode(read_corpus(spark, data_dir), bpe.load_vocabulary(tokenizer), verify=True).drop("token_ids")
@@ -119,9 +137,49 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) ->
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def trained_language_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, order: int = 3
+) -> DataFrame:
+    """Publish an n-gram model of all the documents as language_model, and show its size."""
+    model = language_model.train(read_corpus(spark, data_dir), order)
+    language_model.publish_model(model, output_path(spark, output_dir, "language_model"))
+    counts = [f"{order} AS order", f"{model.tokens}L AS tokens", f"{model.distinct_words}L AS distinct_words"]
+    return model.shards.selectExpr(*counts, "8 * coalesce(sum(size), 0) AS filter_bytes")
+
+
+def document_perplexities(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every document with a published model, by default the language_model in the input folder."""
+    model = language_model.open_model(spark, model_path or f"{data_dir}/language_model")
+    scored = language_model.score(read_corpus(spark, data_dir), model)
+    return scored.selectExpr("doc_id", "n_tokens", "score", "pow(10, -score / n_tokens) AS perplexity")
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Place every document in one of a number of shards of near equal bytes, by language, source and length."""
     placed = sharding.assign_shards(read_corpus(spark, data_dir), shards)
     # Balanced bytes are the promise. A tree for one more shard would be a different tree, so none is foretold.
     law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
     return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def sharded_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_bytes: int = 1024**3
+) -> DataFrame:
+    """Write the documents into a folder per shard of about the target size, and show what each shard holds."""
+    path = output_path(spark, output_dir, "sharded_documents")
+    stored = sharding.write_shards(read_corpus(spark, data_dir), path, target_bytes=target_bytes)
+    return stored.groupBy("shard").agg(F.count("*").alias("documents"), F.sum("size").alias("size"))
+
+
+def _quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    if has_table(spark, data_dir, "quality_ledger"):
+        return read_corpus(spark, data_dir, "quality_ledger")
+    docs = read_corpus(spark, data_dir)
+    return store(quality.rule_ledger(docs, blocked_words(docs, data_dir)))
+
+
+def _url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    if has_table(spark, data_dir, "url_rules"):
+        return urls.compile_rules(read_corpus(spark, data_dir, "url_rules"))
+    patterns = [urls.pattern_rule("block", pattern) for pattern in BLOCKED_PATTERNS]
+    return urls.rule_table(spark, [*(urls.site_rule(*rule) for rule in SITE_RULES), *patterns])

@@ -16,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,6 +25,8 @@ from turnout.llm.exchange import BLOCKS, Exchange, Key, bucket_of, joined, piles
 from turnout.llm.rows import carried, on_all_cores, store, unwrapped, whole_text
 from turnout.operators.joins import join_lookup
 from turnout.settings import Setting
+from turnout.sinks.editions import Output
+from turnout.sources.tables import InputError
 
 # The largest filter that is sent to the executors. Beyond it, probes are sent to the filter's shards instead.
 # Every Python worker holds a copy, so this suits executors with 1.5 GB a core or more.
@@ -94,6 +96,24 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     return LanguageModel(order, tokens, distinct_words, words, store(shards))
 
 
+def publish_model(model: LanguageModel, path: str) -> None:
+    """Keep a model beyond the application that trained it. Its counts and its filter appear in one step."""
+    output = Output(model.words.sparkSession, path)
+    part = output.new_part()
+    model.words.write.parquet(f"{output.path_of(part)}/words")
+    model.shards.write.parquet(f"{output.path_of(part)}/shards")
+    output.publish([part], {"order": model.order, "tokens": model.tokens, "distinct_words": model.distinct_words})
+
+
+def open_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model last published at ``path``. Raises ``InputError`` if there is none."""
+    output = Output(spark, path)
+    if "distinct_words" not in output.facts:
+        raise InputError(f"No language model has been published at {path}.")
+    tables = {name: spark.read.parquet(f"{output.paths()[0]}/{name}") for name in ("words", "shards")}
+    return LanguageModel(**output.facts, **tables)
+
+
 def score(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per input row: ``keep``, n_tokens, n_known, base_score and score.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.files import Folder
 from turnout.sinks.tables import open_table
-from turnout.sources.tables import InputError, as_inputs, find_table, is_published
+from turnout.sources.tables import InputError, Inputs, as_inputs, find_table, is_published
 
 REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
@@ -12,12 +12,14 @@ REQUIRED_COLUMNS = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "url_rules": ("kind", "action", "rule"),
+    "quality_ledger": ("doc_id", "n_words", "failed_rules"),
 }
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Raises ``InputError`` if the table or one of its required columns is missing."""
-    place = find_table(spark, data_dir, name)
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents", path: str | None = None) -> DataFrame:
+    """The folder's table, or the one at ``path``. Raises ``InputError`` if it or a required column is missing."""
+    place = find_table(spark, Inputs(path, **{name: path}) if path else data_dir, name)
     rows = open_table(spark, place.path) if is_published(place) else spark.read.parquet(place.path)
     if missing := [column for column in REQUIRED_COLUMNS[name] if column not in rows.columns]:
         raise InputError(f"Unusable input in {place.path}: {name} lacks {', '.join(missing)}.")
@@ -26,4 +28,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return any(Folder(spark, path).has("") for path in as_inputs(data_dir).places(name))
+    """Whether an optional table is to be read. One that the caller named is, so that a mistyped path is an error."""
+    inputs = as_inputs(data_dir)
+    return name in inputs.elsewhere or any(Folder(spark, path).has("") for path in inputs.places(name))

@@ -6,13 +6,15 @@ are run. The rules are a table, so the list may be of any length.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+import string
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm.rows import ascii_lower, carried, store, unwrapped, whole_text
+from turnout.llm.rows import ascii_lower, carried, on_all_cores, store, unwrapped, whole_text
 from turnout.operators.joins import join_lookup, salted_join
 from turnout.workspace import small_table
 
@@ -46,10 +48,23 @@ def pattern_rule(action: str, pattern: str) -> Rule:
 
 
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
-    rules = list(rules)
-    if unknown := {rule.action for rule in rules} - {"allow", "block"}:
-        raise ValueError(f"A rule must allow or block, not {sorted(unknown)}.")
-    return small_table(spark, rules, RULE_SCHEMA)
+    return small_table(spark, list(map(_checked, rules)), RULE_SCHEMA)
+
+
+def compile_rules(listed: DataFrame) -> DataFrame:
+    """A rule table from a list of any length, with the columns kind (site or pattern), action and rule.
+
+    A site is written as a host and perhaps the start of a path, like ``example.com/de/``. A row whose rule is
+    null or blank is skipped, since it would fit every URL. An unknown kind or action fails the job.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = pa.struct({name: pa.string() for name in Rule._fields} | {"tokens": pa.list_(pa.string())})
+        for batch in batches:
+            yield pa.RecordBatch.from_struct_array(pa.array([_compiled(**row) for row in batch.to_pylist()], types))
+
+    rule = F.btrim(whole_text("rule"), F.lit(string.whitespace)).alias("rule")
+    return on_all_cores(listed.select("kind", "action", rule).where("rule != ''")).mapInArrow(run, RULE_SCHEMA)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -93,6 +108,19 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     return counted.groupBy(*described).agg(F.min_by("token", rarity).alias("token"))
 
 
+def _compiled(kind: str, action: str, rule: str) -> Rule:
+    if kind not in ("site", "pattern"):
+        raise ValueError(f"The rule {rule!r} must be a site or a pattern, not {kind!r}.")
+    host, slash, path = rule.partition("/")
+    return _checked(site_rule(action, host, slash + path) if kind == "site" else pattern_rule(action, rule))
+
+
+def _checked(rule: Rule) -> Rule:
+    if rule.action not in ("allow", "block"):
+        raise ValueError(f"The rule {rule.rule!r} must allow or block, not {rule.action!r}.")
+    return rule
+
+
 def _tokens_of(address: str) -> Column:
     """The distinct tokens, and the empty one, which fetches the rules that have no literal token."""
     return F.array_union(F.regexp_extract_all(ascii_lower(F.col(address)), F.lit(_TOKEN), 0), F.array(F.lit("")))
