@@ -5,12 +5,18 @@ but the last return the columns of the documents. Nulls, repeated rows and empty
 operators in ``turnout.llm`` describe.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.cli import main
 from turnout.llm import bpe, decontamination, quality, repeats, simhash
 from turnout.llm.jobs import blocked_words
-from turnout.llm.rows import store
+from turnout.llm.rows import lean_writes, store
 from turnout.llm.tables import read_corpus
+from turnout.sinks.tables import publish_table
+from turnout.sources.tables import InputError
+from turnout.workspace import temporary_stages
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +53,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and reread."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, after: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and reread.
+
+    With ``output_dir``, each result is published there under its stage's name, for other jobs to read. A run that
+    was stopped can then go on ``after`` the last stage that it published.
+    """
+    names = [name for name, _ in STAGES]
+    if after and not (output_dir and after in names[:-1]):
+        raise InputError(f"To go on with a run, name its output folder and one of {', '.join(names[:-1])}.")
+    docs = read_corpus(spark, sf_dir, path=f"{output_dir}/{after}" if after else None)
+    for name, stage in STAGES[names.index(after) + 1 if after else 0 :]:
+        if output_dir:
+            with temporary_stages(), lean_writes(spark):
+                docs = publish_table(stage(spark, docs, sf_dir), output_dir, name)
+        else:
+            docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(catalogue={"run": run}))
