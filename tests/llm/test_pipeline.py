@@ -9,21 +9,25 @@ from tests.test_plans import plan_of, plans_of_writes
 from turnout.catalogue import jobs_in
 from turnout.cli import main
 from turnout.llm import bpe, jobs
+from turnout.sinks.editions import Output
 from turnout.sinks.tables import open_table
 from turnout.workspace import small_table
 
 WITHOUT_PYTHON = [
     jobs.quality_verdicts,
+    jobs.policy_verdicts,
     jobs.quality_ablations,
     jobs.url_verdicts,
     jobs.chat_examples,
     jobs.document_shards,
+    jobs.sharded_documents,
 ]
 WITH_PYTHON = [
     jobs.training_shards,
     jobs.repeated_passages,
     jobs.near_duplicates,
     jobs.benchmark_contamination,
+    jobs.token_ids,
     jobs.token_digests,
     jobs.language_model_scores,
     corpus_pipeline.run,
@@ -80,6 +84,24 @@ def test_odd_rows(spark, tmp_path):
     assert_same_rows(survivors(spark, tmp_path, ODD_ROWS), expected)
 
 
+def test_a_stopped_run_goes_on_after_its_last_published_stage(spark, tmp_path, capsys):
+    rows = [(1, "too short"), (2, prose(2, 60)), (3, prose(2, 60)), (4, prose(4, 60))]
+    docs = documents(spark, rows, clashing=True)
+    docs.write.parquet(f"{tmp_path}/documents")
+    catalogue = {"run": corpus_pipeline.run}
+    arguments = ["run", "--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+    assert main([*arguments, "--after", "bpe_encoding"], catalogue) == 1 and "To go on" in capsys.readouterr().err
+    assert main([*arguments, "--after", "quality_rules"], catalogue) == 1 and "is missing" in capsys.readouterr().err
+    assert main(arguments, catalogue) == 1 and "table benchmark is missing" in capsys.readouterr().err
+
+    small_table(spark, [(1, prose(4, 20))], SIDE_TABLES["benchmark"]).write.parquet(f"{tmp_path}/benchmark")
+    assert main([*arguments, "--after", "suffix_array_dedup"], catalogue) == 0
+    assert [Output(spark, f"{tmp_path}/out/{name}").edition for name, _ in corpus_pipeline.STAGES] == [1] * 5
+    cleaned = open_table(spark, f"{tmp_path}/out/benchmark_decontamination")
+    assert cleaned.dtypes == docs.dtypes and cleaned.collect() == docs.where("doc_id = 2").collect()
+    assert tuples(bpe.decode(open_table(spark, f"{tmp_path}/out/bpe_encoding"), bpe.load_vocabulary())) == [rows[1]]
+
+
 def test_stages_carry_columns_of_any_type(spark, empty_dir):
     extras = ["map('a', array(1)) AS tags", "TIMESTAMP '2020-03-08 09:00:00' AS seen", "1.50 AS price", "NULL AS unset"]
     docs = documents(spark, [(1, prose(1, 50))]).selectExpr("*", *extras)
