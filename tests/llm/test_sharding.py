@@ -45,6 +45,14 @@ def test_one_text_and_one_source_in_a_third_of_the_rows(spark, as_if_huge):
     assert_same_rows(assign_shards(docs.repartition(5), 7, dimensions=["source"]), placed)
 
 
+def test_one_row_repeated_in_a_third_of_the_table(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    docs = docs.selectExpr("doc_id", "lpad(string(doc_id), 12) AS text", "doc_id % 5 AS source")
+    placed = assign_shards(docs, 4, dimensions=["source"])
+    assert list(shard_sizes(placed).values()) == pytest.approx([15_000] * 4, abs=20)
+    assert_same_rows(assign_shards(docs.repartition(5), 4, dimensions=["source"]), placed)
+
+
 def test_odd_rows_are_all_written(spark, tmp_path):
     docs = documents(spark, ODD_ROWS, clashing=True).withColumn("rate", F.expr("double(if(doc_id > 5, 'NaN', '-Inf'))"))
     stored = write_shards(docs, str(tmp_path), shards=24, dimensions=["lang", "n_chars", "rate", "a.b"])

@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from turnout.llm import arrays
 from turnout.llm.exchange import BLOCKS, Exchange, joined, piles
-from turnout.llm.rows import carried, identified, on_all_cores, store, unwrapped
+from turnout.llm.rows import carried, identified_by_content, on_all_cores, store, unwrapped
 from turnout.llm.suffix_sort import eight_bytes, suffix_ranks
+from turnout.operators.joins import salted_join
 from turnout.operators.skew import shuffle_partitions
 from turnout.settings import Setting
 from turnout.workspace import is_shuffled
@@ -57,14 +58,15 @@ def remove_repeats(
     ``passes``, which divides the shuffle space needed and changes nothing else.
 
     A null text is empty. A repeat within one document stays, and so does one between rows of equal doc_id.
-    A row without doc_id neither loses bytes nor makes others lose them. Long texts are scanned in pieces.
-    An empty table gives no rows, and a result replaces a kept column of its name.
+    A repeated row is searched once, and all its repeats get that result. A row without doc_id neither loses
+    bytes nor makes others lose them. Long texts are scanned in pieces. An empty table gives no rows, and a
+    result replaces a kept column of its name.
     """
     if not ANCHOR_BYTES <= match_bytes <= 256:
         raise ValueError(f"match_bytes must be from {ANCHOR_BYTES} to 256.")
-    spark, rows = docs.sparkSession, identified(docs, keep)
+    spark, rows = docs.sparkSession, identified_by_content(docs, keep)
     rows = rows.withColumn("text", F.col("text").cast("binary"))
-    texts = rows.where("doc_id IS NOT NULL").select("doc_id", "row_id", "text")
+    texts = rows.where("is_first AND doc_id IS NOT NULL").select("doc_id", "row_id", "text")
     finder = _RepeatFinder(match_bytes, BUCKET_SEGMENTS.value(spark))
     finder.crowded = _crowded_anchors(texts, finder)
 
@@ -86,7 +88,7 @@ def remove_repeats(
 
     found = reduce(DataFrame.unionByName, map(find_spans, range(passes)))
     per_row = found.repartition("row_id").groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = rows.join(per_row, "row_id", "left").select("row", "text", "spans")
+    marked = salted_join(rows, per_row, ["row_id"]).select("row", "text", "spans")
     results = StructType.fromDDL("n_bytes long, spans array<struct<start: long, end: long>>, remainder binary")
     return unwrapped(marked.mapInArrow(partial(_cut, valid_utf8), StructType([marked.schema["row"], *results])))
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.llm.arrays import BATCH_BYTES, small_batches
-from turnout.workspace import materialize, spread
+from turnout.operators.joins import join_lookup
+from turnout.workspace import is_shuffled, materialize, spread
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,12 +81,35 @@ def identified(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     The row_id is the doc_id where those are filled and unique. Otherwise the rows are numbered, and stored
     so that a repeated task cannot number them differently.
     """
-    rows = docs.select(carried(keep), F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    if rows.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+    rows = _taken_in(docs, keep)
+    if _has_unique_ids(rows):
         return rows.withColumn("row_id", F.col("doc_id"))
     return store(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
 
+def identified_by_content(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """As ``identified``, but rows that are equal in doc_id and text share a row_id, and is_first marks one of them."""
+    rows = _taken_in(docs, keep)
+    if _has_unique_ids(rows):
+        return rows.withColumns({"row_id": F.col("doc_id"), "is_first": F.lit(True)})
+    digest = F.expr("unhex(sha2(coalesce(string(doc_id), '') || ' ' || text, 256))")
+    rows = store(rows.withColumns({"number": F.monotonically_increasing_id(), "digest": digest}))
+    equals = rows.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("copies"))
+    first = F.coalesce("first", "number")
+    marked = join_lookup(rows, store(equals.where("copies > 1")), ["digest"]).select(
+        "row", "doc_id", "text", first.alias("row_id"), (first == F.col("number")).alias("is_first")
+    )
+    return store(marked) if is_shuffled(marked) else marked
+
+
+def _taken_in(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return docs.select(carried(keep), F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+
+
+def _has_unique_ids(rows: DataFrame) -> bool:
+    return rows.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]
+
+
 def measure_texts(
     rows: DataFrame, measure: Callable[[pa.Array], dict], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

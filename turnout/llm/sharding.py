@@ -49,9 +49,9 @@ def assign_shards(
     first of them does; only a group too heavy for balanced shards can be cut. Slots are in a hashed order.
 
     A null text is empty, and a null in a dimension is a value like any other. Ties are broken by hashes of
-    text and doc_id, so repeated rows share a shard. With too few documents, some shards stay empty,
-    and one very long text can outweigh a shard. An empty table gives no rows, and a result replaces a kept
-    column of its name.
+    text and doc_id. Rows that are equal in both are copies like any others, and take their slots in any order.
+    With too few documents, some shards stay empty, and one very long text can outweigh a shard. An empty table
+    gives no rows, and a result replaces a kept column of its name.
     """
     text = whole_text()
     rows = store(
@@ -61,6 +61,7 @@ def assign_shards(
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("group"),
             F.xxhash64(text, "doc_id").alias("lot"),
+            F.spark_partition_id().alias("origin"),
             F.array(*[_position(docs, name) for name in dimensions]).alias("point"),
         )
     )
@@ -130,10 +131,18 @@ def _with_keys(rows: DataFrame, extents: Sequence[tuple[float, float]], whole_by
     for axis, (low, high) in enumerate(extents):
         scaled = (F.get(F.coalesce("group_point", "point"), axis) - low) / (high - low or 1.0)
         keys.append(F.shiftleft(F.floor(scaled * (2**_COORDINATE_BITS - 1)), _TIE_BITS) + tie)
-    grouped = join_lookup(rows, store(groups.where("copies > 1")), ["group"])
+    grouped = join_lookup(_with_own_lots(rows), store(groups.where("copies > 1")), ["group"])
     return grouped.select("row", "size", "text_crc32", "lot", F.array(*keys).alias("keys"))
 
 
+def _with_own_lots(rows: DataFrame) -> DataFrame:
+    """Draw a new lot for each repeat of a row, or a flood of repeats could be neither cut nor shared among tasks."""
+    if rows.agg(F.count("*") == F.count_distinct("lot")).first()[0]:
+        return rows
+    own_lot = F.expr("if(number = 0, lot, xxhash64(lot, number))")
+    return store(_numbered(rows, "lot", "origin").withColumn("lot", own_lot).select(*rows.columns))
+
+
 def _descend(rows: DataFrame, shards: int, axes: range) -> DataFrame:
     """Add the column ``shard``, splitting all nodes of a level at once. Node n has the children 2n and 2n + 1."""
     rows, leaves = rows.withColumn("node", F.lit(0)), [range(shards)]
@@ -184,7 +193,12 @@ def _with_slots(rows: DataFrame, bands: int) -> DataFrame:
     """Number each shard's rows in order of lot. A shard is numbered in bands, so that no task takes all of it."""
     band = F.shiftright("lot", 64 - max(bands.bit_length(), 1))
     rows = store(rows.select("row", "size", "text_crc32", "lot", "shard", band.alias("band")))
-    earlier = Window.partitionBy("shard").orderBy("band")
-    starts = rows.groupBy("shard", "band").count().withColumn("start", F.sum("count").over(earlier) - F.col("count"))
-    within = F.row_number().over(Window.partitionBy("shard", "band").orderBy("lot"))
-    return join_lookup(rows, store(starts), ["shard", "band"], "inner").withColumn("slot", F.col("start") + within - 1)
+    return _numbered(rows, "shard", "band").withColumnRenamed("number", "slot")
+
+
+def _numbered(rows: DataFrame, group: str, piece: str) -> DataFrame:
+    """Add ``number``, which counts the stored rows of each group from 0, by piece and lot. A task takes a piece."""
+    earlier = Window.partitionBy(group).orderBy(piece)
+    starts = rows.groupBy(group, piece).count().withColumn("start", F.sum("count").over(earlier) - F.col("count"))
+    within = F.row_number().over(Window.partitionBy(group, piece).orderBy("lot"))
+    return join_lookup(rows, store(starts), [group, piece], "inner").withColumn("number", F.col("start") + within - 1)
