@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, tuples
 from turnout.llm import jobs
 from turnout.llm.exchange import FAN_OUT
 from turnout.llm.repeats import BUCKET_SEGMENTS, remove_repeats, without_repeats
+from turnout.llm.rows import identified_by_content
 from turnout.llm.suffix_sort import suffix_ranks
 
 RUNS = st.lists(st.tuples(st.binary(max_size=3), st.integers(1, 40)), max_size=8)
@@ -77,6 +78,14 @@ def test_odd_rows(spark):
     assert_same_rows(remove_repeats(documents(spark, ODD_ROWS, clashing=True)), by_brute_force(ODD_ROWS))
 
 
+def test_a_row_repeated_in_a_third_of_the_table_is_searched_once(spark, as_if_huge):
+    others = [*patchwork(3), (-99, prose(1, 30)), (None, prose(1, 30)), (None, prose(1, 30)), (7, prose(2, 30))]
+    rows = others + [(7, f"{prose(2, 30)} {prose(1, 30)}")] * 77
+    marked = identified_by_content(documents(spark, rows), ["doc_id"])
+    assert_same_rows(marked.where("is_first").select("doc_id", "text"), list(set(rows)))
+    assert_same_rows(remove_repeats(documents(spark, rows)), by_brute_force(rows))
+
+
 def test_stock_phrases_small_buckets_and_several_hops_change_nothing(spark, settings):
     settings(BUCKET_SEGMENTS.key, 16)
     settings(FAN_OUT.key, 4)
