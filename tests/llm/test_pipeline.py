@@ -30,6 +30,9 @@ WITH_PYTHON = [
     jobs.token_ids,
     jobs.token_digests,
     jobs.language_model_scores,
+    jobs.near_duplicate_embeddings,
+    jobs.hard_negatives,
+    jobs.compressed_vectors,
     corpus_pipeline.run,
 ]
 
@@ -37,6 +40,7 @@ SIDE_TABLES = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 

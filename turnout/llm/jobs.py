@@ -8,15 +8,19 @@ from turnout.llm import (
     chat,
     decontamination,
     language_model,
+    near_vectors,
+    negatives,
     quality,
     repeats,
     sharding,
     simhash,
     training_order,
     urls,
+    vector_codes,
 )
 from turnout.llm.rows import store
 from turnout.llm.tables import has_table, read_corpus
+from turnout.operators.joins import join_lookup
 from turnout.sinks.tables import publish_table
 from turnout.sources.tables import InputError
 from turnout.workspace import output_path
@@ -171,6 +175,33 @@ def sharded_documents(
     return stored.groupBy("shard").agg(F.count("*").alias("documents"), F.sum("size").alias("size"))
 
 
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, min_cosine: float = near_vectors.MIN_COSINE
+) -> DataFrame:
+    """Give each vector its number of near copies under the same label, and the first vector of its group."""
+    return near_vectors.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), min_cosine)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine training triplets from all vectors, for the anchors whose vec_id is a multiple of a number."""
+    return negatives.mine_negatives(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = 2) -> DataFrame:
+    """Publish every vector as a code of 16 bytes, with the codebooks, and show what each vector and label loses."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    codes, codebooks = vector_codes.compress(embeddings, rounds=rounds, keep=["vec_id", "label"])
+    if output_dir:
+        facts = {"codebooks_sha256": codebooks.digest()}
+        publish_table(codebooks.as_table(spark), output_dir, "vector_codebooks", facts)
+        publish_table(codes, output_dir, "vector_codes", facts)
+    # Inside a struct, null labels equal each other.
+    labelled = codes.withColumn("label", F.struct("label"))
+    per_label = store(labelled.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    shown = ["lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.digest()}' AS codebooks_sha256"]
+    return join_lookup(labelled, per_label, ["label"]).selectExpr("vec_id", *shown)
+
+
 def _quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "quality_ledger"):
         return read_corpus(spark, data_dir, "quality_ledger")

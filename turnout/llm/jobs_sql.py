@@ -54,3 +54,24 @@ UNIGRAM_SCORES = f"""
         sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
     FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
 """
+
+HARD_NEGATIVES = """
+    WITH usable AS (
+        SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::double)) AS vector FROM embeddings
+        WHERE vec_id IS NOT NULL AND label IS NOT NULL
+            AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    ), scored AS (
+        SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS is_alike,
+            list_inner_product(anchor.vector, other.vector)::bigint AS score
+        FROM usable AS anchor JOIN usable AS other ON anchor.vec_id != other.vec_id WHERE anchor.vec_id % 100 = 0
+    ), positives AS (
+        SELECT anchor_id, id AS positive_id, score AS positive_score FROM scored WHERE is_alike
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+    )
+    SELECT anchor_id, positive_id,
+        (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, id))::int AS rank,
+        id AS negative_id, positive_score, score AS negative_score
+    FROM positives JOIN scored USING (anchor_id)
+    WHERE NOT is_alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+    QUALIFY rank <= 10
+"""

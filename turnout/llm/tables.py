@@ -12,6 +12,7 @@ REQUIRED_COLUMNS = {
     "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "embeddings": ("vec_id", "embedding", "label"),
     "url_rules": ("kind", "action", "rule"),
     "quality_ledger": ("doc_id", "n_words", "failed_rules"),
 }
