@@ -1,9 +1,12 @@
 import random
+import unicodedata
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, assert_columns_match_sql, documents, prose
+from tests.llm.corpus import ODD_ROWS, assert_columns_match_sql, documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, tuples
 from turnout.llm import jobs, jobs_sql, quality
 from turnout.sources.tables import InputError, Inputs
@@ -25,6 +28,42 @@ SPOILT = {
 }
 
 
+def plain_ledger(text: str | None, blocked: set[str]) -> tuple:
+    """The measurements and the failure bits of one text, counted in plain Python."""
+    text = text or ""
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    kinds = Counter(map(unicodedata.category, text))
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    seen = Counter(windows)
+    n, chars, symbols = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>"))
+    repeats = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
+    copied_lines, stutters = len(lines) - len(set(lines)), sum(a == b for a, b in pairwise(words))
+    letters = sum(count for kind, count in kinds.items() if kind[0] in "LM")
+    abuse = sum("".join(run) in blocked for _, run in groupby(text.lower(), str.isalpha))
+    failures = [
+        n < 20,
+        10 * repeats > 3 * n,
+        5 * symbols > n,
+        2 * copied_lines > len(lines),
+        not 2 * n <= chars <= 15 * n,
+        5 * letters < 2 * chars,
+        2 * kinds["Lu"] > letters,
+        10 * stutters > 3 * n,
+        abuse >= 2 and 100 * abuse >= n,
+    ]
+    bits = sum(failed << place for place, failed in enumerate(failures))
+    return n, chars, symbols, copied_lines, repeats, len(lines), kinds["Lu"], stutters, abuse, letters, bits
+
+
+def test_the_whole_ledger_of_the_sample_corpus(spark, sample_dir):
+    docs = jobs.read_corpus(spark, sample_dir)
+    learnt = jobs.blocked_words(docs, sample_dir)
+    blocked = {row.word for row in learnt.collect()}
+    expected = [(doc_id, *plain_ledger(text, blocked)) for doc_id, text in sample_rows(sample_dir)]
+    assert blocked
+    assert_same_rows(quality.rule_ledger(docs, learnt), expected)
+
+
 def test_each_rule_catches_its_own_fault(spark):
     docs = documents(spark, list(enumerate([CLEAN, *SPOILT.values()])))
     judged = quality.apply_policy(quality.rule_ledger(docs, ["grawlix"])).orderBy("doc_id")
@@ -89,4 +128,16 @@ def test_blocked_words_are_learnt_from_varied_texts_and_not_from_copies(spark, l
     texts += [prose(number, 300) for number in range(200, 260)]
     labels = [(number, int(number < 20)) for number in range(len(texts))] + [(None, 1), (3, None)]
     table = small_table(spark, labels * labelled, "doc_id long, toxic int")
-    assert quality.learn_blocked_words(documents(spark, list(enumerate(texts))), table) == ["grawlix"] * labelled
+    learnt = quality.learn_blocked_words(documents(spark, list(enumerate(texts))), table)
+    assert tuples(learnt) == [("grawlix",)] * labelled
+
+
+def test_every_learnt_word_counts_however_many_there_are(spark):
+    words = ["zz" + "".join(letters) for letters in product("abcdefghijklmn", repeat=3)][:2500]
+    texts = [f"{number} {' '.join(words)} {number}" for number in range(8)]
+    labels = small_table(spark, [(number, 1) for number in range(8)], "doc_id long, toxic int")
+    learnt = quality.learn_blocked_words(documents(spark, list(enumerate(texts))), labels)
+    rows = [*ODD_ROWS, (20, texts[0]), (20, texts[0]), (21, f"{CLEAN} {words[-1].upper()}, {words[-1]}")]
+    ledger = quality.rule_ledger(documents(spark, rows, clashing=True), learnt)
+    assert_same_rows(ledger, [(doc_id, *plain_ledger(text, set(words))) for doc_id, text in rows])
+    assert ledger.agg(F.max("n_blocked_words")).first()[0] == 2500

@@ -1,7 +1,8 @@
 """Quality rules kept as a ledger: texts are measured once, and policies are bit masks over the result.
 
 Changing a policy, or asking what one of its rules costs, never reads a text again. Everything here is a
-Spark SQL expression, and measuring needs no shuffle. The rules are meant for prose with spaces between its words.
+Spark SQL expression, and measuring needs no shuffle unless the list of blocked words is long. The rules are meant
+for prose with spaces between its words.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.rows import WORD, carried, on_all_cores, store, unwrapped, whole_text
+from turnout.llm.rows import WORD, carried, identified, on_all_cores, store, unwrapped, whole_text
 from turnout.operators.joins import join_lookup
+from turnout.settings import Setting
 
+MIN_WORDS = 20
 REPEAT_WINDOW = 8
 
+# A table of up to this many blocked words becomes a constant of the plan. A longer one is joined.
+LISTED_WORDS = Setting("spark.turnout.llm.listedWords", 2_000)
+
+# The words themselves, or a stored table of them in the column ``word``.
+Words = Sequence[str] | DataFrame
+
 # When each rule fails. A rule's place is its bit in stored ledgers, so new rules go at the end.
 RULES = {
-    "too_short": "n_words < 20",
+    "too_short": f"n_words < {MIN_WORDS}",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
     "symbols": "100 * n_symbols > 20 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
@@ -51,7 +60,7 @@ CURRENT_POLICY = Policy(3, (*FORM_POLICY.rules, "blocked_words"))
 POLICIES = (BASE_POLICY, FORM_POLICY, CURRENT_POLICY)
 
 
-def rule_ledger(docs: DataFrame, blocked_words: Sequence[str] = (), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def rule_ledger(docs: DataFrame, blocked_words: Words = (), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per input row: ``keep``, the measurements that ``RULES`` name, and failed_rules, a bit per rule.
 
     n_repeat_words counts the words inside any eight-word window that the text holds twice, n_dup_lines the
@@ -70,7 +79,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     return ledger.withColumns({"kept": policy.keeps(), "reasons": reasons, "policy": F.lit(policy.version)})
 
 
-def passing_documents(docs: DataFrame, blocked_words: Sequence[str] = (), policy: Policy = CURRENT_POLICY) -> DataFrame:
+def passing_documents(docs: DataFrame, blocked_words: Words = (), policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The documents that the policy keeps, with all their columns."""
     return _ledger(docs, blocked_words, docs.columns).where(policy.keeps()).select("row.*")
 
@@ -101,10 +110,8 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     )
 
 
-def learn_blocked_words(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_words: int = 2_000
-) -> list[str]:
-    """The words that documents labelled toxic have and the other labelled ones all but lack.
+def learn_blocked_words(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> DataFrame:
+    """A stored table of every ``word`` that documents labelled toxic have and the other labelled ones all but lack.
 
     They are fitted on up to ``max_documents`` labelled rows, chosen by a hash of doc_id. Documents that open
     or close alike count once, so that the words of one much-copied text are not mistaken for abuse. Rows
@@ -122,8 +129,7 @@ def learn_blocked_words(
         F.count_if(~F.col("toxic")).alias("in_others"),
         F.least(*variety).alias("variety"),
     )
-    telling = counts.where("variety >= 4 AND in_toxic >= 5 * in_others")
-    return [word for (word,) in telling.orderBy(F.desc("in_toxic"), "word").select("word").head(max_words)]
+    return store(counts.where("variety >= 4 AND in_toxic >= 5 * in_others").select("word"))
 
 
 def _spellings() -> Column:
@@ -135,13 +141,28 @@ def _once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def _ledger(docs: DataFrame, blocked_words: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def _with_blocked_words(docs: DataFrame, blocked_words: Words, keep: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The documents as row and text, and the expression that gives their number of blocked words."""
+    if isinstance(blocked_words, DataFrame):
+        table, limit = blocked_words.selectExpr("lower(word) AS word").dropna(), LISTED_WORDS.value(docs.sparkSession)
+        blocked_words = [row.word for row in table.head(limit + 1)]
+        if len(blocked_words) > limit:
+            rows = identified(docs, keep)
+            used = rows.select("row_id", F.explode(_spellings()).alias("word"))
+            counts = store(join_lookup(used, table, ["word"], "semi").groupBy("row_id").count())
+            return join_lookup(on_all_cores(rows), counts, ["row_id"]), F.coalesce("count", F.lit(0))
+    blocked = [word.lower() for word in blocked_words]
+    count = F.size(F.filter(_spellings(), lambda word: word.isin(blocked))) if blocked else F.lit(0)
+    return on_all_cores(docs.select(carried(keep), whole_text().alias("text"))), count
+
+
+def _ledger(docs: DataFrame, blocked_words: Words, keep: Sequence[str]) -> DataFrame:
+    texts, n_blocked_words = _with_blocked_words(docs, blocked_words, keep)
     rows = _once(
-        on_all_cores(docs.select(carried(keep), whole_text().alias("text"))),
+        texts,
         words=F.regexp_extract_all("text", F.lit(WORD), 0),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
     )
-    blocked = [word.lower() for word in blocked_words]
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -155,7 +176,7 @@ def _ledger(docs: DataFrame, blocked_words: Sequence[str], keep: Sequence[str])
         "n_other": F.regexp_count("text", F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_stutters": F.expr("size(filter(words, (word, k) -> word = get(words, k - 1)))"),
-        "n_blocked_words": F.size(F.filter(_spellings(), lambda word: word.isin(blocked))) if blocked else F.lit(0),
+        "n_blocked_words": n_blocked_words,
     }
     measured = _once(_with_repeats(rows), **{name: value.cast("long") for name, value in counts.items()})
     measured = measured.select("row", *counts, F.expr("word_chars - n_other AS n_letters")).drop("n_other")
