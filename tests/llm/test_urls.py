@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_columns_match_sql, with_clashes
 from tests.support import assert_same_rows, tuples
 from turnout.llm import jobs, jobs_sql
-from turnout.llm.urls import compile_rules, index_rules, judge_urls, pattern_rule, rule_table, site_rule
+from turnout.llm.urls import (
+    candidate_rules,
+    compile_rules,
+    index_rules,
+    judge_urls,
+    pattern_rule,
+    rule_table,
+    site_rule,
+)
 from turnout.workspace import small_table
 
 LISTED = "kind string, action string, rule string"
@@ -61,9 +69,22 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     postings = small_table(spark, [("example",)] * 3 + [("net",)] * 2 + [("en",)] * 4, "token string")
     rules = [site_rule("allow", "example.net", "/en/ne")]
-    rules += [pattern_rule("block", "/en/rare/*"), pattern_rule("block", "ad")]
+    rules += [pattern_rule("block", pattern) for pattern in ("/en/rare/*", "ad", "^^")]
     indexed = index_rules(rule_table(spark, rules), postings).select("rule", "token")
-    assert dict(tuples(indexed)) == {"example.net/en/ne": "net", "/en/rare/*": "rare", "ad": ""}
+    assert dict(tuples(indexed)) == {"example.net/en/ne": "net", "/en/rare/*": "rare", "ad": "*ad", "^^": ""}
+
+
+def test_open_ended_patterns_fetch_hardly_more_than_they_match(spark):
+    draw = random.Random(2)
+    names = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=draw.randint(5, 9))) for _ in range(15_000)]
+    patterns = [draw.choice(["{}", "{}.net", ".{}", "/www.{}", "{}*.exe"]).format(name) for name in names[:10_000]]
+    addresses = [f"h.test/www.{draw.choice(names)}.net/x{draw.choice(names)}.exe" for _ in range(1_000)]
+    literals = [pattern.removesuffix("*.exe") for pattern in patterns]
+    matches = {(address, rule) for address in addresses for rule, part in zip(patterns, literals) if part in address}
+    rules = rule_table(spark, [pattern_rule("block", pattern) for pattern in patterns])
+    fetched = candidate_rules(small_table(spark, [(address,) for address in addresses], "address string"), rules)
+    candidates = tuples(fetched.select("address", "rule"))
+    assert matches <= set(candidates) and 500 < len(candidates) < 1.5 * len(matches)
 
 
 def test_a_folder_may_bring_a_long_rule_list_of_its_own(spark, tmp_path):

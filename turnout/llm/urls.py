@@ -3,6 +3,10 @@
 Each rule names the literal tokens that a matching URL must contain, and is indexed under the one that is
 rarest among the URLs. A URL's own tokens then fetch a few candidate rules, and only their regular expressions
 are run. The rules are a table, so the list may be of any length.
+
+A token is a whole run of letters and digits. A pattern such as ``casino`` may match inside a longer run, so it
+names *fragments* too: short pieces of its literal text, written with a leading ``*``. URLs are cut into fragments
+of just those lengths that some rule uses.
 """
 
 import re
@@ -21,11 +25,12 @@ from turnout.workspace import small_table
 RULE_SCHEMA = "rule string, kind string, action string, regex string, tokens array<string>"
 
 _TOKEN = "[a-z0-9]+"
+_FRAGMENT_LENGTHS = (1, 2, 3, 4, 6, 8)
 _WILDCARDS = {"*": ".*", "^": r"(?:[^a-z0-9]|\A|\z)"}
 
 
 class Rule(NamedTuple):
-    """``regex`` is searched for in host, path and query. Whatever it matches must hold all ``tokens`` whole."""
+    """``regex`` is searched for in host, path and query. Whatever it matches must hold all ``tokens``."""
 
     rule: str
     kind: str
@@ -44,7 +49,7 @@ def site_rule(action: str, host: str, path: str = "") -> Rule:
 def pattern_rule(action: str, pattern: str) -> Rule:
     """A rule for text anywhere in the URL, in either case. ``*`` is any text, and ``^`` a separator or an end."""
     regex = "".join(_WILDCARDS.get(character) or re.escape(character) for character in pattern.strip("*"))
-    return Rule(pattern, "pattern", action, f"(?is){regex}", _whole_tokens(pattern))
+    return Rule(pattern, "pattern", action, f"(?is){regex}", _whole_tokens(pattern) + _fragments(pattern))
 
 
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
@@ -84,26 +89,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: Sequence[str] = ("page_
         F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1).alias("path"),
         F.concat(host, F.regexp_extract(url, "://[^/?#]*([^#]*)", 1)).alias("address"),
     )
-    postings = parsed.select("address", F.explode(_tokens_of("address")).alias("token"))
-    candidates = join_lookup(postings, store(index_rules(rules, postings)), ["token"], "inner")
+    candidates = candidate_rules(parsed.select("address"), rules)
     standing = F.struct(F.col("kind") == "site", F.length("rule"), "action", "rule")
     decided = (
         candidates.where(F.regexp_instr("address", "regex") > 0)
         .groupBy("address")
         .agg(F.max_by(F.struct("rule", "kind", "action"), standing).alias("winner"))
     )
-    judged = salted_join(parsed, store(decided), ["address"])
+    judged = salted_join(parsed, store(decided).hint("merge"), ["address"])
     verdict = F.coalesce("winner.action", F.lit("allow")).alias("verdict")
     return unwrapped(judged.select("row", "host", "path", "winner.rule", "winner.kind", verdict))
 
 
+def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``address`` with the rules that its tokens fetch. Only a rule without any literal is fetched by all."""
+
+    def postings(wanted: DataFrame) -> DataFrame:
+        lengths = wanted.where("token LIKE '*%'").agg(F.collect_set(F.length("token") - 1)).first()[0]
+        return addresses.select("address", F.explode(_tokens_of("address", sorted(lengths))).alias("token"))
+
+    rules = store(rules)
+    index = store(index_rules(rules, postings(rules.select(F.explode("tokens").alias("token")))))
+    return join_lookup(postings(index), index, ["token"], "inner")
+
+
 def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     """Each rule with the one of its tokens that the fewest postings have, or the empty token if it has none."""
     described = ["rule", "kind", "action", "regex"]
-    choices = store(rules.select(*described, F.explode_outer("tokens").alias("token")).fillna({"token": ""}))
+    choices = rules.select(*described, F.explode_outer("tokens").alias("token")).fillna({"token": ""})
     used = store(choices.select("token").distinct())
     frequency = join_lookup(postings, used, ["token"], "left_semi").groupBy("token").count()
-    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
+    rarity = F.struct(F.coalesce("count", F.lit(0)), F.col("token").startswith("*"), -F.length("token"), "token")
     counted = join_lookup(choices, store(frequency), ["token"])
     return counted.groupBy(*described).agg(F.min_by("token", rarity).alias("token"))
 
@@ -121,9 +137,23 @@ def _checked(rule: Rule) -> Rule:
     return rule
 
 
-def _tokens_of(address: str) -> Column:
-    """The distinct tokens, and the empty one, which fetches the rules that have no literal token."""
-    return F.array_union(F.regexp_extract_all(ascii_lower(F.col(address)), F.lit(_TOKEN), 0), F.array(F.lit("")))
+def _tokens_of(address: str, fragment_lengths: Sequence[int]) -> Column:
+    """The distinct tokens and fragments, and the empty token, which fetches the rules that have no literal."""
+    text = ascii_lower(F.col(address))
+    pieces = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))")) for length in fragment_lengths]
+    fragments = [F.transform(some, lambda piece: F.concat(F.lit("*"), piece)) for some in pieces]
+    return F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.array(F.lit("")), *fragments))
+
+
+def _fragments(pattern: str) -> list[str]:
+    """The longest fragments of each literal stretch, unless whole tokens already stand for all of the pattern."""
+    if len(_whole_tokens(pattern)) == len(re.findall(_TOKEN, _lower(pattern))) > 0 and pattern.isascii():
+        return []
+    found = []
+    for literal in re.findall(r"[^*^]+", _lower(pattern)):
+        length = max(length for length in _FRAGMENT_LENGTHS if length <= len(literal))
+        found += [f"*{literal[start : start + length]}" for start in range(len(literal) - length + 1)]
+    return list(dict.fromkeys(found))
 
 
 def _whole_tokens(pattern: str) -> list[str]:
