@@ -1,3 +1,5 @@
+import math
+import random
 import zlib
 from collections import defaultdict
 
@@ -7,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import assert_same_rows, tuples
 from turnout.llm import jobs
-from turnout.llm.sharding import assign_shards, write_shards
+from turnout.llm.sharding import MEDIAN_BINS, assign_shards, write_shards
+from turnout.sources.tables import InputError
+from turnout.workspace import small_table
 
 
 def shard_sizes(placed) -> dict[int, int]:
@@ -19,7 +23,9 @@ def shard_sizes(placed) -> dict[int, int]:
     return {shard: sum(row.size for row in rows) for shard, rows in shards.items()}
 
 
-def test_the_sample_corpus_is_balanced_with_copies_together(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_sample_corpus_is_balanced_with_copies_together(spark, data_root, scale):
+    sample_dir = str(data_root / scale)
     placed, texts = jobs.document_shards(spark, sample_dir), dict(sample_rows(sample_dir))
     expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
     assert_same_rows(placed.select("doc_id", "size", "text_crc32"), expected)
@@ -29,6 +35,40 @@ def test_the_sample_corpus_is_balanced_with_copies_together(spark, sample_dir):
     assert len({(texts[row.doc_id], row.shard) for row in placed.collect()}) == len(set(texts.values()))
 
 
+def plain_tree(points: list[tuple], shards: range) -> list[tuple]:
+    """The id and shard of points given as id, size and coordinates, by sorting each node."""
+    if len(shards) == 1:
+        return [(point[0], shards[0]) for point in points]
+    axis = max((2, 3), key=lambda axis: max(point[axis] for point in points) - min(point[axis] for point in points))
+    points, half = sorted(points, key=lambda point: point[axis]), (len(shards) + 1) // 2
+    wanted, cut = sum(point[1] for point in points) * half / len(shards), 0
+    while points[cut][1] <= 2 * wanted:
+        wanted, cut = wanted - points[cut][1], cut + 1
+    return plain_tree(points[:cut], shards[:half]) + plain_tree(points[cut:], shards[half:])
+
+
+def test_the_tree_equals_one_built_by_sorting(spark, settings):
+    settings(MEDIAN_BINS.key, 32)
+    draw = random.Random(0)
+    xs, ys = (draw.sample(range(600), 600) for _ in range(2))
+    rows = [(number, f"{number:{draw.randint(4, 90)}}", xs[number], ys[number]) for number in range(600)]
+    points = [(doc_id, len(text) + 8, math.log1p(x), math.log1p(y)) for doc_id, text, x, y in rows]
+    placed = assign_shards(small_table(spark, rows, "doc_id long, text string, x int, y int"), 7, dimensions=["x", "y"])
+    assert_same_rows(placed.select("doc_id", "shard"), plain_tree(points, range(7)))
+
+
+def test_a_heavy_group_on_the_median_stays_whole_and_the_shards_even(spark):
+    text = "lpad(if(id BETWEEN 400 AND 599, 'copy', string(id)), 12) AS text"
+    placed = assign_shards(spark.range(1000).selectExpr("id AS doc_id", text), 2, dimensions=["doc_id"])
+    assert shard_sizes(placed) == {0: 10_000, 1: 10_000}
+    assert placed.where("doc_id BETWEEN 400 AND 599").select("shard").distinct().count() == 1
+
+
+def test_a_missing_dimension_is_named(spark):
+    with pytest.raises(InputError, match="lack lang"):
+        assign_shards(documents(spark, [(1, "text")]).drop("lang"), 2)
+
+
 def test_a_grid_is_cut_into_boxes_of_the_target_size(spark):
     grid = spark.range(1024).selectExpr("id AS doc_id", "lpad(string(id), 8) AS text", "id % 32 AS x", "id div 32 AS y")
     placed = assign_shards(grid, target_bytes=4096, dimensions=["x", "y"], keep=["x", "y"])

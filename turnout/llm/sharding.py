@@ -2,13 +2,11 @@
 
 Each node is split along its widest dimension, at the byte-weighted median. For an odd number of shards the cut
 moves so that both sides get their share. The medians are exact: every pass counts bytes in a fixed number of
-bins and narrows down to the bin that holds the cut. Everything here is a Spark SQL expression.
+bins per node and narrows down to the bin that holds the cut. All nodes of a level are searched at once, and
+their cuts are a table that never reaches Spark's driver. Everything here is a Spark SQL expression.
 """
 
-import json
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +15,9 @@ from pyspark.sql.types import NumericType
 from turnout.llm.rows import carried, column, on_all_cores, store, unwrapped, whole_text
 from turnout.operators.joins import join_lookup
 from turnout.operators.skew import shuffle_partitions
+from turnout.settings import Setting
 from turnout.sinks.editions import Output
+from turnout.sources.tables import InputError
 
 DIMENSIONS = ("lang", "source", "n_chars")
 
@@ -28,10 +28,12 @@ ROW_BYTES = 8
 _COORDINATE_BITS, _TIE_BITS = 18, 44
 _LAST_KEY = 2 ** (_COORDINATE_BITS + _TIE_BITS)
 
-# Equal texts stay together unless they weigh more than this part of a shard, and more than the largest document.
-_WHOLE_GROUP_SHARE = 0.01
+# A cut steps over a group of copies rather than miss its mark by more than this part of a shard.
+_TOLERANCE = 0.02
+
+# How many bins a pass divides each node's remaining keys into.
+MEDIAN_BINS = Setting("spark.turnout.llm.medianBins", 16_384)
 
-_BINS_PER_PASS = 8192
 _BAND_ROWS = 1_000_000
 
 
@@ -45,14 +47,19 @@ def assign_shards(
     """One row per input row: ``keep``, size, text_crc32, shard and slot (gapless from 0 within the shard).
 
     Nodes are split until they are down to ``target_bytes``, or until there are ``shards`` leaves if that is
-    given. Numbers are spread on a logarithmic scale, and other values by their hash. Equal texts go where the
-    first of them does; only a group too heavy for balanced shards can be cut. Slots are in a hashed order.
+    given. Numbers are spread on a logarithmic scale, and other values by their hash. Slots are in a hashed order.
+
+    Equal texts are one weighted point, and share a shard. Where such a group lies across a median, it goes to the
+    right and the cut moves on past it, so the sides still weigh the same. Only a group that is larger than a whole
+    shard is divided, since no balanced shard could hold it.
 
     A null text is empty, and a null in a dimension is a value like any other. Ties are broken by hashes of
     text and doc_id. Rows that are equal in both are copies like any others, and take their slots in any order.
     With too few documents, some shards stay empty, and one very long text can outweigh a shard. An empty table
-    gives no rows, and a result replaces a kept column of its name.
+    gives no rows, and a result replaces a kept column of its name. A missing dimension raises ``InputError``.
     """
+    if missing := [name for name in dimensions if name.lower() not in map(str.lower, docs.columns)]:
+        raise InputError(f"Unusable input: the documents lack {', '.join(missing)}, by which they are to be sharded.")
     text = whole_text()
     rows = store(
         on_all_cores(docs).select(
@@ -72,8 +79,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     if count:
-        keyed = store(_with_keys(rows, extents, max(largest, _WHOLE_GROUP_SHARE * total / shards)))
-        placed = _descend(keyed, shards, axes)
+        placed = _descend(store(_with_keys(rows, extents, total / shards)), shards, axes, _TOLERANCE * total / shards)
     else:
         placed = rows.withColumn("shard", F.lit(0))
     bands = -(-max(4 * shuffle_partitions(docs), count // _BAND_ROWS) // shards)
@@ -81,7 +87,10 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> DataFrame:
-    """Publish all columns as Parquet, in a folder per shard and in order of slot, and return the stored rows."""
+    """Publish the documents as Parquet, in a folder per shard and in order of slot, and return the stored rows.
+
+    They keep their columns, except that size, text_crc32, shard and slot replace any of these names.
+    """
     output = Output(docs.sparkSession, path)
     part, placed = output.new_part(), assign_shards(docs, keep=docs.columns, **options)
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
@@ -90,27 +99,6 @@ def write_shards(docs: DataFrame, path: str, **options) -> DataFrame:
     return docs.sparkSession.read.schema(placed.schema).parquet(*output.paths())
 
 
-@dataclass
-class _Cut:
-    """The search for one node's median: ``wanted`` more bytes go left, from the keys ``low`` to ``high``."""
-
-    axis: int = 0
-    wanted: float = 0
-    low: int = _LAST_KEY
-    high: int = _LAST_KEY
-    found: bool = True
-
-    def narrow(self, bins: list[tuple[int, int, int]]) -> None:
-        """Go on in the bin where the wanted bytes run out. A single key goes to the side that fits it better."""
-        for self.low, self.high, size in sorted(bins):
-            if size >= self.wanted:
-                break
-            self.wanted -= size
-        self.found = self.low == self.high
-        if self.found and size > 2 * self.wanted:
-            self.high -= 1
-
-
 def _position(docs: DataFrame, name: str) -> Column:
     if isinstance(docs.select(column(name)).schema[0].dataType, NumericType):
         value = F.coalesce(F.nanvl(column(name).cast("double"), F.lit(0.0)), F.lit(0.0))
@@ -143,50 +131,73 @@ def _with_own_lots(rows: DataFrame) -> DataFrame:
     return store(_numbered(rows, "lot", "origin").withColumn("lot", own_lot).select(*rows.columns))
 
 
-def _descend(rows: DataFrame, shards: int, axes: range) -> DataFrame:
-    """Add the column ``shard``, splitting all nodes of a level at once. Node n has the children 2n and 2n + 1."""
-    rows, leaves = rows.withColumn("node", F.lit(0)), [range(shards)]
-    while any(len(owned) > 1 for owned in leaves):
-        halves = [(owned[: (len(owned) + 1) // 2], owned[(len(owned) + 1) // 2 :]) for owned in leaves]
-        cuts = _find_cuts(rows, {node: len(a) / (len(a) + len(b)) for node, (a, b) in enumerate(halves) if b}, axes)
-        cuts = [cuts.get(node, _Cut()) for node in range(len(leaves))]
-        goes_right = F.get("keys", _per_node([cut.axis for cut in cuts], "int")) > _per_node([cut.high for cut in cuts])
-        rows = rows.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
-        leaves = [half for pair in halves for half in pair]
-    return rows.withColumn("shard", _per_node([owned.start for owned in leaves], "int"))
-
-
-def _find_cuts(rows: DataFrame, left_shares: dict[int, float], axes: range) -> dict[int, _Cut]:
-    """For each of these nodes that has rows, the widest axis and the last key that goes to the left."""
-    extents = F.array(*[F.struct(F.min(F.get("keys", axis)), F.max(F.get("keys", axis))) for axis in axes])
-    cuts = {}
-    for node, size, spans in rows.groupBy("node").agg(F.sum("size"), extents).collect():
-        if node in left_shares:
-            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in spans]
-            axis = widths.index(max(widths))
-            cuts[node] = _Cut(axis, size * left_shares[node], *spans[axis], found=False)
-
-    while searching := {node for node, cut in cuts.items() if not cut.found}:
-        bins = max(16, _BINS_PER_PASS // len(searching))
-        state = [cuts[node] if node in searching else _Cut() for node in range(max(searching) + 1)]
-        key = F.get("keys", _per_node([cut.axis for cut in state], "int"))
-        low, high = _per_node([cut.low for cut in state]), _per_node([cut.high for cut in state])
-        width = _per_node([(cut.high - cut.low) // bins + 1 for cut in state])
-        # Rows outside the range share a null bin. A filter would be copied down through every level of the tree.
-        number = F.when(key.between(low, high), F.call_function("div", key - low, width))
-        counted = rows.groupBy("node", number.alias("bin")).agg(F.min(key), F.max(key), F.sum("size"))
-        histograms = defaultdict(list)
-        for node, number, *summary in counted.collect():
-            if number is not None:
-                histograms[node].append(tuple(summary))
-        for node in searching:
-            cuts[node].narrow(histograms[node])
-    return cuts
-
-
-def _per_node(values: list[int], kind: str = "long") -> Column:
-    """The value for the row's node, from a constant array."""
-    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), "node")
+def _descend(rows: DataFrame, shards: int, axes: range, tolerance: float) -> DataFrame:
+    """Add the column ``shard``. On the way down it names a node, by the first of the shards that the node ``owns``."""
+    rows = rows.withColumns({"shard": F.lit(0), "owns": F.lit(shards)})
+    points = rows.select("shard", "owns", "size", "keys")
+    for levels_left in reversed(range((shards - 1).bit_length())):
+        cuts = _find_cuts(points.where("owns > 1"), axes, tolerance)
+        rows = _step_down(rows, cuts)
+        if levels_left:
+            points = store(_step_down(points, cuts))
+    return rows
+
+
+def _step_down(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    goes_right, left = "keys[axis] > high OR keys[axis] = passed", "int((owns + 1) div 2)"
+    child = {"shard": f"shard + if({goes_right}, {left}, 0)", "owns": f"if({goes_right}, owns - {left}, {left})"}
+    joined = join_lookup(rows, cuts.select("shard", "axis", "high", "passed"), ["shard"])
+    return joined.withColumns({name: F.expr(value) for name, value in child.items()}).select(*rows.columns)
+
+
+def _find_cuts(points: DataFrame, axes: range, tolerance: float) -> DataFrame:
+    """Each node's widest axis, the key ``high`` up to which points go left, and one key that the cut has ``passed``.
+
+    While a cut is still open, ``wanted`` more bytes must go left, out of ``n`` points with keys from low to high.
+    ``spare`` is what the right side is to hold.
+    """
+    spans = [
+        f"struct(shiftright(min(keys[{axis}]), {_TIE_BITS}) - shiftright(max(keys[{axis}]), {_TIE_BITS}) AS narrowness,"
+        f" {axis} AS axis, min(keys[{axis}]) AS low, max(keys[{axis}]) AS high)"
+        for axis in axes
+    ]
+    nodes = points.groupBy("shard", "owns").agg(
+        F.expr(f"array_min(array({', '.join(spans)})) AS widest"), F.sum("size").alias("size"), F.count("*").alias("n")
+    )
+    shares = ["size * ((owns + 1) div 2 / owns) AS wanted", "floor(size * (owns div 2 / owns)) AS spare"]
+    start = [*shares, "bigint(NULL) AS passed", "true AS is_open"]
+    cuts = store(nodes.selectExpr("shard", "widest.axis", "widest.low", "widest.high", "n", *start))
+    while True:
+        narrowed = _narrow(points, cuts.where("is_open"), tolerance)
+        cuts = store(narrowed.unionByName(cuts.where("NOT is_open")))
+        if cuts.where("is_open").isEmpty():
+            return cuts
+
+
+def _narrow(points: DataFrame, cuts: DataFrame, tolerance: float) -> DataFrame:
+    """Go on in the bin where the wanted bytes run out. A single key goes to the side that fits it better."""
+    bins = MEDIAN_BINS.value(points.sparkSession)
+    in_range = join_lookup(points, cuts, ["shard"], "inner").withColumn("key", F.expr("keys[axis]"))
+    number = F.expr(f"if(n <= {bins}, key, (key - low) div ((high - low) div {bins} + 1))")
+    histograms = (
+        in_range.where("key BETWEEN low AND high")
+        .groupBy("shard", "axis", "wanted", "passed", "spare", number)
+        .agg(*map(F.expr, ["min(key) AS low", "max(key) AS high", "count(*) AS n", "sum(size) AS size"]))
+        .withColumn("wanted", F.expr("wanted - (sum(size) OVER (PARTITION BY shard ORDER BY low) - size)"))
+    )
+    is_awkward = f"low = high AND n > 1 AND least(wanted, size - wanted) > {tolerance}D"
+    medians = histograms.where("wanted > 0 AND wanted <= size")
+    return medians.withColumn("passes", F.expr(f"{is_awkward} AND passed IS NULL AND size < spare")).selectExpr(
+        "shard",
+        "axis",
+        "if(passes, low + 1, low) AS low",
+        f"CASE WHEN passes THEN {_LAST_KEY} WHEN low = high AND size > 2 * wanted THEN high - 1 ELSE high END AS high",
+        f"if(passes, {bins + 1}, n) AS n",
+        "wanted",
+        "spare",
+        "if(passes, low, passed) AS passed",
+        "passes OR low < high AS is_open",
+    )
 
 
 def _with_slots(rows: DataFrame, bands: int) -> DataFrame:
