@@ -1,69 +1,98 @@
 """Finding benchmark passages in training documents with spaced seeds, even where some words were swapped.
 
-A seed is the hash of the words that a mask selects, so a substitution in a gap of the mask leaves it intact.
-The benchmark's seeds are sent to the executors and joined there with those of every document, which therefore
-needs no shuffle. Around each hit the two texts are compared word by word.
+A *window* is a run of words. A *seed* is the hash of those of its words that a mask selects, so a substitution in
+a gap of the mask leaves it intact. Each distinct window of the benchmark is listed once, however many items hold it.
+
+The corpus is scanned once, whatever the benchmark's size. A sieve of the benchmark's seeds lets only the windows
+that may match leave a task. Their seeds are joined with the benchmark's, and each hit is compared word by word.
+
+Items that share a prompt have many different windows with one seed. Such a *crowded* seed is replaced by wider
+ones that ignore nothing but the substitutions. All windows with one of those match alike, so one stands for them.
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm import arrays
-from turnout.llm.rows import identified, on_all_cores, store, unwrapped, whole_text
+from turnout.llm.rows import column, identified, on_all_cores, store, unwrapped, whole_text
+from turnout.llm.vectors import as_lists, as_matrix
 from turnout.operators.joins import join_lookup
 from turnout.settings import Setting
+from turnout.workspace import is_shuffled
+
+# The largest sieve that is sent to the executors. With less than 8 bytes per seed, more windows reach the join.
+SIEVE_BYTES = Setting("spark.turnout.llm.sieveBytes", 128 * 1024**2)
 
-# How much benchmark text is sent to the executors at once. A larger benchmark is searched block by block.
-BENCHMARK_BLOCK_BYTES = Setting("spark.turnout.llm.benchmarkBlockBytes", 16 * 1024**2)
+# A seed that more of the benchmark's windows have is crowded.
+CROWDED_WINDOWS = Setting("spark.turnout.llm.crowdedWindows", 16)
 
-_HITS_AT_ONCE = 100_000
-_OVERLAPS = "row_id long, doc_id long, item_id long, first_word long, n_words long"
+_SIEVE_BITS_PER_SEED = 5
+_LAST_ID = 2**63 - 1
 
 
-def _selected(mask: str) -> list[int]:
-    return [place for place, flag in enumerate(mask) if flag == "1"]
+def _selected(mask: str, shift: int = 0) -> list[int]:
+    return [shift + place for place, flag in enumerate(mask) if flag == "1"]
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as an overlap: ``window`` aligned words, of which at most ``substitutions`` differ.
 
-    A shorter item counts if it has ``min_words`` and occurs whole and unchanged. The masks must leave a seed
+    A shorter item must occur whole, and may differ in the same share of its words, rounded down. So an item of
+    one word matches wherever that word does; leave bare answers out of the benchmark. The masks must leave a seed
     intact wherever the substitutions fall, so that no overlap is missed.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
     masks: tuple[str, ...] = ("1011111", "1110001101")
 
     def __post_init__(self):
-        placements = [
-            {shift + place for place in _selected(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"No mask survives substitutions at words {changed}.")
-        if not min(map(len, self.masks)) <= self.min_words <= self.window:
-            raise ValueError("min_words must lie between the length of the shortest mask and the window.")
+        if not 0 <= self.substitutions < self.window < 63:
+            raise ValueError("The window must be longer than the number of substitutions, and under 63 words.")
+        self.placements(self.window)
+
+    def allowed(self, width: int) -> int:
+        return self.substitutions * width // self.window
+
+    def placements(self, width: int) -> list[tuple[str, int]]:
+        """A few masks with their shifts, one of which survives any allowed change to a window of this width."""
+        masks = self.masks if width == self.window else ["1" * (width // (self.allowed(width) + 1))]
+        offered = [(mask, shift) for mask in masks for shift in range(width - len(mask) + 1)]
+        changes, chosen = set(combinations(range(width), self.allowed(width))), []
+        while changes:
+            survived = {one: set(filter(set(_selected(*one)).isdisjoint, changes)) for one in offered}
+            if not any(survived.values()):
+                raise ValueError(f"No mask survives substitutions at words {min(changes)}.")
+            chosen.append(max(offered, key=lambda one: len(survived[one])))
+            changes -= survived[chosen[-1]]
+        return chosen
+
+    def selections(self, width: int) -> dict[int, list[int]]:
+        """Each placement as a bit per selected word and one above them, with the wider ones that can replace it."""
+        whole, found = 2 ** (width + 1) - 1, {}
+        for placement in self.placements(width):
+            gaps = [1 << place for place in range(width) if place not in _selected(*placement)]
+            ignored = (some for count in range(self.allowed(width) + 1) for some in combinations(gaps, count))
+            found[whole - sum(gaps)] = [whole - sum(some) for some in ignored]
+        return found
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per maximal run of a document's words that overlaps an item: doc_id, item_id, first_word, n_words.
+    """One row per maximal run of a document's words that overlaps any items: doc_id, item_id, first_word, n_words.
 
-    Words are runs of letters and digits, in lower case, counted from 0. Null and empty texts overlap nothing.
-    Items of equal text count once, under their smallest item_id, and null ids are reported as they are.
+    The item is that of the run's most telling match: the one with the fewest substitutions, then the window that
+    the fewest different items hold, then the smallest item_id, null last. Words are runs of letters and digits, in
+    lower case, counted from 0. Null and empty texts overlap nothing, and null ids are reported as they are.
     """
     return _overlaps(identified(docs, ["doc_id"]), benchmark, matching).drop("row_id")
 
@@ -91,27 +120,128 @@ def flag_contaminated(
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents that overlap no item, with all their columns."""
     rows = identified(docs, docs.columns)
-    leaked = store(_overlaps(rows, benchmark, matching).select("row_id").distinct())
-    return join_lookup(rows, leaked, ["row_id"], "left_anti").select("row.*")
+    return join_lookup(rows, _leaked(rows, benchmark, matching), ["row_id"], "left_anti").select("row.*")
+
+
+def favouring_clean(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    deduplicate: Callable[[DataFrame], DataFrame],
+    matching: Matching = Matching(),
+) -> DataFrame:
+    """Run a de-duplication that prefers small doc_ids, ahead of ``without_contaminated``.
+
+    Meanwhile the contaminated documents have ids beyond all others, so none is left with the only copy of a clean
+    text. One whose text is changed goes at once, since what is left may no longer show the overlap.
+    """
+    rows, given = identified(docs, docs.columns), f"given_{uuid4().hex}"
+    spare_ids = _LAST_ID - max(rows.agg(F.max("doc_id")).first()[0] or 0, 0)
+    leaked = _leaked(rows, benchmark, matching)
+    late_id = F.lit(_LAST_ID) - F.pmod(F.xxhash64("row_id"), F.lit(max(spare_ids, 1)))
+    marked = join_lookup(rows, leaked.withColumn("late_id", late_id), ["row_id"])
+    note = F.struct("row.doc_id", "late_id", F.when(F.isnotnull("late_id"), F.xxhash64("text")).alias("digest"))
+    ranked = marked.select("row.*", note.alias(given)).withColumn("doc_id", F.coalesce(f"{given}.late_id", "doc_id"))
+    left = deduplicate(store(ranked) if is_shuffled(ranked) else ranked)
+    left = left.where(f"{given}.digest IS NULL OR {given}.digest = xxhash64(text)")
+    return left.withColumn("doc_id", F.col(f"{given}.doc_id")).select(*map(column, docs.columns))
+
+
+def _leaked(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    return store(_overlaps(rows, benchmark, matching).select("row_id").distinct())
 
 
 def _overlaps(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    spark, text = rows.sparkSession, F.make_valid_utf8(whole_text()).alias("text")
-    texts = on_all_cores(rows.select("row_id", "doc_id", text))
-    # Every copy of an item would otherwise be verified against every document that quotes it.
-    items = benchmark.groupBy(text).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-    blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // BENCHMARK_BLOCK_BYTES.value(spark) + 1
+    spark, windows = rows.sparkSession, _benchmark_windows(benchmark, matching)
+    widths = dict(windows.groupBy(F.size("words")).count().collect())
+    selections = {width: matching.selections(width) for width in {matching.window, *widths}}
+    narrow = F.inline(_seeds_of("size(words)", {width: list(found) for width, found in selections.items()}))
+    wide = _seeds_of("selection", {one: wider for found in selections.values() for one, wider in found.items()})
+    counted = windows.select(narrow).groupBy("seed").agg(F.count("*").alias("crowd"))
+    crowded = store(counted.where(F.col("crowd") > CROWDED_WINDOWS.value(spark)))
+
+    def seeded(side: DataFrame) -> DataFrame:
+        seeds = F.when(F.isnull("crowd"), F.array("seed")).otherwise(wide["seed"])
+        return join_lookup(side.select("*", narrow), crowded, ["seed"]).withColumn("seed", F.explode(seeds))
+
+    standing = F.struct("items", F.isnull("item_id").alias("unnamed"), "item_id", F.col("words").alias("theirs"))
+    alike = seeded(windows).groupBy("seed", F.when(F.isnull("crowd"), F.col("words")))
+    index = store(alike.agg(F.min(standing).alias("best")).select("seed", "best.*"))
+
+    suspects = _suspect_windows(rows, _Sieve.of(windows, widths, matching))
+    faults = F.expr("size(filter(words, (word, place) -> word != get(theirs, place)))")
+    matches = (
+        join_lookup(seeded(suspects), index, ["seed"], "inner")
+        .withColumns({"faults": faults, "end": F.col("start") + F.size("words")})
+        .where(f"faults <= {matching.substitutions} * size(words) div {matching.window}")
+        .groupBy("row_id", "doc_id", "start")
+        .agg(F.max("end").alias("end"), F.min(F.struct("faults", "items", "unnamed", "item_id")).alias("best"))
+    )
+    return _runs(matches)
+
+
+def _runs(matches: DataFrame) -> DataFrame:
+    """Join each row's matching windows where they overlap or touch."""
+    in_order = "PARTITION BY row_id ORDER BY start"
+    described = ["min(best).item_id AS item_id", "min(start) AS first_word", "max(end) - min(start) AS n_words"]
+    return (
+        matches.selectExpr("*", f"max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach")
+        .selectExpr("*", f"count_if(start > reach) OVER ({in_order}) AS run")
+        .groupBy("row_id", "doc_id", "run")
+        .agg(*map(F.expr, described))
+        .drop("run")
+    )
 
-    def search(block: int) -> DataFrame:
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        shipped = spark.sparkContext.broadcast(_index_items(some.toArrow(), matching))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_search(batch, shipped.value, matching) for batch in arrays.small_batches(batches))
+def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct window's hashed words, the number of different items that hold it, and their smallest item_id."""
 
-        return texts.mapInArrow(run, _OVERLAPS)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            words, bounds = _hashed_words(batch["text"])
+            widths = np.minimum(np.diff(bounds), matching.window)
+            item, start = arrays.expand(np.where(widths > 0, np.diff(bounds) - widths + 1, 0))
+            window, step = arrays.expand(widths[item])
+            listed = arrays.list_array(words[(bounds[item] + start)[window] + step], arrays.offsets_of(widths[item]))
+            yield batch.drop_columns("text").take(item).append_column("words", listed)
 
-    return reduce(DataFrame.unionByName, (store(search(block)) for block in range(blocks)))
+    items = benchmark.groupBy(_valid_text()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
+    windows = items.withColumn("item", F.xxhash64("text")).mapInArrow(cut, "item_id long, item long, words array<long>")
+    holders = F.count_distinct("item").alias("items"), F.min("item_id").alias("item_id")
+    return store(windows.groupBy("words").agg(*holders))
+
+
+def _suspect_windows(rows: DataFrame, sieve: "_Sieve") -> DataFrame:
+    """The row_id, doc_id, start and hashed words of each window that has a seed which passes the sieve."""
+    shipped = rows.sparkSession.sparkContext.broadcast(sieve.bits)
+    placements = sieve.placements
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            words, bounds = _hashed_words(batch["text"])
+            for width, starts in _Sieve(shipped.value, placements).window_starts(words):
+                doc = np.searchsorted(bounds, starts, side="right") - 1
+                fits = starts + width <= bounds[doc + 1]
+                doc, starts = doc[fits], starts[fits]
+                found = {"start": starts - bounds[doc], "words": as_lists(words[starts[:, None] + np.arange(width)])}
+                yield pa.record_batch({name: batch[name].take(doc) for name in ("row_id", "doc_id")} | found)
+
+    texts = on_all_cores(rows.select("row_id", "doc_id", _valid_text()))
+    try:
+        return store(texts.mapInArrow(scan, "row_id long, doc_id long, start long, words array<long>"))
+    finally:
+        shipped.destroy()
+
+
+def _seeds_of(key: str, selections: dict[int, list[int]]) -> Column:
+    """The selection and seed of the column ``words``, for each selection that is listed under the row's key."""
+    listed = {value: ", ".join(f"{one}L" for one in some) for value, some in selections.items()}
+    cases = " ".join(f"WHEN {value} THEN array({some})" for value, some in listed.items())
+    seed = "xxhash64(chosen, filter(words, (word, place) -> bit_get(chosen, place) = 1))"
+    return F.expr(f"transform(CASE {key} {cases} END, chosen -> named_struct('selection', chosen, 'seed', {seed}))")
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text()).alias("text")
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,68 +251,62 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     gaps = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
     spaced = np.frombuffer(data.tobytes().translate(bytes.maketrans(gaps, b" " * len(gaps))), np.uint8)
     distinct, words, bounds = arrays.split_words(arrays.binary_array(spaced, offsets))
-    return arrays.hashes(distinct.to_numpy(zero_copy_only=False))[words], bounds
-
-
-def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
-    """The seed that starts at each word. Those that run on into the next text fail verification."""
-    seeds = np.zeros(max(len(words) - len(mask) + 1, 0), np.uint64)
-    for place in _selected(mask):
-        seeds += words[place : place + len(seeds)]
-        seeds *= arrays.GOLDEN
-    return seeds
-
-
-def _index_items(items: pa.Table, matching: Matching) -> dict:
-    """The items' words and, per mask, their sorted seeds, the seeds' places, and a sieve on the seeds' top bits."""
-    words, bounds = _hashed_words(items["text"].combine_chunks())
-    tables = []
-    for mask in matching.masks:
-        seeds = _seeds(words, mask)
-        places, bits = np.argsort(seeds), max(20, len(seeds).bit_length() + 2)
-        sieve = np.zeros(2**bits, bool)
-        sieve[seeds >> 64 - bits] = True
-        tables.append((seeds[places], places.astype(np.int32), sieve))
-    return {"ids": items["item_id"].combine_chunks(), "words": words, "bounds": bounds, "tables": tables}
-
-
-def _hits(words: np.ndarray, index: dict, matching: Matching) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places in the documents and in the benchmark that have the same seed, a bounded number at a time."""
-    for mask, (known, places, sieve) in zip(matching.masks, index["tables"]):
-        seeds = _seeds(words, mask)
-        likely = np.flatnonzero(sieve[(seeds >> 65 - len(sieve).bit_length()).view(np.int64)])
-        first = np.searchsorted(known, seeds[likely])
-        counts = np.searchsorted(known, seeds[likely], side="right") - first
-        for some in arrays.portions(counts, _HITS_AT_ONCE):
-            hit, number = arrays.expand(counts[some])
-            yield likely[some][hit], places[first[some][hit] + number]
-
-
-def _around(words: np.ndarray, bounds: np.ndarray, places: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each place: its text, the words at these steps from it, and whether they lie in that text."""
-    text, near = np.searchsorted(bounds, places, side="right") - 1, places[:, None] + steps
-    return text, words.take(near, mode="clip"), (near >= bounds[text, None]) & (near < bounds[text + 1, None])
-
-
-def _search(batch: pa.RecordBatch, index: dict, matching: Matching) -> pa.RecordBatch:
-    words, bounds = _hashed_words(batch["text"])
-    slack = matching.window - min(map(len, matching.masks))
-    steps, shifts = np.arange(-slack, matching.window), np.arange(slack + 1)
-    item_words = np.diff(index["bounds"])
-    spans = [np.empty(0, np.int64)] * 3
-    for here, there in _hits(words, index, matching):
-        doc, ours, in_doc = _around(words, bounds, here, steps)
-        item, theirs, in_item = _around(index["words"], index["bounds"], there, steps)
-        faults = np.pad(np.where(in_doc & in_item, ours != theirs, matching.window).cumsum(axis=1), ((0, 0), (1, 0)))
-        width = np.clip(item_words[item], matching.min_words, matching.window)[:, None]
-        allowed = np.where(width == matching.window, matching.substitutions, 0)
-        hit, shift = np.nonzero(np.take_along_axis(faults, shifts + width, axis=1) - faults[:, shifts] <= allowed)
-        # Adding the document's number leaves a gap between documents, so that their spans never join.
-        start = here[hit] - slack + shift + doc[hit]
-        spans = arrays.merge_spans(*map(np.append, spans, (item[hit], start, start + width[hit, 0])))
-
-    item, start, end = spans
-    firsts = bounds + np.arange(len(bounds))
-    doc = np.searchsorted(firsts, start, side="right") - 1
-    found = {"item_id": index["ids"].take(item), "first_word": start - firsts[doc], "n_words": end - start}
-    return pa.record_batch({name: batch[name].take(doc) for name in ("row_id", "doc_id")} | found)
+    return arrays.hashes(distinct.to_numpy(zero_copy_only=False)).view(np.int64)[words], bounds
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """A Bloom filter of seeds, each within one 64-bit number. ``placements`` are listed by the window's width."""
+
+    bits: np.ndarray
+    placements: dict[int, list[tuple[str, int]]]
+
+    @classmethod
+    def of(cls, windows: DataFrame, counts: dict[int, int], matching: Matching) -> "_Sieve":
+        """The sieve of a table of windows, given how many there are of each width."""
+        wanted = max(2 * len(matching.masks) * sum(counts.values()), 2**18)
+        size = 2 ** max(min(wanted, SIEVE_BYTES.value(windows.sparkSession) // 8).bit_length() - 1, 1)
+        placements = {width: matching.placements(width) for width in counts}
+
+        def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words, widths = as_matrix(batch["words"], matching.window), batch["words"].value_lengths().to_numpy()
+                for width, placed in placements.items():
+                    for mask, shift in placed:
+                        seeds = cls._seeds(words[widths == width].ravel(), mask)[shift :: matching.window]
+                        yield pa.record_batch({"place": cls._places(seeds, size), "bits": cls._pattern(seeds)})
+
+        merged = windows.mapInArrow(set_bits, "place long, bits long").groupBy("place").agg(F.bit_or("bits")).toArrow()
+        bits = np.zeros(size, np.int64)
+        bits[merged[0].to_numpy()] = merged[1].to_numpy()
+        return cls(bits, placements)
+
+    def window_starts(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each width, where the windows start that have a seed which passes."""
+        passing = {}
+        for mask in {mask for placed in self.placements.values() for mask, _ in placed}:
+            seeds = self._seeds(words, mask)
+            held = self.bits[self._places(seeds, len(self.bits))]
+            likely = np.flatnonzero(held)
+            passing[mask] = likely[self._pattern(seeds[likely]) & ~held[likely] == 0]
+        for width, placed in self.placements.items():
+            starts = np.unique(np.concatenate([passing[mask] - shift for mask, shift in placed]))
+            yield width, starts[starts >= 0]
+
+    @staticmethod
+    def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
+        """A hash of the selected words from each word on."""
+        seeds = np.zeros(max(len(words) - len(mask) + 1, 0), np.uint64)
+        for place in _selected(mask):
+            seeds += words.view(np.uint64)[place : place + len(seeds)]
+            seeds *= arrays.GOLDEN
+        return seeds
+
+    @staticmethod
+    def _places(seeds: np.ndarray, size: int) -> np.ndarray:
+        return (seeds >> 65 - size.bit_length()).view(np.int64)
+
+    @staticmethod
+    def _pattern(seeds: np.ndarray) -> np.ndarray:
+        bits = [np.uint64(1) << (seeds >> 6 * probe & 63) for probe in range(_SIEVE_BITS_PER_SEED)]
+        return np.bitwise_or.reduce(bits).view(np.int64)
