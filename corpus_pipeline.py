@@ -1,11 +1,15 @@
 """From raw documents to token ids: quality rules, near copies, repeated passages, benchmark leaks, then BPE.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the side tables. All
-but the last return the columns of the documents. Nulls, repeated rows and empty tables are treated as the
-operators in ``turnout.llm`` describe.
+but the last return the columns of the documents. In every stage, texts of any length are read whole, an empty
+table gives an empty one, and further columns pass through untouched whatever their names.
+
+Benchmark leaks go after the two de-duplications, so those must not leave the only copy of a clean text in a
+document that is about to go. Both therefore let such documents come last.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,27 +24,35 @@ from turnout.workspace import temporary_stages
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the current quality policy. Null and empty texts go, as too short."""
+    """Keep what passes the current quality policy. Null and empty texts go, and repeated rows are judged alike."""
     return quality.passing_documents(docs, blocked_words(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each SimHash group, and one of any repeated rows."""
-    return simhash.without_near_duplicates(docs)
+    """Keep one row of each SimHash group: a clean one if there is any, then by doc_id, null last, and fingerprint.
+
+    Null and empty texts form one group, as do the repeats of a row.
+    """
+    benchmark = read_corpus(spark, sf_dir, "benchmark")
+    return decontamination.favouring_clean(docs, benchmark, simhash.without_near_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document already holds. A document goes if that leaves nothing of it."""
-    return repeats.without_repeats(docs)
+    """Cut out what an earlier document holds. A document that is cut goes if it ends up too short, or has a leak.
+
+    Null and empty texts stay. Rows whose doc_id is equal or null take nothing from each other.
+    """
+    cut = partial(repeats.without_repeats, min_words=quality.MIN_WORDS)
+    return decontamination.favouring_clean(docs, read_corpus(spark, sf_dir, "benchmark"), cut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the benchmark. Null and empty texts stay."""
+    """Drop the rows whose own text overlaps the benchmark, whatever their doc_id. Null and empty texts stay."""
     return decontamination.without_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text, and decode it again as a check. A null text has no tokens."""
+    """Encode each row's text, and decode it again as a check. A null text has no tokens. Only doc_id is kept."""
     return bpe.encode(docs, bpe.load_vocabulary(), verify=True)
 
 

@@ -5,9 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import assert_columns_match_sql, with_clashes
 from tests.support import assert_same_rows, tuples
-from turnout.llm import chat
+from turnout.llm import chat, jobs, jobs_sql
 from turnout.workspace import small_table
 
 
@@ -64,3 +64,8 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     audit = chat.audit_examples(chat.expand_examples(turns_table(spark, rows)))
     assert_same_rows(audit.drop("formatted_chars"), expected)
     assert_same_rows(chat.audit_formatting(turns_table(spark, rows)), audit)
+
+
+def test_the_sample_conversations_read_back_as_they_went_in(spark, sample_dir):
+    table = jobs.read_corpus(spark, sample_dir, "conversations")
+    assert_columns_match_sql(jobs.chat_audit(spark, sample_dir), jobs_sql.CHAT_DIGESTS, conversations=table)

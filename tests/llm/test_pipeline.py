@@ -4,11 +4,11 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, interrupted, tuples
 from tests.test_plans import plan_of, plans_of_writes
 from turnout.catalogue import jobs_in
 from turnout.cli import main
-from turnout.llm import bpe, jobs
+from turnout.llm import bpe, jobs, simhash
 from turnout.sinks.editions import Output
 from turnout.sinks.tables import open_table
 from turnout.workspace import small_table
@@ -19,6 +19,7 @@ WITHOUT_PYTHON = [
     jobs.quality_ablations,
     jobs.url_verdicts,
     jobs.chat_examples,
+    jobs.chat_audit,
     jobs.document_shards,
     jobs.sharded_documents,
 ]
@@ -82,6 +83,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_same_rows(survivors(spark, tmp_path, rows, [(1, leak)]), [rows[1], rows[3], (5, f"{own} ")])
 
 
+def test_leaks_take_no_clean_text_with_them_and_no_scraps_are_left(spark, tmp_path):
+    quoted, copied, leak = prose(1, 80), prose(2, 6000), prose(3, 14)
+    rows = [
+        (1, f"{prose(4, 100)} {quoted} {leak}"),
+        (2, f"{copied} {leak}"),
+        (3, f"{prose(5, 100)} {leak} {prose(6, 100)}"),
+        (4, quoted),
+        (5, copied),
+        (6, f"{quoted[:300]} {prose(7, 19)}"),
+        (7, f"{quoted[:300]} {prose(8, 20)}"),
+    ]
+    assert (simhash.fingerprint(copied.encode()) ^ simhash.fingerprint(rows[1][1].encode())).bit_count() <= 4
+    left = {doc_id: text.strip() for doc_id, text in tuples(survivors(spark, tmp_path, rows, [(1, leak)]))}
+    assert left == {4: quoted, 5: copied, 7: prose(8, 20)}
+
+
 def test_odd_rows(spark, tmp_path):
     expected = [(6, prose(6, 30_000)), (7, prose(7, 60)), (9, prose(90, 60)), (9, f"{prose(91, 60)} ")]
     expected.append((None, prose(10, 40)))
@@ -99,6 +116,8 @@ def test_a_stopped_run_goes_on_after_its_last_published_stage(spark, tmp_path, c
     assert main(arguments, catalogue) == 1 and "table benchmark is missing" in capsys.readouterr().err
 
     small_table(spark, [(1, prose(4, 20))], SIDE_TABLES["benchmark"]).write.parquet(f"{tmp_path}/benchmark")
+    with interrupted("benchmark_decontamination"):
+        main([*arguments, "--after", "quality_rules"], catalogue)
     assert main([*arguments, "--after", "suffix_array_dedup"], catalogue) == 0
     assert [Output(spark, f"{tmp_path}/out/{name}").edition for name, _ in corpus_pipeline.STAGES] == [1] * 5
     cleaned = open_table(spark, f"{tmp_path}/out/benchmark_decontamination")

@@ -43,7 +43,7 @@ BLOCKED_PATTERNS = (
 )
 
 
-def blocked_words(docs: DataFrame, data_dir: str) -> list[str]:
+def blocked_words(docs: DataFrame, data_dir: str) -> quality.Words:
     """The words that mark abuse according to the folder's labels; none if it has no labels."""
     if not has_table(docs.sparkSession, data_dir, "labels"):
         return []
@@ -121,6 +121,11 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.expand_examples(read_corpus(spark, data_dir, "conversations")).where("trainable")
 
 
+def chat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and digest the turns and the trainable text that can be read back from it."""
+    return chat.audit_formatting(read_corpus(spark, data_dir, "conversations"))
+
+
 def token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document as a list of token ids."""
     return bpe.encode(read_corpus(spark, data_dir), bpe.load_vocabulary(tokenizer))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from turnout.llm import arrays
 from turnout.llm.exchange import BLOCKS, Exchange, joined, piles
-from turnout.llm.rows import carried, identified_by_content, on_all_cores, store, unwrapped
+from turnout.llm.rows import WORD, carried, identified_by_content, on_all_cores, store, unwrapped
 from turnout.llm.suffix_sort import eight_bytes, suffix_ranks
 from turnout.operators.joins import salted_join
 from turnout.operators.skew import shuffle_partitions
@@ -93,10 +93,11 @@ def remove_repeats(
     return unwrapped(marked.mapInArrow(partial(_cut, valid_utf8), StructType([marked.schema["row"], *results])))
 
 
-def without_repeats(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, match_bytes: int = MATCH_BYTES, min_words: int = 0) -> DataFrame:
     """The documents with repeated passages cut out of ``text``, and ``n_chars``, if present, brought up to date.
 
-    A document that loses all its text goes. One that loses nothing is returned exactly as it came.
+    A document goes if the cut leaves nothing of it, or fewer than ``min_words``. One that loses nothing is
+    returned exactly as it came.
     """
     others = [name for name in docs.columns if name != "text"]
     wrapped = docs.select("doc_id", "text", F.isnull("text").alias("blank"), carried(others).alias("own"))
@@ -106,7 +107,8 @@ def without_repeats(docs: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFram
     if "n_chars" in columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(touched, length).otherwise(columns["n_chars"])
-    left = cut.where(~touched | (F.octet_length("remainder") > 0))
+    has_enough = (F.octet_length("remainder") > 0) & text.rlike(rf"\A(?:\s*+{WORD}+){{{min_words}}}")
+    left = cut.where(~touched | has_enough)
     return left.select(*[columns[name].alias(name) for name in docs.columns])
 
 
