@@ -73,6 +73,18 @@ def test_links_connect_what_all_close_pairs_connect(spark, settings, distance, t
     assert groups_of(values, tuples(simhash.link_fingerprints(table, distance))) == close_groups(values, distance)
 
 
+@pytest.mark.parametrize("distance", [2, 4])
+def test_a_table_so_large_that_the_shuffle_groups_by_two_bytes(spark, settings, distance):
+    settings(simhash.TASK_POSTINGS.key, 3)
+    draw = random.Random(distance)
+    values = [draw.getrandbits(64) for _ in range(100)]
+    values += [value ^ sum(1 << 8 * byte for byte in draw.sample(range(8), distance + value % 2)) for value in values]
+    values = [value - 2**63 for value in values]
+    links = simhash.link_fingerprints(small_table(spark, [(value,) for value in values], "fingerprint long"), distance)
+    assert str(0xFFFF) in links._jdf.queryExecution().analyzed().toString()
+    assert groups_of(values, tuples(links)) == close_groups(values, distance)
+
+
 def test_a_crowd_of_near_copies_gives_few_links(spark):
     crowd = [(1 << a | 1 << b,) for a in range(60) for b in range(a)]
     assert simhash.link_fingerprints(small_table(spark, crowd, "fingerprint long")).count() <= 5 * len(crowd)

@@ -1,12 +1,13 @@
 import os
 import zlib
+from hashlib import blake2b
 from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, documents, sample_rows
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from turnout.llm import bpe
 from turnout.llm.training_order import FeistelPermutation, open_training_order, read_sequences, write_training_order
 
@@ -29,6 +30,33 @@ def stream_of(index: list, layout: dict) -> list[int]:
     return [token for _, ids in pieces for token in ids]
 
 
+def plain_slot(number: int, size: int, key: str) -> int:
+    """Eight Feistel rounds with SplitMix64's finishing step, repeated until the result is in range."""
+    half, digest = 4, blake2b(key.encode()).digest()
+    while half * half < size:
+        half *= 2
+    left, right = divmod(number, half)
+    for start in range(0, 64, 8):
+        value = right ^ int.from_bytes(digest[start : start + 8], "little")
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        left, right = right, left ^ (value ^ value >> 31) % half
+    result = right * half + left
+    return result if result < size else plain_slot(result, size, key)
+
+
+def test_each_key_writes_the_sequences_in_the_order_of_its_own_network(spark, tmp_path):
+    rows = [(number, prose(number, 150)) for number in range(30)]
+    tokens, orders = sum(token_lists([text for _, text in rows]), []), []
+    sequences = [(tokens[start : start + 128] + [END] * 128)[:128] for start in range(0, len(tokens), 128)]
+    for key in ("epoch-0", "epoch-1"):
+        index, layout = written(documents(spark, rows), tmp_path / key, key)
+        orders.append(sorted(range(len(sequences)), key=lambda number: plain_slot(number, len(sequences), key)))
+        assert [row.sequence for row in index] == orders[-1] != sorted(orders[-1])
+        assert [ids.tolist() for ids in read_sequences(layout)] == [sequences[number] for number in orders[-1]]
+    assert orders[0] != orders[1]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 16, 17, 1000, 65_537])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     permutation, numbers = FeistelPermutation(size, "key"), np.arange(size)

@@ -69,6 +69,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
     """One row per input row: ``keep`` and the text of ``token_ids``, special tokens included.
 
     A null list is empty, null and unknown ids are skipped, and a character that is cut in two becomes U+FFFD.
+    Long lists are decoded whole, and repeated rows each on their own. An empty table gives no rows, and the text
+    replaces a kept column of its name.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
