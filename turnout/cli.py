@@ -81,9 +81,9 @@ def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     chosen = {parameter.name: getattr(options, parameter.name) for parameter in _options(job)}
     inputs = _SizedInputs(options.input, **dict(options.table))
     for name, path in chosen.items():
-        if name.endswith("folder") and path:
+        if name.endswith(("folder", "file")) and path:
             if not (landed := Folder(spark, path)).has(""):
-                raise InputError(f"Unusable input: the folder {path} is missing.")
+                raise InputError(f"Unusable input: the {name.rpartition('_')[2]} {path} is missing.")
             inputs.add_size(spark, name, landed.size(""))
     if _publishes(job):
         result = job(spark, inputs, output_dir=options.output, **chosen)
@@ -110,6 +110,8 @@ def _options(job: Job) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """An option takes values of the kind that its default has."""
     match parameter.default:
+        case bool():
+            kind = {"action": argparse.BooleanOptionalAction}
         case date():
             kind = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
         case int() | float():

@@ -1,7 +1,7 @@
 """Working space on the cluster's shared storage, and size checks that guide a job's plan."""
 
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -65,6 +65,19 @@ def temporary_stages() -> Iterator[None]:
         _scoped_stages.reset(token)
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options for the actions inside the block, and leave the caller's session as it was."""
+    before = {key: spark.conf.get(key) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of rows as a table. Handing them over as Arrow data needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
