@@ -21,6 +21,13 @@ def point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     return F.named_struct(F.lit("x"), lon, F.lit("y"), lat)
 
 
+def great_circle_km(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The distance over the globe between two structs of lon and lat; null if either is."""
+    (lon1, lat1), (lon2, lat2) = ([F.radians(as_column(end)[axis]) for axis in ("lon", "lat")] for end in (one, other))
+    haversine = F.sin((lat2 - lat1) / 2) ** 2 + F.cos(lat1) * F.cos(lat2) * F.sin((lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+
+
 def map_vertices(shape: ColumnOrName, move: Callable[[Column], Column]) -> Column:
     """Apply ``move`` to every vertex, keeping polygons and rings as they are."""
     return F.transform(shape, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, move)))

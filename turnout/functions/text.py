@@ -12,6 +12,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Street types and their usual abbreviations.
+STREET_TYPES = {"street": "st", "avenue": "ave", "road": "rd", "drive": "dr", "lane": "ln", "court": "ct"}
+
 
 def trim_space(column: str) -> Column:
     """Strip all Unicode white space from both ends. Spark's ``trim`` strips only plain spaces.
@@ -57,6 +60,13 @@ def address_line() -> Column:
     return remove_first(join_text(", ", "street", "city", "state", "zip"), "#")
 
 
+def street_words(column: str) -> Column:
+    """The runs of ASCII letters in lower case, with street types abbreviated."""
+    words = f"array_remove(split(lower(regexp_replace({column}, '[^A-Za-z]+', ' ')), ' '), '')"
+    short = " ".join(f"WHEN '{word}' THEN '{abbreviation}'" for word, abbreviation in STREET_TYPES.items())
+    return F.expr(f"transform({words}, word -> CASE word {short} ELSE word END)")
+
+
 def county_id() -> Column:
     """State code followed by county code. A row without a county gets NANA."""
     return join_text("", "state_code", "county_code")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.text import tidy, zip5
+from turnout.functions.text import street_words, tidy, zip5
 from turnout.operators.addresses import HOUSEHOLD, domestic, in_country
 from turnout.operators.components import connected_components
 from turnout.operators.joins import join_lookup
@@ -12,9 +12,6 @@ from turnout.settings import HOME_COUNTRY
 from turnout.sources.tables import read_table, read_tables
 from turnout.workspace import materialize
 
-# Street types and their usual abbreviations.
-STREET_TYPES = {"street": "st", "avenue": "ave", "road": "rd", "drive": "dr", "lane": "ln", "court": "ct"}
-
 
 def match_towns(rows: DataFrame, zip_lookup: DataFrame, max_distance: int) -> DataFrame:
     """The typed places of ``domestic`` households with a missing or unknown ZIP, each with its likely town.
@@ -44,25 +41,19 @@ def recover_city_without_zip(
     return match_towns(domestic(registrations, home_country), zip_lookup, max_distance)
 
 
-def street_letters() -> Column:
-    """The street's words run together in lower case, with street types abbreviated."""
-    words = "lower(regexp_replace(street, '[^A-Za-z]+', ' '))"
-    short = " ".join(f"WHEN '{word}' THEN '{abbreviation}'" for word, abbreviation in STREET_TYPES.items())
-    return F.expr(f"array_join(transform(split({words}, ' '), word -> CASE word {short} ELSE word END), '')")
-
-
 def street_spellings(rows: DataFrame) -> DataFrame:
     """Each distinct zip and street with its *form*: zip, numbers and text.
 
     Spellings that differ only in case, punctuation or street type have the same form. A street without a
     number is too vague to be linked, and keeps a form of its own.
     """
+    letters = F.array_join(street_words("street"), "")
     return (
         rows.select(zip5("zip").alias("zip"), "street")
         .dropna()
         .distinct()
         .withColumn("numbers", F.expr("array_join(regexp_extract_all(street, '[0-9]+', 0), ' ')"))
-        .withColumn("text", F.when(F.expr("numbers = ''"), F.col("street")).otherwise(street_letters()))
+        .withColumn("text", F.when(F.expr("numbers = ''"), F.col("street")).otherwise(letters))
     )
 
 
