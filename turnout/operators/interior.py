@@ -26,8 +26,13 @@ def interior_points(shapes: DataFrame, key: str) -> DataFrame:
 
 
 def _deepest_point(shape: list) -> complex:
-    """Quarter the shape's box, keeping the cells that might still hold a clearly deeper point."""
-    rings = [np.array([complex(vertex["x"], vertex["y"]) for vertex in ring]) for polygon in shape for ring in polygon]
+    """Each polygon is searched in its own box, so that small islands are found however far apart they lie."""
+    return max(map(_search_polygon, shape), key=lambda found: found[0])[1]
+
+
+def _search_polygon(polygon: list) -> tuple[float, complex]:
+    """A depth and its point. Quarters the box, keeping the cells that might still hold a clearly deeper point."""
+    rings = [np.array([complex(vertex["x"], vertex["y"]) for vertex in ring]) for ring in polygon]
     starts, ends = np.concatenate([ring[:-1] for ring in rings]), np.concatenate([ring[1:] for ring in rings])
     low, high = (complex(extreme(starts.real), extreme(starts.imag)) for extreme in (np.min, np.max))
     cells, half_side = np.array([(low + high) / 2]), max((high - low).real, (high - low).imag) / 2
@@ -44,7 +49,7 @@ def _deepest_point(shape: list) -> complex:
         cells = (promising[:, None] + half_side * np.array([-1 - 1j, -1 + 1j, 1 - 1j, 1 + 1j])).ravel()
         # Rings that cancel out, such as a hole that fills its shell, leave no inside for any cell to find.
         has_area = depth > 0 or half_side > 1e-5 * abs(high - low)
-    return best
+    return depth, best
 
 
 def _depths(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
