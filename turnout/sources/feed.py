@@ -24,11 +24,10 @@ MEMBERS = {
 }
 RECORD_COLUMNS = tuple(MEMBERS.values())
 
-# The layout that ``screen_responses`` returns.
-SCREENED_RECORDS = (
-    f"response_id bigint, record_no int, {SCHEMAS['registrations']}, "
-    "rejection struct<response_id:bigint, fetched_at:timestamp_ntz, reason:string, body:string>"
-)
+# The layouts that ``screen_responses`` and ``screen_whole_records`` return.
+_REJECTION = "rejection struct<response_id:bigint, fetched_at:timestamp_ntz, reason:string, body:string>"
+SCREENED_RECORDS = f"response_id bigint, record_no int, {SCHEMAS['registrations']}, {_REJECTION}"
+WHOLE_RECORDS = f"response_id bigint, record_no int, fetched_at timestamp_ntz, record variant, {_REJECTION}"
 
 # Members are read as text and typed afterwards, so that one bad value spoils nothing else.
 _RECORD_TYPE = f"struct<{', '.join(f'{member}:string' for member in MEMBERS)}>"
@@ -89,13 +88,27 @@ def _outlines() -> Column:
     return F.when(F.expr(f"exists(records, record -> {in_doubt})"), record_array(emptied))
 
 
+def _with_records(responses: DataFrame, records: Column) -> DataFrame:
+    rejection = F.struct("response_id", "fetched_at", unusable_reason().alias("reason"), "body")
+    parsed = spread(responses).withColumn("records", records)
+    return parsed.withColumn("rejection", F.when(F.isnull("records"), rejection))
+
+
+def screen_whole_records(responses: DataFrame) -> DataFrame:
+    """One row per object in a response's array, as a VARIANT, and one with a ``rejection`` per unusable response."""
+    records = parse_whole_json("body", "struct<value:array<variant>>")["document"]["value"]
+    return (
+        _with_records(responses, records)
+        .selectExpr("response_id", "fetched_at", "rejection", "posexplode_outer(records) AS (place, record)")
+        .where("startswith(schema_of_variant(record), 'OBJECT') OR rejection IS NOT NULL")
+        .selectExpr("response_id", "place + 1 AS record_no", "fetched_at", "record", "rejection")
+    )
+
+
 def screen_responses(responses: DataFrame) -> DataFrame:
     """One typed row per record, and one row with a ``rejection`` per unusable response."""
-    rejection = F.struct("response_id", "fetched_at", unusable_reason().alias("reason"), "body")
     elements = (
-        spread(responses)
-        .withColumn("records", record_array())
-        .withColumn("rejection", F.when(F.isnull("records"), rejection))
+        _with_records(responses, record_array())
         .withColumn("outlines", F.coalesce(_outlines(), F.array()))
         .withColumn("pairs", F.arrays_zip("records", "outlines"))
         .selectExpr("response_id", "fetched_at", "rejection", "posexplode_outer(pairs) AS (place, pair)")
