@@ -14,13 +14,9 @@ from turnout.plans.lookups import region_codes_refresh, zip_lookup_refresh
 from turnout.plans.steps.files import crosswalk_corrections, region_code_versions, zip_corrections
 from turnout.sinks.tables import open_quarantine, open_table
 from turnout.sources.boundaries import read_line_folder
-from turnout.sources.lookup_files import (
-    CROSSWALK_HEADERS,
-    REGION_CODE_HEADERS,
-    ZIP_LOOKUP_HEADERS,
-    read_lookup_folder,
-    zip_lookup_records,
-)
+from turnout.sources.lookup_files import CROSSWALK_HEADERS, REGION_CODE_HEADERS, ZIP_LOOKUP_HEADERS, lookup_records
+from turnout.sources.tables import SCHEMAS
+from turnout.workspace import small_table
 
 MAY, JUNE = date(2020, 5, 1), date(2020, 6, 1)
 
@@ -54,7 +50,8 @@ def test_sample_csv_files(spark, sample_dir):
     assert_same_rows(region_code_versions(spark, sample_dir), codes + stored)
 
 
-def test_awkward_csv_from_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("from_table", [False, True])
+def test_awkward_csv(spark, tmp_path, from_table):
     long_name = '"x", ' * 50_000 + "y"
     quoted_long_name = long_name.replace('"', '""')
     (tmp_path / "odd.csv").write_bytes(
@@ -67,7 +64,9 @@ def test_awkward_csv_from_a_folder(spark, tmp_path):
             "unknown"
         ).encode()
     )
-    records = zip_lookup_records(read_lookup_folder(spark, str(tmp_path), "zip_lookup")).orderBy("record_no")
+    body = (tmp_path / "odd.csv").read_bytes().decode()
+    table = small_table(spark, [(1, "zip_lookup", MAY, body)], SCHEMAS["lookup_files"])
+    records = lookup_records(spark, table if from_table else str(tmp_path), "zip_lookup").orderBy("record_no")
     assert tuples(records.select("zip", "zip_city", "lat", "lon")) == [
         ("00501", 'O"HARE, "OLD"', -15.0, None),
         (None, None, None, None),

@@ -14,10 +14,12 @@ from tests.small_world import box
 from tests.support import add_file, assert_same_rows, interrupted, load, run_sql, tuples, write_tables
 from tests.test_lookup_files import csv_records, feature
 from turnout.catalogue import statements
+from turnout.operators.interior import interior_points
 from turnout.plans import geocoding, hindsight, hindsight_sql, ingest, lookups, runs
 from turnout.sinks.tables import open_quarantine
 from turnout.sources.lookup_files import CROSSWALK_HEADERS
-from turnout.sources.tables import InputError, Inputs
+from turnout.sources.tables import SCHEMAS, InputError, Inputs
+from turnout.workspace import small_table
 
 MARCH, MAY, JUNE = date(2020, 3, 31), date(2020, 5, 20), date(2020, 6, 1)
 CROSSWALK = "ZCTA5,STATE,COUNTY,POPPT\n"
@@ -45,6 +47,24 @@ def test_crosswalk_corrections_touch_only_their_own_pair(spark, tmp_path):
     assert tuples(rejected.select("zip", "reason")) == [("00503", "no_state_code")]
 
 
+def test_of_two_files_from_one_day_the_later_wins_and_then_the_later_name(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for number in range(10):
+        # Only the first five pairs differ in time; there the name points the wrong way.
+        names = [(f"z{number}", 0), (f"a{number}", 60)] if number < 5 else [(f"a{number}", 0), (f"z{number}", 0)]
+        for (name, delay), city in zip(names, ("LOSES", "WINS")):
+            (tmp_path / "landed" / name).write_text(f"Zipcode,City\n{number},{city}")
+            os.utime(tmp_path / "landed" / name, (0, 1_590_000_000 + delay))
+    refreshed = lookups.zip_lookup_refresh(spark, write_tables(tmp_path, zip_lookup=[]), folder=f"{tmp_path}/landed")
+    assert_same_rows(refreshed.select("zip", "zip_city"), [(str(number), "WINS") for number in range(10)])
+
+
+def test_small_islands_far_apart_get_an_inner_point(spark):
+    islands = [[box(179.9, 51, 179.91, 51.01)], [box(-179.92, 51, -179.9, 51.02)]]
+    shapes = small_table(spark, [("99546", islands)], SCHEMAS["zcta_shapes"])
+    assert tuples(interior_points(shapes, "zip").drop("zip")) == [pytest.approx((-179.91, 51.01), abs=0.001)]
+
+
 def test_new_shapes_report_overlaps_and_lost_neighbours(spark, tmp_path):
     stored = [("01", f"00{place}", [[box(place, 0, place + 1, 1)]]) for place in range(4)]
     lines = [
@@ -163,9 +183,17 @@ def expected_reports(folder, tables: dict, final: dict) -> list[tuple]:
     return tuples(run_sql(final_dir, reports))
 
 
-def test_the_recurring_run_over_two_deliveries_and_two_stops(spark, corrected_world, tmp_path):
+def test_the_recurring_run_over_two_deliveries_changed_lookups_and_two_stops(spark, corrected_world, tmp_path):
     (tables, final), output = corrected_world, tmp_path / "out"
     halves = [{name: tables[name][half::2] for name in ("feed_responses", "lookup_files")} for half in (0, 1)]
+    # At first each lookup lacks half of its rows, and has one that is later withdrawn.
+    withdrawn = {
+        "zip_lookup": ("00540", "WITHDRAWN", "AA", 35.5, -109.0),
+        "zip_county": ("00503", "01", "001", "1"),
+        "region_codes": ("AA", "01", "Aland", "001", "Withdrawn"),
+        "county_shapes": ("02", "666", [[box(-111, 34, -105, 39)]]),
+    }
+    halves[0] |= {name: [*tables[name][::2], row] for name, row in withdrawn.items()}
     first, second = (write_tables(tmp_path / f"{number}", **tables | half) for number, half in enumerate(halves))
     runs.refreshed_reports_run(spark, first, output)
     for name in ("zip_county", "county_map"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from turnout.operators.groups import latest_per_key
 from turnout.operators.joins import join_lookup, with_ids_of
 from turnout.sinks.tables import ScreenedTable, publish_screened, publish_table
-from turnout.sources.boundaries import read_lines, screen_boundaries
+from turnout.sources.boundaries import screen_boundaries
 from turnout.sources.feed import (
     RECORD_COLUMNS,
     SCREENED_RECORDS,
@@ -20,20 +20,23 @@ from turnout.sources.feed import (
     screen_responses,
     unusable_reason,
 )
-from turnout.sources.lookup_files import crosswalk_records, read_downloads, zip_lookup_records
+from turnout.sources.lookup_files import lookup_records, read_downloads
 from turnout.sources.tables import read_table
 from turnout.sources.workbooks import read_uploads, screen_donation_workbooks, screen_metrics_workbooks
 from turnout.workspace import materialize, output_path, spread
 
 
 def load_responses(
-    responses: DataFrame, path: str, screen: Callable[[DataFrame], DataFrame] = screen_responses
+    responses: DataFrame,
+    path: str,
+    screen: Callable[[DataFrame], DataFrame] = screen_responses,
+    layout: str = SCREENED_RECORDS,
 ) -> ScreenedTable:
     """Add the responses that the table at ``path`` has neither loaded nor quarantined before.
 
     Rows carry the ``load_no`` that added them, and the table's facts name the latest.
     """
-    table = ScreenedTable(responses.sparkSession, path, f"{SCREENED_RECORDS}, load_no int")
+    table = ScreenedTable(responses.sparkSession, path, f"{layout}, load_no int")
     if table.parts:
         # Comparing bare ids first spares the bodies of all the old responses a shuffle and a parse.
         handled = table.rows_of(table.parts).select("response_id").distinct()
@@ -98,21 +101,23 @@ def scan_donation_workbooks(
 
 def scan_zip_lookup_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the downloaded ZIP lookup files into one typed table, keeping leading zeros."""
-    return zip_lookup_records(read_downloads(spark, data_dir, folder, "zip_lookup")).drop("published", "record_no")
+    records = lookup_records(spark, read_downloads(spark, data_dir, folder), "zip_lookup")
+    return records.drop("published", "arrival", "record_no")
 
 
 def scan_crosswalk_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the downloaded ZIP-to-county files with every column as text."""
-    return crosswalk_records(read_downloads(spark, data_dir, folder, "zip_county")).drop("published", "record_no")
+    records = lookup_records(spark, read_downloads(spark, data_dir, folder), "zip_county")
+    return records.drop("published", "arrival", "record_no")
 
 
 def scan_boundary_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Store the valid county shapes of the GeoJSON downloads, and report the status of every line."""
-    features = screen_boundaries(read_lines(spark, data_dir, folder, "county_shapes"), "county_shapes")
+    features = screen_boundaries(spark, read_downloads(spark, data_dir, folder), "county_shapes")
     table = publish_screened(features, output_dir, "boundaries")
-    return table.rows_of(table.parts).drop("published", "rejection")
+    return table.rows_of(table.parts).drop("published", "arrival", "rejection")
 
 
 def scan_zip_area_files(
@@ -122,7 +127,8 @@ def scan_zip_area_files(
 
     Of several valid shapes for one ZIP, the last in the latest file is the one that later jobs read.
     """
-    features = screen_boundaries(read_lines(spark, data_dir, folder, "zcta_shapes"), "zcta_shapes")
+    features = screen_boundaries(spark, read_downloads(spark, data_dir, folder), "zcta_shapes")
     lines = publish_screened(features, output_dir, "zip_area_lines")
-    publish_table(latest_per_key(lines.read(), ["zip"], ["published", "file_id", "line_no"]), output_dir, "zcta_shapes")
+    latest = latest_per_key(lines.read(), ["zip"], ["published", "arrival", "file_id", "line_no"])
+    publish_table(latest, output_dir, "zcta_shapes")
     return lines.rows_of(lines.parts).select("zip", "status", "geometry")

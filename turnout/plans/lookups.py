@@ -1,6 +1,7 @@
 """Stored copies of the lookup tables, kept current with downloaded corrections.
 
-Every stored row keeps the stamps by which it won, so neither the order nor the repetition of files matters.
+Every stored row keeps the stamps by which it won, so neither the order nor the repetition of files matters. Each
+run lays the corrections over the lookup as it is given then, so a change to that lookup comes through too.
 Any job reads a stored copy in place of the original if it is named in ``Inputs``, or with ``--table``.
 """
 
@@ -16,13 +17,13 @@ from turnout.operators.interior import interior_points
 from turnout.operators.spatial import common_areas, with_covering_shapes
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.tables import ScreenedTable, Table, publish_table
-from turnout.sources.boundaries import download_lines, screen_boundaries
-from turnout.sources.lookup_files import crosswalk_records, read_downloads, region_code_records, zip_lookup_records
-from turnout.sources.tables import read_table, read_tables
+from turnout.sources.boundaries import screen_boundaries
+from turnout.sources.lookup_files import lookup_records, read_downloads
+from turnout.sources.tables import Downloads, read_table, read_tables
 from turnout.workspace import materialize, output_path
 
 # The greatest wins. The original rows have none of these, and so lose to any correction.
-CORRECTION_ORDER = ("published", "file_id", "record_no")
+CORRECTION_ORDER = ("published", "arrival", "file_id", "record_no")
 
 # What identifies a row of each lookup.
 KEYS = {"zip_lookup": ("zip",), "zip_county": ("zip", *COUNTY), "region_codes": COUNTY, "county_shapes": COUNTY}
@@ -33,40 +34,35 @@ MIN_OVERLAP = 1e-6
 
 def _requiring(records: DataFrame, required: Sequence[str]) -> DataFrame:
     gaps = [f"IF({column} IS NULL, 'no_{column}', NULL)" for column in required]
-    rejection = f"IF(reason IS NULL, NULL, struct({', '.join(records.columns)}, reason)) AS rejection"
+    rejection = f"IF(reason IS NULL, NULL, struct({', '.join(records.drop('arrival').columns)}, reason)) AS rejection"
     return records.selectExpr("*", f"coalesce({', '.join(gaps)}) AS reason").selectExpr(*records.columns, rejection)
 
 
-def screen_corrections(files: DataFrame, name: str) -> DataFrame:
+def screen_corrections(spark: SparkSession, downloads: Downloads, name: str) -> DataFrame:
     """The downloaded records for the lookup ``name``, with a ``rejection`` where one cannot be applied."""
-    match name:
-        case "zip_lookup":
-            return _requiring(zip_lookup_records(files), KEYS[name])
-        case "zip_county":
-            return _requiring(crosswalk_records(files), KEYS[name])
-        case "region_codes":
-            records = region_code_records(files)
-            return _requiring(records, records.drop(*CORRECTION_ORDER).columns)
-        case _:
-            features = screen_boundaries(download_lines(files, name), name)
-            return features.withColumnRenamed("line_no", "record_no").drop("status")
-
-
-def apply_corrections(lookup: DataFrame, files: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    """Merge the ``files`` into the stored copy of ``lookup`` called ``name``, and return that copy.
+    if name == "county_shapes":
+        return screen_boundaries(spark, downloads, name).withColumnRenamed("line_no", "record_no").drop("status")
+    records = lookup_records(spark, downloads, name)
+    return _requiring(records, records.drop(*CORRECTION_ORDER).columns if name == "region_codes" else KEYS[name])
+
+
+def apply_corrections(lookup: DataFrame, downloads: Downloads, name: str, output_dir: str | None) -> DataFrame:
+    """Store ``lookup`` as ``name`` with these ``downloads`` and all earlier ones applied, and return that copy.
 
     Rejected records go to the quarantine of ``<name>_corrections``, beside those of earlier files.
     """
-    spark, screened = lookup.sparkSession, screen_corrections(files, name)
+    spark = lookup.sparkSession
+    screened = screen_corrections(spark, downloads, name)
     corrections = ScreenedTable(spark, output_path(spark, output_dir, f"{name}_corrections"), screened.schema)
     if corrections.edition:
+        screened = materialize(screened)
         rejected = corrections.rows_of(corrections.parts).where("rejection IS NOT NULL")
-        screened = screened.unionByName(rejected.join(files.select("file_id"), "file_id", "anti"))
+        screened = screened.unionByName(rejected.join(screened.select("file_id").distinct(), "file_id", "anti"))
     corrections.replace(screened)
     accepted = corrections.read()
     table = Table(spark, output_path(spark, output_dir, name), accepted.schema)
-    versions = accepted.unionByName(table.read() if table.edition else lookup, allowMissingColumns=True)
-    table.replace(latest_per_key(versions, KEYS[name], CORRECTION_ORDER))
+    corrected = accepted.unionByName(table.read().where("file_id IS NOT NULL"))
+    table.replace(latest_per_key(corrected.unionByName(lookup, allowMissingColumns=True), KEYS[name], CORRECTION_ORDER))
     return table.read()
 
 
@@ -76,7 +72,7 @@ def _refresh(
     """The lookup as it was given, and its stored copy after the corrections."""
     # The given lookup may be the stored copy itself, whose files are about to be retired.
     lookup = materialize(read_table(spark, data_dir, name))
-    return lookup, apply_corrections(lookup, read_downloads(spark, data_dir, folder, name), name, output_dir)
+    return lookup, apply_corrections(lookup, read_downloads(spark, data_dir, folder), name, output_dir)
 
 
 def with_action(lookup: DataFrame, refreshed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ state the present ones, so a restart does only what is missing and changed input
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,7 @@ from turnout.settings import DONATION_SPREAD_LIMITS, DONATION_TOTAL_LIMITS, HOME
 from turnout.sinks.editions import Facts, Output
 from turnout.sinks.tables import ScreenedTable, open_table, publish_table
 from turnout.sources.feed import read_responses, screen_responses
-from turnout.sources.lookup_files import read_lookup_folder
-from turnout.sources.tables import SCHEMAS, fingerprint, read_table, read_tables
+from turnout.sources.tables import SCHEMAS, Downloads, fingerprint, read_table, read_tables
 from turnout.sources.workbooks import read_uploads, screen_donation_workbooks, screen_metrics_workbooks
 from turnout.workspace import materialize, output_path, side_by_side, small_table
 
@@ -115,11 +114,12 @@ def registration_reports_run(
     return _report_rows(run)
 
 
-def _read_corrections(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+def _read_corrections(spark: SparkSession, data_dir: str, folder: str | None) -> list[Downloads]:
+    """The downloads for each of the ``LOOKUPS``."""
     if not folder:
-        return read_table(spark, data_dir, "lookup_files")
-    kinds = [read_lookup_folder(spark, f"{folder}/{name}", name) for name in LOOKUPS if Folder(spark, folder).has(name)]
-    return reduce(DataFrame.unionByName, kinds, small_table(spark, [], SCHEMAS["lookup_files"]))
+        return [read_table(spark, data_dir, "lookup_files")] * len(LOOKUPS)
+    nothing = small_table(spark, [], SCHEMAS["lookup_files"])
+    return [f"{folder}/{name}" if Folder(spark, folder).has(name) else nothing for name in LOOKUPS]
 
 
 def refreshed_reports_run(
@@ -145,7 +145,7 @@ def refreshed_reports_run(
     if not state.states(inputs):
         # While the five tables change they stand for no inputs at all, so a stop here is always made good.
         state.publish([], {})
-        merges = [partial(apply_corrections, lookup, files, name, output_dir) for name, lookup in zip(LOOKUPS, given)]
+        merges = [partial(apply_corrections, *merge, output_dir) for merge in zip(given, files, LOOKUPS)]
         side_by_side(spark, partial(merge_feed, data_dir, responses, output_dir), *merges)
         state.publish([], inputs)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnout.functions.geometry import map_vertices, point
 from turnout.functions.json_text import parse_whole_json
 from turnout.operators.joins import join_lookup
-from turnout.sources.tables import read_table
+from turnout.sources.tables import FILE_STAMPS, NO_ARRIVAL, Downloads
 from turnout.workspace import materialize, spread
 
 # The properties that name a feature in each kind of file, and the column that each one fills.
@@ -41,18 +41,17 @@ _COORDINATES = """
 
 
 def download_lines(files: DataFrame, kind: str = "county_shapes") -> DataFrame:
-    """Columns file_id, published, line_no and line, for the downloads of this kind."""
+    """Columns file_id, published, arrival, line_no and line, for the downloads of this kind."""
     of_kind = spread(files.where(F.col("kind") == kind))
     lines = of_kind.select("file_id", "published", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no") + 1)
+    return lines.selectExpr("file_id", "published", NO_ARRIVAL, "line_no + 1 AS line_no", "line")
 
 
 def read_line_folder(spark: SparkSession, path: str) -> DataFrame:
     """The same for a folder of plain files. A file may be of any size, since tasks read and number it in blocks."""
     lines = materialize(
         spark.read.text(path, lineSep="\n").selectExpr(
-            "xxhash64(_metadata.file_path) AS file_id",
-            "date(_metadata.file_modification_time) AS published",
+            *FILE_STAMPS,
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS line",
@@ -61,14 +60,7 @@ def read_line_folder(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("file_id", "block").agg(F.max("serial").alias("last"), F.count("*").alias("count"))
     shift = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("last")
     numbered = join_lookup(spread(lines), materialize(blocks.withColumn("shift", shift)), ["file_id", "block"])
-    return numbered.selectExpr("file_id", "published", "int(serial + shift) AS line_no", "line")
-
-
-def read_lines(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
-    """The lines of the files in ``folder`` if that is given, else of the downloads of this kind."""
-    if folder:
-        return read_line_folder(spark, folder)
-    return download_lines(read_table(spark, data_dir, "lookup_files"), kind)
+    return numbered.selectExpr("file_id", "published", "arrival", "int(serial + shift) AS line_no", "line")
 
 
 def boundary_features(lines: DataFrame, kind: str = "county_shapes") -> DataFrame:
@@ -88,6 +80,7 @@ def boundary_features(lines: DataFrame, kind: str = "county_shapes") -> DataFram
     return features.select(
         "file_id",
         "published",
+        "arrival",
         "line_no",
         *[F.col("codes")[name].alias(column) for name, column in codes.items()],
         "status",
@@ -96,8 +89,9 @@ def boundary_features(lines: DataFrame, kind: str = "county_shapes") -> DataFram
     )
 
 
-def screen_boundaries(lines: DataFrame, kind: str) -> DataFrame:
+def screen_boundaries(spark: SparkSession, downloads: Downloads, kind: str) -> DataFrame:
     """The features, with the text of each line that is not ok in its ``rejection``."""
+    lines = download_lines(downloads, kind) if isinstance(downloads, DataFrame) else read_line_folder(spark, downloads)
     rejection = F.expr("IF(status = 'ok', NULL, struct(file_id, line_no, status AS reason, line))")
     return boundary_features(lines, kind).withColumn("rejection", rejection).drop("line")
 

@@ -1,7 +1,8 @@
 """Downloaded CSV corrections to the lookup tables.
 
-Each file has its own column order, and Spark's CSV source matches columns by position. So a file is held
-as one text value, cut into records in the JVM, and its fields are picked by header name.
+Each file has its own column order, and Spark's CSV source matches columns by position. So a file is cut into
+records, and its fields are picked by header name. A row of the table is cut in one go; a plain file, which may be
+of any size, is cut block by block.
 """
 
 from collections.abc import Mapping
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from turnout.functions import ColumnOrName
 from turnout.functions.numbers import parse_number
 from turnout.functions.text import null_if_empty
+from turnout.operators.joins import join_lookup
 from turnout.settings import MISSING_TEXT
-from turnout.sources.tables import read_table
-from turnout.workspace import spread
+from turnout.sources.csv_blocks import FIELD, split_records
+from turnout.sources.tables import NO_ARRIVAL, Downloads, read_table
+from turnout.workspace import materialize, spread
 
 # The header names in each kind of file, and the column that each one fills.
 ZIP_LOOKUP_HEADERS = {"Zipcode": "zip", "City": "zip_city", "State": "zip_state", "Lat": "lat", "Long": "lon"}
@@ -26,29 +29,18 @@ REGION_CODE_HEADERS = {
     "county_code": "county_code",
     "county": "county",
 }
+HEADERS = {"zip_lookup": ZIP_LOOKUP_HEADERS, "zip_county": CROSSWALK_HEADERS, "region_codes": REGION_CODE_HEADERS}
 
-# A field is either wholly quoted, or runs to the next comma or line end.
-_FIELD = r'(?: *+"(?:[^"]++|"")*+" *+(?![^,\r\n])|[^,\r\n]*+)'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
 
 
-def read_lookup_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A folder of downloads of one kind, in the layout of ``lookup_files``. Ids hash the file paths."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(kind).alias("kind"),
-        F.to_date("modificationTime").alias("published"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def read_downloads(spark: SparkSession, data_dir: str, folder: str | None, kind: str) -> DataFrame:
-    """The downloads from ``folder``, all of this kind, if that is given. Otherwise their whole table."""
-    return read_lookup_folder(spark, folder, kind) if folder else read_table(spark, data_dir, "lookup_files")
+def read_downloads(spark: SparkSession, data_dir: str, folder: str | None) -> Downloads:
+    """The ``folder`` if that is given, and otherwise the whole table of downloads."""
+    return str(folder) if folder else read_table(spark, data_dir, "lookup_files")
 
 
 def _fields(record: ColumnOrName) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
 
 
 def _value(field: Column) -> Column:
@@ -58,28 +50,52 @@ def _value(field: Column) -> Column:
     return F.nullif(null_if_empty(text), F.lit(MISSING_TEXT))
 
 
+def _with_places(files: DataFrame, header: Column, headers: Mapping[str, str]) -> DataFrame:
+    """Add ``places``: where the header has each of the wanted names, or -1."""
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in headers])
+    return files.withColumn("names", F.transform(_fields(header), _value)).withColumn("places", places).drop("names")
+
+
+def _picked(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    values = [
+        _value(F.get("fields", F.col("places")[place])).alias(column) for place, column in enumerate(headers.values())
+    ]
+    return records.withColumn("fields", _fields("record")).select(*records.drop("places", "record").columns, *values)
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    return records.withColumns({name: parse_number(name) for name in ("lat", "lon") if name in records.columns})
+
+
 def csv_records(files: DataFrame, kind: str, headers: Mapping[str, str]) -> DataFrame:
     """One all-text row per record of the files of this kind, with file_id, published and record_no."""
     records = F.regexp_extract_all(F.ltrim("body", F.lit("\ufeff")), F.lit(_RECORD), 0)
-    places = {
-        f"{column}_place": F.array_position("header", name).cast("int") - 1 for name, column in headers.items()
-    }
-    rows = (
-        spread(files.where(F.col("kind") == kind))
-        .select("file_id", "published", records.alias("records"))
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _value))
-        .withColumns(places)
-        .selectExpr("file_id", "published", *places, "posexplode_outer(records) AS (record_no, record)")
-        .where("record_no > 0")
-        .withColumn("fields", _fields("record"))
+    cut = spread(files.where(F.col("kind") == kind)).select("file_id", "published", records.alias("records"))
+    rows = _with_places(cut, F.get("records", 0), headers).selectExpr(
+        "file_id", "published", "places", "posexplode_outer(records) AS (record_no, record)"
     )
-    values = [_value(F.get("fields", f"{column}_place")).alias(column) for column in headers.values()]
-    return rows.select("file_id", "published", "record_no", *values)
+    return _picked(rows.where("record_no > 0"), headers)
+
+
+def csv_file_records(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
+    """The same for a plain file or a folder of them, with each file's ``arrival``."""
+    files, records = split_records(spark, path)
+    headed = materialize(_with_places(files, F.col("header"), headers).drop("header"))
+    return _picked(join_lookup(records, headed, ["file_id"], "inner"), headers)
+
+
+def lookup_records(spark: SparkSession, downloads: Downloads, kind: str) -> DataFrame:
+    """The typed records for the lookup ``kind``, after file_id, published, arrival and record_no."""
+    if isinstance(downloads, DataFrame):
+        records = csv_records(downloads, kind, HEADERS[kind]).selectExpr("*", NO_ARRIVAL)
+    else:
+        records = csv_file_records(spark, downloads, HEADERS[kind])
+    stamps = ["file_id", "published", "arrival", "bigint(record_no) AS record_no"]
+    return _typed(records).selectExpr(*stamps, *HEADERS[kind].values())
 
 
 def zip_lookup_records(files: DataFrame) -> DataFrame:
-    records = csv_records(files, "zip_lookup", ZIP_LOOKUP_HEADERS)
-    return records.withColumns({"lat": parse_number("lat"), "lon": parse_number("lon")})
+    return _typed(csv_records(files, "zip_lookup", ZIP_LOOKUP_HEADERS))
 
 
 def crosswalk_records(files: DataFrame) -> DataFrame:

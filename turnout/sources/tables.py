@@ -36,6 +36,17 @@ SCHEMAS = {
     "zcta_shapes": f"zip string, geometry {SHAPE_TYPE}",
 }
 
+# What tells plain files apart and puts them in order. A download from the table has a date but no ``arrival``.
+FILE_STAMPS = (
+    "xxhash64(_metadata.file_path) AS file_id",
+    "date(_metadata.file_modification_time) AS published",
+    "struct(_metadata.file_modification_time AS time, _metadata.file_path AS path) AS arrival",
+)
+NO_ARRIVAL = "cast(NULL AS struct<time:timestamp, path:string>) AS arrival"
+
+# Downloaded files: rows in the layout of ``lookup_files``, or the path of one plain file or a folder of them.
+Downloads = DataFrame | str
+
 
 class InputError(ValueError):
     """An input table is missing, or lacks a column of the expected type."""
