@@ -1,4 +1,4 @@
-"""Coordinate systems: longitude and latitude in, the mainland map's equal-area metres out."""
+"""Coordinate systems: from longitude and latitude to the mainland map's equal-area metres, and back."""
 
 import math
 from dataclasses import dataclass
@@ -14,6 +14,9 @@ NAD83 = 4269
 WGS84 = 4326
 CONUS_ALBERS = 5070
 
+# Each of Newton's steps doubles the right digits of a latitude, and the sphere's answer starts with two.
+_NEWTON_STEPS = 4
+
 
 @dataclass(frozen=True)
 class Albers:
@@ -35,8 +38,10 @@ class Albers:
 
     def _zone_area(self, lat, maths=math):
         """Snyder's q, for a number or, with ``maths=F``, for a column."""
+        return self._area_below(maths.sin(maths.radians(lat)), maths)
+
+    def _area_below(self, sine, maths):
         e = self._eccentricity
-        sine = maths.sin(maths.radians(lat))
         return (1 - e**2) * (sine / (1 - e**2 * sine * sine) + maths.atanh(e * sine) / e)
 
     def _parallel_radius(self, lat: float) -> float:
@@ -44,20 +49,48 @@ class Albers:
         angle = math.radians(lat)
         return math.cos(angle) / math.sqrt(1 - (self._eccentricity * math.sin(angle)) ** 2)
 
-    def project(self, lon: ColumnOrName, lat: ColumnOrName) -> Column:
-        """The point in metres. Longitude is measured the short way from the origin."""
+    @property
+    def _cone(self) -> tuple[float, float]:
+        """Snyder's n and C."""
         m1, m2 = map(self._parallel_radius, self.parallels)
         q1, q2 = map(self._zone_area, self.parallels)
         cone = (m1**2 - m2**2) / (q2 - q1)
+        return cone, m1**2 + cone * q1
+
+    def _radius(self, lat, maths=math):
+        """Snyder's rho: how far a parallel lies from the tip of the cone."""
+        cone, height = self._cone
+        return self.semi_major_axis / cone * maths.sqrt(height - cone * self._zone_area(lat, maths))
+
+    def project(self, lon: ColumnOrName, lat: ColumnOrName) -> Column:
+        """The point in metres. Longitude is measured the short way from the origin."""
+        angle = self._cone[0] * F.radians(_wrapped(as_column(lon) - self.origin_lon))
+        reach = self._radius(lat, F)
+        return point(reach * F.sin(angle), self._radius(self.origin_lat) - reach * F.cos(angle))
+
+    def unproject(self, x: ColumnOrName, y: ColumnOrName) -> Column:
+        """The point in degrees that projects to these metres; null if there is none.
+
+        Latitude has no closed form, so its sine is found by Newton's method.
+        """
+        (cone, height), e = self._cone, self._eccentricity
+        sign = math.copysign(1, cone)
+        east, south = sign * as_column(x), sign * (self._radius(self.origin_lat) - as_column(y))
+        turn = F.degrees(F.atan2(east, south)) / cone
+        wanted = (height - (F.hypot(east, south) * cone / self.semi_major_axis) ** 2) / cone
+
+        def improve(sine: Column, _step: Column) -> Column:
+            slope = 2 * (1 - e**2) / (1 - e**2 * sine * sine) ** 2
+            return sine + (wanted - self._area_below(sine, F)) / slope
+
+        sine = F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), wanted / 2, improve)
+        lat = F.degrees(F.asin(F.least(F.greatest(sine, F.lit(-1.0)), F.lit(1.0))))
+        is_on_globe = (F.abs(wanted) <= self._zone_area(90) + 1e-12) & (F.abs(turn) <= 180 + 1e-9)
+        return F.when(is_on_globe, point(_wrapped(turn + self.origin_lon), lat))
 
-        def radius(latitude, maths):
-            height = m1**2 + cone * q1 - cone * self._zone_area(latitude, maths)
-            return self.semi_major_axis / cone * maths.sqrt(height)
 
-        east = as_column(lon) - self.origin_lon
-        angle = cone * F.radians(east - 360 * F.floor((east + 180) / 360))
-        reach = radius(lat, F)
-        return point(reach * F.sin(angle), radius(self.origin_lat, math) - reach * F.cos(angle))
+def _wrapped(lon: Column) -> Column:
+    return lon - 360 * F.floor((lon + 180) / 360)
 
 
 def transform_shape(shape: ColumnOrName, source: int, target: int) -> Column:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.geometry import vertices
+from turnout.functions.projection import Albers
 from turnout.functions.text import county_id
-from turnout.operators.addresses import households_per_zip, located
+from turnout.operators.addresses import COUNTY, households_per_zip, located
 from turnout.operators.centres import geometric_medians
 from turnout.operators.clusters import k_means
 from turnout.operators.components import connected_components
 from turnout.operators.joins import join_lookup
-from turnout.operators.places import households_per_county
+from turnout.operators.places import households_per_county, with_county_names, with_covering_counties
 from turnout.operators.spatial import weights_within
 from turnout.plans.maps import mainland_metres
 from turnout.settings import HOME_COUNTRY
@@ -95,3 +96,12 @@ def find_hubs(address_points: DataFrame, hubs: int, seed: int) -> DataFrame:
 def audience_hubs(spark: SparkSession, data_dir: str, hubs: int = 12, seed: int = 0) -> DataFrame:
     """Cluster the geocoded mainland addresses into regional hubs."""
     return find_hubs(read_table(spark, data_dir, "address_points"), hubs, seed)
+
+
+def audience_hub_places(spark: SparkSession, data_dir: str, hubs: int = 12, seed: int = 0) -> DataFrame:
+    """Give the regional hubs in degrees, each with the county that it lies in, if any."""
+    address_points, shapes, codes = read_tables(spark, data_dir, "address_points", "county_shapes", "region_codes")
+    in_degrees = find_hubs(address_points, hubs, seed).withColumn("place", Albers().unproject("x", "y"))
+    places = materialize(in_degrees.selectExpr("hub", "place.x AS lon", "place.y AS lat", "addresses"))
+    counties = with_covering_counties(places, shapes).selectExpr("*", "inline(array(array_min(covering)))")
+    return with_county_names(counties, codes, "state_name").select(*places.columns, *COUNTY, "county", "state")
