@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from turnout.operators.addresses import COUNTY, located
 from turnout.operators.joins import join_lookup
 from turnout.operators.spatial import per_covering_shape, with_covering_shapes
+from turnout.operators.sphere import with_covering_shapes_on_globe
 
 
 def with_town(rows: DataFrame, zip_lookup: DataFrame) -> DataFrame:
@@ -23,8 +24,10 @@ def in_listed_counties(rows: DataFrame, zip_county: DataFrame, how: str = "left"
     return join_lookup(rows, zip_county.select("zip", *COUNTY), ["zip"], how)
 
 
-def with_covering_counties(zip_points: DataFrame, county_shapes: DataFrame) -> DataFrame:
+def with_covering_counties(zip_points: DataFrame, county_shapes: DataFrame, spherical: bool = False) -> DataFrame:
     """Add the array of ``covering`` counties to rows with a ZIP's centre, of which each ZIP has few."""
+    if spherical:
+        return with_covering_shapes_on_globe(zip_points, county_shapes, COUNTY)
     return with_covering_shapes(zip_points, county_shapes, COUNTY, few_points=True)
 
 
@@ -33,9 +36,11 @@ def counties_of_zip_centres(zip_lookup: DataFrame, county_shapes: DataFrame) ->
     return per_covering_shape(with_covering_counties(zip_lookup, county_shapes)).select("zip", *COUNTY)
 
 
-def in_covering_counties(rows: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame) -> DataFrame:
+def in_covering_counties(
+    rows: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, spherical: bool = False
+) -> DataFrame:
     """Copy each row into every county whose shape covers its ZIP's centre. Aggregate by ZIP first."""
-    covered = with_covering_counties(with_zip_point(rows, zip_lookup), county_shapes)
+    covered = with_covering_counties(with_zip_point(rows, zip_lookup), county_shapes, spherical)
     return per_covering_shape(covered).drop("lon", "lat")
 
 

@@ -9,11 +9,12 @@ from turnout.operators.addresses import ADDRESS, COUNTY, HOUSEHOLD, geocode, in_
 from turnout.operators.joins import join_lookup
 from turnout.operators.places import with_county_names
 from turnout.operators.spatial import common_areas, nearest_shape, per_covering_shape, with_covering_shapes
+from turnout.operators.sphere import with_covering_shapes_on_globe
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.editions import Output
 from turnout.sinks.text_files import write_point_features
 from turnout.sources.tables import read_tables
-from turnout.workspace import materialize, output_path
+from turnout.workspace import materialize, output_path, spread
 
 # Smaller overlaps are slivers from drawing ZIP areas and counties at different resolutions.
 MIN_AREA_SHARE = 0.001
@@ -57,6 +58,25 @@ def geocoded_households_by_county(spark: SparkSession, data_dir: str, home_count
     return count_points_by_county(domestic_points(registrations, address_points, home_country), *lookups)
 
 
+def compare_border_models(points: DataFrame, county_shapes: DataFrame) -> DataFrame:
+    """Each county's points with ``planar`` and with ``spherical`` borders, and how many the latter gain and lose."""
+    places = spread(materialize(located(points).groupBy("lon", "lat").count()))
+    on_plane = with_covering_shapes(places, county_shapes, COUNTY).withColumnRenamed("covering", "flat")
+    both = materialize(with_covering_shapes_on_globe(on_plane, county_shapes, COUNTY))
+    flat, curved = "array_contains(flat, county)", "array_contains(covering, county)"
+    tests = {"planar": flat, "spherical": curved, "gained": f"NOT {flat}", "lost": f"NOT {curved}"}
+    return (
+        both.selectExpr("*", "explode(array_union(flat, covering)) AS county")
+        .groupBy(*[f"county.{code}" for code in COUNTY])
+        .agg(*[F.expr(f"sum(IF({holds}, count, 0)) AS {name}") for name, holds in tests.items()])
+    )
+
+
+def spherical_county_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the geocoded addresses with borders as great circles, and show how that changes each county's count."""
+    return compare_border_models(*read_tables(spark, data_dir, "address_points", "county_shapes"))
+
+
 def compare_with_zip_areas(points: DataFrame, zcta_shapes: DataFrame) -> DataFrame:
     """Per typed ZIP, how many points lie inside its area, elsewhere in other areas only, or nowhere.
 

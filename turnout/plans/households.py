@@ -32,15 +32,21 @@ def count_by_city(per_zip: DataFrame, zip_lookup: DataFrame) -> DataFrame:
 
 
 def count_by_county(
-    per_zip: DataFrame, zip_lookup: DataFrame, county_shapes: DataFrame, region_codes: DataFrame
+    per_zip: DataFrame,
+    zip_lookup: DataFrame,
+    county_shapes: DataFrame,
+    region_codes: DataFrame,
+    spherical: bool = False,
 ) -> DataFrame:
     """Columns county, state and n, from ``households_per_zip``.
 
     A ZIP whose centre is on a border counts for each neighbour, and one outside all shapes for none. Counties
-    go by name, so namesakes within a state merge, as do all counties without a name.
+    go by name, so namesakes within a state merge, as do all counties without a name. Borders are straight in
+    longitude and latitude, or great circles if ``spherical``.
     """
-    placed = with_county_names(in_covering_counties(per_zip, zip_lookup, county_shapes), region_codes, "state_name")
-    return placed.groupBy("county", "state").agg(F.sum("households").alias("n"))
+    placed = in_covering_counties(per_zip, zip_lookup, county_shapes, spherical)
+    named = with_county_names(placed, region_codes, "state_name")
+    return named.groupBy("county", "state").agg(F.sum("households").alias("n"))
 
 
 def publish_counts(counts: DataFrame, output_dir: str | None, name: str, facts: Facts | None = None) -> DataFrame:
@@ -61,13 +67,17 @@ def households_by_city(
 
 
 def households_by_county(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, home_country: str = HOME_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    home_country: str = HOME_COUNTRY,
+    spherical: bool = False,
 ) -> DataFrame:
     """Count domestic households by the county that covers their ZIP's centre, and publish the workbook."""
     registrations, *lookups = read_tables(
         spark, data_dir, "registrations", "zip_lookup", "county_shapes", "region_codes"
     )
-    counts = count_by_county(households_per_zip(registrations, home_country), *lookups)
+    counts = count_by_county(households_per_zip(registrations, home_country), *lookups, spherical)
     return publish_counts(counts, output_dir, "counties")
 
 
