@@ -28,6 +28,7 @@ WITH_LARGE_ROUTES = [
     "registrations_upsert",
     "stream_households_by_county",
     "stream_signup_visits",
+    "widest_reach_events",
 ]
 
 
