@@ -19,7 +19,7 @@ from turnout.sources.tables import SCHEMAS, read_table, read_tables
 JOBS = jobs()
 
 # The jobs whose result has a fixed frame, and its number of rows.
-ROWS_WITHOUT_INPUT = {"address_loss_funnel": 9, "donation_drivers_fit": 4}
+ROWS_WITHOUT_INPUT = {"address_loss_funnel": 9, "donation_drivers_fit": 4, "geocode_holdout_error": 5}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -44,7 +44,11 @@ def plans_of_writes():
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "metrics_workbooks").mkdir()
+    (folder / "zip_lookup_release.csv").write_text("Zipcode\n")
+    (folder / "zip_county_release.csv").write_text("ZCTA5,STATE,COUNTY\n")
+    return write_tables(folder, **dict.fromkeys(SCHEMAS, ()))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -16,6 +16,8 @@ from turnout.operators.groups import OrderedGroups, over_groups
 from turnout.settings import PROGRAMME_START
 from turnout.sinks.tables import publish_table
 from turnout.sources.tables import read_table
+from turnout.sources.workbook_source import read_workbook_rows
+from turnout.sources.workbooks import METRICS_SHEET
 
 # Each platform's column and display name, in the order of the chart's legend.
 PLATFORMS = {"facebook": "Facebook", "youtube": "Youtube", "zoom": "Zoom"}
@@ -59,6 +61,17 @@ def views_by_platform(spark: SparkSession, data_dir: str, start: date = PROGRAMM
     return platform_rows(read_metrics(spark, data_dir, start))
 
 
+def views_from_workbook_folder(
+    spark: SparkSession, data_dir: str, folder: str | None = None, start: date = PROGRAMME_START
+) -> DataFrame:
+    """Give the views per platform straight from a folder of workbooks, whose reader itself skips the early rows.
+
+    By default, the folder is metrics_workbooks in the input folder. Unusable workbooks give no rows.
+    """
+    wanted = F.col("event_date") >= F.lit(start)
+    return platform_rows(read_workbook_rows(spark, folder or f"{data_dir}/metrics_workbooks", METRICS_SHEET, wanted))
+
+
 def stack_views(views: DataFrame) -> DataFrame:
     """Add ymin and ymax to ``platform_rows``. A date's events pile up by name, each with Zoom lowest."""
 
