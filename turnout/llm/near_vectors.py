@@ -79,11 +79,9 @@ def near_duplicate_vectors(
     length, peers = per_block.agg(F.max("length"), F.max("peers")).first()
     tallies = link_nodes(nodes, Hashing.fitted(length or 1, peers or 1, min_cosine, recall, seed), min_cosine)
 
-    links = tallies.where("node != root").selectExpr("block", "node AS a", "root AS b").distinct()
     linked = store(
-        nodes.join(tallies.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+        nodes.join(_joined_up(tallies), "node", "left")
         .where("copies > 1 OR partners > 0")
-        .join(connected_components(links), "node", "left")
         .selectExpr("digest", "first_id", "copies - 1 + nvl(partners, 0) AS n_links", "nvl(component, node) AS group")
     )
     leaders = store(linked.groupBy("group").agg(F.min("first_id").alias("leader")))
@@ -127,6 +125,18 @@ def link_nodes(nodes: DataFrame, hashing: Hashing, min_cosine: float) -> DataFra
     return store(compared.unionByName(counted))
 
 
+def _joined_up(tallies: DataFrame) -> DataFrame:
+    """Each linked node's partners and component.
+
+    Nodes with a common root are connected already. So only the roots are searched, two of them being bridged where
+    a node has both, and a crowd of any size comes down to a few bridges.
+    """
+    summed = store(tallies.groupBy("node").agg(F.sum("partners").alias("partners"), F.min("root").alias("first")))
+    bridges = tallies.join(summed, "node").where("root != first").selectExpr("block", "root AS a", "first AS b")
+    merged = store(connected_components(bridges.distinct()).toDF("first", "component"))
+    return join_lookup(summed, merged, ["first"]).selectExpr("node", "partners", "nvl(component, first) AS component")
+
+
 def _units(rows: pa.RecordBatch | pa.Table, length: int) -> np.ndarray:
     return unit_vectors(as_matrix(rows["vector"], length, float))
 
