@@ -164,7 +164,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, same_label: bool) -> D
         return _Shard(rows, directory.value).answer(asked, k, same_label)
 
     def by_shard(rows: DataFrame):
-        return rows.repartition(max(2 * shards - 1, 1), "shard").groupBy("shard")
+        return rows.repartitionById(max(shards, 1), "shard").groupBy("shard")
 
     def search_block(block: int) -> DataFrame:
         asked, best, wave = queries.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block), None, range(1)
