@@ -14,7 +14,7 @@ shards at a time, but never to one that their windows so far rule out.
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
 
 import numpy as np
@@ -158,10 +158,11 @@ def search(index: MultiIndex, queries: DataFrame, k: int, same_label: bool) -> D
     """
     spark, shards = queries.sparkSession, index.directory.shards
     blocks = queries.count() // QUERY_BLOCK.value(spark) + 1
-    directory = spark.sparkContext.broadcast(index.directory)
+    # A broadcast does not carry classes along, and executors need not have this package.
+    fields = spark.sparkContext.broadcast(asdict(index.directory))
 
     def in_shard(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        return _Shard(rows, directory.value).answer(asked, k, same_label)
+        return _Shard(rows, Directory(**fields.value)).answer(asked, k, same_label)
 
     def by_shard(rows: DataFrame):
         return rows.repartitionById(max(shards, 1), "shard").groupBy("shard")
@@ -169,7 +170,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, same_label: bool) -> D
     def search_block(block: int) -> DataFrame:
         asked, best, wave = queries.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block), None, range(1)
         while best is None or wave.start < shards:
-            routed = _route(asked if best is None else _narrowed(asked, best, k), directory, wave)
+            routed = _route(asked if best is None else _narrowed(asked, best, k), fields, wave)
             hits = by_shard(index.rows).cogroup(by_shard(routed)).applyInArrow(in_shard, _HITS)
             known = hits if best is None else hits.unionByName(best.drop("rank"))
             best = store(top_per_key(known, ["query", "window"], [F.desc("score"), "id"], k, "rank"))
@@ -179,7 +180,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, same_label: bool) -> D
     try:
         return reduce(DataFrame.unionByName, map(search_block, range(blocks)))
     finally:
-        directory.destroy()
+        fields.destroy()
 
 
 def multi_sequence(first: list[float], second: list[float]) -> Iterator[tuple[float, int, int]]:
@@ -216,15 +217,16 @@ def _narrowed(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
     return queries.join(full, "query", "left").withColumn("lows", raised).drop("floors")
 
 
-def _route(queries: DataFrame, directory: Broadcast, wave: range) -> DataFrame:
+def _route(queries: DataFrame, fields: Broadcast, wave: range) -> DataFrame:
     """Copy each query to the shards that take these places in its order of promise, if they can reach a window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = 100_000 // min(len(wave), directory.value.shards + 1) + 1
+        directory = Directory(**fields.value)
+        step = 100_000 // min(len(wave), directory.shards + 1) + 1
         for batch in (whole[low : low + step] for whole in batches for low in range(0, len(whole), step)):
-            targets, vectors = [], as_matrix(batch["vector"], directory.value.length)
+            targets, vectors = [], as_matrix(batch["vector"], directory.length)
             for vector, lows, highs in zip(vectors, batch["lows"].to_pylist(), batch["highs"].to_pylist()):
-                least, most = directory.value.shard_bounds(vector)
+                least, most = directory.shard_bounds(vector)
                 due = np.argsort(-most, kind="stable")[wave.start : wave.stop]
                 reaches = (most[due, None] >= lows) & (least[due, None] <= highs) & np.less_equal(lows, highs)
                 targets.append(due[reaches.any(axis=1)].astype(np.int32))
