@@ -18,6 +18,7 @@ from tests.support import (
 )
 from turnout.catalogue import jobs, statements
 from turnout.sinks.editions import OwnParts
+from turnout.sinks.tables import DailyTable
 from turnout.sources.tables import read_tables, stream_table
 from turnout.streaming.counties import LiveCountyHouseholds
 from turnout.streaming.feed import LiveFeedRecords
@@ -106,7 +107,7 @@ def test_a_late_row_joins_two_visits_across_midnight(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["stream_daily_signups", "stream_signup_visits", "stream_feed_ingest"])
-def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, name):
+def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path, capsys, name):
     def deliver(days, minute: int) -> None:
         times = {60 * day + minute: datetime(2020, 1, 1, 12, minute) + timedelta(day) for day in days}
         signup = ("A", None, 1, "1 Elm", None, None, "00501", US)
@@ -114,16 +115,33 @@ def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, name):
         body = '{{"value": [{{"DateChanged": "{}"}}]}}'
         add_file(tmp_path, "feed_responses", [(number, time, body.format(time)) for number, time in times.items()])
 
-    deliver(range(40), 0)
+    deliver(range(100), 0)
     jobs()[name](spark, tmp_path, tmp_path)
-    deliver([2, 39, 40], 10)
+    deliver([2, 99, 100], 10)
     with written_frames() as frames:
         result = jobs()[name](spark, tmp_path, tmp_path)
     history = [file for rows in frames for file in rows.inputFiles() if "/_parts/" in file]
-    assert {re.search("on=([0-9-]+)", file)[1] for file in history} == {"2020-01-03", "2020-02-09"}
+    assert {re.search("on=([0-9-]+)", file)[1] for file in history} == {"2020-01", "2020-04"}
+    for rows in frames:
+        rows.explain("formatted")
+    pushed = ",".join(re.findall(r"PushedFilters: .*In\(day, \[(.*?)\]", capsys.readouterr().out))
+    assert set(pushed.split(",")) == {"2020-01-03", "2020-04-09", "2020-04-10"}
     assert_matches_sql(result, tmp_path, statements()[name])
 
 
+def test_a_year_of_history_takes_a_file_a_month_and_daily_folders_stay_readable(spark, tmp_path):
+    year = spark.range(366).selectExpr("id", "date_add(DATE '2020-01-01', int(id)) AS day")
+    table = DailyTable(spark, str(tmp_path), year.schema)
+    table.append(year)
+    assert len(table.read().inputFiles()) == 12
+
+    by_day = table.new_part()
+    year.where("id < 3").selectExpr("*", "day AS `on`").write.partitionBy("on").parquet(table.path_of(by_day))
+    table.publish([*table.parts, by_day])
+    assert_same_rows(table.on_days_of(year.where("id IN (1, 70)")).read().select("id"), [(1,), (1,), (70,)])
+    assert table.on_days_of(year.limit(0)).read().isEmpty()
+
+
 def test_a_running_stream_clears_away_only_the_parts_that_it_wrote(spark, tmp_path):
     tables = messy_world.tables(size=200)
     data_dir = write_tables(tmp_path, **tables | {"registrations": tables["registrations"][::7]})

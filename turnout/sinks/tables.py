@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnout.files import Folder
 from turnout.operators.groups import latest_per_key
 from turnout.operators.joins import join_on
-from turnout.operators.skew import shuffle_partitions
 from turnout.sinks.editions import Facts, Output
 from turnout.workspace import output_path, small_table
 
@@ -124,33 +124,36 @@ class SortedTable(KeyedTable):
 
 
 class DailyTable(Table):
-    """A table with a folder for each value of its column ``day``, which is never null."""
+    """A table in order of its column ``day``, which is never null, with a folder for each month."""
 
     _days: Sequence[date] | None = None
 
     def on_days_of(self, rows: DataFrame) -> Self:
-        """A view that opens only the folders of the days that occur in ``rows``."""
+        """A view of the days that occur in ``rows``. It opens only their months, and its scan skips the other days."""
         view = copy(self)
         view._days = [day for (day,) in rows.select("day").distinct().collect()]
         return view
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        folders = [self.place_of(part) for part in parts]
+        folders, is_wanted = list(map(self.path_of, parts)), "true"
         if self._days is not None:
-            folders = list(filter(self.folder.has, (f"{part}/on={day}" for part in folders for day in self._days)))
+            # Parts that were stored with a folder per day stay readable.
+            names = {f"on={period}" for day in map(str, self._days) for period in (day[:7], day)}
+            folders = [f"{part}/{on}" for part in folders for on in Folder(self.spark, part).names() if on in names]
+            is_wanted = f"day IN ({', '.join(f"DATE '{day}'" for day in self._days)})"
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self.path_of, folders)) if folders else super()._scan([])
+        return reader.parquet(*folders).where(is_wanted) if folders else super()._scan([])
 
     def _write(self, rows: DataFrame) -> str:
-        part, rows = self.new_part(), rows.selectExpr(*self._columns(), "day AS `on`")
+        part, rows = self.new_part(), rows.selectExpr(*self._columns(), "left(string(day), 7) AS `on`")
         # The hash lets a busy day be written by several tasks.
-        by_day = rows.repartitionByRange(shuffle_partitions(rows), "day", F.xxhash64(*self._columns()))
+        by_day = rows.repartitionByRange("day", F.xxhash64(*self._columns())).sortWithinPartitions("on", "day")
         by_day.write.partitionBy("on").parquet(self.path_of(part))
         return part
 
 
 class DailyKeyedTable(KeyedTable, DailyTable):
-    """A keyed table with a folder per day. The day must be one of the keys."""
+    """A keyed table in order of day, which must be one of the keys."""
 
 
 class TallyTable(Table):

@@ -1,7 +1,7 @@
 """Visits: runs of one household's sign-ups with no long pause between them.
 
 Spark's session windows either drop late rows or rewrite all sessions in every batch. Here the sign-ups are
-stored, and a batch redoes only the visits that its rows may extend or bridge. Both tables have a folder per
+stored, and a batch redoes only the visits that its rows may extend or bridge. Both tables are in order of
 day, and a visit is filed under each day that it touches, so a batch reads no other days than those.
 """
 
