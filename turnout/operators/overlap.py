@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from turnout.operators.joins import join_lookup
 from turnout.operators.skew import shuffle_partitions
-from turnout.workspace import cores, materialize
+from turnout.workspace import cores, materialize, spread
 
 # A member of more sets than this has its work cut into tiles of about this size.
 TILE_SIZE = 256
 
 # How many of the busiest such members are counted by intersection. All others go through tiles.
-HUBS = 256
+HUBS = 1024
 
 
 def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE, hubs: int = HUBS) -> DataFrame:
@@ -32,23 +32,40 @@ def shared_members(memberships: DataFrame, tile_size: int = TILE_SIZE, hubs: int
     if busy.isEmpty():
         return _total(_meetings(memberships)).where("shared >= 2")
 
-    hub_members = materialize(busy.orderBy(F.desc("sets"), "member").limit(hubs))
+    busiest = busy.orderBy(F.desc("sets"), "member").limit(hubs)
+    hub_members = materialize(busiest.withColumn("hub", F.monotonically_increasing_id()))
     in_hubs = join_lookup(memberships, hub_members, ["member"], "inner")
-    busiest_first = F.sort_array(F.collect_list(F.struct("sets", "member")), asc=False)["member"]
-    hubs_of = materialize(in_hubs.groupBy("set_id").agg(busiest_first.alias("hubs")))
-    proposing = hubs_of.selectExpr("explode(slice(hubs, 2, size(hubs))) AS member", "set_id", "0 AS weight")
+    hubs_of = materialize(in_hubs.groupBy("set_id").agg(F.sort_array(F.collect_list("hub")).alias("hubs")))
 
-    counting = memberships.withColumn("weight", F.lit(1))
     others = materialize(busy.join(hub_members, "member", "anti"))
-    tiled = join_lookup(counting, others, ["member"], "semi").unionByName(proposing)
+    counting = join_lookup(memberships, others, ["member"], "semi").withColumn("weight", F.lit(1))
     meetings = _meetings(join_lookup(memberships, busy, ["member"], "anti"))
-    pairs = _total(meetings.unionByName(_tiled_meetings(materialize(tiled), tile_size)))
+    for tiled in map(materialize, (counting, _proposals(hubs_of))):
+        if not tiled.isEmpty():
+            meetings = meetings.unionByName(_tiled_meetings(tiled, tile_size))
+    pairs = _total(meetings)
     for end in "ab":
         pairs = join_lookup(pairs, hubs_of.toDF(end, f"hubs_{end}"), [end])
     with_hubs = "shared + coalesce(array_size(array_intersect(hubs_a, hubs_b)), 0) AS shared"
     return pairs.selectExpr("a", "b", with_hubs).where("shared >= 2")
 
 
+def _proposals(hubs_of: DataFrame) -> DataFrame:
+    """Memberships of weight 0, through which any two sets with two hubs in common meet.
+
+    A hub can propose its sets with each busier hub apart. Every such meeting is a result, but hubs that are much
+    alike repeat them. Or it proposes them all together, under the partner -1. Each hub takes the cheaper way.
+    """
+    hubs = hubs_of.selectExpr("set_id", "hubs", "posexplode(hubs) AS (place, hub)").where("place > 0")
+    ways = hubs.selectExpr("set_id", "hub", "explode(slice(hubs, 1, place) || array(-1L)) AS partner")
+    ways = ways.withColumn("apart", F.col("partner") >= 0)
+    sizes = ways.groupBy("hub", "apart", "partner").count()
+    costs = sizes.groupBy("hub", "apart").agg(F.expr("sum(count * (count + 1D)) AS cost"))
+    chosen = materialize(costs.groupBy("hub").agg(F.min_by("apart", "cost").alias("apart")))
+    taken = join_lookup(ways, chosen, ["hub", "apart"], "semi")
+    return taken.selectExpr("struct(hub, partner) AS member", "set_id", "0 AS weight")
+
+
 def _meetings(memberships: DataFrame) -> DataFrame:
     """For members of few sets, whose sets make a single tile."""
     lists = memberships.groupBy("member").agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
@@ -75,7 +92,7 @@ def _tiled_meetings(memberships: DataFrame, tile_size: int) -> DataFrame:
         .selectExpr("weight", "one", "explode(columns) AS another")
         .selectExpr("least(one, another) AS a", "greatest(one, another) AS b", "weight")
     )
-    return _within(strips).unionByName(across)
+    return _within(spread(strips)).unionByName(across)
 
 
 def _within(lists: DataFrame) -> DataFrame:
