@@ -60,6 +60,15 @@ def test_ties_window_ends_and_scores_of_zero_or_less(spark, settings):
     assert_same_rows(mine_negatives(embeddings(spark, rows), F.col("vec_id") % 2 == 0), expected)
 
 
+@pytest.mark.parametrize("magnitude", [2**13, 2**28])
+def test_scores_too_large_for_a_float_stay_exact(spark, magnitude):
+    draw = np.random.default_rng(4)
+    vectors, labels = draw.integers(-magnitude, magnitude, (120, 4)) / 256, draw.integers(3, size=120)
+    rows = list(zip(range(120), vectors.tolist(), labels.tolist()))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert_same_rows(mine_negatives(table, F.col("vec_id") % 10 == 0), by_brute_force(rows, 10))
+
+
 def test_odd_rows(spark):
     expected = by_brute_force(ODD_VECTORS, 1)
     assert expected

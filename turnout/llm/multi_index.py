@@ -40,7 +40,9 @@ _CELL_ROWS, _MAX_ENTRIES = 64, 1024
 _FITTING_ROUNDS = 8
 _MIN_SHARD_ROWS = 2_000
 _WAVE_GROWTH = 16
-_FIRST_VISIT_ROWS = 256
+
+# Visited rows are scored in lots that double in size, as long as they fit a processor's cache.
+_FIRST_VISIT_ROWS, _LAST_VISIT_ROWS = 256, 4096
 
 _HITS = "query long, window int, id long, score long"
 
@@ -187,12 +189,14 @@ def multi_sequence(first: list[float], second: list[float]) -> Iterator[tuple[fl
     """The sums of one value from each of two falling lists, greatest first, with the two places."""
     heap = [(-first[0] - second[0], 0, 0)]
     while heap:
-        negated, i, j = heapq.heappop(heap)
+        negated, i, j = heap[0]
         yield -negated, i, j
+        if j + 1 < len(second):
+            heapq.heapreplace(heap, (-first[i] - second[j + 1], i, j + 1))
+        else:
+            heapq.heappop(heap)
         if j == 0 and i + 1 < len(first):
             heapq.heappush(heap, (-first[i + 1] - second[0], i + 1, 0))
-        if j + 1 < len(second):
-            heapq.heappush(heap, (-first[i] - second[j + 1], i, j + 1))
 
 
 def _fit_codebook(points: np.ndarray, entries: int) -> np.ndarray:
@@ -236,6 +240,12 @@ def _route(queries: DataFrame, fields: Broadcast, wave: range) -> DataFrame:
     return queries.mapInArrow(run, queries.withColumn("shard", F.lit(0)).schema)
 
 
+def _exact_type(rows: np.ndarray, queries: np.ndarray) -> type:
+    """The fastest type that holds every partial sum of an inner product of these whole numbers exactly."""
+    reach = int(np.abs(rows).max(initial=0)) * int(np.abs(queries).sum(axis=1).max(initial=0))
+    return np.float32 if reach <= 2**24 else np.float64 if reach <= 2**53 else np.int64
+
+
 class _Shard:
     """The search within one task. Rows are kept in order of cell."""
 
@@ -249,20 +259,21 @@ class _Shard:
 
     def answer(self, queries: pa.Table, k: int, same_label: bool) -> pa.Table:
         hits, vectors = [np.empty((4, 0), np.int64)], as_matrix(queries["vector"], self._directory.length)
+        matrix = self._vectors.astype(_exact_type(self._vectors, vectors), copy=False)
         for vector, query in zip(vectors, queries.drop_columns("vector").to_pylist() if self._members else []):
-            for window, found in enumerate(self._best(vector, query, k, same_label)):
+            for window, found in enumerate(self._best(matrix, vector, query, k, same_label)):
                 hits.append(np.vstack([np.tile([[query["query"]], [window]], found.shape[1]), found]))
         query, window, ids, scores = np.hstack(hits)
         return pa.table({"query": query, "window": window.astype(np.int32), "id": ids, "score": scores})
 
-    def _best(self, vector: np.ndarray, query: dict, k: int, same_label: bool) -> list[np.ndarray]:
+    def _best(self, matrix: np.ndarray, vector: np.ndarray, query: dict, k: int, same_label: bool) -> list[np.ndarray]:
         """For each window, the ids above the scores of its best rows."""
         floors, highs = query["lows"], query["highs"]
         best = [np.empty((2, 0), np.int64)] * len(floors)
         for rows in self._visit(vector, floors, highs):
             is_alike = self._labels[rows] == query["label"]
             rows = rows[is_alike & (self._ids[rows] != query["id"]) if same_label else ~is_alike]
-            scores = self._vectors[rows] @ vector
+            scores = np.einsum("rd,d->r", matrix.take(rows, axis=0), vector.astype(matrix.dtype)).astype(np.int64)
             for window, high in enumerate(highs):
                 if len(inside := np.flatnonzero((scores >= floors[window]) & (scores <= high))):
                     found = np.hstack([best[window], [self._ids[rows[inside]], scores[inside]]])
@@ -275,17 +286,21 @@ class _Shard:
         """The rows of the cells that can reach a window, in ever larger lots. The caller raises ``floors``."""
         least, most = self._directory.half_bounds(vector)
         first, second = (used[np.argsort(-bounds[used])] for used, bounds in zip(self._entries, most))
-        lows, cells = (least[0][first].tolist(), least[1][second].tolist()), (first.tolist(), second.tolist())
-        waiting, held, lot = [], 0, _FIRST_VISIT_ROWS
+        first_lows, second_lows = least[0][first].tolist(), least[1][second].tolist()
+        bases, steps = (first * self._directory.entries).tolist(), second.tolist()
+        waiting, held, lot, next_floor = [], 0, _FIRST_VISIT_ROWS, math.inf
         for bound, i, j in multi_sequence(most[0][first].tolist(), most[1][second].tolist()):
-            uncertified = [high for floor, high in zip(floors, highs) if floor <= bound and floor <= high]
-            if not uncertified:
-                break
-            rows = self._members.get(cells[0][i] * self._directory.entries + cells[1][j])
-            if rows is not None and lows[0][i] + lows[1][j] <= max(uncertified):
+            # A window is certified only when the bound passes a floor, or when the floors have risen.
+            if bound < next_floor:
+                uncertified = [(floor, high) for floor, high in zip(floors, highs) if floor <= min(bound, high)]
+                if not uncertified:
+                    break
+                next_floor, ceiling = map(max, zip(*uncertified))
+            rows = self._members.get(bases[i] + steps[j])
+            if rows is not None and first_lows[i] + second_lows[j] <= ceiling:
                 waiting.append(rows)
                 if (held := held + len(rows)) >= lot:
                     yield np.concatenate(waiting)
-                    waiting, held, lot = [], 0, 2 * lot
+                    waiting, held, lot, next_floor = [], 0, min(2 * lot, _LAST_VISIT_ROWS), math.inf
         if waiting:
             yield np.concatenate(waiting)
