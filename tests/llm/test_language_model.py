@@ -91,6 +91,13 @@ def test_odd_rows_score_alike_when_nothing_is_broadcast(spark, settings, request
     assert_same_rows(language_model.score(docs, language_model.train(docs.where("doc_id != 9"))), usual)
 
 
+def test_the_job_scores_alike_with_a_filter_too_large_to_broadcast(spark, data_root, settings):
+    data_dir = str(data_root / "sf0.001")
+    usual = tuples(jobs.language_model_scores(spark, data_dir))
+    settings(language_model.FILTER_BROADCAST_BYTES.key, 0)
+    assert_same_rows(jobs.language_model_scores(spark, data_dir), usual)
+
+
 def test_a_published_model_scores_another_corpus(spark, tmp_path):
     trusted, crawl = documents(spark, chain_texts(1, 50)), documents(spark, [*chain_texts(2, 5), (None, None)])
     trusted.write.parquet(f"{tmp_path}/documents")

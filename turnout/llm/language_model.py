@@ -224,7 +224,9 @@ def _score_by_shuffle(rows: DataFrame, measured: Callable, measures: StructType,
     asked = questions.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
     answers = store(asked.applyInArrow(answer, "batch long, keys binary, levels binary"))
     answered = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
-    return answered.applyInArrow(finish, StructType([*measures]).add("score", "double"))
+    # Storing has made every kept column nullable, and Spark insists on the very type that it was promised.
+    as_stored = batches.schema["docs"].dataType.elementType
+    return answered.applyInArrow(finish, StructType([*as_stored]).add("score", "double"))
 
 
 def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
