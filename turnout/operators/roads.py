@@ -9,16 +9,20 @@ from turnout.operators.groups import OrderedGroups, over_groups
 from turnout.workspace import materialize
 
 
+def house_number() -> Column:
+    """The number of up to nine digits that the column address starts with, if there is one."""
+    return F.regexp_extract("address", r"(?s)\A([0-9]{1,9}) .*, ", 1).try_cast("int")
+
+
 def with_road(rows: DataFrame) -> DataFrame:
     """Add the house ``number`` that the column address starts with, and its ``road``. Without a number, both are null.
 
     A road is the line's words, town and state included, with the first five characters of its ZIP. So neither case
     and punctuation nor the spelling of the street type or an apartment's number make another road.
     """
-    number = F.regexp_extract("address", r"(?s)\A([0-9]{1,9}) .*, ", 1).try_cast("int")
     words = F.array_join(F.array_remove(street_words("address"), "apt"), " ")
     road = F.concat(words, F.lit(","), F.expr("left(substring_index(address, ', ', -1), 5)"))
-    return rows.withColumn("number", number).withColumn("road", F.when(F.isnotnull("number"), road))
+    return rows.withColumn("number", house_number()).withColumn("road", F.when(F.isnotnull("number"), road))
 
 
 def known_numbers(address_points: DataFrame) -> DataFrame:

@@ -1,19 +1,22 @@
-"""Points for the addresses that the geocoder's table lacks, and how far off such points are."""
+"""Points for the addresses that the geocoder's table lacks or has wrong, and how far off such points are."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.geometry import great_circle_km
-from turnout.functions.text import trim_space, zip5
+from turnout.functions.text import address_line, trim_space, zip5
 from turnout.operators.addresses import ADDRESS, located
 from turnout.operators.joins import join_lookup
 from turnout.operators.medians import exact_spread
+from turnout.operators.replies import MIN_STRAY_KM, MIN_WITNESSES, judge_replies, postal_areas, with_postal_area
 from turnout.operators.roads import between_neighbours, with_neighbours
 from turnout.plans.geocoding import geocode_addresses
 from turnout.settings import HOME_COUNTRY
+from turnout.sinks.editions import Output
 from turnout.sinks.tables import publish_table
+from turnout.sinks.text_files import write_point_features
 from turnout.sources.tables import read_tables
-from turnout.workspace import materialize, small_table
+from turnout.workspace import materialize, output_path, small_table
 
 # The ways of estimating a point, from the best to none at all.
 MATCH_LEVELS = ("interpolated", "road", "zip", "town", "none")
@@ -102,3 +105,70 @@ def holdout_errors(
 def geocode_holdout_error(spark: SparkSession, data_dir: str, home_country: str = HOME_COUNTRY) -> DataFrame:
     """Measure how far off each kind of estimated point is, by placing every geocoded address from the others."""
     return holdout_errors(*read_tables(spark, data_dir, "registrations", "address_points", "zip_lookup"), home_country)
+
+
+def _street_level(judged: DataFrame) -> DataFrame:
+    """The replies that nothing speaks against, in the layout of address_points."""
+    return judged.where("verdict IN ('sound', 'unchecked')").select("address", "lon", "lat")
+
+
+def geocoder_reply_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_stray_km: float = MIN_STRAY_KM
+) -> DataFrame:
+    """Find the geocoder's replies that lie far from their postal area, or that give several houses one point.
+
+    The others are published as trusted_address_points, which any job can read in place of address_points.
+    """
+    address_points, zip_lookup = read_tables(spark, data_dir, "address_points", "zip_lookup")
+    judged = judge_replies(address_points, postal_areas(address_points, zip_lookup), min_stray_km)
+    judged = publish_table(judged, output_dir, "judged_replies")
+    publish_table(_street_level(judged), output_dir, "trusted_address_points")
+    return judged
+
+
+def place_with_vetted_replies(
+    registrations: DataFrame,
+    address_points: DataFrame,
+    zip_lookup: DataFrame,
+    home_country: str = HOME_COUNTRY,
+    min_stray_km: float = MIN_STRAY_KM,
+) -> DataFrame:
+    """As ``place_addresses``, with the ``verdict`` on each address's own reply, which is null if there is none.
+
+    A stray is placed anew. A coarse reply keeps its point at the level coarse, but places no neighbour. What no
+    other level reaches, such as a foreign address, gets the level area: the centre of its postal area, if that has
+    enough witnesses and half of them lie within ``min_stray_km``.
+    """
+    areas = postal_areas(address_points, zip_lookup)
+    judged = materialize(judge_replies(address_points, areas, min_stray_km).select("address", "lon", "lat", "verdict"))
+    lines = registrations.select(*ADDRESS).distinct().withColumn("address", address_line())
+    replied = materialize(join_lookup(lines, judged, ["address"]))
+    carried, has_own = [*ADDRESS, "address", "verdict"], "nvl(verdict, 'no_point') NOT IN ('no_point', 'stray')"
+    own_level = "IF(verdict = 'coarse', verdict, 'exact') AS match_level"
+    own = replied.where(has_own).selectExpr(*carried, own_level, "lon", "lat")
+
+    lacking = replied.where(f"NOT ({has_own})").select(*carried)
+    estimated = estimate_points(lacking, _street_level(judged), zip_lookup, home_country)
+    estimated = materialize(with_postal_area(estimated).withColumn("area", F.expr("nvl2(estimate, NULL, area)")))
+    compact = areas.where((F.col("witnesses") >= MIN_WITNESSES) & (F.col("spread_km") <= min_stray_km))
+    last_resort = {
+        "match_level": F.expr("nvl2(centre, 'area', match_level)"),
+        "estimate": F.coalesce("estimate", "centre"),
+    }
+    placed = join_lookup(estimated, compact, ["area"]).withColumns(last_resort)
+    return own.unionByName(placed.select(*carried, "match_level", "estimate.*"))
+
+
+def vetted_participant_points(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    home_country: str = HOME_COUNTRY,
+    min_stray_km: float = MIN_STRAY_KM,
+) -> DataFrame:
+    """Place every registered address, passing over the geocoder's misses, and export the bare points as GeoJSON."""
+    tables = read_tables(spark, data_dir, "registrations", "address_points", "zip_lookup")
+    placed = place_with_vetted_replies(*tables, home_country, min_stray_km)
+    placed = publish_table(placed, output_dir, "vetted_addresses")
+    write_point_features(placed, Output(spark, output_path(spark, output_dir, "vetted_participant_points")))
+    return placed

@@ -58,3 +58,25 @@ GEOCODE_HOLDOUT_ERROR = f"""
         avg(zip_km) AS zip_mean_km
     FROM (SELECT unnest(['interpolated', 'road', 'zip', 'town', 'none']) AS match_level)
     LEFT JOIN errors USING (match_level) GROUP BY ALL"""
+
+GEOCODER_REPLY_AUDIT = f"""
+    WITH points AS (
+        SELECT *, [nullif(nullif(upper({trimmed("field")}), ''), 'NA') FOR field IN fields] AS f,
+            coalesce(f[-2], f[-3]) || ', ' || coalesce(f[-1][:5], f[-3]) AS area
+        FROM (SELECT address, lon, lat, string_split(address, ', ') AS fields FROM address_points
+            UNION ALL SELECT NULL, lon, lat, [zip_city, zip_state, zip] FROM zip_lookup)),
+    seen AS (SELECT DISTINCT area, lon, lat FROM points WHERE area IS NOT NULL AND lon + lat IS NOT NULL),
+    centres AS (
+        SELECT area, count(*) AS n, median(round(63710.088 * cos(radians(lat)) * cos(radians(lon)))) AS x,
+            median(round(63710.088 * cos(radians(lat)) * sin(radians(lon)))) AS y,
+            median(round(63710.088 * sin(radians(lat)))) AS z,
+            degrees(atan2(y, x)) AS mid_lon, degrees(atan2(z, sqrt(x * x + y * y))) AS mid_lat
+        FROM seen GROUP BY area),
+    areas AS (
+        SELECT area, n, mid_lon, mid_lat, median(round(10 * {_km("mid")})) AS reach_km
+        FROM seen JOIN centres USING (area) GROUP BY ALL)
+    SELECT address, lon, lat, area, coalesce(n, 0) AS witnesses, {_km("mid")} AS off_centre_km,
+        CASE WHEN lon + lat IS NULL THEN 'no_point' WHEN n >= 3 AND off_centre_km > greatest(50, reach_km) THEN 'stray'
+            WHEN count(DISTINCT number) OVER (PARTITION BY lon, lat) > 1 THEN 'coarse'
+            WHEN n >= 3 THEN 'sound' ELSE 'unchecked' END AS verdict
+    FROM (SELECT *, {_NUMBER_AND_ROAD} FROM points WHERE address IS NOT NULL) LEFT JOIN areas USING (area)"""
