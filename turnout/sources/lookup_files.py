@@ -67,10 +67,15 @@ def _typed(records: DataFrame) -> DataFrame:
     return records.withColumns({name: parse_number(name) for name in ("lat", "lon") if name in records.columns})
 
 
+def _cut(files: DataFrame) -> DataFrame:
+    """Replace each file's body by its ``records``, the header first."""
+    records = F.regexp_extract_all(F.ltrim("body", F.lit("\ufeff")), F.lit(_RECORD), 0)
+    return spread(files).withColumn("records", records).drop("body")
+
+
 def csv_records(files: DataFrame, kind: str, headers: Mapping[str, str]) -> DataFrame:
     """One all-text row per record of the files of this kind, with file_id, published and record_no."""
-    records = F.regexp_extract_all(F.ltrim("body", F.lit("\ufeff")), F.lit(_RECORD), 0)
-    cut = spread(files.where(F.col("kind") == kind)).select("file_id", "published", records.alias("records"))
+    cut = _cut(files.where(F.col("kind") == kind))
     rows = _with_places(cut, F.get("records", 0), headers).selectExpr(
         "file_id", "published", "places", "posexplode_outer(records) AS (record_no, record)"
     )
@@ -84,6 +89,27 @@ def csv_file_records(spark: SparkSession, path: str, headers: Mapping[str, str])
     return _picked(join_lookup(records, headed, ["file_id"], "inner"), headers)
 
 
+def _with_names(files: DataFrame, header: Column) -> DataFrame:
+    """Add the header's ``names``. An empty one is named by its place, and one that came before is null."""
+    named = F.expr("transform(names, (name, place) -> nvl(name, 'column_' || (place + 1)))")
+    unique = F.expr("transform(names, (name, place) -> IF(array_position(names, name) > place, name, NULL))")
+    written = files.withColumn("names", F.transform(_fields(header), _value))
+    return written.withColumn("names", named).withColumn("names", unique)
+
+
+def whole_csv_records(spark: SparkSession, downloads: Downloads) -> DataFrame:
+    """Every CSV record with kind (null for plain files), file_id, record_no, its file's ``names`` and its ``texts``."""
+    if isinstance(downloads, DataFrame):
+        files = _with_names(_cut(downloads.where(F.col("kind").isin(*HEADERS))), F.get("records", 0))
+        records = files.selectExpr("kind", "file_id", "names", "posexplode_outer(records) AS (record_no, record)")
+    else:
+        files, records = split_records(spark, downloads)
+        files = _with_names(files, F.col("header")).selectExpr("string(NULL) AS kind", "file_id", "names")
+        records = join_lookup(records, materialize(files), ["file_id"], "inner")
+    texts = records.where("record_no > 0").withColumn("texts", F.transform(_fields("record"), _value))
+    return texts.selectExpr("kind", "file_id", "bigint(record_no) AS record_no", "names", "texts")
+
+
 def lookup_records(spark: SparkSession, downloads: Downloads, kind: str) -> DataFrame:
     """The typed records for the lookup ``kind``, after file_id, published, arrival and record_no."""
     if isinstance(downloads, DataFrame):
