@@ -17,6 +17,7 @@ from turnout.operators.addresses import attendance_rows, households_per_zip
 from turnout.operators.joins import join_on
 from turnout.plans.attendance import attendance_report, publish_attendance
 from turnout.plans.donations import spread_chart, totals_chart
+from turnout.plans.drift import feed_schema_drift
 from turnout.plans.households import count_by_city, count_by_county, publish_counts
 from turnout.plans.lookups import apply_corrections
 from turnout.plans.maintenance import merge_feed
@@ -105,9 +106,15 @@ def registration_reports_run(
     output_dir: str | None = None,
     home_country: str = HOME_COUNTRY,
     feed_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """From landed feed responses to the city workbook, the county workbook and the attendance CSV."""
+    """From landed feed responses to the city workbook, the county workbook and the attendance CSV.
+
+    If ``strict``, leave the reports as they are and fail when a whole month of the feed lacks a member.
+    """
     lookups, responses = read_tables(spark, data_dir, *LOOKUPS), read_responses(spark, data_dir, feed_folder)
+    if strict:
+        feed_schema_drift(spark, data_dir, output_dir, feed_folder, strict)
     inputs = fingerprint(spark, data_dir, ["feed_responses", *LOOKUPS], feed_responses=feed_folder)
     run = Run(spark, output_dir, "registration_reports", {"inputs": inputs, "home_country": home_country})
     run.complete(_report_steps(run, run.land(screen_responses(responses), "report_records"), lookups, home_country))
@@ -129,14 +136,18 @@ def refreshed_reports_run(
     home_country: str = HOME_COUNTRY,
     feed_folder: str | None = None,
     corrections_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Merge new feed records and all corrections, then publish the three reports and the map from the stored tables.
 
     A ``corrections_folder`` has a subfolder of plain files for each lookup that it corrects, named after it.
+    If ``strict``, merge nothing and fail when a whole month of the feed lacks a member.
     """
     _, *given = read_tables(spark, data_dir, "registrations", *LOOKUPS)
     responses = read_responses(spark, data_dir, feed_folder)
     files = _read_corrections(spark, data_dir, corrections_folder)
+    if strict:
+        feed_schema_drift(spark, data_dir, output_dir, feed_folder, strict)
     folders = {"feed_responses": feed_folder, "lookup_files": corrections_folder}
     inputs = {"inputs": fingerprint(spark, data_dir, ["registrations", *folders, *LOOKUPS], **folders)}
 

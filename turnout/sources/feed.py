@@ -119,6 +119,11 @@ def screen_responses(responses: DataFrame) -> DataFrame:
         for member, column in MEMBERS.items()
     ]
     texts = elements.selectExpr("response_id", "place + 1 AS record_no", *members, "fetched_at", "rejection")
+    return typed_records(texts)
+
+
+def typed_records(texts: DataFrame) -> DataFrame:
+    """Give the ``RECORD_COLUMNS``, which hold text, their types. A value that does not fit becomes null."""
     return texts.withColumns(
         {
             "registration_id": F.col("registration_id").try_cast("bigint"),
