@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from turnout.llm import arrays, bloom
 from turnout.llm.exchange import BLOCKS, Exchange, Key, bucket_of, joined, piles
@@ -41,6 +41,9 @@ _SHARD_TOKENS = 500_000
 _MIN_SHARDS = 32
 _PILE = 700_000
 
+# The keys of a corpus outweigh its text, so they go to the filter's shards in this many shuffles, one at a time.
+_WAVES = 3
+
 _NGRAM = np.dtype([("context", "<u8"), ("word", "<u4"), ("count", "<i8")])
 _ENTRY = np.dtype([("key", "<u8"), ("count", "<i8"), ("discounted", "<i8"), ("kept", "<i8")])
 
@@ -178,51 +181,71 @@ def _gathered(shards: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score_by_shuffle(rows: DataFrame, measured: Callable, measures: StructType, model: LanguageModel) -> DataFrame:
-    """Score with a filter that stays in its shards: each batch asks them about its keys, and gets the levels back."""
+    """Score with a filter that stays in its shards: each batch asks them about its keys, and gets the levels back.
+
+    A batch can list its keys again in the same order, so no key travels back.
+    """
     order, total, shard_count = model.order, model.smoothed_tokens, _shard_count(model.tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, hashes in measured(batches):
             docs = arrays.list_array(batch.to_struct_array(), np.array([0, len(batch)]))
-            lengths = batch["n_tokens"].to_numpy()
-            yield pa.record_batch({"docs": docs, "lengths": [lengths.tobytes()], "hashes": [hashes.tobytes()]})
+            words, tokens = arrays.numbered(hashes)
+            parts = {"lengths": batch["n_tokens"].to_numpy(), "words": words, "tokens": tokens.astype(np.int32)}
+            yield pa.record_batch({"docs": docs} | {name: [part.tobytes()] for name, part in parts.items()})
+
+    def unpack(packed: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of a batch's tokens, its distinct keys in order of shard, and each key's shard."""
+        kinds = {"lengths": np.int64, "words": np.uint64, "tokens": np.int32}
+        lengths, words, tokens = (np.frombuffer(packed[name][0].as_py(), kind) for name, kind in kinds.items())
+        hashes = words.take(tokens)
+        keys = np.sort(np.concatenate([keys for keys, _ in _ngrams(hashes, lengths, order)]))
+        keys = keys[arrays.changes(keys)]
+        shards = bucket_of(keys, shard_count)
+        by_shard = np.argsort(shards.astype(np.min_scalar_type(shard_count)), kind="stable")
+        return hashes, keys.take(by_shard), shards.take(by_shard)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, lengths, hashes in (row for batch in batches for row in zip(*batch.columns)):
-            ngrams = _ngrams(np.frombuffer(hashes.as_py(), np.uint64), np.frombuffer(lengths.as_py(), np.int64), order)
-            keys = np.unique(np.concatenate([keys[whole] for keys, whole in ngrams]))
-            keys = keys[np.argsort(bucket_of(keys, shard_count))]
-            shards, starts = np.unique(bucket_of(keys, shard_count), return_index=True)
+        for packed in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            _, keys, shards = unpack(packed)
+            starts = np.flatnonzero(arrays.changes(shards))
             per_shard = arrays.binary_array(keys.view(np.uint8), 8 * np.append(starts, len(keys)))
-            yield pa.record_batch({"batch": np.full(len(shards), number.as_py()), "shard": shards, "keys": per_shard})
+            sender = np.full(len(starts), packed["batch"][0].as_py())
+            yield pa.record_batch({"batch": sender, "shard": shards[starts], "keys": per_shard})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         cells = np.frombuffer(shard["cells"][0].as_py() if len(shard) else bytes(8 * bloom.HOME_CELLS), np.uint64)
         keys, offsets = arrays.flat_bytes(questions["keys"].combine_chunks())
         levels = _levels(cells, np.array([0, len(cells)]), keys.view(np.uint64))
         per_batch = arrays.binary_array(levels.ravel(), offsets // 8 * 3)
-        return questions.select(["batch", "keys"]).append_column("levels", per_batch)
+        return questions.select(["batch", "shard"]).append_column("levels", per_batch)
 
     def finish(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64)
-        levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8).reshape(-1, 3)
-        batch = pa.RecordBatch.from_struct_array(packed["docs"].combine_chunks().flatten())
-        hashes = np.frombuffer(packed["hashes"][0].as_py(), np.uint64)
+        hashes, keys, _ = unpack(packed)
+        levels = np.frombuffer(b"".join(answers.sort_by("shard")["levels"].to_pylist()), np.uint8).reshape(-1, 3)
+        present = np.flatnonzero(levels[:, 0])
+        keys, levels = pa.array(keys.take(present)), np.vstack([levels[present], np.zeros(3, np.uint8)])
 
         def lookup(asked: np.ndarray) -> np.ndarray:
-            return levels[pc.index_in(asked, pa.array(keys)).to_numpy()]
+            return levels.take(pc.index_in(asked, keys).fill_null(len(keys)).to_numpy(), axis=0)
 
+        batch = pa.RecordBatch.from_struct_array(packed["docs"].combine_chunks().flatten())
         return pa.table(_with_score(batch, hashes, lookup, order, total))
 
-    schema = StructType().add("docs", ArrayType(measures)).add("lengths", "binary").add("hashes", "binary")
-    batches = store(rows.mapInArrow(pack, schema).withColumn("batch", F.monotonically_increasing_id()))
-    questions = batches.select("batch", "lengths", "hashes").mapInArrow(ask, "batch long, shard long, keys binary")
-    # Each shard is repeated as often as it takes to keep its share of the questions small.
-    copies = batches.count() // shard_count + 1
-    questions = questions.withColumn("copy", F.expr(f"int(pmod(xxhash64(batch), {copies}))"))
-    shards = model.shards.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
-    asked = questions.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-    answers = store(asked.applyInArrow(answer, "batch long, keys binary, levels binary"))
+    def answer_wave(wave: int) -> DataFrame:
+        asking = batches.where(f"pmod(hash(batch), {_WAVES}) = {wave}").drop("docs")
+        questions = asking.mapInArrow(ask, "batch long, shard long, keys binary")
+        questions = questions.withColumn("copy", F.expr(f"int(pmod(xxhash64(batch), {copies}))"))
+        shards = model.shards.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
+        asked = questions.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
+        return store(asked.applyInArrow(answer, "batch long, shard long, levels binary"), "zstd")
+
+    tokenised = StructType.fromDDL("lengths binary, words binary, tokens binary")
+    schema = StructType([StructField("docs", ArrayType(measures)), *tokenised])
+    batches = store(rows.mapInArrow(pack, schema).withColumn("batch", F.monotonically_increasing_id()), "zstd")
+    # Each shard is repeated as often as it takes to keep its share of a wave's questions small.
+    copies = batches.count() // (_WAVES * shard_count) + 1
+    answers = reduce(DataFrame.union, map(answer_wave, range(_WAVES)))
     answered = batches.groupBy("batch").cogroup(answers.groupBy("batch"))
     # Storing has made every kept column nullable, and Spark insists on the very type that it was promised.
     as_stored = batches.schema["docs"].dataType.elementType
