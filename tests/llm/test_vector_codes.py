@@ -9,7 +9,7 @@ import pytest
 from tests.llm.embeddings import ODD_VECTORS, Rows, clustered, embeddings, is_complete, padded, sample_vectors
 from tests.support import assert_same_rows, tuples
 from turnout.llm import jobs, vector_codes
-from turnout.llm.vector_codes import Codebooks, compress, decompress, nearest_entries, reassign
+from turnout.llm.vector_codes import Codebooks, compress, decompress, encode, nearest_entries, reassign
 from turnout.sinks.tables import open_table
 from turnout.sources.tables import InputError
 
@@ -92,3 +92,19 @@ def test_null_labels_are_summed_together_beside_a_hot_one(spark, tmp_path, as_if
 def test_components_that_would_overflow_are_refused(spark):
     with pytest.raises(InputError, match="smaller scale"):
         compress(embeddings(spark, [(1, [1e30, 0.0], 1)]))
+
+
+def test_published_codebooks_give_later_vectors_the_codes_that_training_gave(spark, sample_dir, tmp_path):
+    trained = jobs.compressed_vectors(spark, sample_dir, str(tmp_path))
+    later = jobs.encoded_vectors(spark, sample_dir, f"{tmp_path}/vector_codebooks")
+    assert_same_rows(later.selectExpr("vec_id", "lower(hex(code))", "error"), trained.select("vec_id", "code", "error"))
+
+
+def test_later_vectors_may_be_odd_but_must_fit_the_codebooks(spark):
+    codebooks = Codebooks(np.array([[[0], [2]], [[0], [4]]]), scale=1)
+    rows = [(1, [1.0, 3.0], 0), (1, [1.0, 3.0], 0), (None, [5.0], 0), (2, None, 0), (3, [float("nan"), 0.0], 0)]
+    expected = [(1, b"\0\1", 2), (1, b"\0\1", 2), (None, b"\1\0", 9)]
+    assert_same_rows(encode(embeddings(spark, rows, clashing=True), codebooks), expected)
+    assert encode(embeddings(spark, []), codebooks).isEmpty()
+    with pytest.raises(InputError, match="3 components"):
+        encode(embeddings(spark, [(1, [1.0, 2.0, 3.0], 0)]), codebooks)

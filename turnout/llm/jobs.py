@@ -21,7 +21,7 @@ from turnout.llm import (
 from turnout.llm.rows import store
 from turnout.llm.tables import has_table, read_corpus
 from turnout.operators.joins import join_lookup
-from turnout.sinks.tables import publish_table
+from turnout.sinks.tables import open_table, publish_table
 from turnout.sources.tables import InputError
 from turnout.workspace import output_path
 
@@ -207,6 +207,12 @@ def compressed_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
     return join_lookup(labelled, per_label, ["label"]).selectExpr("vec_id", *shown)
 
 
+def encoded_vectors(spark: SparkSession, data_dir: str, codebooks_path: str | None = None) -> DataFrame:
+    """Compress vectors with published codebooks, by default the vector_codebooks in the input folder."""
+    codebooks = vector_codes.Codebooks.from_table(open_table(spark, codebooks_path or f"{data_dir}/vector_codebooks"))
+    return vector_codes.encode(read_corpus(spark, data_dir, "embeddings"), codebooks, keep=["vec_id", "label"])
+
+
 def _quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "quality_ledger"):
         return read_corpus(spark, data_dir, "quality_ledger")

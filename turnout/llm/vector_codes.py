@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from turnout.llm import arrays
 from turnout.llm.rows import carried, on_all_cores, store, unwrapped
 from turnout.llm.vectors import SCALE, as_lists, as_matrix, is_complete, measure_whole, whole_numbers
+from turnout.sources.tables import InputError
 from turnout.workspace import small_table
 
 _ASSIGNED = "vector array<long>, code binary, distances array<long>, error long"
@@ -85,6 +86,23 @@ def compress(
     return unwrapped(store(assigned.select("row", "code", "error"))), Codebooks(books, scale)
 
 
+def encode(embeddings: DataFrame, codebooks: Codebooks, keep: Sequence[str] = ("vec_id",)) -> DataFrame:
+    """Codes and errors under codebooks that were trained earlier, so that later vectors can join a compressed table.
+
+    Rows are treated as in ``compress``. Raises ``InputError`` if a vector is longer than the codebooks' parts
+    together, or if there are vectors but no entries.
+    """
+    books, (parts, entries, width) = codebooks.entries, codebooks.entries.shape
+    complete = on_all_cores(embeddings.select(carried(keep), "embedding")).where(is_complete())
+    rows = store(complete.select("row", whole_numbers(scale=codebooks.scale).alias("vector")))
+    # The entries' extremes join the check for overflow, since distances are measured to them.
+    extremes = [([int(end)] * (parts * width),) for end in (books.min(initial=0), books.max(initial=0))]
+    count, length = measure_whole(rows.drop("row").union(small_table(rows.sparkSession, extremes, "v array<long>")))
+    if length > parts * width or (count > len(extremes) and not entries):
+        raise InputError(f"Unusable input: the codebooks have no entries for vectors of {length} components.")
+    return unwrapped(_assign(rows, books).select("row", "code", "error"))
+
+
 def decompress(codes: DataFrame, codebooks: Codebooks, keep: Sequence[str] = ("vec_id",)) -> DataFrame:
     """``keep`` and the embedding that each code stands for, in the input's units. Rows without a code are dropped."""
     books = codebooks.entries
