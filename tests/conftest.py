@@ -63,3 +63,11 @@ def as_if_huge(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def task_rows(spark):
+    """Let a task hold only this many rows, so that small tables need many tasks."""
+    spark.conf.set("spark.turnout.taskRows", "500")
+    yield 500
+    spark.conf.unset("spark.turnout.taskRows")

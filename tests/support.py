@@ -1,6 +1,7 @@
 """Writing small input tables, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -93,6 +94,11 @@ def rows_scanned(rows: DataFrame) -> list[int]:
     return [scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())]
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """Compute ``rows``, and tell how many of them each task gave."""
+    return list(Counter(row[-1] for row in tuples(rows.selectExpr("*", "spark_partition_id()"))).values())
+
+
 @contextmanager
 def written_frames() -> Iterator[list[DataFrame]]:
     """The DataFrames that the enclosed job writes as Parquet."""
