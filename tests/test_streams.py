@@ -12,6 +12,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     interrupted,
+    rows_per_task,
     run_sql,
     write_tables,
     written_frames,
@@ -23,7 +24,8 @@ from turnout.sources.tables import read_tables, stream_table
 from turnout.streaming.counties import LiveCountyHouseholds
 from turnout.streaming.feed import LiveFeedRecords
 from turnout.streaming.signups import LiveDailySignups
-from turnout.streaming.visits import stream_signup_visits
+from turnout.streaming.visits import find_visits, stream_signup_visits
+from turnout.workspace import materialize
 
 # Each stream's source, and the table that it writes last.
 STREAMS = {
@@ -158,3 +160,15 @@ def test_a_running_stream_clears_away_only_the_parts_that_it_wrote(spark, tmp_pa
     live = catch_up()
     assert live.table().superseded()[: -OwnParts.GRACE_BATCHES] == earlier_run
     assert_matches_sql(live.read(), data_dir, statements()["stream_households_by_county"])
+
+
+def test_a_large_batch_is_cut_into_visits_by_many_small_tasks(spark, task_rows):
+    signups = spark.range(20_000).selectExpr(
+        "string(id div 2) AS street",
+        *[f"'A' AS {name}" for name in ("city", "state", "zip", "event")],
+        "make_timestamp_ntz(2020, 4, 1, 12, id % 2, 0) AS changed_at",
+        "id AS registration_id",
+    )
+    visits = rows_per_task(find_visits(materialize(signups)).where("registrations = 2 AND events = 1"))
+    assert sum(visits) == 10_000
+    assert max(visits) <= task_rows
