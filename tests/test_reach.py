@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from datetime import date
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, load, tuples
 from turnout.operators.addresses import household_events
-from turnout.operators.bitmaps import as_bitmaps, greedy_cover
+from turnout.operators.bitmaps import as_bitmaps, greedy_cover, with_numbers
+from turnout.operators.groups import top_per_key
 from turnout.plans import reach, reach_sql
 from turnout.sinks.tables import open_table
 from turnout.sources.tables import read_table
@@ -50,3 +52,31 @@ def test_a_pick_counts_only_new_members_and_picking_stops_when_none_are_left(spa
         ("other", 1, "old", 1, 1, 1, 1),
     ]
     assert_same_rows(chosen.select("area", "pick", "name", "members", "added", "reach", "total"), expected)
+
+
+def bitmaps_of(spark, sets: dict):
+    rows = [("all", name, number) for name, numbers in sets.items() for number in numbers]
+    return as_bitmaps(small_table(spark, rows, "area string, name string, number long"), ["area", "name"])
+
+
+def test_sets_too_small_to_win_are_not_recounted_for_every_pick(spark):
+    sets = {f"large {place}": range(100 * place, 100 * place + 90) for place in range(3)}
+    sets |= {f"small {number}": [number] for number in range(1000, 3000)}
+    with patch("turnout.operators.bitmaps.top_per_key", wraps=top_per_key) as rank:
+        chosen = greedy_cover(bitmaps_of(spark, sets), "area", ["name"], picks=3)
+    assert_same_rows(chosen.select("pick", "name", "total"), [(n + 1, f"large {n}", 2270) for n in range(3)])
+    assert sum(call.args[0].count() for call in rank.call_args_list) < 2100
+
+
+def test_a_small_set_wins_once_the_large_ones_add_no_more_than_it_does(spark):
+    sets = {"m": range(103), "n": range(3, 106), "o": range(100), "p": range(100), "a": range(500, 503), "z": [900]}
+    chosen = greedy_cover(bitmaps_of(spark, sets), "area", ["name"], picks=4)
+    assert_same_rows(chosen.select("pick", "name", "added"), [(1, "m", 103), (2, "a", 3), (3, "n", 3), (4, "z", 1)])
+
+
+def test_a_member_with_most_rows_gets_one_number_in_its_turn(spark):
+    rows = spark.range(12_000).selectExpr("IF(id < 9000, 50, id % 100) AS member", "id")
+    numbered = with_numbers(rows, "member")
+    assert_same_rows(numbered.select("member", "id"), rows)
+    numbers = [number for _, number in sorted(tuples(numbered.select("member", "number").distinct()))]
+    assert len(numbers) == 100 and numbers == sorted(set(numbers))

@@ -5,23 +5,35 @@ empty words have no row. A union is then a bitwise aggregate that every task sta
 size is spread over as many tasks as it needs. Spark's bitmap functions would take 4 KiB for each thinly filled word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.groups import top_per_key
 from turnout.operators.joins import join_lookup
+from turnout.operators.skew import hot_key_test
 from turnout.workspace import materialize, small_table
 
 
 def with_numbers(rows: DataFrame, member: str) -> DataFrame:
-    """Add the ``number`` of each stored row's member, in the members' order, so that like ones share their words.
+    """The distinct rows with the ``number`` of their member, in the members' order, so that like ones share words.
 
-    Numbers are consecutive except between two tasks, where a gap costs a sparse bitmap nothing.
+    Numbers are consecutive except between two tasks, where a gap costs a sparse bitmap nothing. Rows go along with
+    their member through one shuffle. Those of a hot member stay behind, and look its number up.
     """
-    in_order = rows.select(member).distinct().orderBy(member)
-    return join_lookup(rows, materialize(in_order.withColumn("number", F.monotonically_increasing_id())), [member])
+    is_hot = hot_key_test(rows, [member], complete=True)
+    packed = rows.select(member, F.struct(*rows.drop(member).columns).alias("row"))
+    if is_hot is not None:
+        hot = materialize(rows.where(is_hot).distinct())
+        packed = packed.where(~is_hot).unionByName(hot.select(member).distinct(), allowMissingColumns=True)
+    gathered = packed.repartitionByRange(member).groupBy(member).agg(F.collect_set("row").alias("rows"))
+    members = materialize(gathered.sortWithinPartitions(member).withColumn("number", F.monotonically_increasing_id()))
+    numbered = members.select(member, F.inline("rows"), "number")
+    if is_hot is None:
+        return numbered
+    return numbered.unionByName(join_lookup(hot, materialize(members.where(is_hot).drop("rows")), [member]))
 
 
 def as_bitmaps(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,25 +50,59 @@ def count_union(bitmaps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return unite(bitmaps, keys).groupBy(*keys).agg(F.expr("nvl(sum(bit_count(bits)), 0) AS members"))
 
 
+class _Contenders:
+    """The sets that may have as many members as their group's floor. No other set can add that many."""
+
+    def __init__(self, bitmaps: DataFrame, group: str, keys: Sequence[str], picks: int):
+        self._bitmaps, self._group, self._names = bitmaps, group, [group, *keys]
+        # A member that is in several rows of a set counts several times, which only raises the bound.
+        self._bounds = materialize(bitmaps.groupBy(*self._names).agg(F.expr("sum(bit_count(bits)) AS bound")))
+        largest = top_per_key(self._bounds, [group], [F.desc("bound")], picks, "place")
+        self.floors, self._bands = {}, []
+        self.admit(dict(largest.groupBy(group).agg(F.min("bound")).collect()))
+
+    def admit(self, gains: Mapping) -> None:
+        """Lower each group's floor to half its gain, which leaves room for later picks, and store the new sets."""
+        floors = {name: max(1, min(gain // 2, self.floors.get(name, gain))) for name, gain in gains.items()}
+        layout = self._bounds.selectExpr(self._group, "0L AS floor", "bigint(NULL) AS ceiling").schema
+        limits = [(name, floor, self.floors.get(name)) for name, floor in floors.items()]
+        bounds = join_lookup(self._bounds, small_table(self._bounds.sparkSession, limits, layout), [self._group])
+        new = materialize(bounds.where("bound >= floor AND nvl(bound < ceiling, true)").select(*self._names))
+        self._bands.append(materialize(unite(join_lookup(self._bitmaps, new, self._names, "semi"), self._names)))
+        self.floors = floors
+
+    def sets(self) -> DataFrame:
+        return reduce(DataFrame.union, self._bands)
+
+
 def greedy_cover(bitmaps: DataFrame, group: str, keys: Sequence[str], picks: int) -> DataFrame:
     """In each group, pick up to ``picks`` sets in turn, each time the one that adds most. Ties go by ``keys``.
 
     Gives each pick's number, its members, those ``added``, the ``reach`` so far, and the group's ``total``. All groups
-    take their turn in one pass. They must be few, since their picks pass through Spark's driver, and none is null.
+    take their turn in one pass. They must be few, since their picks pass through Spark's driver, and no group or key
+    is null. All sets compete, but one is only recounted once it is large enough to match its group's best gain.
     """
-    spark, sets = bitmaps.sparkSession, materialize(unite(bitmaps, [group, *keys]))
+    spark, contenders = bitmaps.sparkSession, _Contenders(bitmaps, group, keys, picks)
     figures = [F.expr("sum(bit_count(bits)) AS members"), F.expr("sum(bit_count(bits & ~nvl(reached, 0))) AS added")]
-    layout = sets.selectExpr(group, *keys, "0L AS members", "0L AS added", "0 AS pick").schema
-    chosen, offers = [], sets.withColumn("reached", F.lit(0))
-    for pick in range(1, picks + 1):
+    layout = contenders.sets().selectExpr(group, *keys, "0L AS members", "0L AS added", "0 AS pick").schema
+    chosen, pick = [], 1
+    while pick <= picks:
+        sets = contenders.sets()
+        offers = sets.withColumn("reached", F.lit(0))
         if chosen:
             taken = join_lookup(sets, small_table(spark, chosen, layout), [group, *keys], "semi")
             reached = materialize(unite(taken, [group]).withColumnRenamed("bits", "reached"))
             offers = join_lookup(sets, reached, [group, "word"])
         gains = offers.groupBy(group, *keys).agg(*figures).where("added > 0")
-        if not (best := top_per_key(gains, [group], [F.desc("added"), *keys], 1, "pick").drop("pick").collect()):
+        best = top_per_key(gains, [group], [F.desc("added"), *keys], 1, "pick").drop("pick").collect()
+        added = dict.fromkeys(contenders.floors, 0) | {row[group]: row.added for row in best}
+        if any(max(added[name], 1) < floor for name, floor in contenders.floors.items()):
+            contenders.admit(added)
+            continue
+        if not best:
             break
         chosen += [(*row, pick) for row in best]
+        pick += 1
     so_far = F.sum("added").over(Window.partitionBy(group).orderBy("pick"))
-    totals = count_union(sets, [group]).withColumnRenamed("members", "total")
+    totals = count_union(bitmaps, [group]).withColumnRenamed("members", "total")
     return small_table(spark, chosen, layout).withColumn("reach", so_far).join(totals, group)

@@ -10,7 +10,6 @@ from turnout.operators.places import in_listed_counties
 from turnout.settings import HOME_COUNTRY
 from turnout.sinks.tables import open_table, publish_table
 from turnout.sources.tables import read_tables
-from turnout.workspace import materialize
 
 # A row counts for its state, if it has one, and for the nation, which has no state code.
 _AREAS = "explode(array_distinct(array(struct(state_code), struct(string(NULL) AS state_code)))) AS area"
@@ -22,7 +21,7 @@ def audience_bitmaps(registrations: DataFrame, zip_county: DataFrame, home_count
     Households are numbered by ZIP, so a county's lie in few words. The numbers hold within one such table only.
     """
     household = F.struct("zip", "street", "city", "state").alias("household")
-    attended = materialize(household_events(registrations, home_country).select(household, *EVENT).distinct())
+    attended = household_events(registrations, home_country).select(household, *EVENT)
     numbered = with_numbers(attended, "household").select("household.zip", "number", *EVENT)
     return as_bitmaps(in_listed_counties(numbered, zip_county), [*EVENT, *COUNTY])
 
