@@ -99,6 +99,24 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return list(Counter(row[-1] for row in tuples(rows.selectExpr("*", "spark_partition_id()"))).values())
 
 
+def rows_shuffled(rows: DataFrame) -> list[tuple[int, int]]:
+    """Compute ``rows``, and tell how many rows each of its shuffles moved, and to how many tasks."""
+
+    def shuffles_below(step) -> Iterator[tuple[int, int]]:
+        if step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleRecordsWritten").value(), step.numPartitions()
+        for place in range(step.children().size()):
+            yield from shuffles_below(step.children().apply(place))
+
+    rows = rows.select("*")
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows.collect()
+    finally:
+        rows.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    return list(shuffles_below(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def written_frames() -> Iterator[list[DataFrame]]:
     """The DataFrames that the enclosed job writes as Parquet."""
