@@ -7,7 +7,7 @@ from itertools import groupby
 
 import pytest
 
-from tests.support import assert_same_rows, load, write_tables
+from tests.support import assert_same_rows, load, rows_shuffled, write_tables, written_frames
 from turnout.plans.ingest import feed_ingest
 from turnout.plans.renames import feed_member_matches, feed_recovered_records
 from turnout.plans.runs import refreshed_reports_run, registration_reports_run
@@ -90,3 +90,22 @@ def test_a_strict_run_publishes_no_report_from_a_feed_that_lost_a_member(spark,
     with pytest.raises(InputError, match="DateChanged in 2020-05"):
         run(spark, inputs, f"{tmp_path}/reports", strict=True)
     assert [path.name for path in (tmp_path / "reports").iterdir()] == ["whole_feed_records"]
+
+
+def run_on_a_long_history(job, spark, folder):
+    """The job's result for a renamed id, and the rows per task with which the loaded values were counted."""
+    loaded = [(number, *LOADED[0][1:]) for number in range(10_000, 30_000)]
+    body = json.dumps({"value": [{"Id": number} for number in range(29_999, 30_003)]})
+    with written_frames() as frames:
+        result = job(spark, write_tables(folder, registrations=loaded, feed_responses=[(1, LANDED, body)]))
+    (counts,) = [rows for rows in frames if rows.columns == ["column", "text", "count"]]
+    moved, tasks = rows_shuffled(counts)[-1]
+    return result, moved / tasks
+
+
+def test_many_different_values_are_counted_by_many_small_tasks(spark, tmp_path, task_rows):
+    settings = spark.conf.getAll
+    matches, rows_per_task = run_on_a_long_history(feed_member_matches, spark, tmp_path)
+    assert_same_rows(matches, [("Id", False, 4, "registration_id", 0.500025, "RecordId")])
+    assert rows_per_task <= task_rows
+    assert spark.conf.getAll == settings

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators.joins import join_lookup
+from turnout.operators.tasks import deal, materialize_in_tasks
 from turnout.plans.drift import store_whole_records
 from turnout.sinks.tables import publish_table
 from turnout.sources.feed import MEMBERS, RECORD_COLUMNS, read_responses, typed_records
@@ -23,6 +24,9 @@ MIN_LIKENESS = 0.4
 # A feed with more renamed members than this puts data into its names, and is refused.
 MAX_RENAMES = 200
 
+# This many single values take the room of one whole record.
+_VALUES_PER_ROW = len(RECORD_COLUMNS)
+
 _MEMBER_MAP = "cast(record AS map<string, variant>)"
 
 
@@ -37,17 +41,19 @@ def _outline(text: str) -> Column:
     return F.translate(letters, "012345678", "9" * 9)
 
 
-def _profile(values: DataFrame, owner: str) -> DataFrame:
-    """The ``share`` of each owner's texts that have each ``trait``: the hash of a value or of an outline."""
-    counts = materialize(values.where("text IS NOT NULL").groupBy(owner, "text").count())
-    totals = materialize(counts.groupBy(owner).agg(F.sum("count").alias("total")))
-    traits = F.array(F.xxhash64(F.lit("value"), "text"), F.xxhash64(F.lit("outline"), _outline("text")))
-    return (
-        join_lookup(spread(counts), totals, [owner])
-        .select(owner, "count", "total", F.explode(traits).alias("trait"))
-        .groupBy(owner, "trait")
-        .agg(F.expr("sum(count) / max(total) AS share"))
+def _profile(values: DataFrame, owner: str, row_count: float) -> DataFrame:
+    """The ``share`` of each owner's texts that have each ``trait``: the hash of a value or of an outline.
+
+    Ids and times are nearly all different, so the values must come dealt out for ``row_count`` records.
+    """
+    counts = materialize_in_tasks(values.where("text IS NOT NULL").groupBy(owner, "text").count(), row_count)
+    outline = F.xxhash64(F.lit("outline"), _outline("text")).alias("trait")
+    by_outline = materialize(
+        spread(counts, megabytes_per_core=4).groupBy(owner, outline).agg(F.sum("count").alias("count"))
     )
+    by_value = counts.select(owner, F.xxhash64(F.lit("value"), "text").alias("trait"), "count")
+    totals = materialize(by_outline.groupBy(owner).agg(F.sum("count").alias("total")))
+    return join_lookup(by_value.union(by_outline), totals, [owner]).selectExpr(owner, "trait", "count / total AS share")
 
 
 def match_members(records: DataFrame, registrations: DataFrame, min_likeness: float = MIN_LIKENESS) -> DataFrame:
@@ -64,10 +70,11 @@ def match_members(records: DataFrame, registrations: DataFrame, min_likeness: fl
 
     texts = {name: F.col(name).cast("string") for name in RECORD_COLUMNS}
     texts["changed_at"] = F.translate(texts["changed_at"], " ", "T")
-    loaded = spread(registrations).withColumns(texts).unpivot([], list(RECORD_COLUMNS), "column", "text")
+    fed_rows, loaded_rows = members.count() / _VALUES_PER_ROW, registrations.count()
+    loaded = deal(registrations, loaded_rows).withColumns(texts).unpivot([], list(RECORD_COLUMNS), "column", "text")
     best = (
-        _profile(members, "member")
-        .join(_profile(loaded, "column").withColumnRenamed("share", "loaded_share"), "trait")
+        _profile(deal(members, fed_rows), "member", fed_rows)
+        .join(_profile(loaded, "column", loaded_rows).withColumnRenamed("share", "loaded_share"), "trait")
         .groupBy("member", "column")
         .agg(F.expr("round(sum(least(share, loaded_share)) / 2, 9) AS likeness"))
         .groupBy("member")
@@ -79,7 +86,7 @@ def match_members(records: DataFrame, registrations: DataFrame, min_likeness: fl
     return (
         members.groupBy("member")
         .agg(F.count("*").alias("present"), F.bit_or("company").alias("company"))
-        .join(best, "member", "left")
+        .join(materialize_in_tasks(best, fed_rows + loaded_rows), "member", "left")
         .withColumn("expected", F.col("member").isin(*MEMBERS))
         .withColumn("stands_for", F.when(is_rename, F.element_at(F.lit(list(MEMBERS)), place)))
         .selectExpr("member", "expected", "present", "resembles", "nvl(likeness, 0) AS likeness", "stands_for")
