@@ -109,3 +109,9 @@ def test_many_different_values_are_counted_by_many_small_tasks(spark, tmp_path,
     assert_same_rows(matches, [("Id", False, 4, "registration_id", 0.500025, "RecordId")])
     assert rows_per_task <= task_rows
     assert spark.conf.getAll == settings
+
+
+def test_records_are_recovered_after_a_long_history_by_many_small_tasks(spark, tmp_path, task_rows):
+    recovered, rows_per_task = run_on_a_long_history(feed_recovered_records, spark, tmp_path)
+    assert_same_rows(recovered.select("registration_id"), [(number,) for number in range(29_999, 30_003)])
+    assert rows_per_task <= task_rows
