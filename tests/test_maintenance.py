@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from tests import messy_world
-from tests.support import add_file, assert_matches_sql, interrupted, write_tables
+from tests.support import add_file, assert_matches_sql, interrupted, rows_shuffled, write_tables, written_frames
 from turnout.plans import maintenance
 from turnout.plans.incremental import AttendanceLedger, attendance_incremental_refresh
 from turnout.plans.incremental_sql import ATTENDANCE_INCREMENTAL_REFRESH
@@ -139,3 +139,14 @@ def test_deliveries_of_equal_size_count_and_a_new_crosswalk_keeps_earlier_months
         assert_matches_sql(report, whole, ATTENDANCE_INCREMENTAL_REFRESH)
     with pytest.raises(InputError, match="counts the rows from United States"):
         attendance_incremental_refresh(spark, only_new, tmp_path, home_country="Canada")
+
+
+@pytest.mark.parametrize(("ids", "most_moved"), [(20_000, 20_000), (1, 1_000)], ids=["all different", "one flood"])
+def test_a_merge_shuffles_a_version_at_most_once(spark, tmp_path, ids, most_moved):
+    time = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2020-01-01')"
+    arrivals = spark.range(20_000).selectExpr(f"id % {ids} AS registration_id", f"{time} AS changed_at", "id AS event")
+    table = current_registrations(spark, str(tmp_path))
+    with written_frames() as frames:
+        maintenance.merge_versions(table, arrivals)
+    assert sorted(int(row.event) for row in table.read().collect()) == list(range(20_000 - ids, 20_000))
+    assert sum(moved for rows in frames for moved, _ in rows_shuffled(rows)) <= most_moved

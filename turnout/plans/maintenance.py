@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from turnout.operators.addresses import ADDRESS, EVENT
 from turnout.operators.groups import OrderedGroups, latest_per_key, over_groups
 from turnout.operators.joins import with_ids_of
+from turnout.operators.skew import hot_key_test
 from turnout.plans.ingest import load_responses
 from turnout.sinks.editions import Facts
 from turnout.sinks.tables import KeyedTable, SortedTable, Table
@@ -70,12 +71,15 @@ def merge_versions(table: KeyedTable, arrivals: DataFrame, facts: Facts | None =
     versions = arrivals.to(table.schema)
     if table.edition:
         versions = versions.unionByName(with_ids_of(table.read(), arrivals, "registration_id"))
+    # One shuffle serves both the merge and the table's order, unless a flood of one id must be thinned before it.
+    if hot_key_test(arrivals, ["registration_id"]) is None:
+        versions = versions.repartitionByRange("registration_id")
     # Only a stored row has an action, so it wins against a copy of itself.
-    winner = F.max_by(F.struct(*table.schema.names), F.struct(*VERSION_ORDER, "action"))
+    winner = F.max_by(F.struct(*versions.drop("registration_id").columns), F.struct(*VERSION_ORDER, "action"))
     was_loaded = F.expr("bool_or(response_id IS NULL OR action <=> 'updated')")
     outcome = F.when(~was_loaded, "inserted").when(F.isnull(winner["response_id"]), "kept").otherwise("updated")
     merged = versions.groupBy("registration_id").agg(winner.alias("winner"), outcome.alias("outcome"))
-    changed = merged.where("winner.action IS DISTINCT FROM outcome").select("winner.*", "outcome")
+    changed = merged.where("winner.action IS DISTINCT FROM outcome").select("registration_id", "winner.*", "outcome")
     table.upsert(changed.withColumn("action", F.col("outcome")), facts or table.facts)
 
 
