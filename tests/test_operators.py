@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_per_task, tuples
 from turnout.operators import skew
 from turnout.operators.components import connected_components
 from turnout.operators.groups import OrderedGroups, SlicedGroups, split_groups
@@ -18,6 +18,7 @@ from turnout.operators.medians import exact_spread
 from turnout.operators.overlap import shared_members
 from turnout.operators.skew import hot_key_test
 from turnout.operators.spelling import closest_spelling, links_within_one_edit
+from turnout.operators.tasks import deal
 from turnout.workspace import materialize, small_table
 
 
@@ -167,3 +168,9 @@ def test_a_member_of_every_set_is_not_paired_out(spark):
     everywhere = spark.range(200_000).selectExpr("-1L AS member", "id AS set_id")
     others = spark.range(1000).selectExpr("id div 2 AS member", "id AS set_id")
     assert_same_rows(shared_members(everywhere.union(others)), [(a, a + 1, 2) for a in range(0, 1000, 2)])
+
+
+def test_dealing_does_not_gather_the_copies_of_a_row_in_one_task(spark, task_rows):
+    copies = spark.range(20_000, numPartitions=100).select(F.lit("Ashby").alias("city"))
+    sizes = rows_per_task(deal(copies, 20_000))
+    assert sum(sizes) == 20_000 and max(sizes) <= 4 * task_rows

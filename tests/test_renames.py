@@ -115,3 +115,15 @@ def test_records_are_recovered_after_a_long_history_by_many_small_tasks(spark, t
     recovered, rows_per_task = run_on_a_long_history(feed_recovered_records, spark, tmp_path)
     assert_same_rows(recovered.select("registration_id"), [(number,) for number in range(29_999, 30_003)])
     assert rows_per_task <= task_rows
+
+
+def test_values_are_dealt_out_without_sorting_whole_splits(spark, tmp_path, task_rows):
+    loaded = [(number, *LOADED[0][1:]) for number in range(10_000, 30_000)]
+    body = json.dumps({"value": [{"Id": number, "AddressPrimaryState": "CO"} for number in range(10_000, 60_000)]})
+    data_dir = write_tables(tmp_path, registrations=loaded, feed_responses=[(1, LANDED, body)])
+    with written_frames() as frames:
+        recovered = feed_recovered_records(spark, data_dir)
+    expected = [(number, "CO") for number in range(10_000, 60_000)]
+    assert_same_rows(recovered.select("registration_id", "state"), expected)
+    counts = [rows for rows in frames if rows.columns[1:] == ["text", "count"]]
+    assert ["RoundRobin" in rows._jdf.queryExecution().executedPlan().toString() for rows in counts] == [False, False]

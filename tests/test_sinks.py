@@ -5,13 +5,23 @@ import random
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from tests.support import Interrupted, assert_same_rows, published_files, rows_scanned, tuples
 from turnout.files import Folder
 from turnout.operators.joins import with_ids_of
 from turnout.sinks.editions import Output
-from turnout.sinks.tables import MAX_PARTS, KeyedTable, SortedTable, Table, TallyTable, open_table, publish_table
+from turnout.sinks.tables import (
+    MAX_PARTS,
+    KeyedTable,
+    SortedTable,
+    Table,
+    TallyTable,
+    open_table,
+    publish_screened,
+    publish_table,
+)
 from turnout.sinks.text_files import read_csv, write_csv
 from turnout.workspace import small_table
 
@@ -124,3 +134,18 @@ def test_a_table_may_have_columns_of_any_name(spark, tmp_path):
     publish_table(rows, str(tmp_path), "odd")
     stored = open_table(spark, f"{tmp_path}/odd")
     assert stored.dtypes == rows.dtypes and stored.collect() == rows.collect()
+
+
+def test_screened_rows_are_written_as_they_come(spark, tmp_path):
+    def large_rows(_):
+        for place in range(64):
+            files = len(list(tmp_path.rglob("*.parquet")))
+            yield pa.RecordBatch.from_pylist([{"place": place, "files_begun": files, "text": "x" * 2**20}])
+
+    settings = spark.conf.getAll
+    rows = spark.range(1, numPartitions=1).mapInArrow(large_rows, "place bigint, files_begun bigint, text string")
+    table = publish_screened(rows.selectExpr("*", "IF(place % 2 = 0, struct(place), NULL) AS rejection"), tmp_path, "t")
+    assert_same_rows(table.read().select("place"), [(place,) for place in range(1, 64, 2)])
+    assert_same_rows(table.quarantine(), [(place,) for place in range(0, 64, 2)])
+    assert_same_rows(table.read().where("place = 63").select("files_begun"), [(2,)])
+    assert spark.conf.getAll == settings

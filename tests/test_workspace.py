@@ -1,12 +1,13 @@
 """Where jobs keep their intermediate tables, and what they clear away."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from turnout.session import size_shuffles
-from turnout.workspace import materialize, shared_root, side_by_side, temporary_stages
+from turnout.workspace import materialize, session_options, shared_root, side_by_side, temporary_stages
 
 
 def files_of(rows) -> list[Path]:
@@ -51,3 +52,13 @@ def test_shuffles_are_sized_by_the_input_unless_the_session_says_otherwise(spark
         assert spark.conf.get(setting) == "32768"
     finally:
         spark.conf.set(setting, "8")
+
+
+def test_an_option_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key, settings = "spark.sql.maxConcurrentOutputFileWriters", spark.conf.getAll
+    with ExitStack() as first:
+        first.enter_context(session_options(spark, {key: "3"}))
+        with session_options(spark, {key: "4"}):
+            first.close()
+            assert spark.conf.get(key) == "4"
+    assert spark.conf.getAll == settings

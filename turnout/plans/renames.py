@@ -71,9 +71,10 @@ def match_members(records: DataFrame, registrations: DataFrame, min_likeness: fl
     texts = {name: F.col(name).cast("string") for name in RECORD_COLUMNS}
     texts["changed_at"] = F.translate(texts["changed_at"], " ", "T")
     fed_rows, loaded_rows = members.count() / _VALUES_PER_ROW, registrations.count()
-    loaded = deal(registrations, loaded_rows).withColumns(texts).unpivot([], list(RECORD_COLUMNS), "column", "text")
+    loaded = deal(registrations.select(*RECORD_COLUMNS), loaded_rows)
+    loaded = loaded.withColumns(texts).unpivot([], list(RECORD_COLUMNS), "column", "text")
     best = (
-        _profile(deal(members, fed_rows), "member", fed_rows)
+        _profile(deal(members.select("member", "text"), fed_rows), "member", fed_rows)
         .join(_profile(loaded, "column", loaded_rows).withColumnRenamed("share", "loaded_share"), "trait")
         .groupBy("member", "column")
         .agg(F.expr("round(sum(least(share, loaded_share)) / 2, 9) AS likeness"))
